@@ -1,0 +1,175 @@
+"""Following references to any depth: what a closure takes along, and what a subset needs.
+
+The foreign keys form only one cycle: a store refers to its manager, who refers to the store where
+they work. So only stores need iterating, as chains in which each store points to its manager's.
+Every other table, rentals and payments among them, is settled in a single pass.
+"""
+
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelshift.model import FOREIGN_KEYS, SOURCE_TABLES, STORE, foreign_key
+from reelshift.operators.chains import least_distances, with_ancestors
+from reelshift.operators.frames import labelled, stack
+from reelshift.operators.keys import children, hand_down, referred_to
+from reelshift.operators.skew import lookup
+from reelshift.scratch import materialize
+from reelshift.session import side_by_side
+from reelshift.sources import Source, SourceLike, TargetLike, open_source, open_target
+from reelshift.sources.change_log import changed_keys
+
+# Tables that refer to stores, and tables that refer only to those.
+_STORE_MEMBERS = ("staff", "rental_customer", "inventory")
+_TRANSACTIONS = ("rental", "payment")
+
+
+def cascade_store_closures(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Work out, without deleting, every row that would go with the stores that the log closes.
+
+    A row goes if it refers to one that goes, so a store goes with its manager. Returns each row's
+    table, its key as `row_id`, and its `depth`: the fewest references to a closed store.
+    """
+    tables = open_source(spark, source)
+    closed = labelled(changed_keys(tables["change_log"], STORE, "delete"), distance=0)
+    stores = _store_chains(tables["store"], tables["staff"]).join(closed, "store_id", "left")
+    doomed = {"store": _store_distances(stores)}
+
+    def fall(name: str, parents: Mapping[str, DataFrame]) -> DataFrame:
+        links = _links(name, parents)
+        referring = tables[name].select(_key(name), *(link.column for link in links))
+        reached = hand_down(referring, links).where("distance IS NOT NULL")
+        return reached.select(_key(name), "distance")
+
+    def settle(name: str) -> DataFrame:
+        return materialize(fall(name, doomed))
+
+    members = side_by_side(spark, [partial(settle, name) for name in _STORE_MEMBERS])
+    doomed.update(zip(_STORE_MEMBERS, members))
+    doomed.update({name: fall(name, doomed) for name in _TRANSACTIONS})
+    return stack(_listed(name, rows, "int(distance) AS depth") for name, rows in doomed.items())
+
+
+def prune_orphans(spark: SparkSession, source: SourceLike, target: TargetLike = None) -> DataFrame:
+    """Make an extract sound: remove its orphans, then the rows that this orphans, and so on.
+
+    Each table is split, with all its columns, into `sound_<table>` and `pruned_<table>`. Returns
+    the removed rows, where `removed_in_round` is 1 for an orphan of the source, 2 for a row that
+    loses such a parent, and so on. Null references are sound, and so is an unbroken ring.
+    """
+    tables, output = open_source(spark, source), open_target(spark, target)
+    fates: dict[str, DataFrame] = {}
+
+    def whole(name: str) -> DataFrame:
+        return tables.require(name, SOURCE_TABLES[name].columns)
+
+    def judge_stores() -> DataFrame:
+        address = _links("store", {"address": fates["address"]})
+        workplace = _links("staff", {"store": labelled(tables["store"], distance=None)})
+        staff = hand_down(tables["staff"].select("staff_id", "store_id"), workplace, missing=0)
+        stores = hand_down(whole("store"), address | _links("store", {"staff": staff}), missing=0)
+        distances = _store_distances(_store_chains(stores, tables["staff"], tables["store"]))
+        return whole("store").join(distances, "store_id", "left")
+
+    def split(name: str) -> DataFrame:
+        layout = SOURCE_TABLES[name]
+        if name == "store":
+            judged = judge_stores()
+        else:
+            judged = hand_down(whole(name), _links(name, fates), missing=0)
+        sound = output.table(layout.renamed(f"sound_{name}"))
+        pruned = output.table(layout.renamed(f"pruned_{name}").with_columns(distance="int"))
+        sound.replace_except(judged, F.col("distance").isNotNull(), pruned)
+        return stack([pruned.read(), sound.read()]).select(*layout.key, "distance")
+
+    for level in (("city", "film"), ("address",), ("store",), _STORE_MEMBERS, _TRANSACTIONS):
+        fates.update(zip(level, side_by_side(spark, [partial(split, name) for name in level])))
+    return stack(
+        _listed(name, output[f"pruned_{name}"].read(), "distance AS removed_in_round")
+        for name in fates
+    )
+
+
+def migration_wave(
+    spark: SparkSession, source: SourceLike, *, country: str = "Orvanthia"
+) -> DataFrame:
+    """Select one country's stores for a staged migration, with every row that they need.
+
+    The `starting` rows are those stores, their copies and the rentals of these. The wave also holds
+    whatever a member refers to. A store that is drawn in that way brings its address and manager,
+    but not its stock. Returns each member's table and its key as `row_id`.
+    """
+    tables = open_source(spark, source)
+    local_cities = tables["city"].where(F.col("country") == country)
+    local_addresses = _children(tables, "address", "city", local_cities)
+    local_stores = materialize(_children(tables, "store", "address", local_addresses))
+    copies = materialize(_children(tables, "inventory", "store", local_stores, "film_id"))
+    rentals = materialize(_children(tables, "rental", "inventory", copies, "customer_id", "staff_id"))
+
+    def needed(name: str, *values: DataFrame) -> DataFrame:
+        return referred_to(tables[name], _key(name), *values)
+
+    customers = needed("rental_customer", rentals.select("customer_id"))
+    clerks = needed("staff", rentals.select("staff_id"))
+    homes = stack(rows.select("store_id") for rows in (local_stores, customers, clerks)).distinct()
+    chains = (
+        _store_chains(tables["store"], tables["staff"])
+        .join(labelled(homes, is_home=True), "store_id", "left")
+        .selectExpr("store_id AS node", "parent", "is_home IS NOT NULL AS chosen")
+    )
+    stores = needed("store", with_ancestors(chains))
+    addresses = needed("address", stores.select("address_id"), customers.select("address_id"))
+
+    starting = {"store": local_stores, "inventory": copies, "rental": rentals}
+    drawn_in = {
+        "store": stores.join(local_stores, "store_id", "left_anti"),
+        "staff": needed("staff", rentals.select("staff_id"), stores.select("manager_staff_id")),
+        "rental_customer": customers,
+        "film": needed("film", copies.select("film_id")),
+        "address": addresses,
+        "city": needed("city", addresses.select("city_id")),
+    }
+    return stack(
+        [
+            *(_listed(name, rows, "true AS starting") for name, rows in starting.items()),
+            *(_listed(name, rows, "false AS starting") for name, rows in drawn_in.items()),
+        ]
+    )
+
+
+def _key(table: str) -> str:
+    return SOURCE_TABLES[table].key[0]
+
+
+def _listed(table: str, rows: DataFrame, detail: str) -> DataFrame:
+    return rows.selectExpr(f"'{table}' AS table_name", f"{_key(table)} AS row_id", detail)
+
+
+def _links(child: str, parents: Mapping[str, DataFrame]) -> dict:
+    """The foreign keys from `child` into any of `parents`, each with that parent's rows."""
+    return {
+        link: parents[link.parent]
+        for link in FOREIGN_KEYS
+        if link.child == child and link.parent in parents
+    }
+
+
+def _children(
+    tables: Source, child: str, parent: str, parent_rows: DataFrame, *extra: str
+) -> DataFrame:
+    link = foreign_key(child, parent)
+    return children(tables[child].select(_key(child), link.column, *extra), parent_rows, link)
+
+
+def _store_chains(stores: DataFrame, staff: DataFrame, skew_of: DataFrame | None = None) -> DataFrame:
+    """Add to each store as `parent` the store where its manager works."""
+    workplaces = staff.selectExpr("staff_id AS manager_staff_id", "store_id AS parent")
+    return lookup(stores, workplaces, "manager_staff_id", "left", skew_of=skew_of)
+
+
+def _store_distances(chains: DataFrame) -> DataFrame:
+    """Hand distances down the chains. From a store to its manager's store are two references."""
+    nodes = chains.selectExpr("store_id AS node", "parent", "distance")
+    return least_distances(nodes, step=2).toDF("store_id", "distance")

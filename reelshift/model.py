@@ -167,6 +167,14 @@ COPIED_TABLES = (
 )
 SUMMARY_TABLES = (TITLE_COUNTS, CATEGORY_COUNTS)
 TARGET_TABLES = (*COPIED_TABLES, CUSTOMER_LIST, *SUMMARY_TABLES)
+UUID_KEYED_TABLES = (FILM_ACTOR, ACTOR)
+
+# For each source table, the target table that can stand in for it.
+FAITHFUL_COPIES = {
+    **_by_name(FILM, INVENTORY, RENTAL, FILM_ACTOR, ACTOR, STAFF, CITY, ADDRESS, STORE),
+    "rental_customer": CUSTOMER,
+    "payment": PAYMENT_LEDGER,
+}
 
 SOURCE_TABLES = _by_name(
     FILM.with_columns(

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 def compare_by_key(source: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key of either side, with a `status` and the `differing_columns`.
@@ -27,6 +29,23 @@ def compare_by_key(source: DataFrame, target: DataFrame, key: Sequence[str]) ->
     return pairs.select(*key, status.alias("status"), differing.alias("differing_columns"))
 
 
+def new_or_changed(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Those of `rows` that `table` does not hold exactly as they are."""
+    stored = table.select(*key, F.struct(*rows.columns).alias("_stored"))
+    is_stored = F.struct(*rows.columns).eqNullSafe(F.col("_stored"))
+    return rows.join(stored, list(key), "left").where(~is_stored).select(rows.columns)
+
+
+def checksum(rows: DataFrame) -> DataFrame:
+    """One row with the number of `rows` and a `checksum` of all their values, in any order.
+
+    Comparing two of these takes a scan of each table and no shuffle. Rows are hashed as JSON, since
+    a hash of the bare columns skips nulls and could not tell (1, null) from (null, 1).
+    """
+    digest = F.xxhash64(F.to_json(F.struct(*rows.columns), _EXACT_JSON)).cast("decimal(20,0)")
+    return rows.agg(F.count("*").alias("rows"), F.coalesce(F.sum(digest), F.lit(0)).alias("checksum"))
+
+
 def compare_multisets(source: DataFrame, target: DataFrame) -> DataFrame:
     """The distinct rows that the sides hold unequally often, with `target_rows` and `source_rows`."""
     both = source.withColumn("_in_target", F.lit(False)).unionByName(

@@ -1,4 +1,4 @@
-"""Resolving names to ids, and checking foreign keys that nothing enforces."""
+"""Resolving names to ids, and following and checking keys that nothing enforces."""
 
 from collections.abc import Mapping, Sequence
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelshift.model import ForeignKey
 from reelshift.operators.frames import single_row, stack
 from reelshift.operators.skew import lookup
+from reelshift.scratch import materialize
 
 
 def resolve_ids(
@@ -58,6 +59,36 @@ def hand_down(
     return rows.select(*child.columns, (least + 1).alias("distance"))
 
 
+def repeats(rows: DataFrame, id_column: str, natural_key: Sequence[str]) -> DataFrame:
+    """The rows whose natural key also has a smaller id, with the smallest as `first_id`.
+
+    A key with a null in it equals no other.
+    """
+    keyed = rows.select(id_column, *natural_key).dropna()
+    repeated = (
+        keyed.groupBy(*natural_key)
+        .agg(F.min(id_column).alias("first_id"), F.count("*").alias("times"))
+        .where("times > 1")
+    )
+    return (
+        lookup(keyed, materialize(repeated), natural_key)
+        .where(F.col(id_column) != F.col("first_id"))
+        .select(*keyed.columns, "first_id")
+    )
+
+
+def audit_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row that counts all rows, null keys, keys that are repeated and their surplus rows."""
+    filled = " AND ".join(f"`{column}` IS NOT NULL" for column in key)
+    per_key = rows.groupBy(*key).count()
+    return per_key.selectExpr(
+        "coalesce(sum(count), 0) AS row_count",
+        f"coalesce(sum(if({filled}, 0, count)), 0) AS null_keys",
+        f"count_if({filled} AND count > 1) AS repeated_keys",
+        f"coalesce(sum(if({filled}, count - 1, 0)), 0) AS surplus_rows",
+    )
+
+
 def audit_foreign_keys(tables: Mapping[str, DataFrame], links: Sequence[ForeignKey]) -> DataFrame:
     """Count the rows, nulls, orphans and missing keys of each integer foreign key.
 

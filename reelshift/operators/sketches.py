@@ -25,21 +25,21 @@ def frequent_values(rows: DataFrame, column: str, share: float, error: float) ->
     if not 0 < 2 * error <= share:
         raise ValueError("the error must be positive and at most half the share")
     counters = round(4 / error)
-    merged = (
+    partial = (
         rows.where(F.col(column).isNotNull())
         .groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_TASKS)))
         .agg(
             F.expr(f"approx_top_k_accumulate(`{column}`, {counters})").alias("sketch"),
             F.count("*").alias("total"),
         )
-        .agg(
-            F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
-            F.sum("total").alias("total"),
-        )
+    )
+    # Spark cannot combine zero sketches. With a constant group, a task without input does nothing.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
+        F.sum("total").alias("total"),
     )
     return (
-        merged.where("total > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {counters}))", "total")
+        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {counters}))", "total")
         .where(F.col("count") >= F.col("total") * share)
         .toDF(column, "estimate", "total")
     )

@@ -1,5 +1,7 @@
 """What customers rented, and where their money comes from."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,37 @@ def rentals_by_customer(
     return open_target(spark, target).save("rentals_by_customer", history, key)
 
 
+def overdue_rentals(
+    spark: SparkSession, source: SourceLike, *, as_of: date = date(2025, 1, 1)
+) -> DataFrame:
+    """The rentals that had not come back at the start of the day `as_of`, and were due before it.
+
+    A rental is due its film's `rental_duration` in days after it left. Returns each with its
+    customer, the store and title of the copy, the `due_date` and the `days_overdue`.
+    """
+    tables = open_source(spark, source)
+    day = f"DATE '{as_of.isoformat()}'"
+    out = (
+        tables["rental"]
+        .where(f"return_date IS NULL OR return_date >= CAST({day} AS timestamp_ntz)")
+        .select("rental_id", "inventory_id", "customer_id", "rental_date")
+    )
+    terms = tables["film"].select("film_id", "title", "rental_duration")
+    days_overdue = f"bigint(datediff({day}, date(rental_date))) - rental_duration"
+    return (
+        lookup(out, views.with_film(tables["inventory"], terms), "inventory_id")
+        .where(f"rental_duration >= 0 AND {days_overdue} > 0")
+        .selectExpr(
+            "rental_id",
+            "customer_id",
+            "store_id",
+            "title",
+            "date_add(date(rental_date), rental_duration) AS due_date",
+            f"{days_overdue} AS days_overdue",
+        )
+    )
+
+
 def revenue_by_place(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Customers and their spending at each `level`: by `city`, by `country` and in `total`.
 

@@ -12,22 +12,26 @@ are still exactly the best. The work grows with the rentals.
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelshift.operators.frames import labelled, stack
-from reelshift.operators.ranking import largest_first, number_within_groups, top_k_per_group
+from reelshift.operators.frames import count_as, labelled, stack
+from reelshift.operators.ranking import (
+    largest_first,
+    number_rows,
+    number_within_groups,
+    top_k_per_group,
+)
 from reelshift.operators.skew import lookup
 from reelshift.plans import views
 from reelshift.scratch import materialize
+from reelshift.session import side_by_side
 from reelshift.sources import Source, SourceLike, TargetLike, open_source, open_target
 
 log = logging.getLogger(__name__)
 
-# A chart is named by a struct around a store id, which can be joined on even when that is null.
-_STORE_CHART = "named_struct('store_id', store_id) AS chart"
-_CHAIN_CHART = "named_struct('store_id', bigint(NULL)) AS chart"
 _PLACES_PER_PAGE = 1024
 _PAIR = ["customer_id", "film_id"]
 
@@ -42,9 +46,9 @@ def recommend_films(
 ) -> DataFrame:
     """Offer each customer `k` films that they have not rented, best first.
 
-    Only rentals before `train_before` shape the offers. The later ones measure them: the table
-    `recommendation_hits` says how many customers went on to rent a film that the model, and one
-    that the baseline, offered them.
+    Only rentals before `train_before` shape the offers, which are stored as `recommendations`. The
+    later ones measure them: `recommendation_hits` says, for the model and for the baseline, how
+    many customers went on to rent a film that they were offered.
 
     The whole part of a `score` is the film's number of renters at the customer's usual store, and
     the fraction grows with its renters across the chain.
@@ -53,95 +57,113 @@ def recommend_films(
     history = materialize(_history(open_source(spark, source), train_before))
     training, held_out = history.where("is_training"), history.where("NOT is_training")
 
-    offers = output.save("recommendations", _offers(training, k))
-    hits = output.save("recommendation_hits", _hits(offers, held_out))
-    log.info("recommendation quality: %s", hits.first().asDict())
-    return offers.where("NOT is_baseline").select("customer_id", "position", "film_id", "score")
+    (chain_chart, store_charts), customers = side_by_side(
+        spark, [partial(_charts, training), partial(_customers, training, k)]
+    )
+    offers = _offers(customers, training, chain_chart, store_charts, k)
+    offers = output.save("recommendations", offers, key=["customer_id", "position"])
+
+    model_hits = offers.join(held_out, _PAIR, "left_semi").select("customer_id").distinct()
+    hits = {"model": model_hits, "baseline": _baseline_hits(training, held_out, chain_chart, k)}
+    quality = stack(labelled(count_as(rows, "hits"), method=name) for name, rows in hits.items())
+    log.info("recommendation hits: %s", dict(output.save("recommendation_hits", quality).collect()))
+    return offers
 
 
 def _history(tables: Source, train_before: date) -> DataFrame:
     """Who rented which film from which store, before the cut or after it."""
     copies = views.with_film(tables["inventory"], tables["film"].select("film_id"))
-    is_training = F.col("rental_date").cast("date") < F.lit(train_before.isoformat()).cast("date")
+    is_training = f"rental_date < TIMESTAMP_NTZ '{train_before.isoformat()}' AS is_training"
     rentals = (
         tables["rental"]
-        .dropna(subset=["customer_id", "rental_date"])
-        .select("rental_id", "inventory_id", "customer_id", is_training.alias("is_training"))
+        .where("customer_id IS NOT NULL AND rental_date IS NOT NULL")
+        .selectExpr("rental_id", "inventory_id", "customer_id", is_training)
     )
     rented = lookup(rentals, copies, "inventory_id")
     return rented.select(*_PAIR, "store_id", "is_training").distinct()
 
 
-def _charts(training: DataFrame) -> DataFrame:
-    """Each store's films, and those of the whole chain, with their `score` and `place`."""
-    overall = (
-        training.groupBy("film_id")
-        .agg(F.count_distinct("customer_id").alias("renters"))
-        .selectExpr("film_id", "renters / (renters + 1) AS fraction")
-    )
-    local = training.dropna(subset="store_id").groupBy("store_id", "film_id").count()
-    scored = materialize(
-        stack(
-            [
-                overall.selectExpr(_CHAIN_CHART, "film_id", "fraction AS score"),
-                lookup(local, overall, "film_id", skew_of=training).selectExpr(
-                    _STORE_CHART, "film_id", "count + fraction AS score"
-                ),
-            ]
-        )
-    )
-    ranked = number_within_groups(scored, ["chart"], largest_first("score", "film_id"))
-    return materialize(ranked.withColumnRenamed("position", "place"))
+def _charts(training: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The films of the whole chain, and those of each store, with their `score` and `position`."""
+    best_first = largest_first("score", "film_id")
+    renters = F.count_distinct("customer_id")
+    overall = training.groupBy("film_id").agg((renters / (renters + 1)).alias("score"))
+    chain_chart = number_rows(overall, best_first)
 
+    local = training.where("store_id IS NOT NULL")
+    fractions = chain_chart.selectExpr("film_id", "score AS fraction")
+    scored = lookup(
+        local.groupBy("store_id", "film_id").count(), fractions, "film_id", skew_of=local
+    ).selectExpr("store_id", "film_id", "count + fraction AS score")
+    store_charts = number_within_groups(materialize(scored), ["store_id"], best_first)
+    return materialize(chain_chart), materialize(store_charts)
 
-def _readings(training: DataFrame, charts: DataFrame, k: int) -> DataFrame:
-    """Which chart to read for which customer, and down to what `depth`."""
+
+def _customers(training: DataFrame, k: int) -> DataFrame:
+    """Each customer's usual store, if any, and the `depth` down to which a chart must be read."""
     depths = training.groupBy("customer_id").agg((F.count_distinct("film_id") + k).alias("depth"))
-    visits = training.dropna(subset="store_id").groupBy("customer_id", "store_id").count()
+    visits = training.where("store_id IS NOT NULL").groupBy("customer_id", "store_id").count()
     usual = top_k_per_group(visits, 1, ["customer_id"], largest_first("count", "store_id"))
-    lengths = charts.groupBy("chart.store_id").agg(F.count("*").alias("length"))
-    customers = lookup(
-        depths.join(usual.select("customer_id", "store_id"), "customer_id", "left"),
-        lengths,
-        "store_id",
-        "left",
-        skew_of=training,
+    return materialize(depths.join(usual.select("customer_id", "store_id"), "customer_id", "left"))
+
+
+def _offers(
+    customers: DataFrame,
+    training: DataFrame,
+    chain_chart: DataFrame,
+    store_charts: DataFrame,
+    k: int,
+) -> DataFrame:
+    lengths = store_charts.groupBy("store_id").agg(F.count("*").alias("length"))
+    readers = lookup(customers, lengths, "store_id", "left").fillna(0, ["length"])
+    at_store = _positions(readers.withColumn("depth", F.least("depth", "length")))
+    at_chain = _positions(readers.where("length < depth"))
+    candidates = stack(
+        [
+            lookup(at_store, store_charts, ["store_id", "position"]),
+            lookup(at_chain, chain_chart, "position"),
+        ]
     )
-    readings = f"""inline(array(
-        struct(false AS is_baseline, {_STORE_CHART}, least(depth, coalesce(length, 0)) AS depth),
-        struct(false AS is_baseline, {_CHAIN_CHART}, if(length >= depth, 0, depth) AS depth),
-        struct(true AS is_baseline, {_CHAIN_CHART}, depth)
-    ))"""
-    return materialize(customers.selectExpr("customer_id", readings).where("depth > 0"))
-
-
-def _offers(training: DataFrame, k: int) -> DataFrame:
-    """The offers of the model and of the baseline, told apart by `is_baseline`."""
-    charts = _charts(training)
-    # Deep readings are cut into pages, so that many tasks share the work on a giant account.
-    places = (
-        _readings(training, charts, k)
-        .selectExpr("*", f"explode(sequence(1, depth, {_PLACES_PER_PAGE})) AS top")
+    unseen = (
+        candidates.join(training, _PAIR, "left_anti")
+        .groupBy(_PAIR)
+        .agg(F.max("score").alias("score"))
+    )
+    best = top_k_per_group(unseen, k, ["customer_id"], largest_first("score", "film_id"))
+    return best.select("customer_id", "position", "film_id", "score")
+
+
+def _positions(readers: DataFrame) -> DataFrame:
+    """A row for each chart position down to `depth`. Many tasks share a giant account's pages."""
+    return (
+        readers.where("depth > 0")
+        .withColumn("top", F.expr(f"explode(sequence(1, depth, {_PLACES_PER_PAGE}))"))
         .repartition("customer_id", "top")
         .selectExpr(
             "customer_id",
-            "is_baseline",
-            "chart",
-            f"explode(sequence(top, least(top + {_PLACES_PER_PAGE} - 1, depth))) AS place",
+            "store_id",
+            f"explode(sequence(top, least(top + {_PLACES_PER_PAGE} - 1, depth))) AS position",
         )
     )
-    candidates = (
-        lookup(places, charts, ["chart", "place"])
-        .join(training.select(_PAIR), _PAIR, "left_anti")
-        .groupBy(*_PAIR, "is_baseline")
-        .agg(F.max("score").alias("score"))
-    )
-    by = ["customer_id", "is_baseline"]
-    return top_k_per_group(candidates, k, by, largest_first("score", "film_id"))
 
 
-def _hits(offers: DataFrame, held_out: DataFrame) -> DataFrame:
-    taken = offers.join(held_out, _PAIR, "left_semi").select("customer_id", "is_baseline").distinct()
-    return taken.selectExpr(
-        "count_if(NOT is_baseline) AS model_hits", "count_if(is_baseline) AS baseline_hits"
+def _baseline_hits(
+    training: DataFrame, held_out: DataFrame, chain_chart: DataFrame, k: int
+) -> DataFrame:
+    """The customers who went on to rent one of their `k` most popular unrented films.
+
+    That is so if fewer than `k` unrented films stand above the best of their new ones in the chart.
+    """
+    rented = stack([training, held_out]).groupBy(_PAIR).agg(F.max("is_training").alias("known"))
+    placed = lookup(rented, chain_chart, "film_id", skew_of=training)
+    best_new = (
+        placed.groupBy("customer_id")
+        .agg(F.expr("min(if(known, NULL, position)) AS best"), F.count_if("known").alias("films"))
+        .where(f"films > 0 AND best <= films + {k}")
+    )
+    return (
+        lookup(placed, best_new, "customer_id", skew_of=training)
+        .groupBy("customer_id", "best")
+        .agg(F.expr("count_if(known AND position < best) AS rented_above"))
+        .where(f"best - rented_above <= {k}")
     )

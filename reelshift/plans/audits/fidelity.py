@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from reelshift.functions.money import through_float
 from reelshift.functions.text import code_label, flag_label
 from reelshift.model import RENTAL, TOTAL
-from reelshift.operators.changes import merge_rows
+from reelshift.operators.changes import DELETED
 from reelshift.operators.compare import compare_by_key
 from reelshift.operators.frames import labelled, stack
 from reelshift.operators.profile import profile_columns
+from reelshift.scratch import materialize
 from reelshift.sources import SourceLike, TargetLike, open_source, open_target
 from reelshift.sources.change_log import net_rows_of
 
@@ -61,7 +62,7 @@ def reconcile_rentals(
     """List the rentals on which source and target disagree, with the columns that differ.
 
     Where the target holds no rentals yet, the comparison is with those that it will hold once it
-    has taken the writes in the change log.
+    has taken the writes in the change log. Only the keys in the log can differ then.
     """
     tables = open_source(spark, source)
     original = tables["rental"].select(*RENTAL.columns)
@@ -69,6 +70,7 @@ def reconcile_rentals(
     if stored.is_loaded:
         changed = stored.read()
     else:
-        changes = net_rows_of(tables["change_log"], RENTAL, "put", "delete")
-        changed = merge_rows(original, changes, RENTAL.key)
+        changes = materialize(net_rows_of(tables["change_log"], RENTAL, "put", "delete"))
+        original = original.join(changes, "rental_id", "left_semi")
+        changed = changes.where(~F.col(DELETED))
     return compare_by_key(original, changed, RENTAL.key).where("status <> 'equal'")

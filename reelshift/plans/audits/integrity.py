@@ -1,5 +1,8 @@
 """Finding broken references, since the target enforces none."""
 
+from collections import defaultdict
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,6 @@ from reelshift.plans.maintenance.purge import (
 )
 from reelshift.plans.migration.loader import Migration
 from reelshift.plans.views import with_film
-from reelshift.scratch import materialize
 from reelshift.sources import SourceLike, TargetLike, open_source
 
 
@@ -70,56 +72,50 @@ def check_none_remaining(
 ) -> DataFrame:
     """Run the purge of short films, and look after each stage for rows that should be gone.
 
+    Stage 0 is the start; 1 to 3 follow the deletion of films, copies and rentals. Returns the
+    `table_rows` and the `remaining` doomed ones of each table after each stage.
+
     The doomed keys are fixed at the start, apart from the purge's own record, so a rental is still
-    found when its copy and film have gone. Stage 0 is the start; 1 to 3 follow the deletion of
-    films, copies and rentals. The keys found are kept in the table `purge_remaining_rows`. Returns
-    the `table_rows` and the `remaining` doomed ones of each table after each stage.
+    found when its copy and film have gone. The keys that remain are listed in the tables
+    `remaining_<table>_<stage>`, for the start and for each stage that wrote to that table.
     """
     migration = Migration(spark, source, target)
-    doomed = materialize(_doomed_keys(migration, minutes))
+    target = migration.target
 
-    # A table that a stage did not write is the same as before, so each version is checked once.
-    versions: dict[tuple[Layout, int], tuple[DataFrame, list[int]]] = {}
+    def listed(layout: Layout, stage: int, rows: DataFrame) -> DataFrame:
+        return target.save(f"remaining_{layout.name}_{stage}", rows.select(*layout.key))
+
+    doomed = {FILM: listed(FILM, 0, migration.current(FILM).where(is_short(minutes)))}
+    for parent, layout in pairwise(FILM_CHAIN):
+        link = foreign_key(layout.name, parent.name)
+        referring = migration.current(layout).select(*layout.key, link.column)
+        doomed[layout] = listed(layout, 0, children(referring, doomed[parent], link))
+
+    findings: dict[tuple[Layout, int], DataFrame] = {}
+    stages: dict[tuple[Layout, int], list[int]] = defaultdict(list)
 
     def look(stage: int) -> None:
         for layout in FILM_CHAIN:
-            version = (layout, migration.target.table(layout).version)
-            if version not in versions:
-                versions[version] = (migration.current(layout), [])
-            versions[version][1].append(stage)
+            version = (layout, target.table(layout).version)
+            stages[version].append(stage)
+            if version in findings:
+                continue
+            rows, remaining = migration.current(layout), doomed[layout]
+            if stage:
+                remaining = listed(layout, stage, rows.join(remaining, [*layout.key], "left_semi"))
+            findings[version] = stack([count_as(rows, "table_rows"), count_as(remaining, "remaining")])
 
     look(0)
     for stage, _ in enumerate(short_film_purge(migration, minutes).stages(), start=1):
         look(stage)
 
-    found, sizes = [], []
-    for (layout, _), (rows, stages) in versions.items():
-        keys = _keys(layout, rows).join(doomed, ["table_name", "row_id"], "left_semi")
-        found.append(labelled(keys, stages=stages))
-        sizes.append(labelled(count_as(rows, "table_rows"), stages=stages, table_name=layout.name))
-    remaining = migration.target.save("purge_remaining_rows", stack(found))
+    lines = stack(
+        labelled(counts, table_name=layout.name, stages=stages[layout, version])
+        for (layout, version), counts in findings.items()
+    )
     return (
-        stack([*sizes, remaining])
-        .groupBy("stages", "table_name")
-        .agg(F.max("table_rows").alias("table_rows"), F.count("row_id").alias("remaining"))
-        .selectExpr(
-            "explode(stages) AS stage",
-            "table_name",
-            "table_rows",
-            "remaining",
-            "remaining > 0 AS any_remaining",
-        )
+        lines.withColumn("stage", F.explode("stages"))
+        .groupBy("stage", "table_name")
+        .agg(F.max("table_rows").alias("table_rows"), F.max("remaining").alias("remaining"))
+        .withColumn("any_remaining", F.col("remaining") > 0)
     )
-
-
-def _keys(layout: Layout, rows: DataFrame) -> DataFrame:
-    return labelled(rows.select(*layout.key).toDF("row_id"), table_name=layout.name)
-
-
-def _doomed_keys(migration: Migration, minutes: int) -> DataFrame:
-    doomed = {FILM: migration.current(FILM).where(is_short(minutes))}
-    for parent, layout in zip(FILM_CHAIN, FILM_CHAIN[1:]):
-        link = foreign_key(layout.name, parent.name)
-        referring = migration.current(layout).select(*layout.key, link.column)
-        doomed[layout] = children(referring, doomed[parent], link)
-    return stack(_keys(layout, rows) for layout, rows in doomed.items())

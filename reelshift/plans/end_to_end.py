@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelshift.model import ADDRESS, CITY, PAYMENT_LEDGER, STAFF, STORE, TARGET_TABLES
 from reelshift.operators.frames import count_as, table_totals
-from reelshift.plans.maintenance.passwords import set_passwords
+from reelshift.plans.maintenance.passwords import rotate_staff_passwords
 from reelshift.plans.maintenance.purge import FILM_CHAIN, SHORT_FILM_MINUTES, short_film_purge
 from reelshift.plans.maintenance.relocation import NewStore, open_store, relocate_inventory
 from reelshift.plans.migration.loader import Migration
@@ -53,7 +53,8 @@ def migrate_report_maintain(
     write_reports(migration)
 
     log.info("setting passwords and moving the stock to store %d", store.store_id)
-    side_by_side(spark, [partial(set_passwords, migration, create_missing=True), move_stock])
+    set_passwords = partial(rotate_staff_passwords, spark, migration.source, migration.target)
+    side_by_side(spark, [set_passwords, move_stock])
     # So far keys were only added, and from here on they are only deleted.
     peak = census("rows_at_peak")
 

@@ -1,47 +1,92 @@
-"""Applying the change log to single tables.
+"""Applying the change log to the target.
 
-Each job loads its table first if the target lacks it, and returns the table as read back. Only the
-net change of each key is written, so applying the same log again leaves the same table.
+Each job loads its table first if the target lacks it. Only the net change of each key is written,
+so applying the same log again leaves the same table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelshift.model import ADDRESS, INVENTORY, PAYMENT, PAYMENT_LEDGER, RENTAL, Layout
-from reelshift.operators.changes import patched_rows
+from reelshift.model import ADDRESS, INVENTORY, PAYMENT, PAYMENT_LEDGER, RENTAL, STAFF, Layout
+from reelshift.operators.changes import DELETED, patched_rows
+from reelshift.operators.frames import count_as, table_totals
 from reelshift.plans.migration.loader import Migration
+from reelshift.session import side_by_side
 from reelshift.sources import SourceLike, TargetLike
 from reelshift.sources.change_log import changed_keys, net_patches_of, net_rows_of, read_log
 
+# The kinds of change that the log has for each table, and the columns that they carry.
+_LOGGED = {
+    RENTAL: (("put", "delete"), RENTAL.values),
+    PAYMENT_LEDGER: (("put",), PAYMENT.values),
+    INVENTORY: (("put", "patch", "delete"), INVENTORY.values),
+    ADDRESS: (("patch",), ADDRESS.values),
+    STAFF: (("patch",), ["password", "store_id"]),
+}
 
-def upsert_payments(
+
+def apply_changes(migration: Migration, layout: Layout) -> DataFrame:
+    """Merge the log's changes into one table, and return the net change of each key as stored.
+
+    Payments go into the exact ledger, and also into the table of floats if the target has that.
+    """
+    ops, columns = _LOGGED[layout]
+    logged_as = PAYMENT if layout is PAYMENT_LEDGER else layout
+    log, table = read_log(migration.source, [*layout.key, *columns]), migration.loaded(layout)
+    if "patch" in ops:
+        rows = patched_rows(table.read(), net_patches_of(log, logged_as, columns, *ops), layout.key)
+    else:
+        rows = net_rows_of(log, logged_as, *ops)
+    written = table.upsert(rows)
+    if layout is PAYMENT_LEDGER and migration.target.table(PAYMENT).is_loaded:
+        migration.target.table(PAYMENT).upsert(written)
+    return written
+
+
+def apply_change_log(
     spark: SparkSession, source: SourceLike, target: TargetLike = None
 ) -> DataFrame:
-    """Merge new and corrected payments into the exact ledger; the last write of each wins.
+    """Catch up with the log on rentals, payments, inventory, addresses and staff in one job.
 
-    A target that also holds the payments as floats gets the same writes there.
+    Returns each table's rows before and after, and how many keys ended in a write or in a delete.
+    Films, cities and stores have jobs of their own, since changing them involves other tables.
     """
     migration = Migration(spark, source, target)
-    writes = net_rows_of(read_log(migration.source, PAYMENT.columns), PAYMENT, "put")
-    ledger, as_floats = migration.loaded(PAYMENT_LEDGER), migration.target.table(PAYMENT)
-    ledger.upsert(writes)
-    if as_floats.is_loaded:
-        as_floats.upsert(writes)
-    return ledger.read()
+    migration.load_missing(list(_LOGGED))
+
+    def catch_up(layout: Layout) -> list[tuple[str, DataFrame]]:
+        before = count_as(migration.current(layout), "rows_before")
+        keys = apply_changes(migration, layout).selectExpr(
+            f"count_if(NOT {DELETED}) AS keys_written", f"count_if({DELETED}) AS keys_deleted"
+        )
+        after = count_as(migration.current(layout), "rows_after")
+        return [(layout.name, figure) for figure in (before, keys, after)]
+
+    per_table = side_by_side(spark, [partial(catch_up, layout) for layout in _LOGGED])
+    return table_totals(*(figure for figures in per_table for figure in figures))
+
+
+def upsert_payments(
+    spark: SparkSession, source: SourceLike, target: TargetLike = None
+) -> DataFrame:
+    """Merge new and corrected payments by key, the last write winning, and return them all, exact."""
+    return _updated(Migration(spark, source, target), PAYMENT_LEDGER)
 
 
 def patch_addresses(
     spark: SparkSession, source: SourceLike, target: TargetLike = None
 ) -> DataFrame:
     """Apply writes that name only some columns of an address. An unknown address is created."""
-    return _patch(Migration(spark, source, target), ADDRESS, "patch")
+    return _updated(Migration(spark, source, target), ADDRESS)
 
 
 def merge_inventory_changes(
     spark: SparkSession, source: SourceLike, target: TargetLike = None
 ) -> DataFrame:
     """Apply new copies, transfers and deletes to the inventory, as if one by one in order."""
-    return _patch(Migration(spark, source, target), INVENTORY, "put", "patch", "delete")
+    return _updated(Migration(spark, source, target), INVENTORY)
 
 
 def delete_rentals_by_key(
@@ -67,8 +112,6 @@ def lookup_rentals_by_key(
     )
 
 
-def _patch(migration: Migration, layout: Layout, *ops: str) -> DataFrame:
-    patches = net_patches_of(read_log(migration.source, layout.columns), layout, layout.values, *ops)
-    table = migration.loaded(layout)
-    table.upsert(patched_rows(table.read(), patches, layout.key))
-    return table.read()
+def _updated(migration: Migration, layout: Layout) -> DataFrame:
+    apply_changes(migration, layout)
+    return migration.current(layout)

@@ -18,8 +18,7 @@ from reelshift.sources.change_log import CHANGE_ORDER, changes_to, read_log
 
 def with_country_id(requests: DataFrame, source: Source) -> DataFrame:
     """Add the smallest id of a country with exactly the requested name, or null."""
-    countries = source.require("city", ["country_id", "country"]).unionByName(source.countries())
-    return resolve_ids(requests, countries, ["country"], "country_id")
+    return resolve_ids(requests, source.country_names(), ["country"], "country_id")
 
 
 def insert_cities_by_country_name(

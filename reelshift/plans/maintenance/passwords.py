@@ -5,30 +5,35 @@ so no log, query plan or error message can hold one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelshift.model import STAFF
-from reelshift.operators.changes import patched_rows
+from reelshift.operators.changes import as_patches, patched_rows
 from reelshift.plans.migration.loader import Migration
-from reelshift.sources import SourceLike, TargetLike
+from reelshift.sources import Source, SourceLike, TargetLike
 from reelshift.sources.change_log import net_patches_of, read_log, sets_column
 
 
-def set_passwords(migration: Migration, *, create_missing: bool) -> DataFrame:
-    """Store the latest requested password of each staff id, and change nothing else.
+def requested_passwords(source: Source) -> DataFrame:
+    """The latest `password` that the log sets for each `staff_id`, even if null or empty."""
+    log = read_log(source, ["staff_id", "password"]).where(sets_column("password"))
+    latest = net_patches_of(log, STAFF, ["password"], "patch")
+    return latest.selectExpr("staff_id", "password.value AS password")
 
-    Returns the staff as read back, with the flags `requested` and `known` (there before).
+
+def set_passwords(migration: Migration, passwords: DataFrame, *, create_missing: bool) -> DataFrame:
+    """Store one new `password` for each `staff_id` in `passwords`, and change nothing else.
+
+    Returns the staff as read back, with the flags `written` and `known` (there before).
     """
-    log = read_log(migration.source, ["staff_id", "password"]).where(sets_column("password"))
-    requests = net_patches_of(log, STAFF, ["password"], "patch")
     staff = migration.loaded(STAFF)
     before = staff.read()
-    staff.upsert(patched_rows(before, requests, STAFF.key, create_missing=create_missing))
+    patches = as_patches(passwords.select("staff_id", "password"), STAFF.key)
+    written = staff.upsert(patched_rows(before, patches, STAFF.key, create_missing=create_missing))
     return (
         staff.read()
-        .join(requests.selectExpr("staff_id", "true AS requested"), "staff_id", "left")
+        .join(written.selectExpr("staff_id", "true AS written"), "staff_id", "left")
         .join(before.selectExpr("staff_id", "true AS known"), "staff_id", "left")
-        .fillna(False, ["requested", "known"])
+        .fillna(False, ["written", "known"])
     )
 
 
@@ -39,16 +44,16 @@ def rotate_staff_passwords(
 
     Returns all staff with an `outcome` of `updated`, `inserted` or `unchanged`.
     """
-    staff = set_passwords(Migration(spark, source, target), create_missing=True)
-    outcome = (
-        F.when(~F.col("known"), "inserted").when(F.col("requested"), "updated").otherwise("unchanged")
-    )
-    return staff.select(*STAFF.columns, outcome.alias("outcome"))
+    migration = Migration(spark, source, target)
+    staff = set_passwords(migration, requested_passwords(migration.source), create_missing=True)
+    outcome = "CASE WHEN NOT known THEN 'inserted' WHEN written THEN 'updated' ELSE 'unchanged' END"
+    return staff.selectExpr(*STAFF.columns, f"{outcome} AS outcome")
 
 
 def update_existing_passwords(
     spark: SparkSession, source: SourceLike, target: TargetLike = None
 ) -> DataFrame:
     """Give staff their new passwords the way SQL does: a request for an unknown id does nothing."""
-    staff = set_passwords(Migration(spark, source, target), create_missing=False)
-    return staff.selectExpr("staff_id", "username", "password", "requested AS updated")
+    migration = Migration(spark, source, target)
+    staff = set_passwords(migration, requested_passwords(migration.source), create_missing=False)
+    return staff.selectExpr("staff_id", "username", "password", "written AS updated")

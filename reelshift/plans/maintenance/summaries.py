@@ -85,8 +85,8 @@ def maintain_title_counts(
         counts.replace(by_title(views.rentals_per(old_rentals, "inventory_id")), basis())
     old_counts = counts.read().toDF("title", "old_count")
 
-    changes = net_rows_of(read_log(migration.source, RENTAL.columns), RENTAL, "put", "delete")
-    rental.upsert(changes)
+    log = read_log(migration.source, RENTAL.columns)
+    changes = rental.upsert(net_rows_of(log, RENTAL, "put", "delete"))
     leaving = labelled(old_rentals.join(changes, "rental_id", "left_semi"), rental_count=-1)
     arriving = labelled(changes.where(~F.col(DELETED)), rental_count=1)
     adjusted = (

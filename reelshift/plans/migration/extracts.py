@@ -16,13 +16,12 @@ from reelshift.model import (
     PAYMENT_LEDGER,
     SUMMARY_TABLES,
     TITLE_COUNTS,
+    UUID_KEYED_TABLES,
     Layout,
 )
 from reelshift.plans import views
 from reelshift.sources import Source
 
-UUID_KEYED_TABLES = (FILM_ACTOR, ACTOR)
-
 _SOURCE_NAMES = {CUSTOMER: "rental_customer", PAYMENT_LEDGER: "payment"}
 
 

@@ -5,7 +5,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelshift.model import SUMMARY_TABLES, Layout
+from reelshift.model import SUMMARY_TABLES, UUID_KEYED_TABLES, Layout
+from reelshift.operators.compare import new_or_changed
 from reelshift.plans.migration import extracts
 from reelshift.scratch import materialize
 from reelshift.session import side_by_side
@@ -13,20 +14,25 @@ from reelshift.sources import SourceLike, Table, TargetLike, open_source, open_t
 
 
 class Migration:
-    """A source together with the target that is its copy."""
+    """A source together with the target that is its copy.
+
+    `written` holds, for each table loaded through this object, the rows that the load had to write.
+    """
 
     def __init__(self, spark: SparkSession, source: SourceLike, target: TargetLike = None):
         self.spark = spark
         self.source = open_source(spark, source)
         self.target = open_target(spark, target)
+        self.written: dict[Layout, DataFrame] = {}
 
-    def load(self, layout: Layout, note: dict | None = None) -> Table:
+    def load(self, layout: Layout) -> Table:
         """Create the table unless it exists, and write the source's rows into it by key.
 
-        Rows that only the target has stay. Source rows that it cannot take are kept in the table
-        `rejected_<name>`.
+        Rows that the target has already are not written again, and those that only it has stay.
+        Source rows that it cannot take are kept in the table `rejected_<name>`.
         """
-        return self._write(layout, extracts.extract(self.source, layout), note)
+        self._write(layout, extracts.extract(self.source, layout), note=None)
+        return self.target.table(layout)
 
     def loaded(self, layout: Layout) -> Table:
         """The target table, loaded first if it never was."""
@@ -44,7 +50,7 @@ class Migration:
     def load_missing(self, layouts: Sequence[Layout]) -> None:
         """Load those of the tables that were never loaded."""
         missing = [layout for layout in layouts if not self.target.table(layout).is_loaded]
-        self._load_together(missing)
+        self.load_together(missing)
 
     def run(self, layouts: Sequence[Layout], workers: int = 8) -> None:
         """Load all the tables, `workers` at a time and starting in the order given.
@@ -53,13 +59,13 @@ class Migration:
         """
         run = self.target.run("migration")
         unfinished = [layout for layout in layouts if not run.wrote(self.target.table(layout))]
-        self._load_together(unfinished, run.note, workers)
+        self.load_together(unfinished, run.note, workers)
         run.finish()
 
-    def _load_together(
+    def load_together(
         self, layouts: Sequence[Layout], note: dict | None = None, workers: int = 8
     ) -> None:
-        # Planning every table first finds a missing source table or column before any is written.
+        """Load several tables. A missing source table or column is found before any is written."""
         plans = [partial(extracts.extract, self.source, layout) for layout in layouts]
         rows = dict(zip(layouts, side_by_side(self.spark, plans)))
 
@@ -75,10 +81,11 @@ class Migration:
         writes += [partial(self._write, layout, rows[layout], note) for layout in layouts]
         side_by_side(self.spark, writes, workers)
 
-    def _write(self, layout: Layout, rows: DataFrame, note: dict | None) -> Table:
+    def _write(self, layout: Layout, rows: DataFrame, note: dict | None) -> None:
         table = self.target.table(layout)
         table.create()
-        if layout in extracts.UUID_KEYED_TABLES:
+        if layout in UUID_KEYED_TABLES:
             self.target.save(f"rejected_{layout.name}", extracts.rejected(self.source, layout))
-        table.upsert(rows, note)
-        return table
+        if table.is_loaded:
+            rows = new_or_changed(rows, table.read(), layout.key)
+        self.written[layout] = table.upsert(rows, note)

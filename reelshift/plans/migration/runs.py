@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelshift.model import COPIED_TABLES, TARGET_TABLES, Layout
-from reelshift.operators.compare import compare_by_key
+from reelshift.model import COPIED_TABLES, TARGET_TABLES, UUID_KEYED_TABLES, Layout
+from reelshift.operators.compare import checksum
 from reelshift.operators.frames import count_as, table_totals
-from reelshift.plans.migration.extracts import UUID_KEYED_TABLES, extract
+from reelshift.plans.migration.extracts import extract
 from reelshift.plans.migration.loader import Migration
 from reelshift.sources import SourceLike, TargetLike
 
@@ -64,18 +64,52 @@ def reload_tables(
     """
     migration = Migration(spark, source, target)
     before = {layout: migration.target.table(layout).read() for layout in tables}
-    migration.run(tables)
+    migration.load_together(tables)
+    figures = [
+        (layout.name, count_as(rows, name))
+        for layout in tables
+        for name, rows in {
+            "offered": extract(migration.source, layout),
+            "before": before[layout],
+            "written": migration.written[layout],
+            "after": migration.current(layout),
+        }.items()
+    ]
+    return table_totals(*figures).selectExpr(
+        "table_name",
+        "after - before AS rows_restored",
+        "written - (after - before) AS rows_reset",
+        "offered - written AS rows_unchanged",
+        "after - offered AS rows_kept",
+        "after AS rows_final",
+    )
 
-    def effects(layout: Layout) -> DataFrame:
-        pairs = compare_by_key(extract(migration.source, layout), before[layout], layout.key)
-        return pairs.selectExpr(
-            "count_if(status = 'only_source') AS rows_restored",
-            "count_if(status = 'different') AS rows_reset",
-            "count_if(status = 'equal') AS rows_unchanged",
-            "count_if(status = 'only_target') AS rows_kept",
-        )
 
-    return table_totals(
-        *((layout.name, effects(layout)) for layout in tables),
-        *((layout.name, count_as(migration.current(layout), "rows_final")) for layout in tables),
+def verify_migration(
+    spark: SparkSession,
+    source: SourceLike,
+    target: TargetLike = None,
+    *,
+    tables: Sequence[Layout] = TARGET_TABLES,
+) -> DataFrame:
+    """Say for each target table whether it `matches` the source, by row count and checksum.
+
+    This finds the tables worth comparing row by row without shuffling any copied table. Tables
+    that the target lacks are loaded first.
+    """
+    migration = Migration(spark, source, target)
+    migration.load_missing(tables)
+    figures = [
+        (layout.name, checksum(rows).toDF(f"{side}_rows", f"{side}_sum"))
+        for layout in tables
+        for side, rows in {
+            "source": extract(migration.source, layout),
+            "target": migration.current(layout),
+        }.items()
+    ]
+    return table_totals(*figures).selectExpr(
+        "table_name",
+        "source_rows",
+        "target_rows",
+        "source_rows = target_rows AND source_sum = target_sum AS matches",
     )

@@ -6,7 +6,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from reelshift import model
-from reelshift.functions.ids import uuid_to_id
 from reelshift.operators.frames import stack
 from reelshift.operators.ranking import number_rows
 from reelshift.plans.migration.loader import Migration
@@ -14,16 +13,26 @@ from reelshift.plans.reports import business
 from reelshift.session import side_by_side
 from reelshift.sources import SourceLike, TargetLike
 
-# The target tables that stand in for the source tables of these names.
-_MIGRATED = {
-    "inventory": model.INVENTORY,
-    "film_actor": model.FILM_ACTOR,
-    "actor": model.ACTOR,
-    "staff": model.STAFF,
-    "rental": model.RENTAL,
-    "rental_customer": model.CUSTOMER,
-    "payment": model.PAYMENT_LEDGER,
-}
+_TABLES_READ = (
+    model.RENTAL,
+    model.PAYMENT_LEDGER,
+    model.INVENTORY,
+    model.FILM_ACTOR,
+    model.ACTOR,
+    model.STAFF,
+    model.CUSTOMER,
+    model.CUSTOMER_LIST,
+    *model.SUMMARY_TABLES,
+)
+_FROM_COPIES = (
+    business.inventory_total,
+    business.films_per_store,
+    business.top_actors,
+    business.revenue_per_staff,
+    business.top_renters,
+    business.top_spenders,
+)
+_FROM_DERIVED_TABLES = (business.top_films, business.top_categories, business.customer_preview)
 
 
 class _Section(NamedTuple):
@@ -51,22 +60,10 @@ _SECTIONS = {
 def write_reports(migration: Migration) -> dict[str, DataFrame]:
     """Store each report as the table `report_<name>`, loading first what the target lacks."""
     spark, target = migration.spark, migration.target
-    migration.load_missing([*_MIGRATED.values(), model.CUSTOMER_LIST, *model.SUMMARY_TABLES])
-    tables = {name: target.table(layout).read() for name, layout in _MIGRATED.items()}
-
-    def top_actors() -> DataFrame:
-        return business.top_actors(spark, tables).withColumn("actor_id", uuid_to_id("actor_id"))
-
+    migration.load_missing(_TABLES_READ)
     reports = {
-        "inventory_total": partial(business.inventory_total, spark, tables),
-        "films_per_store": partial(business.films_per_store, spark, tables),
-        "top_actors": top_actors,
-        "revenue_per_staff": partial(business.revenue_per_staff, spark, tables),
-        "top_renters": partial(business.top_renters, spark, tables),
-        "top_spenders": partial(business.top_spenders, spark, tables),
-        "top_films": partial(business.top_films, spark, tables, target),
-        "top_categories": partial(business.top_categories, spark, tables, target),
-        "customer_preview": partial(business.customer_preview, spark, tables, target),
+        **{job.__name__: partial(job, spark, target) for job in _FROM_COPIES},
+        **{job.__name__: partial(job, spark, target, target) for job in _FROM_DERIVED_TABLES},
     }
 
     def write(name: str) -> DataFrame:

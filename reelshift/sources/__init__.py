@@ -4,8 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelshift.sources.base import FrameSource, Source
+from reelshift.sources.base import FrameSource, Source, WithChangeLog
 from reelshift.sources.jdbc import Database
+from reelshift.sources.migrated import MigratedSource
 from reelshift.sources.parquet import ParquetSource
 from reelshift.sources.relational import DatabaseSource
 from reelshift.sources.target import Run, Table, Target, TargetLike, open_target
@@ -20,17 +21,20 @@ __all__ = [
     "Table",
     "Target",
     "TargetLike",
+    "WithChangeLog",
     "open_source",
     "open_target",
 ]
 
-SourceLike = Source | Mapping[str, DataFrame] | str
+SourceLike = Source | Target | Mapping[str, DataFrame] | str
 
 
 def open_source(spark: SparkSession, source: SourceLike) -> Source:
-    """Accept a folder of Parquet tables, a `jdbc:` address, or DataFrames by table name."""
+    """Accept a folder of Parquet tables, a `jdbc:` address, a target, or DataFrames by name."""
     if isinstance(source, Source):
         return source
+    if isinstance(source, Target):
+        return MigratedSource(source)
     if isinstance(source, Mapping):
         return FrameSource(source)
     if str(source).startswith("jdbc:"):

@@ -25,10 +25,17 @@ class Source(ABC):
             raise MissingColumns(f"source table {table} lacks {', '.join(missing)}")
         return self[table].select(columns)
 
+    def country_names(self) -> DataFrame:
+        """Every `country` name that the source has for a `country_id`, perhaps many times over."""
+        return self.require("city", ["country_id", "country"]).dropna()
+
     def countries(self) -> DataFrame:
-        """One row per country that the cities name. Where they disagree, the least name counts."""
-        city = self.require("city", ["country_id", "country"])
-        return city.dropna().groupBy("country_id").agg(F.min("country").alias("country"))
+        """One row per country. Where an id has several names, the least counts."""
+        return self.country_names().groupBy("country_id").agg(F.min("country").alias("country"))
+
+    def stream(self, table: str, files_per_batch: int) -> DataFrame:
+        """The table as a stream of the files that it has now and those that arrive later."""
+        raise TypeError(f"{table} can be read as a stream only from a folder of Parquet files")
 
 
 class FrameSource(Source):
@@ -39,3 +46,26 @@ class FrameSource(Source):
 
     def __getitem__(self, table: str) -> DataFrame:
         return self._frames[table]
+
+
+class WithChangeLog(Source):
+    """The tables of one source with the change log of another, such as a database and a folder."""
+
+    def __init__(self, tables: Source, log: Source):
+        self._tables = tables
+        self._log = log
+
+    def _holder(self, table: str) -> Source:
+        return self._log if table == "change_log" else self._tables
+
+    def __getitem__(self, table: str) -> DataFrame:
+        return self._holder(table)[table]
+
+    def require(self, table: str, columns: Iterable[str]) -> DataFrame:
+        return self._holder(table).require(table, columns)
+
+    def country_names(self) -> DataFrame:
+        return self._tables.country_names()
+
+    def stream(self, table: str, files_per_batch: int) -> DataFrame:
+        return self._holder(table).stream(table, files_per_batch)

@@ -72,7 +72,9 @@ def _replace_all(text: Column, replacements: dict[str, str]) -> Column:
 
 
 def _escape(value: Column) -> Column:
-    return _replace_all(value.cast("string"), {"\\": "\\\\", **_ESCAPES})
+    text = value.cast("string")
+    escaped = _replace_all(text, {"\\": "\\\\", **_ESCAPES})
+    return F.when(text.rlike(r"[\\\p{Cntrl}]"), escaped).otherwise(text)
 
 
 def _field(raw: Column, kind: str) -> Column:
@@ -81,7 +83,8 @@ def _field(raw: Column, kind: str) -> Column:
         return text
     # An escaped backslash is parked as `\/`, so that its second half cannot start another escape.
     controls = {escape: character for character, escape in _ESCAPES.items()}
-    return _replace_all(text, {"\\\\": "\\/", **controls, "\\/": "\\"})
+    unescaped = _replace_all(text, {"\\\\": "\\/", **controls, "\\/": "\\"})
+    return F.when(raw.contains("\\"), unescaped).otherwise(raw)
 
 
 def _list_text(elements: Column) -> Column:

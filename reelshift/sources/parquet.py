@@ -36,7 +36,6 @@ class ParquetSource(Source):
         return self._stored_columns[table]
 
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
-        """The table as a stream of the files that it has now and those that arrive later."""
         name = f"{table}.parquet"
         # A file stream accepts a single file only if it is written as a pattern.
         path = self._folder / (f"{{{name}}}" if self._folder.is_file(name) else name)

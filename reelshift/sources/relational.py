@@ -1,5 +1,7 @@
 """The live rental database as a source, and work that it can do itself."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,20 +37,21 @@ class DatabaseSource(Source):
     def __getitem__(self, table: str) -> DataFrame:
         rows = self._own_columns(table)
         if table == "city":
-            return rows.join(self.countries(), "country_id", "left")
+            return rows.join(self.country_names(), "country_id", "left")
         if table == "film":
             return rows.join(self._category_lists(), "film_id", "left")
         return rows
 
-    def require(self, table, columns):
+    def require(self, table: str, columns: Iterable[str]) -> DataFrame:
         columns, own = list(columns), self._own_columns(table)
         if set(columns) <= set(own.columns):
             return own.select(columns)
         return super().require(table, columns)
 
-    def countries(self) -> DataFrame:
+    def country_names(self) -> DataFrame:
         """All countries, also those without a city."""
-        return self._scan("country", "country_id").selectExpr("bigint(country_id)", "country")
+        countries = self._scan("country", "country_id")
+        return countries.selectExpr("bigint(country_id) AS country_id", "country").dropna()
 
     def _category_lists(self) -> DataFrame:
         names = self._scan("category", "category_id").select("category_id", "name")

@@ -31,6 +31,10 @@ FOLD_ABOVE_SHARE = 0.25
 MAX_CHANGE_FOLDERS = 16
 
 
+def _definition(layout: Layout) -> dict:
+    return {"key": list(layout.key), "columns": dict(layout.columns)}
+
+
 class Table:
     """One table of the target. Rows given to it must be unique by key; a null key fails the write.
 
@@ -43,10 +47,7 @@ class Table:
         self._data = data
         self._journal = journal
         self._change_layout = layout.with_columns(**{DELETED: "boolean", "_version": "bigint"})
-        self._definition = {"key": list(layout.key), "columns": dict(layout.columns)}
-        stored = journal.latest.get("definition", self._definition)
-        if stored != self._definition:
-            raise ValueError(f"table {layout.name} already exists with another layout: {stored}")
+        self.definition = journal.latest.get("definition", _definition(layout))
 
     @property
     def version(self) -> int:
@@ -70,11 +71,11 @@ class Table:
     def create(self) -> None:
         """Declare the table, empty, unless it exists."""
         if not self.version:
-            self._journal.append(definition=self._definition)
+            self._journal.append(definition=self.definition)
 
     def read(self) -> DataFrame:
         """The rows as they stand now. Later writes do not change the returned DataFrame."""
-        rows = self._scan("rows", self.layout)
+        rows = self._scan(self.folders("rows"), self.layout)
         if not self.folders("changes"):
             return rows
         return merge_rows(rows, self._net_changes(), self.layout.key)
@@ -83,18 +84,19 @@ class Table:
         """Make `rows` the whole table."""
         self._publish(rows=[self._write(rows, self.layout)], changes=[], note=note)
 
-    def upsert(self, rows: DataFrame, note: dict | None = None) -> None:
+    def upsert(self, rows: DataFrame, note: dict | None = None) -> DataFrame:
         """Write whole rows by key, and delete those flagged `DELETED`. Other rows stay.
 
         The cost follows the size of `rows`, not that of the table, until enough has piled up to be
-        worth folding in.
+        worth folding in. Returns them as stored, which spares the caller computing them again.
         """
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         if not self.is_loaded:
             self.replace(rows.where(f"NOT {DELETED}"), note)
-            return
-        changes = [*self._journal.latest["changes"], self._write_changes(rows)]
+            return self.read().withColumn(DELETED, F.lit(False))
+        written = self._write_changes(rows)
+        changes = [*self._journal.latest["changes"], written]
         self._publish(changes=changes, note=note)
 
         pending = self._size("changes")
@@ -102,6 +104,7 @@ class Table:
             self.compact()
         elif len(changes) > MAX_CHANGE_FOLDERS:
             self._publish(changes=[self._write_changes(self._net_changes())])
+        return self._scan([self._data / written], self._change_layout).drop("_version")
 
     def replace_except(
         self, rows: DataFrame, condition: Column, aside: "Table", note: dict | None = None
@@ -125,16 +128,17 @@ class Table:
     def _size(self, kind: str) -> int:
         return sum(map(self._data.size, self._journal.latest[kind]))
 
-    def _scan(self, kind: str, layout: Layout) -> DataFrame:
+    def _scan(self, folders: list[str], layout: Layout) -> DataFrame:
         spark = self._data.spark
-        if folders := self.folders(kind):
+        if folders:
             return spark.read.schema(layout.ddl).parquet(*folders)
         nulls = [f"CAST(NULL AS {type_}) AS `{column}`" for column, type_ in layout.columns.items()]
         return spark.range(0).selectExpr(*nulls)
 
     def _net_changes(self) -> DataFrame:
-        changes = self._scan("changes", self._change_layout)
-        if len(self.folders("changes")) == 1:
+        folders = self.folders("changes")
+        changes = self._scan(folders, self._change_layout)
+        if len(folders) == 1:
             return changes
         return latest_per_key(changes, self.layout.key, ["_version"])
 
@@ -154,7 +158,7 @@ class Table:
         return name
 
     def _publish(self, **state: object) -> None:
-        self._journal.append(definition=self._definition, **state)
+        self._journal.append(definition=self.definition, **state)
         log.info("%s is at version %d", self.layout.name, self.version)
 
 
@@ -207,7 +211,10 @@ class Target:
         """The table of that layout. It comes to exist with its first write."""
         if layout.name not in self._tables:
             self._tables[layout.name] = Table(self._data, self._journal(layout.name), layout)
-        return self._tables[layout.name]
+        table = self._tables[layout.name]
+        if table.definition != _definition(layout):
+            raise ValueError(f"table {layout.name} exists with another layout: {table.definition}")
+        return table
 
     def names(self) -> list[str]:
         return Folder(self.spark, f"{self.path}/tables").names()

@@ -16,7 +16,7 @@ from reelshift.plans.migration.loader import Migration
 from reelshift.scratch import materialized
 from reelshift.sources import SourceLike, TargetLike
 from reelshift.sources.change_log import net_patches_of, net_rows_of
-from reelshift.streaming.runner import Pace, read_stream, run_stream
+from reelshift.streaming.runner import Pace, run_stream
 
 
 def stream_replicate_rentals(
@@ -24,7 +24,7 @@ def stream_replicate_rentals(
 ) -> DataFrame:
     """Keep the migrated rentals current from the puts and deletes in the change log."""
     migration = Migration(spark, source, target)
-    log = read_stream(migration.source, "change_log", pace)
+    log = migration.source.stream("change_log", pace.files_per_batch)
     rental = migration.loaded(RENTAL)
     changes = net_rows_of(log, RENTAL, "put", "delete")
     run_stream(changes, lambda batch, _: rental.upsert(batch), migration.target, RENTAL.name, pace)
@@ -41,7 +41,7 @@ def stream_customer_list(
     """
     migration = Migration(spark, source, target)
     tables = migration.source
-    log = read_stream(tables, "change_log", pace)
+    log = tables.stream("change_log", pace.files_per_batch)
     customer_list = migration.loaded(CUSTOMER_LIST)
     customers = tables["rental_customer"].select(*CUSTOMER.columns)
 

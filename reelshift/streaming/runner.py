@@ -5,11 +5,19 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelshift.sources import ParquetSource, Source, Target
+from reelshift.sources import Table, Target
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that is kept per key outgrows the heap, so it goes to RocksDB unless the session objects.
+_STATE = "spark.sql.streaming.stateStore"
+_STATE_DEFAULTS = {
+    f"{_STATE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -20,12 +28,6 @@ class Pace:
     every: str | None = None
 
 
-def read_stream(source: Source, table: str, pace: Pace) -> DataFrame:
-    if not isinstance(source, ParquetSource):
-        raise TypeError("only a folder of Parquet tables can be read as a stream")
-    return source.stream(table, pace.files_per_batch)
-
-
 def run_stream(
     rows: DataFrame,
     write_batch: Callable[[DataFrame, int], None],
@@ -45,7 +47,7 @@ def run_stream(
         .option("checkpointLocation", f"{target.path}/streams/{name}")
         .trigger(**trigger)
     )
-    with _state_on_disk(rows.sparkSession):
+    with _state_defaults(rows.sparkSession):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -53,14 +55,29 @@ def run_stream(
         query.stop()
 
 
+def add_batch(table: Table, counts: DataFrame, batch_number: int) -> None:
+    """Add the `counts` of one batch to a small table of totals, exactly once.
+
+    The batch number is stored in the same step as the totals, so a repeated batch is recognised.
+    """
+    note, layout = {"batch": batch_number}, table.layout
+    if batch_number == 0:
+        table.replace(counts, note)
+    elif table.note != note:
+        sums = [F.sum(column).alias(column) for column in layout.values]
+        table.replace(table.read().unionByName(counts).groupBy(*layout.key).agg(*sums), note)
+    else:
+        # The batch must still be computed, or the stream would not store its state for it.
+        counts.write.format("noop").mode("append").save()
+
+
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Unless the session chose a state store, use RocksDB: state per key outgrows the heap."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKS_DB)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_DEFAULTS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)

@@ -10,7 +10,7 @@ from reelshift.operators.frames import labelled
 from reelshift.operators.skew import lookup
 from reelshift.plans import views
 from reelshift.sources import SourceLike, TargetLike, open_source, open_target
-from reelshift.streaming.runner import Pace, read_stream, run_stream
+from reelshift.streaming.runner import Pace, add_batch, run_stream
 
 STAFF_REVENUE = Layout(
     "live_staff_revenue",
@@ -32,7 +32,7 @@ def stream_revenue_per_staff(
     """Keep each staff member's number of `payments` and exact `revenue` current as payments arrive."""
     tables, output = open_source(spark, source), open_target(spark, target)
     totals = (
-        read_stream(tables, "payment", pace)
+        tables.stream("payment", pace.files_per_batch)
         .where("staff_id IS NOT NULL")
         .groupBy("staff_id")
         .agg(F.count("*").alias("payments"), total_or_zero(F.sum("amount")).alias("revenue"))
@@ -53,9 +53,8 @@ def stream_category_counts(
 ) -> DataFrame:
     """Keep the rentals per category current as rentals arrive.
 
-    A batch is counted per copy before it is joined, and added to the stored counts. Its number is
-    stored in the same step, so a batch that comes again is not added twice. Rentals that reach no
-    film are kept in the table `rentals_without_film`.
+    A batch is counted per copy before it is joined, and then added to the stored counts. Rentals
+    that reach no film are kept in the table `rentals_without_film`.
     """
     tables, output = open_source(spark, source), open_target(spark, target)
     counts, unmatched = output.table(LIVE_CATEGORY_COUNTS), output.table(RENTALS_WITHOUT_FILM)
@@ -63,15 +62,11 @@ def stream_category_counts(
     sound_copies = views.with_film(inventory, film.select("film_id"), "left_semi")
 
     def add(rentals: DataFrame, batch_number: int) -> None:
-        if batch_number and counts.note.get("batch") == batch_number:
-            return
         unmatched.upsert(lookup(rentals, sound_copies, "inventory_id", "left_anti"))
         arrived = views.rentals_per_category(views.rentals_per_film(rentals, inventory), film)
-        if batch_number:
-            arrived = views.add_up_rentals(arrived.unionByName(counts.read()), "category_name")
-        counts.replace(arrived.dropna(subset="category_name"), {"batch": batch_number})
+        add_batch(counts, arrived.dropna(subset="category_name"), batch_number)
 
-    rentals = read_stream(tables, "rental", pace).select(*RENTAL.columns)
+    rentals = tables.stream("rental", pace.files_per_batch).select(*RENTAL.columns)
     run_stream(rentals, add, output, LIVE_CATEGORY_COUNTS.name, pace)
     return counts.read()
 
@@ -79,15 +74,25 @@ def stream_category_counts(
 def stream_change_volume(
     spark: SparkSession, source: SourceLike, target: TargetLike = None, *, pace: Pace = Pace()
 ) -> DataFrame:
-    """Watch the write load: the `changes` per hour, table and kind, each delivery counted once."""
+    """Watch the write load: the `changes` per hour, table and kind, however often delivered.
+
+    The state remembers the first and the last batch that brought each change, and a change counts
+    in the batch where they are the same. Unlike `dropDuplicates`, this aggregate merges copies
+    before the shuffle, so a flood of one change does not land on a single task.
+    """
     output = open_target(spark, target)
-    volume = output.table(CHANGE_VOLUME)
-    counts = (
-        read_stream(open_source(spark, source), "change_log", pace)
-        .select("change_id", to_hour("changed_at").alias("hour_start"), "table_name", "op")
-        .dropDuplicates(["change_id"])
-        .groupBy(*CHANGE_VOLUME.key)
-        .agg(F.count("*").alias("changes"))
+    volume, key = output.table(CHANGE_VOLUME), CHANGE_VOLUME.key
+    deliveries = (
+        open_source(spark, source)
+        .stream("change_log", pace.files_per_batch)
+        .withColumns({"hour_start": to_hour("changed_at"), "batch_time": F.current_timestamp()})
+        .groupBy("change_id", *key)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
-    run_stream(counts, lambda batch, _: volume.upsert(batch), output, CHANGE_VOLUME.name, pace)
+
+    def add(batch: DataFrame, batch_number: int) -> None:
+        counts = batch.where("is_new").groupBy(*key).agg(F.count("*").alias("changes"))
+        add_batch(volume, counts, batch_number)
+
+    run_stream(deliveries, add, output, CHANGE_VOLUME.name, pace)
     return volume.read()

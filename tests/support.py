@@ -4,15 +4,19 @@ import os
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelshift.model import SOURCE_TABLES
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -39,6 +43,17 @@ def sample_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def table(columns: str, *rows: Sequence) -> list[dict]:
+    """Rows for `write_source`, from column names separated by spaces."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
+def change(number: int, table_name: str, op: str, *, minute: int | None = None, **values) -> dict:
+    """A row of the change log. Unless `minute` says otherwise, later numbers happen later."""
+    changed_at = datetime(2025, 1, 1) + timedelta(minutes=number if minute is None else minute)
+    return dict(change_id=number, changed_at=changed_at, table_name=table_name, op=op, **values)
+
+
 def write_table(path: Path, table: str, rows: Sequence[Mapping]) -> None:
     """Write rows of a source table as one Parquet file. Columns that a row leaves out are null."""
     columns = SOURCE_TABLES[table].columns
@@ -50,8 +65,8 @@ def write_table(path: Path, table: str, rows: Sequence[Mapping]) -> None:
 
 def write_source(folder: Path, **tables: Sequence[Mapping]) -> str:
     """Write a whole source, one folder per table. Tables that are not given are empty."""
-    for table in SOURCE_TABLES:
-        write_table(folder / f"{table}.parquet" / "first.parquet", table, tables.pop(table, []))
+    for name in SOURCE_TABLES:
+        write_table(folder / f"{name}.parquet" / "first.parquet", name, tables.pop(name, []))
     assert not tables, f"unknown tables {list(tables)}"
     return str(folder)
 
@@ -59,10 +74,10 @@ def write_source(folder: Path, **tables: Sequence[Mapping]) -> str:
 def run_sql(source: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """Run DuckDB over a source folder. Returns the columns with their Spark types, and the rows."""
     with duckdb.connect() as connection:
-        for table in SOURCE_TABLES:
-            path = Path(source) / f"{table}.parquet"
+        for name in SOURCE_TABLES:
+            path = Path(source) / f"{name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
         result = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         return list(zip(result.columns, types)), result.fetchall()
@@ -93,6 +108,16 @@ def assert_matches_sql(result: DataFrame, source: str, sql: str) -> None:
     assert_rows(result, rows)
 
 
+def executed_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that the fullest partition holds."""
+    sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
+    return max(sizes.values()) / sizes.total()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for a while."""

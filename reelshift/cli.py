@@ -26,7 +26,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         run(spark, arguments)
     finally:
-        release_scratch(spark)
+        release_scratch()
         spark.stop()
 
 
@@ -69,7 +69,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         _deliver(job(spark, _source(spark, arguments, target), **options), arguments)
 
 
-def _source(spark: SparkSession, arguments: argparse.Namespace, target: Target | None) -> SourceLike:
+def _source(
+    spark: SparkSession, arguments: argparse.Namespace, target: Target | None
+) -> SourceLike:
     source = arguments.source or target
     if arguments.change_log:
         return WithChangeLog(open_source(spark, source), open_source(spark, arguments.change_log))

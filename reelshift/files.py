@@ -51,7 +51,3 @@ class Folder:
             stream.close()
         if self.has(name) or not self._fs.rename(draft, self._at(name)):
             raise FileExistsError(self / name)
-
-    def remove(self) -> None:
-        """Delete the folder with all that it holds."""
-        self._fs.delete(self._at(""), True)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 def to_millisecond(column: str) -> Column:
     """Drop the digits below the millisecond, without rounding."""
-    return F.expr(f"`{column}` - make_dt_interval(0, 0, 0, extract(SECOND FROM `{column}`) % 0.001)")
+    surplus_seconds = f"extract(SECOND FROM `{column}`) % 0.001"
+    return F.expr(f"`{column}` - make_dt_interval(0, 0, 0, {surplus_seconds})")
 
 
 def to_hour(column: str) -> Column:

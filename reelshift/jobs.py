@@ -22,8 +22,8 @@ from reelshift.plans.maintenance import (
     relocation,
     summaries,
 )
-from reelshift.plans.migration import dumps, publish, runs, tables
-from reelshift.plans.reports import business, cross_checks, export, suite
+from reelshift.plans.migration import dumps, publish, pushdown, runs, tables
+from reelshift.plans.reports import ad_hoc, business, cross_checks, export, suite
 from reelshift.streaming import replication, totals
 
 Job = Callable[..., DataFrame]
@@ -50,6 +50,9 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         tables.materialize_customer_list,
         tables.materialize_title_counts,
         tables.materialize_category_counts,
+        pushdown.extract_columns,
+        pushdown.count_rentals_in_database,
+        dumps.export_dump,
         dumps.load_dump,
         publish.load_wide_column_store,
     ),
@@ -65,6 +68,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         business.top_categories,
         business.customer_preview,
         export.export_customer_list_text,
+        ad_hoc.run_query,
     ),
     "Cross-checks": (
         cross_checks.inventory_film_count,

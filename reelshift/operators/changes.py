@@ -81,6 +81,6 @@ def patched_rows(
 
 
 def merge_rows(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """`table` after `changes`: one whole row per key that replaces, adds or, if flagged, deletes."""
+    """`table` after `changes`: a whole row per key that replaces, adds or, if flagged, deletes."""
     untouched = table.join(changes.select(*key), list(key), "left_anti")
     return untouched.unionByName(changes.where(~F.col(DELETED)).select(table.columns))

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-
 
 def compare_by_key(source: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key of either side, with a `status` and the `differing_columns`.
@@ -37,23 +35,25 @@ def new_or_changed(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> Dat
 
 
 def checksum(rows: DataFrame) -> DataFrame:
-    """One row with the number of `rows` and a `checksum` of all their values, in any order.
+    """One row with the number of `rows`, which must all differ, and their `checksum` in any order.
 
-    Comparing two of these takes a scan of each table and no shuffle. Rows are hashed as JSON, since
-    a hash of the bare columns skips nulls and could not tell (1, null) from (null, 1).
+    Comparing two of these takes a scan of each table and no shuffle. Spark's hash skips nulls and
+    could not tell (1, null) from (null, 1), so nulls are hashed as flags and lists as JSON.
     """
-    digest = F.xxhash64(F.to_json(F.struct(*rows.columns), _EXACT_JSON)).cast("decimal(20,0)")
-    return rows.agg(F.count("*").alias("rows"), F.coalesce(F.sum(digest), F.lit(0)).alias("checksum"))
+    values = ", ".join(
+        f"`{name}` IS NULL, " + (f"to_json(`{name}`)" if kind.startswith("array") else f"`{name}`")
+        for name, kind in rows.dtypes
+    )
+    return rows.selectExpr("count(*) AS rows", f"bit_xor(xxhash64({values})) AS checksum")
 
 
 def compare_multisets(source: DataFrame, target: DataFrame) -> DataFrame:
-    """The distinct rows that the sides hold unequally often, with `target_rows` and `source_rows`."""
+    """The rows that the sides hold unequally often, each with `target_rows` and `source_rows`."""
     both = source.withColumn("_in_target", F.lit(False)).unionByName(
         target.withColumn("_in_target", F.lit(True))
     )
-    in_target = F.col("_in_target")
-    return (
-        both.groupBy(source.columns)
-        .agg(F.count_if(in_target).alias("target_rows"), F.count_if(~in_target).alias("source_rows"))
-        .where("target_rows <> source_rows")
+    counts = both.groupBy(source.columns).agg(
+        F.expr("count_if(_in_target) AS target_rows"),
+        F.expr("count_if(NOT _in_target) AS source_rows"),
     )
+    return counts.where("target_rows <> source_rows")

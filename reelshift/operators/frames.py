@@ -1,6 +1,6 @@
 """Stacking, labelling and counting DataFrames."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,3 +36,23 @@ def table_totals(*figures: tuple[str, DataFrame]) -> DataFrame:
     lines = stack(labelled(aggregate, table_name=table) for table, aggregate in figures)
     merged = [F.expr(f"coalesce(max(`{name}`), 0) AS `{name}`") for name in lines.columns[1:]]
     return lines.groupBy("table_name").agg(*merged)
+
+
+def sums_by_number(rows: DataFrame, /, **labels: Sequence[str]) -> DataFrame:
+    """Add up the other columns for each `number`, and show the `labels` at that index in its place.
+
+    A small number is cheaper to shuffle than the labels that it stands for. Every index gets its
+    row, with sums of 0 if `rows` has nothing for it.
+    """
+    measures = [column for column in rows.columns if column != "number"]
+    count = len(next(iter(labels.values())))
+    numbers = rows.sparkSession.range(count, numPartitions=1).selectExpr("int(id) AS number")
+    return (
+        stack([rows, numbers])
+        .groupBy("number")
+        .agg(*(F.expr(f"coalesce(sum(`{name}`), 0) AS `{name}`") for name in measures))
+        .select(
+            *(F.lit(list(texts))[F.col("number")].alias(name) for name, texts in labels.items()),
+            *measures,
+        )
+    )

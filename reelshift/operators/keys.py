@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelshift.model import ForeignKey
-from reelshift.operators.frames import single_row, stack
+from reelshift.operators.frames import stack, sums_by_number
 from reelshift.operators.skew import lookup
 from reelshift.scratch import materialize
 
@@ -92,45 +92,37 @@ def audit_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def audit_foreign_keys(tables: Mapping[str, DataFrame], links: Sequence[ForeignKey]) -> DataFrame:
     """Count the rows, nulls, orphans and missing keys of each integer foreign key.
 
-    Each child table is scanned once for all its foreign keys and reduced to a count per distinct
-    value before the one join, so the most popular parent costs no more than any other.
+    Each is reduced to a count per distinct value before the one join that serves them all, so the
+    most popular parent costs no more than any other.
     """
     parents = sorted({(link.parent, link.parent_key) for link in links})
     existing = stack(
         tables[table].selectExpr(f"{number} AS parent", f"`{key}` AS value", "true AS found")
         for number, (table, key) in enumerate(parents)
     )
-
-    def uses(child: str) -> DataFrame:
-        cells = [
-            f"{number}, {parents.index((link.parent, link.parent_key))}, bigint(`{link.column}`)"
-            for number, link in enumerate(links)
-            if link.child == child
-        ]
-        return tables[child].selectExpr(
-            f"stack({len(cells)}, {', '.join(cells)}) AS (link, parent, value)"
+    used = stack(
+        tables[link.child].selectExpr(
+            f"{number} AS number",
+            f"{parents.index((link.parent, link.parent_key))} AS parent",
+            f"`{link.column}` AS value",
         )
-
-    used = stack(map(uses, sorted({link.child for link in links})))
-    judged = used.groupBy("link", "parent", "value").count().join(existing, ["parent", "value"], "left")
-    # These weightless rows give a foreign key its line even when its table is empty.
-    every_link = single_row(used.sparkSession, count=0).withColumn(
-        "link", F.explode(F.sequence(F.lit(0), F.lit(len(links) - 1)))
+        for number, link in enumerate(links)
     )
     is_orphan = "value IS NOT NULL AND found IS NULL"
-    counts = {
-        "child_rows": "sum(count)",
-        "null_rows": "sum(if(value IS NULL, count, 0))",
-        "orphan_rows": f"sum(if({is_orphan}, count, 0))",
-        "missing_keys": f"count_if({is_orphan})",
-    }
-    return (
-        stack([judged, every_link])
-        .groupBy("link")
-        .agg(*(F.expr(formula).alias(name) for name, formula in counts.items()))
-        .select(
-            F.lit([link.child for link in links])[F.col("link")].alias("child_table"),
-            F.lit([link.column for link in links])[F.col("link")].alias("child_column"),
-            *counts,
+    per_value = (
+        used.groupBy("number", "parent", "value")
+        .count()
+        .join(existing, ["parent", "value"], "left")
+        .selectExpr(
+            "number",
+            "count AS child_rows",
+            "if(value IS NULL, count, 0) AS null_rows",
+            f"if({is_orphan}, count, 0) AS orphan_rows",
+            f"int({is_orphan}) AS missing_keys",
         )
     )
+    return sums_by_number(
+        per_value,
+        child_table=[link.child for link in links],
+        child_column=[link.column for link in links],
+    )

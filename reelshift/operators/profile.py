@@ -1,29 +1,56 @@
-"""Exact statistics of every column of a table."""
+"""Exact statistics of every column of some tables."""
+
+from collections import defaultdict
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelshift.functions.ids import exceeds_int32
+from reelshift.operators.frames import stack, sums_by_number
+
+_INTEGERS = ("bigint", "int", "smallint", "tinyint", "boolean")
 
 
-def profile_columns(rows: DataFrame) -> DataFrame:
-    """One row per column with the `row_count`, its `null_count` and its `distinct_count`.
+def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per column with its table's `row_count`, its `null_count` and its `distinct_count`.
 
     `beyond_int32` counts the values that overflow 32 bits in columns named `*_id`, and is null for
-    the others. It takes one scan, and one shuffle of each task's distinct values.
+    the others. Every column is scanned on its own and once, so a task has the values of only one
+    to keep apart, and columns of the same kind share a shuffle.
     """
-    profiles = [
-        F.struct(
-            F.lit(column).alias("column_name"),
-            F.expr("count(*) AS row_count"),
-            F.expr(f"count(*) - count(`{column}`) AS null_count"),
-            F.expr(f"count(DISTINCT `{column}`) AS distinct_count"),
-            (
-                F.count_if(exceeds_int32(column))
-                if column.endswith("_id")
-                else F.lit(None).cast("bigint")
-            ).alias("beyond_int32"),
+    columns = [(table, *column) for table, rows in tables.items() for column in rows.dtypes]
+    by_kind = defaultdict(list)
+    for number, (table, column, kind) in enumerate(columns):
+        kind = "bigint" if kind in _INTEGERS else kind
+        value = f"CAST(`{column}` AS {kind}) AS value"
+        by_kind[kind].append(tables[table].selectExpr(f"{number} AS number", value))
+
+    groups = stack(_group_values(stack(cells), kind) for kind, cells in by_kind.items())
+    profile = sums_by_number(
+        groups,
+        table_name=[table for table, _, _ in columns],
+        column_name=[column for _, column, _ in columns],
+    )
+    is_id = F.col("column_name").endswith("_id")
+    return profile.withColumn("beyond_int32", F.when(is_id, F.col("beyond_int32")))
+
+
+def _group_values(cells: DataFrame, kind: str) -> DataFrame:
+    """Count the cells of each value. Integers are taken 64 at a time, as the bits of one word."""
+    if kind == "bigint":
+        group, too_wide = F.shiftright("value", 6), F.count_if(exceeds_int32("value"))
+        distinct = F.expr("bit_count(bit_or(shiftleft(1L, int(value & 63))))")
+    else:
+        group, too_wide, distinct = F.col("value"), F.lit(0), F.lit(1)
+    return (
+        cells.groupBy("number", group.alias("key"))
+        .agg(F.count("*").alias("cells"), distinct.alias("different"), too_wide.alias("too_wide"))
+        .selectExpr(
+            "number",
+            "cells AS row_count",
+            "if(key IS NULL, cells, 0) AS null_count",
+            "if(key IS NULL, 0, different) AS distinct_count",
+            "too_wide AS beyond_int32",
         )
-        for column in rows.columns
-    ]
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    )

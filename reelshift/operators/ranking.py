@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelshift.operators.skew import fingerprint, hot_keys
+from reelshift.operators.skew import hot_key_test
 from reelshift.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -71,9 +71,8 @@ def number_within_groups(
     `skew_of` is as in `lookup`.
     """
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("bigint")
-    hot = hot_keys(rows if skew_of is None else skew_of, by)
-    if not hot:
+    is_hot = hot_key_test(rows if skew_of is None else skew_of, by)
+    if is_hot is None:
         return rows.withColumn("position", position)
-    is_hot = fingerprint(by).isin(*hot)
     ordinary = rows.where(~is_hot).withColumn("position", position)
     return ordinary.unionByName(number_rows(rows.where(is_hot), order, by))

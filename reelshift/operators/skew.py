@@ -1,48 +1,45 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_PROBE_FRACTION = 0.02
-_PIECES_PER_PARTITION = 4
+# Hot keys are looked for in about this much of a table for each key that could be hot.
+_PROBE_BYTES_PER_KEY = 1000
+_LEAST_PROBE_FRACTION = 0.001
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the size is within the session's limit for broadcasts."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def fingerprint(key: Sequence[str]) -> Column:
-    """One number for a key of any type and width. A null key has one too."""
-    return F.xxhash64(*key)
+def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """A condition for the keys that would fill half a shuffle partition; None if there are none.
 
-
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, float]:
-    """The keys that would fill half a shuffle partition or more, as fingerprint to share of rows.
-
-    There can be at most two per partition, which bounds what is collected. Shares are estimated
-    from a sample. They only ever steer how work is spread, never which rows take part in it.
+    At most two keys per partition can be that large, which bounds what is collected. They are
+    recognised by their hash, so a key can have any types and can be null. Their sizes are judged
+    from a sample, which only ever steers how work is spread, never which rows take part in it.
     """
-    most = 2 * _shuffle_partitions(rows)
+    most = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fraction = most * _PROBE_BYTES_PER_KEY / max(_estimated_bytes(rows), 1)
     largest = (
-        rows.select(fingerprint(key).alias("key"))
-        .sample(_PROBE_FRACTION, seed=0)
-        .rollup("key")
+        rows.sample(min(1.0, max(fraction, _LEAST_PROBE_FRACTION)), seed=0)
+        .rollup(F.xxhash64(*key).alias("hash"))
         .agg(F.count("*").alias("size"))
-        .orderBy(F.desc("size"), "key")
+        .orderBy(F.desc("size"), "hash")
         .take(most + 1)
     )
     sizes = dict(largest)
     total = sizes.pop(None, 0)
-    return {value: size / total for value, size in sizes.items() if size * most >= total}
+    hot = [str(value) for value, size in sizes.items() if size > 1 and size * most >= total]
+    hashed = f"xxhash64({', '.join(f'`{column}`' for column in key)})"
+    return F.expr(f"{hashed} IN ({', '.join(hot)})") if hot else None
 
 
 def lookup(
@@ -53,32 +50,24 @@ def lookup(
     *,
     skew_of: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `rows` to the `table` that they refer to, however unevenly they refer to it.
+    """Join `rows` to a `table` that has one row per key, however unevenly they refer to it.
 
     `how` is `inner`, `left`, `left_semi` or `left_anti`. If either side is small, this is a plain
-    join. Otherwise the rows of each hot key are salted into pieces, in proportion to its share,
-    and the matching row of `table` is repeated once per piece. The salt is a hash of the whole
-    row, so a task that is run again sends every row to the same place; for it to spread, `rows`
-    should include their own key.
+    join. Otherwise the rows of hot keys are split off and never shuffled: they meet a broadcast of
+    just their own rows of `table`, of which there are at most two per shuffle partition. What is
+    left has no hot key and takes an ordinary join.
 
     Hot keys are looked for in `skew_of` if it is given: a plain scan with the same spread of keys,
     for when `rows` are costly to compute.
     """
     key = [on] if isinstance(on, str) else list(on)
     probed = rows if skew_of is None else skew_of
-    shares = {} if is_small(probed) or is_small(table) else hot_keys(probed, key)
-    if not shares:
+    is_hot = None if is_small(probed) or is_small(table) else hot_key_test(probed, key)
+    if is_hot is None:
         return rows.join(table, key, how)
 
     key_types = rows.select(key).dtypes
     if key_types != table.select(key).dtypes:
-        raise TypeError(f"both sides of a salted join need the key types {key_types}")
-    all_pieces = _PIECES_PER_PARTITION * _shuffle_partitions(rows)
-    piece_counts = F.map_from_arrays(
-        F.lit(list(shares)), F.lit([math.ceil(share * all_pieces) for share in shares.values()])
-    )
-    value = fingerprint(key)
-    pieces = F.when(value.isin(*shares), piece_counts[value]).otherwise(1).cast("bigint")
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), pieces))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
+        raise TypeError(f"both sides must have the key types {key_types}, to hash alike")
+    hot_part = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), key, how)
+    return rows.where(~is_hot).join(table, key, how).unionByName(hot_part)

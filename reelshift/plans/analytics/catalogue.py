@@ -32,7 +32,7 @@ def films_by_actor(spark: SparkSession, source: SourceLike, target: TargetLike =
         .toDF("actor_uuid", "film_uuid")
         .withColumn("film_id", uuid_to_id("film_uuid"))
     )
-    actors = migration.current(ACTOR).selectExpr("actor_id AS actor_uuid", "first_name", "last_name")
+    actors = migration.current(ACTOR).withColumnRenamed("actor_id", "actor_uuid")
     roles = lookup(links, migration.current(FILM).select("film_id", "title"), "film_id")
     return lookup(roles, actors, "actor_uuid", "left", skew_of=links).select(
         *links.columns, "title", "first_name", "last_name"

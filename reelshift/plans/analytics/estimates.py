@@ -67,14 +67,8 @@ def approx_viewers_per_category(
     """
     tables = open_source(spark, source)
     names = F.array_distinct(F.array_compact("categories.name")).alias("names")
-    copies = views.with_film(
-        tables["inventory"].select("inventory_id", "film_id"), tables["film"].select("film_id", names)
-    )
-    rentals = (
-        tables["rental"]
-        .where("customer_id IS NOT NULL")
-        .select("rental_id", "inventory_id", "customer_id", "rental_date")
-    )
+    copies = views.with_film(tables["inventory"], tables["film"].select("film_id", names))
+    rentals = tables["rental"].where("customer_id IS NOT NULL")
     monthly = (
         lookup(rentals, copies, "inventory_id")
         .withColumn("category_name", F.explode("names"))

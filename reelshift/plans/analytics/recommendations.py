@@ -1,13 +1,13 @@
 """Which films to offer each customer next.
 
-People rent what their own store has on its shelves. So the model learns each customer's usual
-store, and each store's chart of films by number of different renters, and offers the highest films
-of that chart that are new to the customer. Where the store runs out, the chart of the whole chain
-fills up. That chain-wide chart alone is the baseline that the model is measured against.
-
-Nothing pairs all customers with all films. Someone who has rented n films is certain to find k new
-ones within the first n + k places of a chart, so only those places are looked up, and the offers
-are still exactly the best. The work grows with the rentals.
+People mostly rent what their usual store has on its shelves. The model therefore scores a film by
+a blend of its share of that store's business and its share of the whole chain's, weighted by how
+loyal customers prove to be. The chain's share alone is the baseline that it is measured against.
+
+Nothing pairs all customers with all films. Each store, and the chain, gets a chart of its films by
+score. Someone who has rented n films is certain to find k new ones in the first n + k positions of
+a chart, so only those are looked up, and the offers are still exactly the best. The work grows with
+the rentals.
 """
 
 import logging
@@ -32,7 +32,10 @@ from reelshift.sources import Source, SourceLike, TargetLike, open_source, open_
 
 log = logging.getLogger(__name__)
 
-_PLACES_PER_PAGE = 1024
+# Below the first, a usual store is a matter of chance. The second leaves the chain a say in ties.
+_LEAST_LOYALTY = 0.25
+_MOST_LOYALTY = 0.99
+_PAGE_LENGTH = 32
 _PAIR = ["customer_id", "film_id"]
 
 
@@ -49,22 +52,32 @@ def recommend_films(
     Only rentals before `train_before` shape the offers, which are stored as `recommendations`. The
     later ones measure them: `recommendation_hits` says, for the model and for the baseline, how
     many customers went on to rent a film that they were offered.
-
-    The whole part of a `score` is the film's number of renters at the customer's usual store, and
-    the fraction grows with its renters across the chain.
     """
     output = open_target(spark, target)
     history = materialize(_history(open_source(spark, source), train_before))
-    training, held_out = history.where("is_training"), history.where("NOT is_training")
+    pairs = materialize(history.groupBy(_PAIR).agg(F.max("in_training").alias("in_training")))
+    training, seen = history.where("in_training"), pairs.where("in_training")
 
-    (chain_chart, store_charts), customers = side_by_side(
-        spark, [partial(_charts, training), partial(_customers, training, k)]
+    chain_chart, customers, store_shares = side_by_side(
+        spark,
+        [
+            partial(_chain_chart, seen),
+            partial(_customers, training, seen, k),
+            partial(_store_shares, training),
+        ],
     )
-    offers = _offers(customers, training, chain_chart, store_charts, k)
-    offers = output.save("recommendations", offers, key=["customer_id", "position"])
-
-    model_hits = offers.join(held_out, _PAIR, "left_semi").select("customer_id").distinct()
-    hits = {"model": model_hits, "baseline": _baseline_hits(training, held_out, chain_chart, k)}
+    candidates = _candidates(customers, store_shares, chain_chart)
+    unseen = candidates.join(seen, _PAIR, "left_anti")
+    scored = unseen.groupBy(_PAIR).agg(F.max("score").alias("score"))
+    best = top_k_per_group(scored, k, ["customer_id"], largest_first("score", "film_id"))
+    key = ["customer_id", "position"]
+    offers = output.save("recommendations", best.select(*key, "film_id", "score"), key)
+
+    taken = offers.join(pairs.where("NOT in_training"), _PAIR, "left_semi")
+    hits = {
+        "model": taken.select("customer_id").distinct(),
+        "baseline": _baseline_hits(pairs, chain_chart, k),
+    }
     quality = stack(labelled(count_as(rows, "hits"), method=name) for name, rows in hits.items())
     log.info("recommendation hits: %s", dict(output.save("recommendation_hits", quality).collect()))
     return offers
@@ -73,97 +86,99 @@ def recommend_films(
 def _history(tables: Source, train_before: date) -> DataFrame:
     """Who rented which film from which store, before the cut or after it."""
     copies = views.with_film(tables["inventory"], tables["film"].select("film_id"))
-    is_training = f"rental_date < TIMESTAMP_NTZ '{train_before.isoformat()}' AS is_training"
-    rentals = (
-        tables["rental"]
-        .where("customer_id IS NOT NULL AND rental_date IS NOT NULL")
-        .selectExpr("rental_id", "inventory_id", "customer_id", is_training)
-    )
+    rentals = tables["rental"].where("customer_id IS NOT NULL AND rental_date IS NOT NULL")
+    in_training = f"rental_date < TIMESTAMP_NTZ '{train_before.isoformat()}' AS in_training"
     rented = lookup(rentals, copies, "inventory_id")
-    return rented.select(*_PAIR, "store_id", "is_training").distinct()
+    return rented.selectExpr(*_PAIR, "store_id", in_training).distinct()
 
 
-def _charts(training: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The films of the whole chain, and those of each store, with their `score` and `position`."""
-    best_first = largest_first("score", "film_id")
-    renters = F.count_distinct("customer_id")
-    overall = training.groupBy("film_id").agg((renters / (renters + 1)).alias("score"))
-    chain_chart = number_rows(overall, best_first)
+def _chain_chart(seen: DataFrame) -> DataFrame:
+    """Each film's `position` by different renters, and its `chain_share` of all such renters."""
+    chart = number_rows(seen.groupBy("film_id").count(), largest_first("count", "film_id"))
+    share = F.col("count") / seen.count()
+    return materialize(chart.select("film_id", "position", share.alias("chain_share")))
+
 
+def _store_shares(training: DataFrame) -> DataFrame:
+    """The same share within each store, as `store_share`."""
     local = training.where("store_id IS NOT NULL")
-    fractions = chain_chart.selectExpr("film_id", "score AS fraction")
-    scored = lookup(
-        local.groupBy("store_id", "film_id").count(), fractions, "film_id", skew_of=local
-    ).selectExpr("store_id", "film_id", "count + fraction AS score")
-    store_charts = number_within_groups(materialize(scored), ["store_id"], best_first)
-    return materialize(chain_chart), materialize(store_charts)
+    per_film = local.groupBy("store_id", "film_id").count()
+    per_store = local.groupBy("store_id").agg(F.count("*").alias("total"))
+    both = lookup(per_film, materialize(per_store), "store_id", skew_of=local)
+    return materialize(both.selectExpr("store_id", "film_id", "count / total AS store_share"))
 
 
-def _customers(training: DataFrame, k: int) -> DataFrame:
-    """Each customer's usual store, if any, and the `depth` down to which a chart must be read."""
-    depths = training.groupBy("customer_id").agg((F.count_distinct("film_id") + k).alias("depth"))
+def _customers(training: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+    """Each customer's usual store, their `loyalty` to it, and the `depth` to read charts to.
+
+    Loyalty is the share of their films that came from there, leaving one out: with a single film,
+    anybody would look loyal.
+    """
+    films = seen.groupBy("customer_id").agg(F.count("*").alias("films"))
     visits = training.where("store_id IS NOT NULL").groupBy("customer_id", "store_id").count()
     usual = top_k_per_group(visits, 1, ["customer_id"], largest_first("count", "store_id"))
-    return materialize(depths.join(usual.select("customer_id", "store_id"), "customer_id", "left"))
+    return materialize(
+        films.join(usual, "customer_id", "left").selectExpr(
+            "customer_id",
+            "store_id",
+            "try_divide(count - 1, films - 1) AS loyalty",
+            f"films + {k} AS depth",
+        )
+    )
 
 
-def _offers(
-    customers: DataFrame,
-    training: DataFrame,
-    chain_chart: DataFrame,
-    store_charts: DataFrame,
-    k: int,
-) -> DataFrame:
-    lengths = store_charts.groupBy("store_id").agg(F.count("*").alias("length"))
-    readers = lookup(customers, lengths, "store_id", "left").fillna(0, ["length"])
-    at_store = _positions(readers.withColumn("depth", F.least("depth", "length")))
-    at_chain = _positions(readers.where("length < depth"))
-    candidates = stack(
-        [
-            lookup(at_store, store_charts, ["store_id", "position"]),
-            lookup(at_chain, chain_chart, "position"),
-        ]
+def _candidates(customers: DataFrame, store_shares: DataFrame, chain_chart: DataFrame) -> DataFrame:
+    """Scored films for each customer, among which their best unseen ones are sure to be."""
+    loyalty = round(customers.agg(F.avg("loyalty")).first()[0] or 0.0, 2)
+    weight = min(loyalty, _MOST_LOYALTY) if loyalty >= _LEAST_LOYALTY else 0.0
+
+    chain_chart = chain_chart.withColumn("score", F.col("chain_share") * (1 - weight))
+    blended = store_shares.join(chain_chart, "film_id").select(
+        "store_id", "film_id", (F.col("store_share") * weight + F.col("score")).alias("score")
     )
-    unseen = (
-        candidates.join(training, _PAIR, "left_anti")
-        .groupBy(_PAIR)
-        .agg(F.max("score").alias("score"))
+    best_first = largest_first("score", "film_id")
+    store_charts = materialize(
+        number_within_groups(blended, ["store_id"], best_first, skew_of=store_shares)
     )
-    best = top_k_per_group(unseen, k, ["customer_id"], largest_first("score", "film_id"))
-    return best.select("customer_id", "position", "film_id", "score")
+
+    # The chain's chart matters only to those who read past the films that beat all of it.
+    beats_chain = F.col("score") > chain_chart.agg(F.max("score")).first()[0]
+    leads = store_charts.groupBy("store_id").agg(F.count_if(beats_chain).alias("lead"))
+    deep_readers = lookup(customers, leads, "store_id", "left").where("coalesce(lead, 0) < depth")
+    return stack([_read(customers, store_charts, "store_id"), _read(deep_readers, chain_chart)])
 
 
-def _positions(readers: DataFrame) -> DataFrame:
-    """A row for each chart position down to `depth`. Many tasks share a giant account's pages."""
+def _read(readers: DataFrame, charts: DataFrame, *chart_key: str) -> DataFrame:
+    """Each reader's chart down to their `depth`. It is joined in pages, so most need one row."""
+    page = F.expr(f"(position - 1) DIV {_PAGE_LENGTH} AS page")
+    entries = F.collect_list(F.struct("position", "film_id", "score")).alias("entries")
+    pages = charts.groupBy(*chart_key, page).agg(entries)
+    last_page = f"(depth - 1) DIV {_PAGE_LENGTH}"
+    wanted = readers.selectExpr("*", f"explode(sequence(0, {last_page})) AS page")
     return (
-        readers.where("depth > 0")
-        .withColumn("top", F.expr(f"explode(sequence(1, depth, {_PLACES_PER_PAGE}))"))
-        .repartition("customer_id", "top")
-        .selectExpr(
-            "customer_id",
-            "store_id",
-            f"explode(sequence(top, least(top + {_PLACES_PER_PAGE} - 1, depth))) AS position",
-        )
+        lookup(wanted, pages, [*chart_key, "page"])
+        .select("customer_id", "depth", F.inline("entries"))
+        .where("position <= depth")
     )
 
 
-def _baseline_hits(
-    training: DataFrame, held_out: DataFrame, chain_chart: DataFrame, k: int
-) -> DataFrame:
-    """The customers who went on to rent one of their `k` most popular unrented films.
+def _baseline_hits(pairs: DataFrame, chain_chart: DataFrame, k: int) -> DataFrame:
+    """The customers who went on to rent one of their `k` most popular unseen films.
 
-    That is so if fewer than `k` unrented films stand above the best of their new ones in the chart.
+    That is so if fewer than `k` unseen films stand above the best of their new ones in the chart.
     """
-    rented = stack([training, held_out]).groupBy(_PAIR).agg(F.max("is_training").alias("known"))
-    placed = lookup(rented, chain_chart, "film_id", skew_of=training)
+    placed = lookup(pairs, chain_chart, "film_id")
     best_new = (
         placed.groupBy("customer_id")
-        .agg(F.expr("min(if(known, NULL, position)) AS best"), F.count_if("known").alias("films"))
+        .agg(
+            F.expr("min(if(in_training, NULL, position)) AS best"),
+            F.count_if("in_training").alias("films"),
+        )
         .where(f"films > 0 AND best <= films + {k}")
     )
     return (
-        lookup(placed, best_new, "customer_id", skew_of=training)
+        lookup(placed.where("in_training"), materialize(best_new), "customer_id", skew_of=pairs)
         .groupBy("customer_id", "best")
-        .agg(F.expr("count_if(known AND position < best) AS rented_above"))
-        .where(f"best - rented_above <= {k}")
+        .agg(F.expr("count_if(position < best) AS seen_above"))
+        .where(f"best - seen_above <= {k}")
     )

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from reelshift.functions.money import total_or_zero
 from reelshift.operators.changes import latest_per_key
 from reelshift.operators.ranking import largest_first, top_k_per_group
-from reelshift.operators.skew import lookup
 from reelshift.plans import views
 from reelshift.sources import SourceLike, open_source
 
@@ -74,13 +73,15 @@ def copies_on_shelf(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def top_titles_per_store(spark: SparkSession, source: SourceLike, *, k: int = 10) -> DataFrame:
-    """The most rented titles of every store, going by the store of the rented copy."""
+    """The most rented titles of every store, going by the store of the rented copy.
+
+    However many copies and rentals a film has, it is one row per store when it meets its title.
+    """
     tables = open_source(spark, source)
     inventory = tables["inventory"].where("store_id IS NOT NULL")
     per_copy = views.rentals_per(tables["rental"], "inventory_id")
     per_film = views.add_up_copies(per_copy, inventory, "store_id", "film_id")
     titles = tables["film"].where("title IS NOT NULL").select("film_id", "title")
-    titled = lookup(per_film, titles, "film_id", skew_of=inventory)
-    counts = views.add_up_rentals(titled, "store_id", "title")
+    counts = views.add_up_rentals(per_film.join(titles, "film_id"), "store_id", "title")
     leaders = top_k_per_group(counts, k, ["store_id"], largest_first("rental_count", "title"))
     return leaders.select("store_id", "position", "title", "rental_count")

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelshift.model import FOREIGN_KEYS, SOURCE_TABLES, STORE, foreign_key
+from reelshift.model import FOREIGN_KEYS, SOURCE_TABLES, STORE, ForeignKey, foreign_key
 from reelshift.operators.chains import least_distances, with_ancestors
 from reelshift.operators.frames import labelled, stack
 from reelshift.operators.keys import children, hand_down, referred_to
@@ -70,7 +70,7 @@ def prune_orphans(spark: SparkSession, source: SourceLike, target: TargetLike =
         workplace = _links("staff", {"store": labelled(tables["store"], distance=None)})
         staff = hand_down(tables["staff"].select("staff_id", "store_id"), workplace, missing=0)
         stores = hand_down(whole("store"), address | _links("store", {"staff": staff}), missing=0)
-        distances = _store_distances(_store_chains(stores, tables["staff"], tables["store"]))
+        distances = _store_distances(_store_chains(stores, tables["staff"]))
         return whole("store").join(distances, "store_id", "left")
 
     def split(name: str) -> DataFrame:
@@ -106,7 +106,8 @@ def migration_wave(
     local_addresses = _children(tables, "address", "city", local_cities)
     local_stores = materialize(_children(tables, "store", "address", local_addresses))
     copies = materialize(_children(tables, "inventory", "store", local_stores, "film_id"))
-    rentals = materialize(_children(tables, "rental", "inventory", copies, "customer_id", "staff_id"))
+    people = ("customer_id", "staff_id")
+    rentals = materialize(_children(tables, "rental", "inventory", copies, *people))
 
     def needed(name: str, *values: DataFrame) -> DataFrame:
         return referred_to(tables[name], _key(name), *values)
@@ -147,7 +148,7 @@ def _listed(table: str, rows: DataFrame, detail: str) -> DataFrame:
     return rows.selectExpr(f"'{table}' AS table_name", f"{_key(table)} AS row_id", detail)
 
 
-def _links(child: str, parents: Mapping[str, DataFrame]) -> dict:
+def _links(child: str, parents: Mapping[str, DataFrame]) -> dict[ForeignKey, DataFrame]:
     """The foreign keys from `child` into any of `parents`, each with that parent's rows."""
     return {
         link: parents[link.parent]
@@ -163,10 +164,10 @@ def _children(
     return children(tables[child].select(_key(child), link.column, *extra), parent_rows, link)
 
 
-def _store_chains(stores: DataFrame, staff: DataFrame, skew_of: DataFrame | None = None) -> DataFrame:
+def _store_chains(stores: DataFrame, staff: DataFrame) -> DataFrame:
     """Add to each store as `parent` the store where its manager works."""
     workplaces = staff.selectExpr("staff_id AS manager_staff_id", "store_id AS parent")
-    return lookup(stores, workplaces, "manager_staff_id", "left", skew_of=skew_of)
+    return lookup(stores, workplaces, "manager_staff_id", "left")
 
 
 def _store_distances(chains: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from reelshift.functions.text import code_label, flag_label
 from reelshift.model import RENTAL, TOTAL
 from reelshift.operators.changes import DELETED
 from reelshift.operators.compare import compare_by_key
-from reelshift.operators.frames import labelled, stack
 from reelshift.operators.profile import profile_columns
 from reelshift.scratch import materialize
 from reelshift.sources import SourceLike, TargetLike, open_source, open_target
@@ -22,7 +21,7 @@ def profile_source_columns(
 ) -> DataFrame:
     """Count the nulls and distinct values of every column, and the ids too wide for 32 bits."""
     opened = open_source(spark, source)
-    return stack(labelled(profile_columns(opened[name]), table_name=name) for name in tables)
+    return profile_columns({name: opened[name] for name in tables})
 
 
 def money_float_drift(spark: SparkSession, source: SourceLike) -> DataFrame:

@@ -87,9 +87,8 @@ def check_none_remaining(
 
     doomed = {FILM: listed(FILM, 0, migration.current(FILM).where(is_short(minutes)))}
     for parent, layout in pairwise(FILM_CHAIN):
-        link = foreign_key(layout.name, parent.name)
-        referring = migration.current(layout).select(*layout.key, link.column)
-        doomed[layout] = listed(layout, 0, children(referring, doomed[parent], link))
+        rows, link = migration.current(layout), foreign_key(layout.name, parent.name)
+        doomed[layout] = listed(layout, 0, children(rows, doomed[parent], link))
 
     findings: dict[tuple[Layout, int], DataFrame] = {}
     stages: dict[tuple[Layout, int], list[int]] = defaultdict(list)
@@ -103,7 +102,8 @@ def check_none_remaining(
             rows, remaining = migration.current(layout), doomed[layout]
             if stage:
                 remaining = listed(layout, stage, rows.join(remaining, [*layout.key], "left_semi"))
-            findings[version] = stack([count_as(rows, "table_rows"), count_as(remaining, "remaining")])
+            counts = [count_as(rows, "table_rows"), count_as(remaining, "remaining")]
+            findings[version] = stack(counts)
 
     look(0)
     for stage, _ in enumerate(short_film_purge(migration, minutes).stages(), start=1):

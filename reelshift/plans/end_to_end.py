@@ -1,7 +1,6 @@
 """The whole workflow from one entry point."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +24,7 @@ def migrate_report_maintain(
     source: SourceLike,
     target: TargetLike = None,
     *,
+    password_file: str | None = None,
     store: NewStore = NewStore(),
     minutes: int = SHORT_FILM_MINUTES,
 ) -> DataFrame:
@@ -41,6 +41,10 @@ def migrate_report_maintain(
     def census(name: str) -> list[tuple[str, DataFrame]]:
         return [(table.name, count_as(migration.current(table), name)) for table in _MAINTAINED]
 
+    def set_passwords() -> None:
+        places = (migration.source, migration.target)
+        rotate_staff_passwords(spark, *places, password_file=password_file)
+
     def move_stock() -> None:
         open_store(migration, store)
         relocate_inventory(migration, store.store_id)
@@ -53,7 +57,6 @@ def migrate_report_maintain(
     write_reports(migration)
 
     log.info("setting passwords and moving the stock to store %d", store.store_id)
-    set_passwords = partial(rotate_staff_passwords, spark, migration.source, migration.target)
     side_by_side(spark, [set_passwords, move_stock])
     # So far keys were only added, and from here on they are only deleted.
     peak = census("rows_at_peak")

@@ -78,8 +78,7 @@ class Cascade:
             figures.append((layout.name, count_as(rows, "rows_after")))
             if parent := self._parents.get(layout):
                 link = foreign_key(layout.name, parent.name)
-                referring = rows.select(*layout.key, link.column)
-                lost = orphans(referring, self._migration.current(parent), link)
+                lost = orphans(rows, self._migration.current(parent), link)
             else:
                 lost = rows.where(F.lit(False))
             figures.append((layout.name, count_as(lost, "orphans_after")))
@@ -113,5 +112,5 @@ class Cascade:
 
     def _verify(self) -> None:
         counts = ((t.name, count_as(self._survivors(t), "survivors")) for t in self.chain)
-        if failed := [row.table_name for row in table_totals(*counts).collect() if row.survivors]:
-            raise VerificationFailed(f"{self._name} left rows behind in {', '.join(sorted(failed))}")
+        if failed := sorted(name for name, left in table_totals(*counts).collect() if left):
+            raise VerificationFailed(f"{self._name} left rows behind in {', '.join(failed)}")

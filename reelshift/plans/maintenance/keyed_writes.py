@@ -71,7 +71,7 @@ def apply_change_log(
 def upsert_payments(
     spark: SparkSession, source: SourceLike, target: TargetLike = None
 ) -> DataFrame:
-    """Merge new and corrected payments by key, the last write winning, and return them all, exact."""
+    """Merge new and corrected payments by key, with exact amounts. The last write of each wins."""
     return _updated(Migration(spark, source, target), PAYMENT_LEDGER)
 
 

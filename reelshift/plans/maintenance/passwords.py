@@ -1,4 +1,7 @@
-"""Setting staff passwords from the change log.
+"""Setting staff passwords.
+
+The new ones are the latest that the change log sets, even if null or empty. A job can instead be
+given a `password_file`: CSV lines of staff id and password, without a header.
 
 Passwords move only as column values. They are never collected, printed or put into an expression,
 so no log, query plan or error message can hold one.
@@ -8,18 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelshift.model import STAFF
 from reelshift.operators.changes import as_patches, patched_rows
+from reelshift.operators.keys import audit_key
 from reelshift.plans.migration.loader import Migration
-from reelshift.sources import Source, SourceLike, TargetLike
+from reelshift.sources import SourceLike, TargetLike
 from reelshift.sources.change_log import net_patches_of, read_log, sets_column
 
 
-def requested_passwords(source: Source) -> DataFrame:
-    """The latest `password` that the log sets for each `staff_id`, even if null or empty."""
-    log = read_log(source, ["staff_id", "password"]).where(sets_column("password"))
-    latest = net_patches_of(log, STAFF, ["password"], "patch")
-    return latest.selectExpr("staff_id", "password.value AS password")
-
-
 def set_passwords(migration: Migration, passwords: DataFrame, *, create_missing: bool) -> DataFrame:
     """Store one new `password` for each `staff_id` in `passwords`, and change nothing else.
 
@@ -38,22 +35,45 @@ def set_passwords(migration: Migration, passwords: DataFrame, *, create_missing:
 
 
 def rotate_staff_passwords(
-    spark: SparkSession, source: SourceLike, target: TargetLike = None
+    spark: SparkSession,
+    source: SourceLike,
+    target: TargetLike = None,
+    *,
+    password_file: str | None = None,
 ) -> DataFrame:
     """Give staff their new passwords the way a keyed store does: an unknown id becomes a new row.
 
     Returns all staff with an `outcome` of `updated`, `inserted` or `unchanged`.
     """
     migration = Migration(spark, source, target)
-    staff = set_passwords(migration, requested_passwords(migration.source), create_missing=True)
+    staff = set_passwords(migration, _requested(migration, password_file), create_missing=True)
     outcome = "CASE WHEN NOT known THEN 'inserted' WHEN written THEN 'updated' ELSE 'unchanged' END"
     return staff.selectExpr(*STAFF.columns, f"{outcome} AS outcome")
 
 
 def update_existing_passwords(
-    spark: SparkSession, source: SourceLike, target: TargetLike = None
+    spark: SparkSession,
+    source: SourceLike,
+    target: TargetLike = None,
+    *,
+    password_file: str | None = None,
 ) -> DataFrame:
     """Give staff their new passwords the way SQL does: a request for an unknown id does nothing."""
     migration = Migration(spark, source, target)
-    staff = set_passwords(migration, requested_passwords(migration.source), create_missing=False)
+    staff = set_passwords(migration, _requested(migration, password_file), create_missing=False)
     return staff.selectExpr("staff_id", "username", "password", "written AS updated")
+
+
+def _requested(migration: Migration, password_file: str | None) -> DataFrame:
+    if password_file is None:
+        log = read_log(migration.source, ["staff_id", "password"]).where(sets_column("password"))
+        latest = net_patches_of(log, STAFF, ["password"], "patch")
+        return latest.selectExpr("staff_id", "password.value AS password")
+
+    # Both fields are read as text, because a parser's complaint would quote the line.
+    lines = migration.spark.read.csv(str(password_file), "id string, password string", escape='"')
+    passwords = lines.selectExpr("try_cast(id AS bigint) AS staff_id", "password")
+    audit = audit_key(passwords, STAFF.key).first()
+    if audit.null_keys or audit.repeated_keys:
+        raise ValueError("each line of the password file must start with a staff id of its own")
+    return passwords

@@ -84,8 +84,8 @@ def delete_short_films(
 
 
 def withdraw_films(migration: Migration, film_ids: DataFrame) -> Cascade:
-    """Delete films by key, with their copies and rentals. A key that no film has deletes nothing."""
-    causes = film_ids.selectExpr("film_id", "film_id AS cause")
+    """Delete films by key, with their copies and rentals. An unknown key deletes nothing."""
+    causes = film_ids.select("film_id").distinct().withColumn("cause", F.col("film_id"))
     return Cascade(
         migration, "withdrawal", FILM_CHAIN, lambda film: film.join(causes, "film_id", "left")
     ).run()

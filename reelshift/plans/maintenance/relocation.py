@@ -11,11 +11,12 @@ from reelshift.operators.frames import labelled, single_row, stack
 from reelshift.plans.maintenance.openings import with_country_id, write_openings
 from reelshift.plans.migration.loader import Migration
 from reelshift.sources import SourceLike, TargetLike
+from reelshift.sources.change_log import CHANGE_ORDER
 
 
 @dataclass(frozen=True)
 class NewStore:
-    """A store to open, with the address and city made for it. Rows with these ids are overwritten."""
+    """A store to open, with its address and city. Rows that have these ids are overwritten."""
 
     store_id: int = 3
     manager_staff_id: int = 1
@@ -32,7 +33,8 @@ def open_store(migration: Migration, store: NewStore) -> None:
     found = with_country_id(single_row(spark, country=store.country), migration.source).first()
     if found.country_id is None:
         raise UnknownCountry(f"no country is called {store.country!r}")
-    request = single_row(spark, changed_at=0, change_id=0, country_id=found.country_id, **asdict(store))
+    order = dict.fromkeys(CHANGE_ORDER, 0)
+    request = single_row(spark, **order, **asdict(store), country_id=found.country_id)
     ids = {name: F.col(name).cast("bigint") for name in request.columns if name.endswith("_id")}
     write_openings(migration, request.withColumns(ids))
 

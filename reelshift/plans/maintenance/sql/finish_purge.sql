@@ -15,5 +15,6 @@ WITH doomed_films AS (
            count(inventory_id) FILTER (inventory_id NOT IN (SELECT inventory_id FROM inventory))
     FROM rental
 )
-SELECT table_name, rows_before, rows_deleted, rows_before - rows_deleted AS rows_after, orphans_after
+SELECT table_name, rows_before, rows_deleted, rows_before - rows_deleted AS rows_after,
+       orphans_after
 FROM balance

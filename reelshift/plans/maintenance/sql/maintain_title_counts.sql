@@ -10,7 +10,8 @@ WITH latest AS (
     FROM rental ANTI JOIN latest USING (rental_id)
 )
 SELECT title, count(*) FILTER (is_old) AS old_count, count(*) FILTER (NOT is_old) AS rental_count
-FROM (SELECT inventory_id, true AS is_old FROM rental UNION ALL SELECT inventory_id, false FROM changed)
+FROM (SELECT inventory_id, true AS is_old FROM rental
+      UNION ALL SELECT inventory_id, false FROM changed)
 JOIN inventory USING (inventory_id)
 JOIN film USING (film_id)
 WHERE title IS NOT NULL

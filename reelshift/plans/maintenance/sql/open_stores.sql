@@ -5,7 +5,8 @@ WITH accepted AS (
     WHERE table_name = 'store' AND op = 'open' AND country_id IS NOT NULL AND store_id IS NOT NULL
       AND address_id IS NOT NULL AND city_id IS NOT NULL AND city IS NOT NULL
 ), cities AS (
-    SELECT city_id, city, country_id FROM accepted QUALIFY step = max(step) OVER (PARTITION BY city_id)
+    SELECT city_id, city, country_id
+    FROM accepted QUALIFY step = max(step) OVER (PARTITION BY city_id)
     UNION ALL
     SELECT city_id, c.city, country_id FROM city c ANTI JOIN accepted USING (city_id)
 ), addresses AS (
@@ -22,7 +23,8 @@ WITH accepted AS (
     SELECT store_id, staff_id AS manager_staff_id, address_id, true AS opened
     FROM accepted QUALIFY step = max(step) OVER (PARTITION BY store_id)
     UNION ALL
-    SELECT store_id, manager_staff_id, address_id, false FROM store ANTI JOIN accepted USING (store_id)
+    SELECT store_id, manager_staff_id, address_id, false
+    FROM store ANTI JOIN accepted USING (store_id)
 )
 SELECT store_id, manager_staff_id, address_id, address, city_id, postal_code, opened
 FROM stores LEFT JOIN addresses USING (address_id)

@@ -1,5 +1,6 @@
 WITH patches AS (
-    SELECT * FROM change_log WHERE table_name = 'address' AND op = 'patch' AND address_id IS NOT NULL
+    SELECT * FROM change_log
+    WHERE table_name = 'address' AND op = 'patch' AND address_id IS NOT NULL
 ), latest AS (
     SELECT * FROM (SELECT unnest(set_columns) AS named, * FROM patches)
     QUALIFY row_number() OVER (

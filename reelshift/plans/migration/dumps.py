@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelshift.model import SOURCE_TABLES, Layout
+from reelshift.scratch import ScratchFolder
 from reelshift.sources import SourceLike, TargetLike, open_source, open_target
 from reelshift.sources.dump import read_dump, write_dump
 
@@ -15,9 +16,13 @@ def dump_layout(table: str) -> Layout:
     return Layout(table, layout.key, fields)
 
 
-def export_dump(spark: SparkSession, source: SourceLike, folder: str, *, table: str) -> None:
-    """Write a source table to a new folder of dump files."""
-    write_dump(open_source(spark, source).require(table, dump_layout(table).columns), folder)
+def export_dump(
+    spark: SparkSession, source: SourceLike, *, table: str = "film", folder: str | None = None
+) -> DataFrame:
+    """Write a source table as dump files to the new `folder`, and return the rows that went in."""
+    rows = open_source(spark, source).require(table, dump_layout(table).columns)
+    write_dump(rows, folder or ScratchFolder(spark, "dump").path)
+    return rows
 
 
 def load_dump(

@@ -77,7 +77,7 @@ def _copy(source: Source, layout: Layout) -> DataFrame:
     for column, kind in layout.columns.items():
         if kind == "timestamp_ntz":
             rows = rows.withColumn(column, to_millisecond(column))
-    return rows.selectExpr(*(f"CAST({column} AS {kind})" for column, kind in layout.columns.items()))
+    return rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in layout.columns.items()))
 
 
 def _customer_list(source: Source) -> DataFrame:

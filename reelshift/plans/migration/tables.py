@@ -8,7 +8,7 @@ from reelshift.sources import SourceLike, TargetLike
 
 
 def migrate_film(spark: SparkSession, source: SourceLike, target: TargetLike = None) -> DataFrame:
-    """Copy the catalogue without its categories, with prices as floats and times in milliseconds."""
+    """Copy the films without their categories, with prices as floats and times in milliseconds."""
     return Migration(spark, source, target).load(model.FILM).read()
 
 
@@ -37,7 +37,7 @@ def migrate_actor(spark: SparkSession, source: SourceLike, target: TargetLike =
 
 
 def migrate_staff(spark: SparkSession, source: SourceLike, target: TargetLike = None) -> DataFrame:
-    """Copy the staff with their logins. Passwords are only ever data, never part of a plan or log."""
+    """Copy the staff with their logins. Passwords move only as data, and reach no plan or log."""
     return Migration(spark, source, target).load(model.STAFF).read()
 
 
@@ -82,7 +82,7 @@ def migrate_store(spark: SparkSession, source: SourceLike, target: TargetLike =
 def materialize_customer_list(
     spark: SparkSession, source: SourceLike, target: TargetLike = None
 ) -> DataFrame:
-    """Store customers flat, with name, address, city, country and status, to be read without joins."""
+    """Store customers with name, address, city, country and status, to be read without joins."""
     return Migration(spark, source, target).load(model.CUSTOMER_LIST).read()
 
 

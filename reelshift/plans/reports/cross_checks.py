@@ -101,15 +101,16 @@ def reconcile_reports(spark: SparkSession, source: SourceLike) -> DataFrame:
             lines("staff", staff, "revenue", "name"),
             lines("actors", actors, "films", "name"),
         ]
-    )
+    ).withColumn("value", total_or_zero("value"))
+    namesakes = _add_up(customers, "name", "store_id")
     by_name = stack(
         [
-            lines("spenders", _add_up(customers, "name", "store_id"), "revenue", "name", "store_id"),
+            lines("spenders", namesakes, "revenue", "name", "store_id"),
             lines("staff", _add_up(staff, "name"), "revenue", "name"),
             lines("actors", _films_per_actor_name(tables), "film_count", "name"),
         ]
     )
-    return compare_multisets(source=by_name, target=by_id.withColumn("value", total_or_zero("value")))
+    return compare_multisets(source=by_name, target=by_id)
 
 
 def _named(people: DataFrame, *columns: str) -> DataFrame:
@@ -134,4 +135,5 @@ def _films_per_actor_name(tables: Source) -> DataFrame:
     links = tables["film_actor"].select("actor_id", "film_id")
     roles = lookup(links.distinct(), actors, "actor_id", skew_of=links)
     # The actors themselves bring a null film each, which keeps those without any role at 0.
-    return stack([roles, actors]).groupBy("name").agg(F.count_distinct("film_id").alias("film_count"))
+    films = F.count_distinct("film_id").alias("film_count")
+    return stack([roles, actors]).groupBy("name").agg(films)

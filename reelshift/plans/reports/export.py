@@ -6,7 +6,7 @@ from reelshift.files import Folder
 from reelshift.functions.text import fixed_width_record
 from reelshift.model import CUSTOMER_LIST
 from reelshift.plans.migration.loader import Migration
-from reelshift.scratch import scratch_folder
+from reelshift.scratch import ScratchFolder
 from reelshift.sources import SourceLike, TargetLike
 
 # The record layout: each column with its heading and least width, and the rule below the headings.
@@ -32,7 +32,7 @@ def export_customer_list_text(
     `folder` must be new. Beside the parts, which are written in parallel, it gets `header.txt`.
     That name sorts first, so joining the files in order gives one document.
     """
-    folder = str(folder or scratch_folder(spark, "customer-list"))
+    folder = str(folder or ScratchFolder(spark, "customer-list").path)
     record = fixed_width_record({column: width for column, _, width in FIELDS})
     customers = Migration(spark, source, target).current(CUSTOMER_LIST)
     lines = customers.select("id", record.alias("line"))

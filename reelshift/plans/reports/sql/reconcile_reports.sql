@@ -13,11 +13,13 @@ WITH roles AS (
     UNION ALL
     SELECT 'source', 'spenders', name, store_id, sum(amount) FROM spending GROUP BY name, store_id
     UNION ALL
-    SELECT 'target', 'staff', name, NULL, coalesce(sum(amount), 0) FROM takings GROUP BY staff_id, name
+    SELECT 'target', 'staff', name, NULL, coalesce(sum(amount), 0)
+    FROM takings GROUP BY staff_id, name
     UNION ALL
     SELECT 'source', 'staff', name, NULL, sum(amount) FROM takings GROUP BY name
     UNION ALL
-    SELECT 'target', 'actors', name, NULL, count(DISTINCT film_id) FROM roles GROUP BY actor_id, name
+    SELECT 'target', 'actors', name, NULL, count(DISTINCT film_id)
+    FROM roles GROUP BY actor_id, name
     UNION ALL
     SELECT 'source', 'actors', name, NULL, count(DISTINCT film_id) FROM roles GROUP BY name
 )

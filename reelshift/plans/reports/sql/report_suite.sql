@@ -20,7 +20,8 @@ WITH rented AS (
            customer_id::VARCHAR, count(*)
     FROM rental GROUP BY customer_id
     UNION ALL
-    SELECT 'top_spenders', 10, row_number() OVER (ORDER BY coalesce(sum(amount), 0) DESC, customer_id),
+    SELECT 'top_spenders', 10,
+           row_number() OVER (ORDER BY coalesce(sum(amount), 0) DESC, customer_id),
            customer_id::VARCHAR, coalesce(sum(amount), 0)
     FROM rental_customer LEFT JOIN payment USING (customer_id) GROUP BY customer_id
     UNION ALL

@@ -38,13 +38,14 @@ def rentals_per_title(per_film: DataFrame, film: DataFrame) -> DataFrame:
 
 
 def rentals_per_category(per_film: DataFrame, film: DataFrame) -> DataFrame:
-    """A rental counts once for each link of its film to a category. Equal names merge, as do nulls."""
+    """A rental counts once per link of its film to a category. Equal names merge, as do nulls."""
     links = (
         per_film.join(film, "film_id")
         .select(F.explode("categories").alias("category"), "rental_count")
         .where("category IS NOT NULL")
+        .withColumn("category_name", F.col("category.name"))
     )
-    return add_up_rentals(links.withColumn("category_name", F.col("category.name")), "category_name")
+    return add_up_rentals(links, "category_name")
 
 
 def with_film(inventory: DataFrame, film: DataFrame, how: str = "inner") -> DataFrame:

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from reelshift.files import Folder
 
-_own_folders: list[str] = []
+_own_folders: list["ScratchFolder"] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a one-machine session may leave it unset."""
+    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
@@ -25,33 +25,42 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new folder, unique to this call, below the shared one."""
-    path = f"{shared_folder(spark)}/reelshift/{purpose}-{uuid.uuid4().hex}"
-    _own_folders.append(path)
-    return path
+class ScratchFolder(Folder):
+    """A new folder below the shared one. It names itself, so it can hold nobody else's files."""
 
+    def __init__(self, spark: SparkSession, purpose: str):
+        super().__init__(spark, f"{shared_folder(spark)}/reelshift/{purpose}-{uuid.uuid4().hex}")
+        _own_folders.append(self)
 
-def release_scratch(spark: SparkSession) -> None:
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write `rows` here and read them back."""
+        rows.write.parquet(self.path)
+        return self.spark.read.schema(rows.schema).parquet(self.path)
+
+    def release(self) -> None:
+        _own_folders.remove(self)
+        self._fs.delete(self._at(""), True)
+
+
+def release_scratch() -> None:
     """Remove the scratch folders that this process made. Call it once results are consumed."""
-    while _own_folders:
-        Folder(spark, _own_folders.pop()).remove()
+    for folder in list(_own_folders):
+        folder.release()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table, which cuts the lineage and reveals the size."""
-    return _stage(rows, scratch_folder(rows.sparkSession, "stage"))
+    return ScratchFolder(rows.sparkSession, "stage").store(rows)
 
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but the scratch table is removed at the end of the block."""
-    path = scratch_folder(rows.sparkSession, "stage")
+    folder = ScratchFolder(rows.sparkSession, "stage")
     try:
-        yield _stage(rows, path)
+        yield folder.store(rows)
     finally:
-        _own_folders.remove(path)
-        Folder(rows.sparkSession, path).remove()
+        folder.release()
 
 
 def materialize_and_test(rows: DataFrame, condition: Column) -> tuple[DataFrame, bool]:
@@ -59,8 +68,3 @@ def materialize_and_test(rows: DataFrame, condition: Column) -> tuple[DataFrame,
     observation = Observation()
     stored = materialize(rows.observe(observation, F.count_if(condition).alias("matches")))
     return stored, observation.get["matches"] > 0
-
-
-def _stage(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -22,6 +22,8 @@ def build_session(
         map={
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            # Hash a join's partitions instead of sorting them when they turn out small enough.
+            "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }

@@ -18,7 +18,8 @@ CHANGE_ORDER = ("changed_at", "change_id")
 
 def read_log(source: Source, columns: Sequence[str]) -> DataFrame:
     """The log with the given keys and values. Lacking one would write nulls, so it is an error."""
-    return source.require("change_log", [*CHANGE_ORDER, "table_name", "op", "set_columns", *columns])
+    header = [*CHANGE_ORDER, "table_name", "op", "set_columns"]
+    return source.require("change_log", [*header, *columns])
 
 
 def changes_to(log: DataFrame, table: str, *ops: str) -> DataFrame:

@@ -46,10 +46,7 @@ def read_dump(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
         ),
     )
     values = texts.withColumns(
-        {
-            name: _parse_list(F.col(f"_{name}")) if kind == _LIST else F.col(f"_{name}").try_cast(kind)
-            for name, kind in layout.columns.items()
-        }
+        {name: _parse(F.col(f"_{name}"), kind) for name, kind in layout.columns.items()}
     )
     checks = {
         "NOT is_valid_utf8(record)": "not UTF-8",
@@ -87,6 +84,10 @@ def _field(raw: Column, kind: str) -> Column:
     return F.when(raw.contains("\\"), unescaped).otherwise(raw)
 
 
+def _parse(text: Column, kind: str) -> Column:
+    return _parse_list(text) if kind == _LIST else text.try_cast(kind)
+
+
 def _list_text(elements: Column) -> Column:
     def quoted(element: Column) -> Column:
         inner = _replace_all(element, {"\\": "\\\\", '"': '\\"'})

@@ -53,23 +53,18 @@ class Database:
         """Conditions that cut a table into parts of similar size. Every row meets exactly one.
 
         Equal strides from the least key to the greatest would put nearly all rows into one part as
-        soon as a single key lies far out. So the database counts the rows of each stride, which it
-        can do from the key's index, and strides that are too full are cut again.
+        soon as a single key lies far out. So the database counts the rows of each stride, and
+        strides that are too full are cut again. Neighbours are then joined into the parts.
         """
-        pending = self._measure(table, key, [f"{key} IS NOT NULL"])
+        pending = self._measure(f"SELECT {key} AS measured FROM {table} WHERE {key} IS NOT NULL")
         share = sum(part.rows for part in pending) / self._connections
         parts = []
         while pending:
             part = pending.pop()
             if part.rows <= share / 2 or part.low == part.high:
                 parts.append(part)
-                continue
-            stride = (part.high - part.low) // math.ceil(4 * part.rows / share) + 1
-            strides = [
-                f"{key} BETWEEN {low} AND {min(low + stride - 1, part.high)}"
-                for low in range(part.low, part.high + 1, stride)
-            ]
-            pending += self._measure(table, key, strides)
+            else:
+                pending += self._cut(table, key, part, strides=math.ceil(4 * part.rows / share))
 
         starts, before = {}, 0
         for part in sorted(parts):
@@ -81,10 +76,20 @@ class Database:
         between = [f"{key} >= {low} AND {key} < {high}" for low, high in zip(cuts, cuts[1:])]
         return [f"{key} IS NULL", f"{key} < {cuts[0]}", *between, f"{key} >= {cuts[-1]}"]
 
-    def _measure(self, table: str, key: str, conditions: Sequence[str]) -> list[_KeyRange]:
-        measures = f"MIN({key}) AS least_key, MAX({key}) AS greatest_key, COUNT(*) AS key_count"
-        sql = " UNION ALL ".join(f"SELECT {measures} FROM {table} WHERE {c}" for c in conditions)
-        return [_KeyRange(*map(int, row)) for row in self.query(sql).collect() if row.key_count]
+    def _cut(self, table: str, key: str, part: _KeyRange, strides: int) -> list[_KeyRange]:
+        stride = (part.high - part.low) // strides + 1
+        # Counted from the point of the range that is nearest to zero, no offset can overflow.
+        origin = min(max(part.low, 0), part.high)
+        keys = (
+            f"SELECT {key} AS measured, FLOOR(({key} - ({origin})) / {stride}) AS stride "
+            f"FROM {table} WHERE {key} BETWEEN {part.low} AND {part.high}"
+        )
+        return self._measure(keys, "GROUP BY stride")
+
+    def _measure(self, keys: str, grouping: str = "") -> list[_KeyRange]:
+        measures = "MIN(measured) AS low_key, MAX(measured) AS high_key, COUNT(*) AS key_count"
+        ranges = self.query(f"SELECT {measures} FROM ({keys}) found_keys {grouping}").collect()
+        return [_KeyRange(*map(int, row)) for row in ranges if row.key_count]
 
     def _read(self, relation: str, conditions: list[str] | None = None) -> DataFrame:
         rows = self._spark.read.jdbc(

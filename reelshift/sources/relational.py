@@ -1,4 +1,4 @@
-"""The live rental database as a source, and work that it can do itself."""
+"""The live rental database as a source."""
 
 from collections.abc import Iterable
 
@@ -6,28 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelshift.model import SOURCE_TABLES
-from reelshift.operators.frames import stack
 from reelshift.sources.base import Source
 from reelshift.sources.jdbc import Database
 
-RENTALS_PER_FILM_SQL = """
-    SELECT film.title, counted.rental_count
-    FROM (
-        SELECT film_id, COUNT(*) AS rental_count
-        FROM inventory JOIN rental ON rental.inventory_id = inventory.inventory_id
-        WHERE {film_range}
-        GROUP BY film_id
-    ) counted
-    JOIN film ON film.film_id = counted.film_id
-"""
+
+def database_name(table: str) -> str:
+    """What the database calls a source table."""
+    return "customer" if table == "rental_customer" else table
 
 
 class DatabaseSource(Source):
     """Presents the normalized database in the form of the source tables.
 
-    The database calls its customers `customer`, and keeps `country`, `category` and the links
-    `film_category` as tables of their own. Those are folded into `city` and `film`, but only for
-    a job that needs them.
+    The database keeps `country`, `category` and the links `film_category` as tables of their own.
+    Those are folded into `city` and `film`, but only for a job that needs them.
     """
 
     def __init__(self, database: Database):
@@ -65,7 +57,7 @@ class DatabaseSource(Source):
 
     def _own_columns(self, table: str) -> DataFrame:
         layout = SOURCE_TABLES[table]
-        rows = self._scan("customer" if table == "rental_customer" else table, layout.key[0])
+        rows = self._scan(database_name(table), layout.key[0])
         present = [column for column in layout.columns if column in rows.columns]
         return rows.select([F.col(column).cast(layout.columns[column]) for column in present])
 
@@ -73,24 +65,3 @@ class DatabaseSource(Source):
         if table not in self._scans:
             self._scans[table] = self._database.scan(table, key)
         return self._scans[table]
-
-
-def extract_columns(database: Database, table: str, columns: list[str]) -> DataFrame:
-    """Fetch just the key and `columns` of a source table, in parallel and with declared types."""
-    layout = SOURCE_TABLES[table]
-    chosen = [*layout.key, *columns]
-    rows = database.scan(table, layout.key[0], chosen)
-    return rows.select([F.col(column).cast(layout.columns[column]) for column in chosen])
-
-
-def count_rentals_in_database(database: Database) -> DataFrame:
-    """Rentals per title, counted by the database so that only one row per film leaves it.
-
-    Films of equal title are merged here and not there, because databases differ on whether case
-    and trailing spaces make two titles different.
-    """
-    per_film = stack(
-        database.query(RENTALS_PER_FILM_SQL.format(film_range=film_range))
-        for film_range in database.key_ranges("film", "film_id")
-    )
-    return per_film.groupBy("title").agg(F.sum("rental_count").cast("bigint").alias("rental_count"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from reelshift.files import Folder
 from reelshift.model import Layout
 from reelshift.operators.changes import DELETED, latest_per_key, merge_rows
-from reelshift.scratch import scratch_folder
+from reelshift.scratch import ScratchFolder
 from reelshift.sources.journal import Journal
 
 log = logging.getLogger(__name__)
@@ -109,7 +109,7 @@ class Table:
     def replace_except(
         self, rows: DataFrame, condition: Column, aside: "Table", note: dict | None = None
     ) -> None:
-        """Split `rows` in one pass: those that meet `condition` become `aside`, the rest this table.
+        """Split `rows` in one pass: those meeting `condition` become `aside`, the rest this table.
 
         A null condition is not met. `aside` is published first, so no row is ever in neither.
         """
@@ -194,7 +194,7 @@ class Target:
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
-        self.path = scratch_folder(spark, "target") if path is None else str(path).rstrip("/")
+        self.path = ScratchFolder(spark, "target").path if path is None else str(path).rstrip("/")
         self._data = Folder(spark, f"{self.path}/data")
         self._tables: dict[str, Table] = {}
 

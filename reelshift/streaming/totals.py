@@ -29,7 +29,7 @@ RENTALS_WITHOUT_FILM = RENTAL.renamed("rentals_without_film")
 def stream_revenue_per_staff(
     spark: SparkSession, source: SourceLike, target: TargetLike = None, *, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep each staff member's number of `payments` and exact `revenue` current as payments arrive."""
+    """Keep each staff member's `payments` and exact `revenue` current as payments arrive."""
     tables, output = open_source(spark, source), open_target(spark, target)
     totals = (
         tables.stream("payment", pace.files_per_batch)

@@ -23,7 +23,7 @@ def spark(tmp_path_factory):
     )
     session.sparkContext.setLogLevel("FATAL")
     yield session
-    release_scratch(session)
+    release_scratch()
 
 
 @pytest.fixture(scope="session")

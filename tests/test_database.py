@@ -9,8 +9,8 @@ import pytest
 from reelshift.errors import MissingColumns
 from reelshift.plans.maintenance.passwords import update_existing_passwords
 from reelshift.plans.migration import tables
+from reelshift.plans.migration.pushdown import count_rentals_in_database, extract_columns
 from reelshift.sources import Database, WithChangeLog, open_source
-from reelshift.sources.relational import count_rentals_in_database, extract_columns
 from tests.support import assert_rows, change, largest_share, settings
 
 SPREAD_IDS = [-(2**63), *range(400), *range(10**12, 10**12 + 400), 2**63 - 1]
@@ -22,7 +22,9 @@ CONTENTS = {
     "address (address_id INT, address VARCHAR(20), city_id INT, postal_code VARCHAR(9), "
     "phone VARCHAR(9))": "(1, 'Stra\u00dfe 1', 1, '007', NULL), (2, 'Nowhere', 2, '', '')",
     "customer (customer_id INT, store_id INT, first_name VARCHAR(9), last_name VARCHAR(9), "
-    "address_id INT, activebool BOOLEAN)": "(1, 4, 'Ann', 'Lee', 1, true), (2, 4, 'B', 'C', 2, true)",
+    "address_id INT, activebool BOOLEAN)": (
+        "(1, 4, 'Ann', 'Lee', 1, true), (2, 4, 'B', 'C', 2, true)"
+    ),
     "staff (staff_id INT, first_name VARCHAR(9), last_name VARCHAR(9), store_id INT, "
     "username VARCHAR(9), password VARCHAR(9))": "(1, 'A', 'B', 4, 'ab', 'old')",
     "actor (actor_id INT, first_name VARCHAR(9), last_name VARCHAR(9), last_update TIMESTAMP)": (
@@ -54,7 +56,7 @@ def url(spark):
 
 
 def test_parts_are_balanced_however_the_keys_are_spread(spark, url):
-    payments = extract_columns(Database(spark, url), "payment", ["amount"])
+    payments = extract_columns(spark, url, columns=["payment_id", "amount"])
     assert_rows(payments, [(key, Decimal("9999999999.99")) for key in [None, *SPREAD_IDS]])
     assert largest_share(payments) < 0.2
 
@@ -66,7 +68,8 @@ def test_an_empty_table_gives_no_rows(spark, url):
 def test_connection_settings_come_from_the_session(spark, url):
     with pytest.raises(ValueError, match="spark.reelshift.jdbc.url"):
         Database(spark)
-    with settings(spark, {"spark.reelshift.jdbc.url": url, "spark.reelshift.jdbc.numPartitions": 2}):
+    connection = {"spark.reelshift.jdbc.url": url, "spark.reelshift.jdbc.numPartitions": 2}
+    with settings(spark, connection):
         payments = Database(spark).scan("payment", "payment_id")
     assert largest_share(payments) == pytest.approx(0.5, abs=0.13)
 
@@ -79,7 +82,7 @@ def test_a_database_error_fails_the_job(spark, url):
 
 
 def test_titles_compare_exactly_although_the_database_pads_them(spark, url):
-    assert_rows(count_rentals_in_database(Database(spark, url)), [("A", 3), ("A ", 1), (None, 1)])
+    assert_rows(count_rentals_in_database(spark, url), [("A", 3), ("A ", 1), (None, 1)])
 
 
 def test_jobs_run_on_the_normalized_database(spark, url):

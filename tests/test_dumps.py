@@ -12,7 +12,7 @@ from tests.support import assert_rows
 
 @pytest.mark.parametrize("name", ["film", "address", "rental_customer", "payment"])
 def test_every_value_survives_a_round_trip(spark, awkward_source, tmp_path, name):
-    export_dump(spark, awkward_source, tmp_path / "dump", table=name)
+    export_dump(spark, awkward_source, table=name, folder=tmp_path / "dump")
     original = open_source(spark, awkward_source)[name].select(*dump_layout(name).columns)
     loaded = load_dump(spark, tmp_path / "dump", table=name)
     assert loaded.dtypes == original.dtypes

@@ -51,7 +51,7 @@ def test_money_text_is_plain(apply):
 
 def test_float_storage_rounds_the_exact_binary_value(apply):
     dice = random.Random(1)
-    cents = [dice.randrange(-(10**digits), 10**digits) for digits in range(1, 13) for _ in range(80)]
+    cents = [dice.randrange(-(10**size), 10**size) for size in range(1, 13) for _ in range(80)]
     halves = [Decimal("1048576.13"), Decimal("-1048576.13"), Decimal("2097151.37")]
     amounts = [Decimal(value).scaleb(-2) for value in cents] + halves
     floats = [struct.unpack("f", struct.pack("f", float(amount)))[0] for amount in amounts]

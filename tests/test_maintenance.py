@@ -9,6 +9,7 @@ from reelshift.model import INVENTORY, RENTAL, TITLE_COUNTS
 from reelshift.plans.audits.fidelity import reconcile_rentals
 from reelshift.plans.audits.integrity import check_none_remaining, check_orphan_rentals
 from reelshift.plans.maintenance import keyed_writes, openings, purge, relocation, summaries
+from reelshift.plans.maintenance.passwords import update_existing_passwords
 from reelshift.plans.migration import tables
 from reelshift.plans.migration.loader import Migration
 from reelshift.sources import Table, Target
@@ -17,7 +18,9 @@ from tests.support import assert_rows, change, table
 SHOP = {
     "film": table("film_id title length", (1, "Short", 59), (2, "Long", 60), (3, "Odd", None)),
     "inventory": table("inventory_id film_id", (10, 1), (11, 1), (20, 2), (30, 3), (40, 404)),
-    "rental": table("rental_id inventory_id", (1, 10), (2, 11), (3, 20), (4, 40), (5, 404), (6, None)),
+    "rental": table(
+        "rental_id inventory_id", (1, 10), (2, 11), (3, 20), (4, 40), (5, 404), (6, None)
+    ),
 }
 PURGED_SHOP = [("film", 3, 1, 2, 0), ("inventory", 5, 2, 3, 1), ("rental", 6, 2, 4, 1)]
 CITIES = table("city_id city country_id country", (5, "Ulm", 2, "Orvanthia"))
@@ -42,6 +45,19 @@ def test_payment_writes_reach_both_payment_tables(spark, make_source, target):
     assert_rows(stored(spark, target, "payment", "amount"), [(16777218.0,)])
 
 
+def test_passwords_can_come_from_a_file(spark, make_source, tmp_path):
+    # All passwords here are made up for the test.
+    source = make_source(staff=table("staff_id password", (1, "old"), (2, "kept")))
+    file = tmp_path / "passwords.csv"
+    file.write_text('1,"new, ""quoted"""\n9,unknown\n')
+    updated = update_existing_passwords(spark, source, password_file=file)
+    assert_rows(updated, [(1, None, 'new, "quoted"', True), (2, None, "kept", False)])
+    for lines in ("1,first\n1,second\n", "swapped,1\n"):
+        file.write_text(lines)
+        with pytest.raises(ValueError, match="staff id of its own"):
+            update_existing_passwords(spark, source, password_file=file)
+
+
 def test_reconciliation_looks_at_the_target_as_it_stands(spark, make_source, target):
     source = make_source(**SHOP, change_log=[change(1, "rental", "delete", rental_id=3)])
     purge.purge_short_films(spark, source, target)
@@ -94,7 +110,7 @@ def test_a_move_that_loses_copies_is_noticed(spark, make_source, monkeypatch):
 
 
 @pytest.mark.parametrize("stages_done", [1, 2])
-def test_a_stopped_purge_is_finished_and_spares_old_orphans(spark, make_source, target, stages_done):
+def test_a_stopped_purge_resumes_and_spares_old_orphans(spark, make_source, target, stages_done):
     source = make_source(**SHOP)
     first = Migration(spark, source, target)
     first.run(purge.FILM_CHAIN)
@@ -105,10 +121,11 @@ def test_a_stopped_purge_is_finished_and_spares_old_orphans(spark, make_source,
 
     assert_rows(purge.finish_purge(spark, source, target), PURGED_SHOP)
     assert Target(spark, target)["film"].version == first.target["film"].version
-    assert_rows(check_orphan_rentals(spark, Target(spark, target)), check_orphan_rentals(spark, source))
+    old_orphans = check_orphan_rentals(spark, source)
+    assert_rows(check_orphan_rentals(spark, Target(spark, target)), old_orphans)
 
 
-def test_a_stopped_purge_remembers_its_films_when_others_write_in_between(spark, make_source, target):
+def test_a_stopped_purge_remembers_its_films_across_other_writes(spark, make_source, target):
     source = make_source(**SHOP, change_log=[change(1, "film", "delete", film_id=3)])
     next(purge.short_film_purge(Migration(spark, source, target)).stages())
     purge.cascade_film_deletes(spark, source, target)

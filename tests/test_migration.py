@@ -27,7 +27,8 @@ def test_a_reload_restores_and_resets_rows_but_keeps_added_ones(spark, make_sour
     changed = table(STORES, (1, 1, None), (2, 9, 9), (7, 7, 7))
     tables.migrate_store(spark, make_source(store=changed), target)
     source = make_source(store=table(STORES, (1, 1, None), (2, None, 9), (3, 3, 3), (4, 4, 4)))
-    assert_rows(runs.reload_tables(spark, source, target, tables=[STORE]), [("store", 2, 1, 1, 1, 5)])
+    effects = runs.reload_tables(spark, source, target, tables=[STORE])
+    assert_rows(effects, [("store", 2, 1, 1, 1, 5)])
     assert_rows(
         Target(spark, target)["store"].read(),
         [(1, 1, None), (2, None, 9), (3, 3, 3), (4, 4, 4), (7, 7, 7)],

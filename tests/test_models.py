@@ -1,7 +1,10 @@
 """Recommendations and segments against brute force and against their baselines."""
 
+import random
 from collections import Counter, defaultdict
+from datetime import datetime
 from decimal import Decimal
+from statistics import mean
 
 import numpy as np
 import pytest
@@ -9,7 +12,7 @@ import pytest
 from reelshift.plans.analytics import recommendations
 from reelshift.plans.analytics.segments import segment_customers
 from reelshift.sources import Target
-from tests.support import NO_BROADCASTS, assert_rows, sample_folder, settings, sql_rows
+from tests.support import NO_BROADCASTS, assert_rows, sample_folder, settings, sql_rows, table
 
 RENTED_SQL = """
     SELECT DISTINCT customer_id, film_id, store_id, rental_date < '2024-10-01'
@@ -27,13 +30,26 @@ def brute_force_offers(training):
         if store is not None:
             visits[customer][store] += 1
     local = Counter((store, film) for _, film, store in training if store is not None)
-    popular = sorted(renters, key=lambda film: (-len(renters[film]), film))
+    business = Counter(store for _, _, store in training)
+    loyalties = [
+        (max(stores.values()) - 1) / (len(seen[customer]) - 1)
+        for customer, stores in visits.items()
+        if len(seen[customer]) > 1
+    ]
+    loyalty = round(mean(loyalties or [0]), 2)
+    weight = min(loyalty, 0.99) if loyalty >= 0.25 else 0
+    pairs = sum(map(len, renters.values()))
+
+    def score(store, film):
+        at_store = local[store, film] / max(business[store], 1)
+        return at_store * weight + len(renters[film]) / pairs * (1 - weight)
+
     model, baseline = {}, {}
     for customer, films in seen.items():
         usual = min(visits[customer], key=lambda s: (-visits[customer][s], s), default=None)
-        unseen = [film for film in popular if film not in films]
-        baseline[customer] = unseen[:10]
-        model[customer] = sorted(unseen, key=lambda film: -local[usual, film])[:10]
+        unseen = sorted(renters.keys() - films)
+        baseline[customer] = sorted(unseen, key=lambda film: -len(renters[film]))[:10]
+        model[customer] = sorted(unseen, key=lambda film: -score(usual, film))[:10]
     return {"model": model, "baseline": baseline}
 
 
@@ -67,11 +83,25 @@ def test_recommendations_beat_popularity_on_held_out_rentals(spark, target):
 def test_recommendations_are_exact_for_someone_who_has_seen_nearly_everything(
     spark, awkward_source, target, monkeypatch
 ):
-    monkeypatch.setattr(recommendations, "_PLACES_PER_PAGE", 4)
+    monkeypatch.setattr(recommendations, "_PAGE_LENGTH", 4)
     with settings(spark, NO_BROADCASTS):
         check_recommendations(spark, awkward_source, target)
 
 
+def test_customers_who_pick_stores_at_random_get_the_baseline(spark, make_source, target):
+    dice = random.Random(2)
+    copies = [(key, dice.randrange(40), int(dice.expovariate(0.05))) for key in range(600)]
+    days = [datetime(2024, 1, 1)] * 4 + [datetime(2024, 12, 1)]
+    rentals = [(key, dice.randrange(600), key % 100, dice.choice(days)) for key in range(2000)]
+    source = make_source(
+        film=[{"film_id": key} for key in range(100)],
+        inventory=table("inventory_id store_id film_id", *copies),
+        rental=table("rental_id inventory_id customer_id rental_date", *rentals),
+    )
+    hits = check_recommendations(spark, source, target)
+    assert hits["model"] == hits["baseline"] > 0
+
+
 def test_no_rentals_give_no_recommendations(spark, bare_source, target):
     assert check_recommendations(spark, bare_source, target) == {"model": 0, "baseline": 0}
 

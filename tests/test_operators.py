@@ -40,7 +40,8 @@ def test_net_patches_equal_applying_changes_one_by_one(spark, seed):
     table = spark.createDataFrame([(key, 8, 9) for key in start], PAIRS)
     writes = {column: F.col("named").contains(column) for column in "ab"}
     rows = patched_rows(table, net_patches(log, ["id"], ["step"], writes), ["id"])
-    assert_rows(merge_rows(table, rows, ["id"]), [(k, *row.values()) for k, row in expected.items()])
+    merged = merge_rows(table, rows, ["id"])
+    assert_rows(merged, [(key, *row.values()) for key, row in expected.items()])
 
 
 def test_a_partial_write_keeps_other_columns_and_can_clear_its_own(spark):
@@ -121,7 +122,8 @@ def test_checksum_ignores_order_but_not_where_a_null_stands(spark):
 
 
 def test_a_name_resolves_to_its_smallest_id(spark):
-    parent = spark.createDataFrame([(7, "x"), (3, "x"), (None, "x"), (1, None)], "id int, name string")
+    named = [(7, "x"), (3, "x"), (None, "x"), (1, None)]
+    parent = spark.createDataFrame(named, "id int, name string")
     wanted = spark.createDataFrame([("x",), ("X",), (None,)], "name string")
     assert_rows(resolve_ids(wanted, parent, ["name"], "id"), [("x", 3), ("X", None), (None, None)])
 

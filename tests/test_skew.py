@@ -10,7 +10,7 @@ from reelshift.operators.ranking import (
     top_k,
     top_k_per_group,
 )
-from reelshift.operators.skew import hot_keys, lookup
+from reelshift.operators.skew import hot_key_test, lookup
 from tests.support import assert_rows, executed_plan, largest_share, settings
 
 ROWS = 12_000
@@ -18,7 +18,10 @@ ROWS = 12_000
 
 @pytest.fixture
 def many_partitions(spark, no_broadcasts):
-    fixed = {"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    fixed = {
+        "spark.sql.shuffle.partitions": 16,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
     with settings(spark, fixed):
         yield
 
@@ -27,7 +30,7 @@ def many_partitions(spark, no_broadcasts):
 def facts(spark):
     """A third of the rows have key 7 and another third have none."""
     key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 500 END AS key"
-    return spark.range(ROWS).selectExpr("id", key)
+    return spark.range(ROWS, numPartitions=8).selectExpr("id", key)
 
 
 @pytest.fixture
@@ -35,27 +38,27 @@ def names(spark):
     return spark.range(400).selectExpr("id AS key", "string(id) AS name")
 
 
-def test_hot_keys_are_found_with_their_shares(facts, many_partitions):
-    assert list(hot_keys(facts, ["key"]).values()) == pytest.approx([1 / 3, 1 / 3], abs=0.1)
-    assert hot_keys(facts, ["id"]) == {}
-    assert hot_keys(facts.where("id < 0"), ["key"]) == {}
+def test_hot_keys_are_found_and_no_others(facts, many_partitions):
+    assert_rows(facts.where(hot_key_test(facts, ["key"])).select("key").distinct(), [(7,), (None,)])
+    assert hot_key_test(facts, ["id"]) is None
+    assert hot_key_test(facts.where("id < 0"), ["key"]) is None
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_lookup_equals_the_plain_join(facts, names, many_partitions, how):
-    salted = lookup(facts, names, "key", how)
-    assert "_salt" in executed_plan(salted)
-    assert_rows(salted, facts.join(names, "key", how))
+def test_split_lookup_equals_the_plain_join(facts, names, many_partitions, how):
+    split = lookup(facts, names, "key", how)
+    assert "Union" in executed_plan(split)
+    assert_rows(split, facts.join(names, "key", how))
 
 
-def test_salting_spreads_hot_and_null_keys(facts, names, many_partitions):
+def test_splitting_spreads_hot_and_null_keys(facts, names, many_partitions):
     assert largest_share(facts.join(names, "key", "left")) > 0.33
-    assert largest_share(lookup(facts, names, "key", "left")) < 0.15
+    assert largest_share(lookup(facts, names, "key", "left")) < 0.1
 
 
 def test_a_small_table_is_joined_plainly(facts, names):
     plan = executed_plan(lookup(facts, names, "key"))
-    assert "BroadcastHashJoin" in plan and "_salt" not in plan
+    assert "BroadcastHashJoin" in plan and "Union" not in plan
 
 
 def test_keys_that_would_hash_differently_are_refused(facts, names, many_partitions):

@@ -55,7 +55,8 @@ def test_a_late_put_does_not_bring_back_a_deleted_rental(spark, make_source, tar
     replication.stream_replicate_rentals(spark, source, target)
     late = [change(1, "rental", "put", rental_id=1), change(2, "rental", "put", rental_id=2)]
     deliver(source, "change_log", "late", late)
-    assert_rows(replication.stream_replicate_rentals(spark, source, target), [(2, None, None, None)])
+    rentals = replication.stream_replicate_rentals(spark, source, target)
+    assert_rows(rentals, [(2, None, None, None)])
 
 
 def test_rentals_that_reach_no_film_are_kept_apart(spark, make_source, target):

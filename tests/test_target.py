@@ -117,7 +117,7 @@ def test_scratch_lies_in_the_shared_folder_and_only_scratch_is_released(spark, m
     stage = Path(scratch.materialize(spark.range(3)).inputFiles()[0].removeprefix("file://")).parent
     foreign = stage.with_name("someone-elses")
     foreign.mkdir()
-    scratch.release_scratch(spark)
+    scratch.release_scratch()
     assert stage.is_relative_to(shared) and not stage.exists() and foreign.exists()
 
 

@@ -13,6 +13,7 @@ from reelshift.model import SOURCE_TABLES, TARGET_TABLES
 from reelshift.plans.audits.dependencies import prune_orphans
 from reelshift.plans.audits.integrity import check_references
 from reelshift.plans.end_to_end import migrate_report_maintain
+from reelshift.plans.reports.ad_hoc import run_query
 from reelshift.plans.reports.export import export_customer_list_text
 from reelshift.sources import Target, open_source
 from reelshift.sql import equivalent_sql
@@ -104,6 +105,30 @@ def test_the_exported_files_make_one_document(spark, awkward_source, tmp_path):
         export_customer_list_text(spark, awkward_source, folder=folder)
 
 
+def test_sql_for_the_normalized_database_runs_on_the_folded_tables(spark):
+    source = sample_folder("sf0.01")
+    sql = """
+        WITH rented AS (SELECT film_id FROM rental JOIN inventory USING (inventory_id))
+        SELECT name, count(*) AS rental_count
+        FROM rented JOIN film_category USING (film_id) JOIN category USING (category_id)
+        WHERE name IS DISTINCT FROM '{braces}'
+        GROUP BY name ORDER BY rental_count DESC, name LIMIT 3;
+    """
+    expected = JOBS["top_categories_live"](spark, source).collect()
+    assert run_query(spark, source, sql=sql).collect() == expected
+    assert not [view for view in spark.catalog.listTables() if view.isTemporary]
+
+
+def test_sql_runs_on_the_target(spark, finished):
+    sql = """
+        SELECT city, country, name IS NOT NULL
+        FROM store JOIN address USING (address_id) JOIN city USING (city_id)
+        JOIN staff_list ON id = manager_staff_id
+        WHERE store_id = 3
+    """
+    assert_rows(run_query(spark, finished, sql=sql), [("Quellmoor", "Orvanthia", True)])
+
+
 def test_a_command_passes_options_and_writes_the_result(command, tmp_path):
     output = ["--output", tmp_path / "out", "--format", "json"]
     command("top_renters", "--source", sample_folder("sf0.001"), "--k", 2, *output)
@@ -128,9 +153,9 @@ def test_commands_describe_a_store_and_tidy_up(spark, command, make_source, targ
 
 def test_passwords_are_neither_printed_nor_logged(command, make_source, target, caplog):
     # Both passwords are made up for the test.
-    request = change(1, "staff", "patch", staff_id=1, password="secret-new", set_columns=["password"])
+    request = change(1, "staff", "patch", staff_id=1, set_columns=["password"])
     staff = table("staff_id password", (1, "secret-old"), (2, "secret-old"))
-    source = make_source(staff=staff, change_log=[request])
+    source = make_source(staff=staff, change_log=[{**request, "password": "secret-new"}])
     with caplog.at_level(logging.DEBUG):
         printed = command("rotate_staff_passwords", "--source", source, "--target", target)
     journals = "".join(file.read_text() for file in Path(target).rglob("*.json"))

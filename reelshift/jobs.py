@@ -13,7 +13,7 @@ from reelshift.plans.analytics import (
     segments,
     stores,
 )
-from reelshift.plans.audits import bookings, dependencies, fidelity, integrity
+from reelshift.plans.audits import bookings, closures, fidelity, integrity, pruning, waves
 from reelshift.plans.maintenance import (
     keyed_writes,
     openings,
@@ -115,9 +115,9 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         fidelity.money_float_drift,
         fidelity.active_flag_conflicts,
         fidelity.reconcile_rentals,
-        dependencies.cascade_store_closures,
-        dependencies.prune_orphans,
-        dependencies.migration_wave,
+        closures.cascade_store_closures,
+        pruning.prune_orphans,
+        waves.migration_wave,
     ),
     "Analytics": (
         stores.store_scorecard,

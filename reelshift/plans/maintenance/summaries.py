@@ -72,14 +72,14 @@ def maintain_title_counts(
     """
     migration = Migration(spark, source, target)
     rental, counts = migration.loaded(RENTAL), migration.target.table(TITLE_COUNTS)
-    inventory, old_rentals = migration.current(INVENTORY), rental.read()
+    film, inventory, old_rentals = map(migration.current, FILM_CHAIN)
 
     def basis() -> dict:
         return {layout.name: migration.target.table(layout).version for layout in FILM_CHAIN}
 
     def by_title(per_copy: DataFrame) -> DataFrame:
         per_film = views.add_up_copies(per_copy, inventory, "film_id")
-        return summary(migration.source, TITLE_COUNTS, per_film)
+        return views.rentals_per_title(per_film, film.where("title IS NOT NULL"))
 
     if counts.note != basis():
         counts.replace(by_title(views.rentals_per(old_rentals, "inventory_id")), basis())

@@ -14,16 +14,12 @@ from reelshift.sources import SourceLike, Table, TargetLike, open_source, open_t
 
 
 class Migration:
-    """A source together with the target that is its copy.
-
-    `written` holds, for each table loaded through this object, the rows that the load had to write.
-    """
+    """A source together with the target that is its copy."""
 
     def __init__(self, spark: SparkSession, source: SourceLike, target: TargetLike = None):
         self.spark = spark
         self.source = open_source(spark, source)
         self.target = open_target(spark, target)
-        self.written: dict[Layout, DataFrame] = {}
 
     def load(self, layout: Layout) -> Table:
         """Create the table unless it exists, and write the source's rows into it by key.
@@ -64,28 +60,36 @@ class Migration:
 
     def load_together(
         self, layouts: Sequence[Layout], note: dict | None = None, workers: int = 8
-    ) -> None:
-        """Load several tables. A missing source table or column is found before any is written."""
+    ) -> dict[Layout, DataFrame]:
+        """Load several tables, and return for each the rows that had to be written.
+
+        All are planned first, so a missing source table or column fails before any is written.
+        """
         plans = [partial(extracts.extract, self.source, layout) for layout in layouts]
-        rows = dict(zip(layouts, side_by_side(self.spark, plans)))
+        planned = dict(zip(layouts, side_by_side(self.spark, plans, workers)))
+        written = {}
+
+        def write(layout: Layout, rows: DataFrame) -> None:
+            written[layout] = self._write(layout, rows, note)
 
-        def write_summaries() -> None:
+        def write_summaries_from_one_count() -> None:
             per_film = materialize(extracts.film_rentals(self.source))
             for layout in SUMMARY_TABLES:
-                self._write(layout, extracts.summary(self.source, layout, per_film), note)
+                write(layout, extracts.summary(self.source, layout, per_film))
 
         writes = []
         if set(SUMMARY_TABLES) <= set(layouts):
             layouts = [layout for layout in layouts if layout not in SUMMARY_TABLES]
-            writes.append(write_summaries)
-        writes += [partial(self._write, layout, rows[layout], note) for layout in layouts]
+            writes.append(write_summaries_from_one_count)
+        writes += [partial(write, layout, planned[layout]) for layout in layouts]
         side_by_side(self.spark, writes, workers)
+        return written
 
-    def _write(self, layout: Layout, rows: DataFrame, note: dict | None) -> None:
+    def _write(self, layout: Layout, rows: DataFrame, note: dict | None) -> DataFrame:
         table = self.target.table(layout)
         table.create()
         if layout in UUID_KEYED_TABLES:
             self.target.save(f"rejected_{layout.name}", extracts.rejected(self.source, layout))
         if table.is_loaded:
             rows = new_or_changed(rows, table.read(), layout.key)
-        self.written[layout] = table.upsert(rows, note)
+        return table.upsert(rows, note)

@@ -64,14 +64,14 @@ def reload_tables(
     """
     migration = Migration(spark, source, target)
     before = {layout: migration.target.table(layout).read() for layout in tables}
-    migration.load_together(tables)
+    written = migration.load_together(tables)
     figures = [
         (layout.name, count_as(rows, name))
         for layout in tables
         for name, rows in {
             "offered": extract(migration.source, layout),
             "before": before[layout],
-            "written": migration.written[layout],
+            "written": written[layout],
             "after": migration.current(layout),
         }.items()
     ]

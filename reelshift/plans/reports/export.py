@@ -34,7 +34,7 @@ def export_customer_list_text(
     """
     folder = str(folder or ScratchFolder(spark, "customer-list").path)
     record = fixed_width_record({column: width for column, _, width in FIELDS})
-    customers = Migration(spark, source, target).current(CUSTOMER_LIST)
+    customers = Migration(spark, source, target).loaded(CUSTOMER_LIST).read()
     lines = customers.select("id", record.alias("line"))
     lines.select("line").write.text(folder)
     headings = "".join(heading.ljust(width) for _, heading, width in FIELDS)

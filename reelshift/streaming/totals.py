@@ -9,6 +9,7 @@ from reelshift.model import CATEGORY_COUNTS, RENTAL, TOTAL, Layout
 from reelshift.operators.frames import labelled
 from reelshift.operators.skew import lookup
 from reelshift.plans import views
+from reelshift.scratch import materialized
 from reelshift.sources import SourceLike, TargetLike, open_source, open_target
 from reelshift.streaming.runner import Pace, add_batch, run_stream
 
@@ -59,12 +60,14 @@ def stream_category_counts(
     tables, output = open_source(spark, source), open_target(spark, target)
     counts, unmatched = output.table(LIVE_CATEGORY_COUNTS), output.table(RENTALS_WITHOUT_FILM)
     inventory, film = tables["inventory"].select("inventory_id", "film_id"), tables["film"]
-    sound_copies = views.with_film(inventory, film.select("film_id"), "left_semi")
 
     def add(rentals: DataFrame, batch_number: int) -> None:
-        unmatched.upsert(lookup(rentals, sound_copies, "inventory_id", "left_anti"))
-        arrived = views.rentals_per_category(views.rentals_per_film(rentals, inventory), film)
-        add_batch(counts, arrived.dropna(subset="category_name"), batch_number)
+        per_copy = views.rentals_per(rentals, "inventory_id")
+        with materialized(per_copy.join(inventory, "inventory_id")) as copies:
+            sound_copies = views.with_film(copies, film.select("film_id"), "left_semi")
+            unmatched.upsert(lookup(rentals, sound_copies, "inventory_id", "left_anti"))
+            arrived = views.rentals_per_category(views.add_up_rentals(copies, "film_id"), film)
+            add_batch(counts, arrived.dropna(subset="category_name"), batch_number)
 
     rentals = tables.stream("rental", pace.files_per_batch).select(*RENTAL.columns)
     run_stream(rentals, add, output, LIVE_CATEGORY_COUNTS.name, pace)

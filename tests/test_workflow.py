@@ -10,8 +10,8 @@ from pyspark.errors import AnalysisException
 from reelshift import cli
 from reelshift.jobs import JOBS
 from reelshift.model import SOURCE_TABLES, TARGET_TABLES
-from reelshift.plans.audits.dependencies import prune_orphans
 from reelshift.plans.audits.integrity import check_references
+from reelshift.plans.audits.pruning import prune_orphans
 from reelshift.plans.end_to_end import migrate_report_maintain
 from reelshift.plans.reports.ad_hoc import run_query
 from reelshift.plans.reports.export import export_customer_list_text

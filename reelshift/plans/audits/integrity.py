@@ -1,13 +1,12 @@
 """Finding broken references, since the target enforces none."""
 
-from collections import defaultdict
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelshift.model import FILM, FOREIGN_KEYS, Layout, foreign_key
-from reelshift.operators.frames import count_as, labelled, stack
+from reelshift.operators.frames import count_as, labelled, stack, table_totals
 from reelshift.operators.keys import audit_foreign_keys, children
 from reelshift.operators.skew import lookup
 from reelshift.plans.maintenance.purge import (
@@ -77,45 +76,28 @@ def check_none_remaining(
 
     The doomed keys are fixed at the start, apart from the purge's own record, so a rental is still
     found when its copy and film have gone. The keys that remain are listed in the tables
-    `remaining_<table>_<stage>`, for the start and for each stage that wrote to that table.
+    `remaining_<table>_<stage>`, for the start and for the stage that writes that table.
     """
     migration = Migration(spark, source, target)
-    target = migration.target
 
-    def listed(layout: Layout, stage: int, rows: DataFrame) -> DataFrame:
-        return target.save(f"remaining_{layout.name}_{stage}", rows.select(*layout.key))
+    def list_keys(layout: Layout, stage: int, rows: DataFrame) -> DataFrame:
+        return migration.target.save(f"remaining_{layout.name}_{stage}", rows.select(*layout.key))
 
-    doomed = {FILM: listed(FILM, 0, migration.current(FILM).where(is_short(minutes)))}
+    remaining = {FILM: list_keys(FILM, 0, migration.current(FILM).where(is_short(minutes)))}
     for parent, layout in pairwise(FILM_CHAIN):
         rows, link = migration.current(layout), foreign_key(layout.name, parent.name)
-        doomed[layout] = listed(layout, 0, children(rows, doomed[parent], link))
-
-    findings: dict[tuple[Layout, int], DataFrame] = {}
-    stages: dict[tuple[Layout, int], list[int]] = defaultdict(list)
-
-    def look(stage: int) -> None:
-        for layout in FILM_CHAIN:
-            version = (layout, target.table(layout).version)
-            stages[version].append(stage)
-            if version in findings:
-                continue
-            rows, remaining = migration.current(layout), doomed[layout]
-            if stage:
-                remaining = listed(layout, stage, rows.join(remaining, [*layout.key], "left_semi"))
-            counts = [count_as(rows, "table_rows"), count_as(remaining, "remaining")]
-            findings[version] = stack(counts)
-
-    look(0)
-    for stage, _ in enumerate(short_film_purge(migration, minutes).stages(), start=1):
-        look(stage)
-
-    lines = stack(
-        labelled(counts, table_name=layout.name, stages=stages[layout, version])
-        for (layout, version), counts in findings.items()
-    )
-    return (
-        lines.withColumn("stage", F.explode("stages"))
-        .groupBy("stage", "table_name")
-        .agg(F.max("table_rows").alias("table_rows"), F.max("remaining").alias("remaining"))
-        .withColumn("any_remaining", F.col("remaining") > 0)
-    )
+        remaining[layout] = list_keys(layout, 0, children(rows, remaining[parent], link))
+
+    def findings(stage: int) -> DataFrame:
+        counts = table_totals(
+            *((t.name, count_as(migration.current(t), "table_rows")) for t in FILM_CHAIN),
+            *((t.name, count_as(remaining[t], "remaining")) for t in FILM_CHAIN),
+        )
+        return labelled(counts, stage=stage)
+
+    stages = [findings(0)]
+    for stage, layout in enumerate(short_film_purge(migration, minutes).stages(), start=1):
+        rows = migration.current(layout).join(remaining[layout], [*layout.key], "left_semi")
+        remaining[layout] = list_keys(layout, stage, rows)
+        stages.append(findings(stage))
+    return stack(stages).withColumn("any_remaining", F.col("remaining") > 0)

@@ -86,25 +86,14 @@ def move_stock_to_new_store(
     the address, city and country that the target now gives for the new one.
     """
     migration = Migration(spark, source, target)
-    old_stores = migration.current(INVENTORY).selectExpr("inventory_id", "store_id AS old_store_id")
+    before = migration.current(INVENTORY)
     open_store(migration, store)
     relocate_inventory(migration, store.store_id)
 
-    # One store, followed along unique keys, is one row at every step and safe to broadcast.
-    place = migration.current(STORE).where(F.col("store_id") == store.store_id)
-    for layout in (ADDRESS, CITY):
-        place = migration.current(layout).join(F.broadcast(place), list(layout.key))
-    return (
-        migration.current(INVENTORY)
-        .join(old_stores, "inventory_id")
-        .join(F.broadcast(place), "store_id", "left")
-        .select(
-            "inventory_id",
-            "film_id",
-            "old_store_id",
-            "store_id",
-            "address_id",
-            "city_id",
-            "country_id",
-        )
-    )
+    place = {"store_id": store.store_id}
+    for layout, onward in ((STORE, "address_id"), (ADDRESS, "city_id"), (CITY, "country_id")):
+        (key,) = layout.key
+        (row,) = migration.current(layout).where(F.col(key) == place[key]).collect()
+        place[onward] = row[onward]
+    copies = before.selectExpr("inventory_id", "film_id", "store_id AS old_store_id")
+    return copies.withColumns({name: F.lit(value).cast("bigint") for name, value in place.items()})

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from reelshift.functions.ids import has_uuid, id_to_uuid
 from reelshift.functions.times import to_millisecond
 from reelshift.model import (
-    ACTOR,
     COUNTRY,
     CUSTOMER,
     CUSTOMER_LIST,

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS_PREFIX = "spark.reelshift.jdbc."
 
+_ALL_ROWS = "1 = 1"
+
 
 class _KeyRange(NamedTuple):
     low: int
@@ -56,15 +58,19 @@ class Database:
         soon as a single key lies far out. So the database counts the rows of each stride, and
         strides that are too full are cut again. Neighbours are then joined into the parts.
         """
-        pending = self._measure(f"SELECT {key} AS measured FROM {table} WHERE {key} IS NOT NULL")
+        bounds = f"SELECT MIN({key}) AS low_key, MAX({key}) AS high_key FROM {table}"
+        low, high = self.query(bounds).collect()[0]
+        if low == high:
+            return [_ALL_ROWS]
+        pending = self._strides(table, key, int(low), int(high), 4 * self._connections)
         share = sum(part.rows for part in pending) / self._connections
         parts = []
         while pending:
-            part = pending.pop()
-            if part.rows <= share / 2 or part.low == part.high:
+            low, high, rows = part = pending.pop()
+            if rows <= share / 2 or low == high:
                 parts.append(part)
             else:
-                pending += self._cut(table, key, part, strides=math.ceil(4 * part.rows / share))
+                pending += self._strides(table, key, low, high, math.ceil(4 * rows / share))
 
         starts, before = {}, 0
         for part in sorted(parts):
@@ -72,24 +78,25 @@ class Database:
             before += part.rows
         cuts = list(starts.values())[1:]
         if not cuts:
-            return ["1 = 1"]
+            return [_ALL_ROWS]
         between = [f"{key} >= {low} AND {key} < {high}" for low, high in zip(cuts, cuts[1:])]
         return [f"{key} IS NULL", f"{key} < {cuts[0]}", *between, f"{key} >= {cuts[-1]}"]
 
-    def _cut(self, table: str, key: str, part: _KeyRange, strides: int) -> list[_KeyRange]:
-        stride = (part.high - part.low) // strides + 1
+    def _strides(self, table: str, key: str, low: int, high: int, count: int) -> list[_KeyRange]:
+        """Cut the keys from `low` to `high` into `count` strides, and measure those in use."""
+        stride = (high - low) // count + 1
         # Counted from the point of the range that is nearest to zero, no offset can overflow.
-        origin = min(max(part.low, 0), part.high)
-        keys = (
-            f"SELECT {key} AS measured, FLOOR(({key} - ({origin})) / {stride}) AS stride "
-            f"FROM {table} WHERE {key} BETWEEN {part.low} AND {part.high}"
-        )
-        return self._measure(keys, "GROUP BY stride")
-
-    def _measure(self, keys: str, grouping: str = "") -> list[_KeyRange]:
-        measures = "MIN(measured) AS low_key, MAX(measured) AS high_key, COUNT(*) AS key_count"
-        ranges = self.query(f"SELECT {measures} FROM ({keys}) found_keys {grouping}").collect()
-        return [_KeyRange(*map(int, row)) for row in ranges if row.key_count]
+        origin = min(max(low, 0), high)
+        sql = f"""
+            SELECT MIN({key}) AS low_key, MAX({key}) AS high_key, COUNT(*) AS key_count
+            FROM (
+                SELECT {key}, FLOOR(({key} - ({origin})) / {stride}) AS stride
+                FROM {table}
+                WHERE {key} BETWEEN {low} AND {high}
+            ) placed
+            GROUP BY stride
+        """
+        return [_KeyRange(*map(int, row)) for row in self.query(sql).collect()]
 
     def _read(self, relation: str, conditions: list[str] | None = None) -> DataFrame:
         rows = self._spark.read.jdbc(

@@ -1,5 +1,6 @@
 """A source that was extracted to a folder, with a file or folder `<table>.parquet` per table."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from reelshift.files import Folder
@@ -37,6 +38,12 @@ class ParquetSource(Source):
 
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
         name = f"{table}.parquet"
+        try:
+            self.require(table, SOURCE_TABLES[table].columns)
+        except AnalysisException as error:
+            # A stream may start before its first file has arrived.
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
         # A file stream accepts a single file only if it is written as a pattern.
         path = self._folder / (f"{{{name}}}" if self._folder.is_file(name) else name)
         reader = self._spark.readStream.schema(SOURCE_TABLES[table].ddl)

@@ -9,15 +9,8 @@ from pyspark.sql import functions as F
 
 from reelshift.sources import Table, Target
 
-# State that is kept per key outgrows the heap, so it goes to RocksDB unless the session objects.
 _STATE = "spark.sql.streaming.stateStore"
-_STATE_DEFAULTS = {
-    f"{_STATE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
-}
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -47,7 +40,7 @@ def run_stream(
         .option("checkpointLocation", f"{target.path}/streams/{name}")
         .trigger(**trigger)
     )
-    with _state_defaults(rows.sparkSession):
+    with _state_defaults(rows.sparkSession, pace):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -72,10 +65,21 @@ def add_batch(table: Table, counts: DataFrame, batch_number: int) -> None:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+def _state_defaults(spark: SparkSession, pace: Pace) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, for a query that starts meanwhile.
+
+    State that is kept per key outgrows the heap, so it goes to RocksDB. A stream that ends by
+    itself may be gone before the background upkeep of its state is due, so it does that per batch.
+    """
+    defaults = {
+        f"{_STATE}.providerClass": _ROCKS_DB,
+        f"{_STATE}.rocksdb.changelogCheckpointing.enabled": True,
+        f"{_STATE}.rocksdb.trackTotalNumberOfRows": False,
+        f"{_STATE}.unloadOnCommit": pace.every is None,
+    }
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

@@ -1,6 +1,8 @@
 """Streams give the batch answer, whatever the batches, the order of arrival and the restarts."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -70,6 +72,22 @@ def test_rentals_that_reach_no_film_are_kept_apart(spark, make_source, target):
     assert_rows(apart.select("rental_id"), [(2,), (3,), (4,), (5,)])
 
 
+def test_a_running_stream_picks_up_files_as_they_arrive(spark, tmp_path, target):
+    (tmp_path / "change_log.parquet").mkdir()
+    write_table(tmp_path / "arriving", "change_log", [change(1, "film", "delete")] * 2)
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(every="100 milliseconds")
+        job = pool.submit(totals.stream_change_volume, spark, tmp_path, target, pace=pace)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (tmp_path / "arriving").rename(tmp_path / "change_log.parquet" / "first.parquet")
+        for query in spark.streams.active:
+            while query.isActive and not any(p.numInputRows for p in query.recentProgress):
+                time.sleep(0.1)
+            query.stop()
+        assert_rows(job.result().drop("hour_start"), [("film", "delete", 1)])
+
+
 def test_a_stream_leaves_the_session_as_it_found_it(spark, bare_source):
     before = spark.conf.getAll
     totals.stream_change_volume(spark, bare_source)

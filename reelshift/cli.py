@@ -46,8 +46,10 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
         command.add_argument("--target", required=True, help="folder of the keyed tables")
 
     arguments = parser.parse_args(argv)
-    if arguments.command in JOBS and not (arguments.source or arguments.target):
-        parser.error("give --source, or --target to run on the migrated tables")
+    if (job := JOBS.get(arguments.command)) and not (arguments.source or arguments.target):
+        source = inspect.signature(job).parameters["source"]
+        if source.default is source.empty:
+            parser.error("give --source, or --target to run on the migrated tables")
     return arguments
 
 

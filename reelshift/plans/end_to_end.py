@@ -11,7 +11,6 @@ from reelshift.plans.maintenance.purge import FILM_CHAIN, SHORT_FILM_MINUTES, sh
 from reelshift.plans.maintenance.relocation import NewStore, open_store, relocate_inventory
 from reelshift.plans.migration.loader import Migration
 from reelshift.plans.reports.suite import write_reports
-from reelshift.session import side_by_side
 from reelshift.sources import SourceLike, TargetLike
 
 log = logging.getLogger(__name__)
@@ -41,14 +40,6 @@ def migrate_report_maintain(
     def census(name: str) -> list[tuple[str, DataFrame]]:
         return [(table.name, count_as(migration.current(table), name)) for table in _MAINTAINED]
 
-    def set_passwords() -> None:
-        places = (migration.source, migration.target)
-        rotate_staff_passwords(spark, *places, password_file=password_file)
-
-    def move_stock() -> None:
-        open_store(migration, store)
-        relocate_inventory(migration, store.store_id)
-
     log.info("migrating into %s", migration.target.path)
     migration.run([*TARGET_TABLES, PAYMENT_LEDGER])
     loaded = census("rows_loaded")
@@ -56,8 +47,12 @@ def migrate_report_maintain(
     log.info("writing the reports")
     write_reports(migration)
 
-    log.info("setting passwords and moving the stock to store %d", store.store_id)
-    side_by_side(spark, [set_passwords, move_stock])
+    log.info("setting passwords")
+    rotate_staff_passwords(spark, migration.source, migration.target, password_file=password_file)
+
+    log.info("moving the stock to store %d", store.store_id)
+    open_store(migration, store)
+    relocate_inventory(migration, store.store_id)
     # So far keys were only added, and from here on they are only deleted.
     peak = census("rows_at_peak")
 

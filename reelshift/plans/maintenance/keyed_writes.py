@@ -1,7 +1,8 @@
 """Applying the change log to the target.
 
 Each job loads its table first if the target lacks it. Only the net change of each key is written,
-so applying the same log again leaves the same table.
+so applying the same log again leaves the same table. The log must reach back to the load, since a
+late change is recognised as old only beside the newer ones; the streams remember those instead.
 """
 
 from functools import partial

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelshift.model import SUMMARY_TABLES, UUID_KEYED_TABLES, Layout
+from reelshift.model import PAYMENT, PAYMENT_LEDGER, SUMMARY_TABLES, UUID_KEYED_TABLES, Layout
 from reelshift.operators.compare import new_or_changed
 from reelshift.plans.migration import extracts
 from reelshift.scratch import materialize
@@ -27,7 +27,7 @@ class Migration:
         Rows that the target has already are not written again, and those that only it has stay.
         Source rows that it cannot take are kept in the table `rejected_<name>`.
         """
-        self._write(layout, extracts.extract(self.source, layout), note=None)
+        self.load_together([layout], workers=1)
         return self.target.table(layout)
 
     def loaded(self, layout: Layout) -> Table:
@@ -54,6 +54,7 @@ class Migration:
         If the last run stopped midway, this finishes it and leaves its complete tables alone.
         """
         run = self.target.run("migration")
+        layouts = self._with_ledger(layouts)
         unfinished = [layout for layout in layouts if not run.wrote(self.target.table(layout))]
         self.load_together(unfinished, run.note, workers)
         run.finish()
@@ -65,6 +66,7 @@ class Migration:
 
         All are planned first, so a missing source table or column fails before any is written.
         """
+        layouts = self._with_ledger(layouts)
         plans = [partial(extracts.extract, self.source, layout) for layout in layouts]
         planned = dict(zip(layouts, side_by_side(self.spark, plans, workers)))
         written = {}
@@ -85,6 +87,12 @@ class Migration:
         side_by_side(self.spark, writes, workers)
         return written
 
+    def _with_ledger(self, layouts: Sequence[Layout]) -> list[Layout]:
+        """Once the target has the exact ledger, it is loaded whenever the payments are."""
+        if PAYMENT in layouts and self.target.table(PAYMENT_LEDGER).is_loaded:
+            return list(dict.fromkeys([*layouts, PAYMENT_LEDGER]))
+        return list(layouts)
+
     def _write(self, layout: Layout, rows: DataFrame, note: dict | None) -> DataFrame:
         table = self.target.table(layout)
         table.create()

@@ -94,8 +94,8 @@ def verify_migration(
 ) -> DataFrame:
     """Say for each target table whether it `matches` the source, by row count and checksum.
 
-    This finds the tables worth comparing row by row without shuffling any copied table. Tables
-    that the target lacks are loaded first.
+    This finds the tables worth comparing row by row without joining the two sides. Tables that the
+    target lacks are loaded first.
     """
     migration = Migration(spark, source, target)
     migration.load_missing(tables)

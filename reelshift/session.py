@@ -24,6 +24,8 @@ def build_session(
             "spark.ui.showConsoleProgress": "false",
             # Hash a join's partitions instead of sorting them when they turn out small enough.
             "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+            # Splitting a table in two can then write both parts at once, without sorting its rows.
+            "spark.sql.maxConcurrentOutputFileWriters": "4",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }
@@ -31,6 +33,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def side_by_side(
     spark: SparkSession, actions: Iterable[Callable[[], T]], workers: int = 8
 ) -> list[T]:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelshift.session import is_local
 from reelshift.sources import Table, Target
 
 _STATE = "spark.sql.streaming.stateStore"
@@ -77,6 +78,9 @@ def _state_defaults(spark: SparkSession, pace: Pace) -> Iterator[None]:
         f"{_STATE}.rocksdb.trackTotalNumberOfRows": False,
         f"{_STATE}.unloadOnCommit": pace.every is None,
     }
+    if is_local(spark):
+        # Every partition opens a store of its own. On one machine, one per core is enough.
+        defaults["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])

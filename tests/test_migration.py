@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from reelshift.errors import MissingColumns
 from reelshift.model import COPIED_TABLES, FILM_ACTOR, INVENTORY, STORE, TARGET_TABLES
+from reelshift.plans.maintenance.keyed_writes import upsert_payments
 from reelshift.plans.migration import runs, tables
 from reelshift.plans.migration.publish import load_wide_column_store
 from reelshift.sources import Target
@@ -35,6 +36,14 @@ def test_a_reload_restores_and_resets_rows_but_keeps_added_ones(spark, make_sour
     )
 
 
+def test_the_exact_ledger_follows_a_reload_of_the_payments(spark, make_source, target):
+    upsert_payments(spark, make_source(), target)
+    amount = Decimal("16777217.01")
+    source = make_source(payment=table("payment_id amount", (1, amount)))
+    tables.migrate_payment(spark, source, target)
+    assert_rows(Target(spark, target)["payment_ledger"].read(), [(1, None, None, amount)])
+
+
 def test_verification_notices_a_single_changed_value(spark, make_source, target):
     copies = table("inventory_id", (1,))
     tables.migrate_store(spark, make_source(store=table(STORES, (1, 5, None))), target)

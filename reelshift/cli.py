@@ -16,6 +16,13 @@ from reelshift.session import build_session
 from reelshift.sources import SourceLike, Target, WithChangeLog, open_source
 
 _NEVER_PRINTED = "password"
+# Left to themselves, the text formats would trim spaces and drop microseconds.
+_OUTPUT_OPTIONS = {
+    "header": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -82,7 +89,7 @@ def _source(
 
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.output:
-        result.write.format(arguments.format).option("header", True).save(arguments.output)
+        result.write.format(arguments.format).options(**_OUTPUT_OPTIONS).save(arguments.output)
     else:
         result.drop(_NEVER_PRINTED).show(arguments.rows, truncate=False)
 

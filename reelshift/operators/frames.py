@@ -1,4 +1,4 @@
-"""Stacking, labelling and counting DataFrames."""
+"""Stacking, filtering, labelling and counting DataFrames."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -12,6 +12,14 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def without_nulls(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows that have all of `columns` filled; with none given, all of their columns.
+
+    Unlike that of `dropna`, this filter is pushed down into files and databases.
+    """
+    return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns or rows.columns))
+
+
 def labelled(rows: DataFrame, /, **labels: object) -> DataFrame:
     """Put constant columns in front of the others."""
     return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")

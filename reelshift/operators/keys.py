@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelshift.model import ForeignKey
-from reelshift.operators.frames import stack, sums_by_number
+from reelshift.operators.frames import stack, sums_by_number, without_nulls
 from reelshift.operators.skew import lookup
 from reelshift.scratch import materialize
 
@@ -37,7 +37,7 @@ def referred_to(parent: DataFrame, key: str, *values: DataFrame) -> DataFrame:
 
 def orphans(child: DataFrame, parent: DataFrame, link: ForeignKey) -> DataFrame:
     """The rows of `child` that refer to a row that `parent` lacks. Null refers to nothing."""
-    referring = child.where(F.col(link.column).isNotNull())
+    referring = without_nulls(child, link.column)
     return lookup(referring, parent_keys(parent, link), link.column, "left_anti")
 
 
@@ -64,7 +64,7 @@ def repeats(rows: DataFrame, id_column: str, natural_key: Sequence[str]) -> Data
 
     A key with a null in it equals no other.
     """
-    keyed = rows.select(id_column, *natural_key).dropna()
+    keyed = without_nulls(rows.select(id_column, *natural_key))
     repeated = (
         keyed.groupBy(*natural_key)
         .agg(F.min(id_column).alias("first_id"), F.count("*").alias("times"))

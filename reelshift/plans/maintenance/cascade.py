@@ -53,7 +53,7 @@ class Cascade:
         outdated = False
         for layout in self.chain:
             table, record = target.table(layout), self._record(layout)
-            outdated = outdated or not run.wrote(table)
+            outdated = outdated or not run.wrote(table) or self._has_new_roots(layout)
             if outdated:
                 rows = self._migration.current(layout)
                 judged = self._judge(layout, rows)
@@ -90,6 +90,10 @@ class Cascade:
         name = f"{self._name}_deleted_{layout.name}"
         return self._migration.target.table(layout.renamed(name).with_columns(cause="bigint"))
 
+    def _has_new_roots(self, layout: Layout) -> bool:
+        """Whether a restart condemns rows of the first table that the first attempt did not."""
+        return layout is self.chain[0] and not self._survivors(layout).isEmpty()
+
     def _judge(self, layout: Layout, rows: DataFrame) -> DataFrame:
         parent = self._parents.get(layout)
         if parent is None:

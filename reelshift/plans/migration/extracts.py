@@ -18,6 +18,7 @@ from reelshift.model import (
     UUID_KEYED_TABLES,
     Layout,
 )
+from reelshift.operators.frames import without_nulls
 from reelshift.plans import views
 from reelshift.sources import Source
 
@@ -55,7 +56,7 @@ def summary(source: Source, layout: Layout, per_film: DataFrame) -> DataFrame:
     else:
         film = source.require("film", ["film_id", "categories"])
         counts = views.rentals_per_category(per_film, film)
-    return counts.dropna(subset=layout.key)
+    return without_nulls(counts, *layout.key)
 
 
 def _source_rows(source: Source, layout: Layout) -> DataFrame:

@@ -1,5 +1,6 @@
 """All nine business reports in one job, computed from the target."""
 
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -24,14 +25,6 @@ _TABLES_READ = (
     model.CUSTOMER_LIST,
     *model.SUMMARY_TABLES,
 )
-_FROM_COPIES = (
-    business.inventory_total,
-    business.films_per_store,
-    business.top_actors,
-    business.revenue_per_staff,
-    business.top_renters,
-    business.top_spenders,
-)
 _FROM_DERIVED_TABLES = (business.top_films, business.top_categories, business.customer_preview)
 
 
@@ -41,35 +34,32 @@ class _Section(NamedTuple):
     heading: str
     item: str
     value: str
-    order: str
+    order: str = "position"
 
 
 _SECTIONS = {
-    "inventory_total": _Section("copies", "'all'", "copies", "1"),
-    "films_per_store": _Section("store_films", "store_id", "film_count", "store_id"),
-    "top_actors": _Section("top_actors", "actor_id", "film_count", "position"),
-    "revenue_per_staff": _Section("staff_revenue", "staff_id", "revenue", "staff_id"),
-    "top_renters": _Section("top_renters", "customer_id", "rental_count", "position"),
-    "top_spenders": _Section("top_spenders", "customer_id", "revenue", "position"),
-    "top_films": _Section("top_films", "title", "rental_count", "position"),
-    "top_categories": _Section("top_categories", "category_name", "rental_count", "position"),
-    "customer_preview": _Section("customers", "id", "NULL", "id"),
+    business.inventory_total: _Section("copies", "'all'", "copies", order="1"),
+    business.films_per_store: _Section("store_films", "store_id", "film_count", order="store_id"),
+    business.top_actors: _Section("top_actors", "actor_id", "film_count"),
+    business.revenue_per_staff: _Section("staff_revenue", "staff_id", "revenue", order="staff_id"),
+    business.top_renters: _Section("top_renters", "customer_id", "rental_count"),
+    business.top_spenders: _Section("top_spenders", "customer_id", "revenue"),
+    business.top_films: _Section("top_films", "title", "rental_count"),
+    business.top_categories: _Section("top_categories", "category_name", "rental_count"),
+    business.customer_preview: _Section("customers", "id", "NULL", order="id"),
 }
 
 
-def write_reports(migration: Migration) -> dict[str, DataFrame]:
+def write_reports(migration: Migration) -> list[DataFrame]:
     """Store each report as the table `report_<name>`, loading first what the target lacks."""
     spark, target = migration.spark, migration.target
     migration.load_missing(_TABLES_READ)
-    reports = {
-        **{job.__name__: partial(job, spark, target) for job in _FROM_COPIES},
-        **{job.__name__: partial(job, spark, target, target) for job in _FROM_DERIVED_TABLES},
-    }
 
-    def write(name: str) -> DataFrame:
-        return target.save(f"report_{name}", reports[name]())
+    def write(report: Callable[..., DataFrame]) -> DataFrame:
+        derived = {"target": target} if report in _FROM_DERIVED_TABLES else {}
+        return target.save(f"report_{report.__name__}", report(spark, source=target, **derived))
 
-    return dict(zip(reports, side_by_side(spark, [partial(write, name) for name in reports])))
+    return side_by_side(spark, [partial(write, report) for report in _SECTIONS])
 
 
 def report_suite(spark: SparkSession, source: SourceLike, target: TargetLike = None) -> DataFrame:
@@ -80,13 +70,13 @@ def report_suite(spark: SparkSession, source: SourceLike, target: TargetLike = N
     """
     reports = write_reports(Migration(spark, source, target))
     lines = stack(
-        reports[name].selectExpr(
+        report.selectExpr(
             f"'{section.heading}' AS report",
             f"CAST({section.item} AS string) AS item",
             f"CAST({section.value} AS {model.TOTAL}) AS value",
             f"CAST({section.order} AS bigint) AS place",
         )
-        for name, section in _SECTIONS.items()
+        for report, section in zip(reports, _SECTIONS.values())
     )
     numbered = number_rows(lines, [lines["place"].asc_nulls_last()], by=["report"])
     return numbered.select("report", "position", "item", "value")

@@ -9,28 +9,41 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# Each of these spares a sort: of join partitions that turn out small, of a table that is written in
+# two parts, and of the rows behind a few thousand sketches.
+_TUNING = {
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session without a web page. With no `master`, the choice is left to `spark-submit`.
+    """A tuned session without a web page. With no `master`, the choice is left to `spark-submit`.
 
     The jobs also run in any other session: their results depend neither on its time zone nor on
     its ANSI mode.
     """
-    builder = SparkSession.builder.appName("reelshift").config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            # Hash a join's partitions instead of sorting them when they turn out small enough.
-            "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-            # Splitting a table in two can then write both parts at once, without sorting its rows.
-            "spark.sql.maxConcurrentOutputFileWriters": "4",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            **(settings or {}),
-        }
+    builder = (
+        SparkSession.builder.appName("reelshift")
+        .config("spark.ui.enabled", False)
+        .config("spark.ui.showConsoleProgress", False)
+        .config("spark.python.sql.dataFrameDebugging.enabled", False)
+        .config(map=dict(settings or {}))
     )
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    fill_in_settings(spark, _TUNING)
+    return spark
+
+
+def fill_in_settings(spark: SparkSession, defaults: Mapping[str, object]) -> list[str]:
+    """Apply those of `defaults` that nobody has set, and return their names."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelshift.errors import MissingColumns
+from reelshift.operators.frames import without_nulls
 
 
 class Source(ABC):
@@ -27,7 +28,7 @@ class Source(ABC):
 
     def country_names(self) -> DataFrame:
         """Every `country` name that the source has for a `country_id`, perhaps many times over."""
-        return self.require("city", ["country_id", "country"]).dropna()
+        return without_nulls(self.require("city", ["country_id", "country"]))
 
     def countries(self) -> DataFrame:
         """One row per country. Where an id has several names, the least counts."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelshift.model import Layout
 from reelshift.operators.changes import DELETED, latest_per_key, net_patches
+from reelshift.operators.frames import without_nulls
 from reelshift.sources.base import Source
 
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -34,7 +35,7 @@ def sets_column(column: str) -> Column:
 
 def changed_keys(log: DataFrame, layout: Layout, *ops: str) -> DataFrame:
     """The distinct keys that such changes name."""
-    return changes_to(log, layout.name, *ops).select(*layout.key).dropna().distinct()
+    return _keyed(log, layout, ops).select(*layout.key).distinct()
 
 
 def net_rows_of(log: DataFrame, layout: Layout, *ops: str) -> DataFrame:
@@ -50,6 +51,5 @@ def net_patches_of(log: DataFrame, layout: Layout, columns: Sequence[str], *ops:
 
 
 def _keyed(log: DataFrame, layout: Layout, ops: Sequence[str]) -> DataFrame:
-    has_key = " AND ".join(f"{column} IS NOT NULL" for column in layout.key)
-    changes = changes_to(log, layout.name, *ops).where(has_key)
+    changes = without_nulls(changes_to(log, layout.name, *ops), *layout.key)
     return changes.withColumn(DELETED, F.col("op") == "delete")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelshift.model import SOURCE_TABLES
+from reelshift.operators.frames import without_nulls
 from reelshift.sources.base import Source
 from reelshift.sources.jdbc import Database
 
@@ -43,7 +44,7 @@ class DatabaseSource(Source):
     def country_names(self) -> DataFrame:
         """All countries, also those without a city."""
         countries = self._scan("country", "country_id")
-        return countries.selectExpr("bigint(country_id) AS country_id", "country").dropna()
+        return without_nulls(countries.selectExpr("bigint(country_id) AS country_id", "country"))
 
     def _category_lists(self) -> DataFrame:
         names = self._scan("category", "category_id").select("category_id", "name")

@@ -1,5 +1,6 @@
 """Running a stream whose batches are written to the target."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -7,12 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelshift.session import is_local
+from reelshift.session import fill_in_settings, is_local
 from reelshift.sources import Table, Target
 
 _STATE = "spark.sql.streaming.stateStore"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Starting a stream borrows the session's settings, so streams in several threads take turns.
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -41,7 +45,7 @@ def run_stream(
         .option("checkpointLocation", f"{target.path}/streams/{name}")
         .trigger(**trigger)
     )
-    with _state_defaults(rows.sparkSession, pace):
+    with _starting, _state_defaults(rows.sparkSession, pace):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -81,11 +85,9 @@ def _state_defaults(spark: SparkSession, pace: Pace) -> Iterator[None]:
     if is_local(spark):
         # Every partition opens a store of its own. On one machine, one per core is enough.
         defaults["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+    filled_in = fill_in_settings(spark, defaults)
     try:
         yield
     finally:
-        for name in unset:
+        for name in filled_in:
             spark.conf.unset(name)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelshift.functions.money import total_or_zero
 from reelshift.functions.times import to_hour
 from reelshift.model import CATEGORY_COUNTS, RENTAL, TOTAL, Layout
-from reelshift.operators.frames import labelled
+from reelshift.operators.frames import labelled, without_nulls
 from reelshift.operators.skew import lookup
 from reelshift.plans import views
 from reelshift.scratch import materialized
@@ -67,7 +67,7 @@ def stream_category_counts(
             sound_copies = views.with_film(copies, film.select("film_id"), "left_semi")
             unmatched.upsert(lookup(rentals, sound_copies, "inventory_id", "left_anti"))
             arrived = views.rentals_per_category(views.add_up_rentals(copies, "film_id"), film)
-            add_batch(counts, arrived.dropna(subset="category_name"), batch_number)
+            add_batch(counts, without_nulls(arrived, "category_name"), batch_number)
 
     rentals = tables.stream("rental", pace.files_per_batch).select(*RENTAL.columns)
     run_stream(rentals, add, output, LIVE_CATEGORY_COUNTS.name, pace)

@@ -134,6 +134,13 @@ def test_a_stopped_purge_remembers_its_films_across_other_writes(spark, make_sou
     assert purge.purge_short_films(spark, source, target).isEmpty()
 
 
+def test_a_stopped_purge_can_be_restarted_with_a_wider_rule(spark, make_source, target):
+    source = make_source(**SHOP)
+    next(purge.short_film_purge(Migration(spark, source, target)).stages())
+    deleted = purge.purge_short_films(spark, source, target, minutes=61)
+    assert_rows(deleted.groupBy("film_id").count(), [(1, 5), (2, 3)])
+
+
 def test_a_purge_that_misses_rentals_is_noticed_although_their_copies_are_gone(
     spark, make_source, monkeypatch
 ):

@@ -30,19 +30,20 @@ def refine_centres(
 ) -> list[Point]:
     """Improve the groups given by `start` with Lloyd's algorithm, and return their centres.
 
-    No pass can raise the sum of squared distances, so grouping by the nearest returned centre is
-    at least as tight as `start`. Each pass is one aggregate that brings back a row per group. They
-    end when one gains less than the share `tolerance`.
+    `points` carry a `weight`, so that equal ones can be a single row. No pass can raise the sum of
+    squared distances, so grouping by the nearest returned centre is at least as tight as `start`.
+    Each pass is one aggregate that brings back a row per group. They end when one gains less than
+    the share `tolerance`.
     """
-    scatter = sum(F.var_pop(axis) for axis in axes) * F.count("*")
-    means = F.array(*map(F.avg, axes))
+    means = ", ".join(f"sum(weight * `{axis}`) / sum(weight)" for axis in axes)
+    scatter = " + ".join(
+        f"sum(weight * pow(`{axis}`, 2)) - pow(sum(weight * `{axis}`), 2) / sum(weight)"
+        for axis in axes
+    )
+    measures = F.expr(f"array({means}) AS centre"), F.expr(f"greatest({scatter}, 0) AS scatter")
     group, cost, centres = start, float("inf"), []
     for _ in range(max_passes):
-        groups = (
-            points.groupBy(group.alias("group"))
-            .agg(means.alias("centre"), scatter.alias("scatter"))
-            .collect()
-        )
+        groups = points.groupBy(group.alias("group")).agg(*measures).collect()
         centres = sorted(row.centre for row in groups)
         last_cost, cost = cost, sum(row.scatter for row in groups)
         if cost >= last_cost * (1 - tolerance):

@@ -1,4 +1,4 @@
-"""Top-k lists and row numbers that never send a large group through one task.
+"""Top-k lists, row numbers and neighbours that never send a large group through one task.
 
 Every `order` must be total, that is, end in something unique. Positions count from 1.
 """
@@ -76,3 +76,22 @@ def number_within_groups(
         return rows.withColumn("position", position)
     ordinary = rows.where(~is_hot).withColumn("position", position)
     return ordinary.unionByName(number_rows(rows.where(is_hot), order, by))
+
+
+def with_previous(
+    rows: DataFrame, by: Sequence[str], order: Order, columns: Sequence[str]
+) -> DataFrame:
+    """Add `previous_<column>` from the row before each one in its group; null for the first.
+
+    Ordinary groups take a window. Hot ones are numbered, and then joined to themselves one off.
+    """
+    window = Window.partitionBy(*by).orderBy(*order)
+    lagged = {f"previous_{column}": F.lag(column).over(window) for column in columns}
+    is_hot = hot_key_test(rows, by)
+    if is_hot is None:
+        return rows.withColumns(lagged)
+    numbered = number_rows(rows.where(is_hot), order, by).withColumn("_group", F.struct(*by))
+    earlier = numbered.select(F.col("position") + 1, "_group", *columns)
+    place = ["position", "_group"]
+    hot_part = numbered.join(earlier.toDF(*place, *lagged), place, "left").drop(*place)
+    return rows.where(~is_hot).withColumns(lagged).unionByName(hot_part)

@@ -7,6 +7,7 @@ from reelshift.functions.money import total_or_zero
 from reelshift.operators.clustering import nearest_centre, refine_centres
 from reelshift.operators.ranking import number_rows
 from reelshift.plans import views
+from reelshift.scratch import materialize
 from reelshift.sources import SourceLike, open_source
 
 # Logarithms keep a few giant accounts from claiming a segment each.
@@ -37,11 +38,9 @@ def segment_customers(spark: SparkSession, source: SourceLike, *, segments: int
         {axis: F.col(axis) / (spread or 1.0) for axis, spread in zip(_AXES, spreads)}
     )
 
-    banded = points.select(*_AXES, _equal_band(count, segments).alias("band")).persist()
-    try:
-        centres = refine_centres(banded, list(_AXES), F.col("band"))
-    finally:
-        banded.unpersist()
+    band = _equal_band(count, segments).alias("band")
+    distinct_points = points.groupBy(*_AXES, band).agg(F.count("*").alias("weight"))
+    centres = refine_centres(materialize(distinct_points), list(_AXES), F.col("band"))
     segment = nearest_centre(list(_AXES), centres)
     return points.select("customer_id", "rental_count", "revenue", segment.alias("segment"))
 

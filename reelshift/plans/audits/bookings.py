@@ -1,13 +1,11 @@
 """Faults in the source's records that a migration would carry over or silently merge."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelshift.model import SOURCE_TABLES
-from reelshift.operators.frames import table_totals
+from reelshift.operators.frames import table_totals, without_nulls
 from reelshift.operators.keys import audit_key, repeats
-from reelshift.operators.ranking import number_within_groups
-from reelshift.scratch import materialize
+from reelshift.operators.ranking import with_previous
 from reelshift.sources import SourceLike, open_source
 
 
@@ -46,21 +44,15 @@ def find_overlapping_loans(spark: SparkSession, source: SourceLike) -> DataFrame
 
     Each is compared with its predecessor alone, so a busy copy makes no pairs beyond its rentals.
     """
-    loans = (
-        open_source(spark, source)["rental"]
-        .where("inventory_id IS NOT NULL AND rental_date IS NOT NULL")
-        .select("rental_id", "inventory_id", "rental_date", "return_date")
+    rental = without_nulls(open_source(spark, source)["rental"], "inventory_id", "rental_date")
+    loans = with_previous(
+        rental.select("rental_id", "inventory_id", "rental_date", "return_date"),
+        by=["inventory_id"],
+        order=["rental_date", "rental_id"],
+        columns=["rental_id", "return_date"],
     )
-    loans = materialize(number_within_groups(loans, ["inventory_id"], ["rental_date", "rental_id"]))
-    previous = loans.selectExpr(
-        "inventory_id",
-        "position + 1 AS position",
-        "rental_id AS previous_rental_id",
-        "return_date AS previous_return_date",
-    )
-    came_back = F.col("previous_return_date") <= F.col("rental_date")
     return (
-        loans.join(previous, ["inventory_id", "position"])
-        .where(~came_back.eqNullSafe(True))
-        .select("rental_id", "inventory_id", "rental_date", *previous.columns[2:])
+        loans.where("previous_rental_id IS NOT NULL")
+        .where("previous_return_date IS NULL OR previous_return_date > rental_date")
+        .drop("return_date")
     )

@@ -13,6 +13,7 @@ time. No file is ever deleted here.
 import logging
 import uuid
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,7 @@ class Table:
         self.layout = layout
         self._data = data
         self._journal = journal
+        self._size = lru_cache(data.size)
         self._change_layout = layout.with_columns(**{DELETED: "boolean", "_version": "bigint"})
         self.definition = journal.latest.get("definition", _definition(layout))
 
@@ -66,7 +68,7 @@ class Table:
 
     def folders(self, kind: str) -> list[str]:
         """The Parquet folders that hold the table's `rows`, or its pending `changes`."""
-        return [self._data / name for name in self._journal.latest.get(kind, ())]
+        return [self._data / name for name in self._listed(kind)]
 
     def create(self) -> None:
         """Declare the table, empty, unless it exists."""
@@ -75,10 +77,8 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as they stand now. Later writes do not change the returned DataFrame."""
-        rows = self._scan(self.folders("rows"), self.layout)
-        if not self.folders("changes"):
-            return rows
-        return merge_rows(rows, self._net_changes(), self.layout.key)
+        rows, changes = self._scan(self._listed("rows"), self.layout), self._listed("changes")
+        return merge_rows(rows, self._net_changes(changes), self.layout.key) if changes else rows
 
     def replace(self, rows: DataFrame, note: dict | None = None) -> None:
         """Make `rows` the whole table."""
@@ -96,15 +96,9 @@ class Table:
             self.replace(rows.where(f"NOT {DELETED}"), note)
             return self.read().withColumn(DELETED, F.lit(False))
         written = self._write_changes(rows)
-        changes = [*self._journal.latest["changes"], written]
-        self._publish(changes=changes, note=note)
-
-        pending = self._size("changes")
-        if pending > FOLD_ABOVE_BYTES and pending > FOLD_ABOVE_SHARE * self._size("rows"):
-            self.compact()
-        elif len(changes) > MAX_CHANGE_FOLDERS:
-            self._publish(changes=[self._write_changes(self._net_changes())])
-        return self._scan([self._data / written], self._change_layout).drop("_version")
+        self._publish(changes=[*self._listed("changes"), written], note=note)
+        self._fold_if_due()
+        return self._net_changes([written])
 
     def replace_except(
         self, rows: DataFrame, condition: Column, aside: "Table", note: dict | None = None
@@ -122,24 +116,37 @@ class Table:
 
     def compact(self) -> None:
         """Fold pending changes into the rows, so that reading is a plain scan again."""
-        if self.folders("changes"):
+        if self._listed("changes"):
             self.replace(self.read(), self.note)
 
-    def _size(self, kind: str) -> int:
-        return sum(map(self._data.size, self._journal.latest[kind]))
+    def _fold_if_due(self) -> None:
+        changes = self._listed("changes")
+        sizes = [self._size(name) for name in changes]
+        table_size = sum(map(self._size, self._listed("rows")))
+        if sum(sizes) > max(FOLD_ABOVE_BYTES, FOLD_ABOVE_SHARE * table_size):
+            self.compact()
+        elif len(changes) > MAX_CHANGE_FOLDERS:
+            # A folder that outweighs all later ones stays, or small batches would keep copying it.
+            kept = 0
+            while kept < len(changes) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+                kept += 1
+            merged = self._write_changes(self._net_changes(changes[kept:]))
+            self._publish(changes=[*changes[:kept], merged])
+
+    def _listed(self, kind: str) -> list[str]:
+        return self._journal.latest.get(kind, [])
 
-    def _scan(self, folders: list[str], layout: Layout) -> DataFrame:
+    def _scan(self, names: list[str], layout: Layout) -> DataFrame:
         spark = self._data.spark
-        if folders:
-            return spark.read.schema(layout.ddl).parquet(*folders)
-        nulls = [f"CAST(NULL AS {type_}) AS `{column}`" for column, type_ in layout.columns.items()]
+        if names:
+            return spark.read.schema(layout.ddl).parquet(*(self._data / name for name in names))
+        nulls = [f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in layout.columns.items()]
         return spark.range(0).selectExpr(*nulls)
 
-    def _net_changes(self) -> DataFrame:
-        folders = self.folders("changes")
-        changes = self._scan(folders, self._change_layout)
-        if len(folders) == 1:
-            return changes
+    def _net_changes(self, names: list[str]) -> DataFrame:
+        changes = self._scan(names, self._change_layout)
+        if len(names) == 1:
+            return changes.drop("_version")
         return latest_per_key(changes, self.layout.key, ["_version"])
 
     def _write_changes(self, rows: DataFrame) -> str:

@@ -9,6 +9,7 @@ from reelshift.operators.ranking import (
     number_within_groups,
     top_k,
     top_k_per_group,
+    with_previous,
 )
 from reelshift.operators.skew import hot_key_test, lookup
 from tests.support import assert_rows, executed_plan, largest_share, settings
@@ -82,6 +83,14 @@ def test_hot_groups_are_numbered_without_gaps(facts, many_partitions):
     assert len(numbered.inputFiles()) == 16
 
 
+def test_neighbours_are_found_across_the_ranges_of_hot_groups(facts, many_partitions):
+    last, expected = {}, []
+    for number, key in sorted(facts.collect()):
+        expected.append((number, key, last.get(key)))
+        last[key] = number
+    assert_rows(with_previous(facts, ["key"], ["id"], ["id"]), expected)
+
+
 def test_top_k_breaks_ties_and_never_sorts_the_table(spark):
     counts = spark.createDataFrame([("c", 4), (None, 4), ("a", 5), ("b", 4)], "name string, n int")
     leaders = top_k(counts, 3, largest_first("n", "name"))

@@ -68,6 +68,18 @@ def test_piled_up_changes_are_folded(rows, reopen, monkeypatch):
     assert reopen().note == {"batch": 5} and "Join" not in executed_plan(reopen().read())
 
 
+def test_small_batches_do_not_rewrite_a_large_one(rows, reopen, monkeypatch):
+    monkeypatch.setattr(target_module, "MAX_CHANGE_FOLDERS", 2)
+    table = reopen()
+    table.replace(rows((-1, "first")))
+    table.upsert(rows(*((key, "large") for key in range(5000))))
+    (large,) = table.folders("changes")
+    for batch in [(1, "gone"), (2, "small"), (2, "smaller")]:
+        table.upsert(rows(batch))
+    assert table.folders("changes")[:-1] == [large]
+    assert_rows(table.read().where("id < 3"), [(-1, "first"), (0, "large"), (2, "smaller")])
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(rows, reopen):
     reopen().replace(rows((1, "a")))
     with pytest.raises(SparkRuntimeException, match="null key in notes.id"):

@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelshift.jobs import JOBS, Job
+from reelshift.jobs import JOBS, SUBJECTS, Job
 from reelshift.model import PAYMENT_LEDGER, TARGET_TABLES, Layout
 from reelshift.scratch import release_scratch
 from reelshift.session import build_session
@@ -38,12 +38,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
-    parser = argparse.ArgumentParser(prog="reelshift", description="Run one job on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="reelshift",
+        description="Run one job on Spark. Add --help to a command to see its options.",
+        epilog=_job_overview(),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     for name, job in JOBS.items():
-        text = inspect.getdoc(job)
-        summary = text.partition("\n")[0].replace("%", "%%")
-        _add_job_options(commands.add_parser(name, help=summary, description=text), job)
+        _add_job_options(commands.add_parser(name, description=inspect.getdoc(job)), job)
 
     show = commands.add_parser("show", help="Print or export a table of the target.")
     show.add_argument("table")
@@ -78,6 +81,14 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         _deliver(job(spark, _source(spark, arguments, target), **options), arguments)
 
 
+def _job_overview() -> str:
+    lines = []
+    for subject, jobs in SUBJECTS.items():
+        lines.append(f"\n{subject}:")
+        lines += [f"  {job.__name__:<32}{inspect.getdoc(job).splitlines()[0]}" for job in jobs]
+    return "\n".join(lines)
+
+
 def _source(
     spark: SparkSession, arguments: argparse.Namespace, target: Target | None
 ) -> SourceLike:

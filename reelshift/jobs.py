@@ -42,6 +42,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         tables.migrate_actor,
         tables.migrate_staff,
         tables.migrate_payment,
+        tables.migrate_payment_ledger,
         tables.migrate_customer,
         tables.migrate_city,
         tables.migrate_country,

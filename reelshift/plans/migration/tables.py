@@ -48,6 +48,13 @@ def migrate_payment(
     return Migration(spark, source, target).load(model.PAYMENT).read()
 
 
+def migrate_payment_ledger(
+    spark: SparkSession, source: SourceLike, target: TargetLike = None
+) -> DataFrame:
+    """Copy the payments with exact amounts, which reports and audits on the target need."""
+    return Migration(spark, source, target).load(model.PAYMENT_LEDGER).read()
+
+
 def migrate_customer(
     spark: SparkSession, source: SourceLike, target: TargetLike = None
 ) -> DataFrame:

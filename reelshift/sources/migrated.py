@@ -32,5 +32,5 @@ class MigratedSource(Source):
     def _read(self, layout: model.Layout) -> DataFrame:
         table = self._target.table(layout)
         if not table.is_loaded:
-            raise KeyError(f"{layout.name} has not been loaded into the target")
+            raise KeyError(f"the target has no {layout.name} yet; run migrate_{layout.name} first")
         return table.read()

@@ -22,6 +22,9 @@ class Keyspace:
     replication_factor: int = 1
 
     def create(self, spark: SparkSession) -> None:
+        catalog = self.name.rpartition(".")[0]
+        if catalog and not spark.conf.get(f"spark.sql.catalog.{catalog}", None):
+            raise ValueError(f"set spark.sql.catalog.{catalog} to the database's catalog plug-in")
         spark.sql(
             f"CREATE NAMESPACE IF NOT EXISTS {self.name} WITH DBPROPERTIES "
             f"(class = 'SimpleStrategy', replication_factor = '{self.replication_factor}')"

@@ -1,4 +1,9 @@
-"""Running totals over streams of payments, rentals and changes."""
+"""Running totals over streams of payments, rentals and changes.
+
+Started again with the same target, each job goes on from its checkpoint there. A batch that then
+comes a second time is either written as absolute totals or recognised by its number, so it is
+never counted twice.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -103,6 +103,11 @@ def test_a_compound_key_becomes_partition_and_clustering_key():
     assert statement.endswith("BY (actor_id) TBLPROPERTIES (clustering_key = 'film_id.asc')")
 
 
+def test_a_keyspace_needs_its_catalog(spark):
+    with pytest.raises(ValueError, match="spark.sql.catalog.store"):
+        Keyspace("store.rentals").create(spark)
+
+
 def test_all_tables_are_delivered_through_a_catalog(spark, make_source):
     """Spark's own catalog stands in for the database, so overwriting by key is not covered."""
     source = make_source(

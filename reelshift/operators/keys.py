@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelshift.model import ForeignKey
 from reelshift.operators.frames import stack, sums_by_number, without_nulls
-from reelshift.operators.skew import lookup
+from reelshift.operators.skew import lookup, lookup_many
 from reelshift.scratch import materialize
 
 
@@ -42,21 +42,28 @@ def orphans(child: DataFrame, parent: DataFrame, link: ForeignKey) -> DataFrame:
 
 
 def hand_down(
-    child: DataFrame, parents: Mapping[ForeignKey, DataFrame], *, missing: int | None = None
+    child: DataFrame,
+    key: str,
+    parents: Mapping[ForeignKey, DataFrame],
+    *,
+    missing: int | None = None,
 ) -> DataFrame:
     """Give each row a `distance` of one more than the least among the rows that it refers to.
 
-    Each parent has its key and a `distance`, which may be null. A parent row that does not exist
-    counts as having the distance `missing`. The result is null where nothing offers one.
+    `key` is the child's own. Each parent has its key and a `distance`, which may be null. A parent
+    row that does not exist counts as having the distance `missing`. The result is null where
+    nothing offers one.
     """
-    rows, least = child, F.lit(None).cast("bigint")
-    for link, parent in parents.items():
-        found = f"_{link.column}"
-        distances = parent_keys(parent, link, F.struct("distance").alias(found))
-        rows = lookup(rows, distances, link.column, "left", skew_of=child)
-        is_broken = F.col(link.column).isNotNull() & F.col(found).isNull()
-        least = F.least(least, F.when(is_broken, missing).otherwise(F.col(found)["distance"]))
-    return rows.select(*child.columns, (least + 1).alias("distance"))
+    found = {link: f"_{link.column}" for link in parents}
+    distances = [
+        parent_keys(parent, link, F.struct("distance").alias(found[link]))
+        for link, parent in parents.items()
+    ]
+    least = F.lit(None).cast("bigint")
+    for link, name in found.items():
+        is_broken = F.col(link.column).isNotNull() & F.col(name).isNull()
+        least = F.least(least, F.when(is_broken, missing).otherwise(F.col(name)["distance"]))
+    return lookup_many(child, key, distances).select(*child.columns, (least + 1).alias("distance"))
 
 
 def repeats(rows: DataFrame, id_column: str, natural_key: Sequence[str]) -> DataFrame:

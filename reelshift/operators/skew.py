@@ -14,7 +14,7 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def is_small(rows: DataFrame) -> bool:
+def _is_small(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the size is within the session's limit for broadcasts."""
     return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
@@ -61,13 +61,41 @@ def lookup(
     for when `rows` are costly to compute.
     """
     key = [on] if isinstance(on, str) else list(on)
-    probed = rows if skew_of is None else skew_of
-    is_hot = None if is_small(probed) or is_small(table) else hot_key_test(probed, key)
+    is_hot = _hot_in_join(rows if skew_of is None else skew_of, table, key)
     if is_hot is None:
         return rows.join(table, key, how)
-
-    key_types = rows.select(key).dtypes
-    if key_types != table.select(key).dtypes:
-        raise TypeError(f"both sides must have the key types {key_types}, to hash alike")
     hot_part = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), key, how)
     return rows.where(~is_hot).join(table, key, how).unionByName(hot_part)
+
+
+def lookup_many(rows: DataFrame, row_id: str, tables: Sequence[DataFrame]) -> DataFrame:
+    """Left-join `rows` to several tables, each of which has a unique integer key and one value.
+
+    A `lookup` per table would double the plan each time. Here the rows stay together: those of a
+    hot key take their value from a broadcast, bounded as in `lookup`, and then pass through the
+    shuffle under their own integer `row_id`, ignoring whatever that happens to match.
+    """
+    result = rows
+    for table in tables:
+        key, value = table.columns
+        is_hot = _hot_in_join(rows, table, [key])
+        if is_hot is None:
+            result = result.join(table, key, "left")
+            continue
+        result = (
+            result.join(F.broadcast(table.where(is_hot).toDF(key, "_hot_value")), key, "left")
+            .withColumn("_route", F.when(is_hot, F.col(row_id)).otherwise(F.col(key)))
+            .join(table.toDF("_route", value), "_route", "left")
+            .withColumn(value, F.when(is_hot, F.col("_hot_value")).otherwise(F.col(value)))
+            .drop("_hot_value", "_route")
+        )
+    return result
+
+
+def _hot_in_join(rows: DataFrame, table: DataFrame, key: list[str]) -> Column | None:
+    if _is_small(rows) or _is_small(table):
+        return None
+    key_types = [rows.schema[column].dataType for column in key]
+    if key_types != [table.schema[column].dataType for column in key]:
+        raise TypeError(f"both sides must have the key types {key_types}, to hash alike")
+    return hot_key_test(rows, key)

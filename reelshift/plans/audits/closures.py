@@ -33,7 +33,7 @@ def cascade_store_closures(spark: SparkSession, source: SourceLike) -> DataFrame
     doomed = {"store": distances_down_the_chains(stores, tables["staff"])}
 
     def dependants(name: str) -> DataFrame:
-        judged = hand_down(tables[name], parents_of(name, doomed))
+        judged = hand_down(tables[name], key_of(name), parents_of(name, doomed))
         return judged.where("distance IS NOT NULL").select(key_of(name), "distance")
 
     # Once written out, these have a known size, and small ones spare the transactions a shuffle.

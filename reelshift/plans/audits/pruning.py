@@ -13,6 +13,7 @@ from reelshift.plans.audits.store_chains import (
     STORE_MEMBERS,
     TRANSACTIONS,
     distances_down_the_chains,
+    key_of,
     listed,
     parents_of,
 )
@@ -40,7 +41,7 @@ def prune_orphans(spark: SparkSession, source: SourceLike, target: TargetLike =
         if name == "store":
             judged = _judge_stores(rows, tables["staff"], distances)
         else:
-            judged = hand_down(rows, parents_of(name, distances), missing=0)
+            judged = hand_down(rows, key_of(name), parents_of(name, distances), missing=0)
         sound = output.table(layout.renamed(f"sound_{name}"))
         pruned = output.table(layout.renamed(f"pruned_{name}").with_columns(distance="int"))
         sound.replace_except(judged, F.col("distance").isNotNull(), pruned)
@@ -57,6 +58,7 @@ def prune_orphans(spark: SparkSession, source: SourceLike, target: TargetLike =
 def _judge_stores(store: DataFrame, staff: DataFrame, judged: Mapping[str, DataFrame]) -> DataFrame:
     """Start from what a store and its manager lack themselves, then follow the chains."""
     all_stores = {"store": labelled(store, distance=None)}
-    managers = hand_down(staff, parents_of("staff", all_stores), missing=0)
-    start = hand_down(store, parents_of("store", {**judged, "staff": managers}), missing=0)
+    managers = hand_down(staff, "staff_id", parents_of("staff", all_stores), missing=0)
+    parents = parents_of("store", {**judged, "staff": managers})
+    start = hand_down(store, "store_id", parents, missing=0)
     return store.join(distances_down_the_chains(start, staff), "store_id", "left")

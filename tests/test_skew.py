@@ -11,7 +11,7 @@ from reelshift.operators.ranking import (
     top_k_per_group,
     with_previous,
 )
-from reelshift.operators.skew import hot_key_test, lookup
+from reelshift.operators.skew import hot_key_test, lookup, lookup_many
 from tests.support import assert_rows, executed_plan, largest_share, settings
 
 ROWS = 12_000
@@ -57,6 +57,16 @@ def test_splitting_spreads_hot_and_null_keys(facts, names, many_partitions):
     assert largest_share(lookup(facts, names, "key", "left")) < 0.1
 
 
+def test_several_lookups_scan_the_rows_once_and_spread_them(facts, names, many_partitions):
+    rows = facts.selectExpr("*", "if(id % 2 = 0, 9999, id % 450) AS other")
+    others = names.toDF("other", "other_name")
+    plain = rows.join(names, "key", "left").join(others, "other", "left")
+    joined = lookup_many(rows, "id", [names, others]).select(plain.columns)
+    assert executed_plan(joined).count(f"Range (0, {ROWS},") == 1
+    assert largest_share(joined) < 0.15 < 0.5 < largest_share(plain)
+    assert_rows(joined, plain)
+
+
 def test_a_small_table_is_joined_plainly(facts, names):
     plan = executed_plan(lookup(facts, names, "key"))
     assert "BroadcastHashJoin" in plan and "Union" not in plan

@@ -77,7 +77,11 @@ def delete_short_films(
     *,
     minutes: int = SHORT_FILM_MINUTES,
 ) -> DataFrame:
-    """Delete the short films from the catalogue alone, and return those that stay."""
+    """Delete the short films from the catalogue alone, and return those that stay.
+
+    The target's `film` is rewritten with all its columns, and the deleted films are recorded in
+    `catalogue_purge_deleted_film`. Only the result is cut down to id, title and length.
+    """
     migration = Migration(spark, source, target)
     short_film_purge(migration, minutes, chain=[FILM]).run()
     return migration.current(FILM).select("film_id", "title", "length")

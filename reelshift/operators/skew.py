@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,27 +19,48 @@ def _is_small(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
-    """A condition for the keys that would fill half a shuffle partition; None if there are none.
+def key_hash(key: Sequence[str], rows: DataFrame, other: DataFrame | None = None) -> str:
+    """SQL that hashes a key of `rows`, in the types that it has in common with `other`."""
+    both = rows.select(*key) if other is None else rows.select(*key).union(other.select(*key))
+    return f"xxhash64({', '.join(f'CAST(`{name}` AS {kind})' for name, kind in both.dtypes)})"
 
-    At most two keys per partition can be that large, which bounds what is collected. They are
-    recognised by their hash, so a key can have any types and can be null. Their sizes are judged
-    from a sample, which only ever steers how work is spread, never which rows take part in it.
+
+def hot_hashes(rows: DataFrame, hashes: Sequence[str]) -> DataFrame:
+    """For each `key_hash` by its `number`, every `hash` that would fill half a shuffle partition.
+
+    At most two values per partition can be that large, which bounds the result. Their sizes are
+    judged from a sample, which only ever steers how work is spread, never which rows take part.
     """
     most = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fraction = most * _PROBE_BYTES_PER_KEY / max(_estimated_bytes(rows), 1)
-    largest = (
+    sizes = (
         rows.sample(min(1.0, max(fraction, _LEAST_PROBE_FRACTION)), seed=0)
-        .rollup(F.xxhash64(*key).alias("hash"))
+        .selectExpr(f"posexplode(array({', '.join(hashes)})) AS (number, hash)")
+        .groupBy("number", "hash")
         .agg(F.count("*").alias("size"))
-        .orderBy(F.desc("size"), "hash")
-        .take(most + 1)
     )
-    sizes = dict(largest)
-    total = sizes.pop(None, 0)
-    hot = [str(value) for value, size in sizes.items() if size > 1 and size * most >= total]
-    hashed = f"xxhash64({', '.join(f'`{column}`' for column in key)})"
-    return F.expr(f"{hashed} IN ({', '.join(hot)})") if hot else None
+    least = sizes.select(F.greatest(F.sum("size") / (most * len(hashes)), F.lit(2))).scalar()
+    return sizes.where(F.col("size") >= least).select("number", "hash")
+
+
+def hot_key_tests(rows: DataFrame, hashes: Mapping[str, str]) -> dict[str, Column]:
+    """Probe several keys in one scan. Those of the named `hashes` with hot values get a condition.
+
+    Values are recognised by their hash, so a key can have any types and can be null.
+    """
+    found = hot_hashes(rows, list(hashes.values())).collect() if hashes else []
+    tests = {}
+    for index, (name, hashed) in enumerate(hashes.items()):
+        if hot := sorted(str(value) for number, value in found if number == index):
+            tests[name] = F.expr(f"{hashed} IN ({', '.join(hot)})")
+    return tests
+
+
+def hot_key_test(
+    rows: DataFrame, key: Sequence[str], other: DataFrame | None = None
+) -> Column | None:
+    """A condition for the hot values of one key, which also fits `other`; None if there are none."""
+    return hot_key_tests(rows, {"key": key_hash(key, rows, other)}).get("key")
 
 
 def lookup(
@@ -61,41 +82,45 @@ def lookup(
     for when `rows` are costly to compute.
     """
     key = [on] if isinstance(on, str) else list(on)
-    is_hot = _hot_in_join(rows if skew_of is None else skew_of, table, key)
+    probed = rows if skew_of is None else skew_of
+    is_hot = None if _is_small(probed) or _is_small(table) else hot_key_test(probed, key, table)
     if is_hot is None:
         return rows.join(table, key, how)
     hot_part = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), key, how)
     return rows.where(~is_hot).join(table, key, how).unionByName(hot_part)
 
 
-def lookup_many(rows: DataFrame, row_id: str, tables: Sequence[DataFrame]) -> DataFrame:
+def shuffled_keys(rows: DataFrame, tables: Sequence[DataFrame]) -> dict[str, str]:
+    """The `key_hash` of the first column of each table whose join to `rows` needs a shuffle."""
+    large = [] if _is_small(rows) else [table for table in tables if not _is_small(table)]
+    return {table.columns[0]: key_hash(table.columns[:1], rows, table) for table in large}
+
+
+def lookup_many(
+    rows: DataFrame,
+    row_id: str,
+    tables: Sequence[DataFrame],
+    hot: Mapping[str, Column] | None = None,
+) -> DataFrame:
     """Left-join `rows` to several tables, each of which has a unique integer key and one value.
 
     A `lookup` per table would double the plan each time. Here the rows stay together: those of a
     hot key take their value from a broadcast, bounded as in `lookup`, and then pass through the
-    shuffle under their own integer `row_id`, ignoring whatever that happens to match.
+    shuffle under their own integer `row_id`, ignoring whatever that happens to match. So `rows` are
+    read twice, for one probe and one pass, or once if the caller's own probe is given as `hot`.
     """
+    hot = hot_key_tests(rows, shuffled_keys(rows, tables)) if hot is None else hot
     result = rows
     for table in tables:
         key, value = table.columns
-        is_hot = _hot_in_join(rows, table, [key])
-        if is_hot is None:
+        if key not in hot:
             result = result.join(table, key, "left")
             continue
         result = (
-            result.join(F.broadcast(table.where(is_hot).toDF(key, "_hot_value")), key, "left")
-            .withColumn("_route", F.when(is_hot, F.col(row_id)).otherwise(F.col(key)))
+            result.join(F.broadcast(table.where(hot[key]).toDF(key, "_hot_value")), key, "left")
+            .withColumn("_route", F.when(hot[key], F.col(row_id)).otherwise(F.col(key)))
             .join(table.toDF("_route", value), "_route", "left")
-            .withColumn(value, F.when(is_hot, F.col("_hot_value")).otherwise(F.col(value)))
+            .withColumn(value, F.when(hot[key], F.col("_hot_value")).otherwise(F.col(value)))
             .drop("_hot_value", "_route")
         )
     return result
-
-
-def _hot_in_join(rows: DataFrame, table: DataFrame, key: list[str]) -> Column | None:
-    if _is_small(rows) or _is_small(table):
-        return None
-    key_types = [rows.schema[column].dataType for column in key]
-    if key_types != [table.schema[column].dataType for column in key]:
-        raise TypeError(f"both sides must have the key types {key_types}, to hash alike")
-    return hot_key_test(rows, key)

@@ -11,7 +11,7 @@ from reelshift.operators.ranking import (
     top_k_per_group,
     with_previous,
 )
-from reelshift.operators.skew import hot_key_test, lookup, lookup_many
+from reelshift.operators.skew import hot_hashes, hot_key_test, key_hash, lookup, lookup_many
 from tests.support import assert_rows, executed_plan, largest_share, settings
 
 ROWS = 12_000
@@ -72,9 +72,24 @@ def test_a_small_table_is_joined_plainly(facts, names):
     assert "BroadcastHashJoin" in plan and "Union" not in plan
 
 
-def test_keys_that_would_hash_differently_are_refused(facts, names, many_partitions):
-    with pytest.raises(TypeError, match="key types"):
-        lookup(facts, names.withColumn("key", F.col("key").cast("int")), "key")
+@pytest.mark.parametrize("kinds", [("bigint", "int"), ("smallint", "bigint")])
+def test_keys_of_different_types_are_split_alike(facts, names, many_partitions, kinds):
+    rows = facts.withColumn("key", F.col("key").cast(kinds[0]))
+    table = names.withColumn("key", F.col("key").cast(kinds[1]))
+    plain = rows.join(table, "key", "left")
+    for split in lookup(rows, table, "key", "left"), lookup_many(rows, "id", [table]):
+        assert largest_share(split) < 0.15 and dict(split.dtypes) == dict(plain.dtypes)
+        assert_rows(split.select(plain.columns), plain)
+
+
+def test_only_hot_keys_leave_the_executors_however_many_partitions(spark):
+    rows = spark.range(300_000, numPartitions=2).selectExpr("id", "if(id % 3 = 0, 7, id) AS key")
+    seven = rows.where("id = 0").select(F.xxhash64("key")).first()[0]
+    with settings(spark, {"spark.sql.shuffle.partitions": 20_000}):
+        probe = hot_hashes(rows, [key_hash(["id"], rows), key_hash(["key"], rows)])
+        assert_rows(probe, [(1, seven)])
+        assert "TakeOrdered" not in executed_plan(probe)
+        assert "ReusedExchange" in probe._jdf.queryExecution().executedPlan().treeString()
 
 
 def test_whole_table_is_numbered_by_many_tasks(facts, many_partitions):

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -31,12 +31,14 @@ class ScratchFolder(Folder):
 
     def __init__(self, spark: SparkSession, purpose: str):
         super().__init__(spark, f"{shared_folder(spark)}/reelshift/{purpose}-{uuid.uuid4().hex}")
+        self.stored: DataFrame | None = None
         _own_folders.append(self)
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Write `rows` here and read them back."""
-        rows.write.parquet(self.path)
-        return self.spark.read.schema(rows.schema).parquet(self.path)
+    def store(self, rows: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
+        """Write `rows` here, with any `options` of the Parquet writer, and read them back."""
+        rows.write.options(**(options or {})).parquet(self.path)
+        self.stored = self.spark.read.schema(rows.schema).parquet(self.path)
+        return self.stored
 
     def release(self) -> None:
         _own_folders.remove(self)
@@ -49,9 +51,16 @@ def release_scratch() -> None:
         folder.release()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table, which cuts the lineage and reveals the size."""
-    return ScratchFolder(rows.sparkSession, "stage").store(rows)
+    return ScratchFolder(rows.sparkSession, "stage").store(rows, options)
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove scratch tables that `materialize` returned. Any other DataFrame is left alone."""
+    for folder in list(_own_folders):
+        if any(folder.stored is table for table in tables):
+            folder.release()
 
 
 @contextmanager

@@ -1,6 +1,6 @@
 """NumPy helpers for tasks that hold many short sequences end to end in one array."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
@@ -62,21 +62,47 @@ def run_starts(*fields: np.ndarray) -> np.ndarray:
     return starts
 
 
+def sort_order(*fields: np.ndarray) -> np.ndarray:
+    """The positions that sort tuples of integers stably, by the first field first.
+
+    NumPy sorts values several times faster than positions. So the fields are cut into digits, and
+    each digit is sorted as one 64-bit value with the position in its lowest bits.
+    """
+    places = np.arange(len(fields[0]), dtype=np.uint64)
+    place_bits = len(places).bit_length()
+    order = None
+    for digit in _digits(fields, 64 - place_bits) if len(places) else ():
+        keys = (digit if order is None else digit[order]) << place_bits
+        keys |= places
+        keys.sort()
+        keys &= (1 << place_bits) - 1
+        order = keys.view(np.int64) if order is None else order[keys.view(np.int64)]
+    return places.view(np.int64) if order is None else order
+
+
+def _digits(fields: Sequence[np.ndarray], width: int) -> Iterator[np.ndarray]:
+    """The bits that `fields` use, joined and cut into digits of `width` bits, the lowest first."""
+    digit, used = 0, 0
+    for field in reversed(fields):
+        rest = field.astype(np.uint64) - field.min().astype(np.uint64)
+        bits = int(rest.max()).bit_length()
+        while used + bits > width:
+            room = width - used
+            yield digit | (rest & (1 << room) - 1) << used
+            rest, bits, digit, used = rest >> room, bits - room, 0, 0
+        digit, used = digit | rest << used, used + bits
+    if used:
+        yield digit
+
+
 def group(*fields: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number the distinct tuples of `fields` in ascending order.
+    """Number the distinct tuples of integer `fields` in ascending order.
 
-    Returns one position of each distinct tuple, and the number of the tuple at each position. If
-    there are several fields, they must be counters or ranks: small and not negative.
+    Returns the first position of each distinct tuple, and the number of the tuple at each position.
     """
-    keys, *others = fields
-    for field in others:
-        radix = int(field.max(initial=0)) + 1
-        if (int(keys.max(initial=0)) + 1) * radix >= 2**63:
-            keys = group(keys)[1]
-        keys = keys.astype(np.int64, copy=False) * radix + field
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    numbers = np.empty(len(keys), np.int64)
+    order = sort_order(*fields)
+    starts = run_starts(*(field[order] for field in fields))
+    numbers = np.empty(len(order), np.int64)
     numbers[order] = np.cumsum(starts) - 1
     return order[starts], numbers
 

@@ -54,6 +54,24 @@ def map_texts(function: Callable[[pa.Array], pa.Array], text: str | Column, kind
     return F.arrow_udf(apply, kind).asNondeterministic()(whole_text(text))
 
 
+def window_hashes(
+    words: np.ndarray, sizes: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hashes of all runs of `width` hashed `words`, and how many each text has.
+
+    A text with fewer words, but at least one, has its whole sequence as its only window.
+    """
+    starts = offsets_of(sizes + width)
+    padded = np.zeros(starts[-1] + width, np.uint64)
+    padded[spans(starts[:-1], sizes)] = words.view(np.uint64)
+    hashes = padded[:-width].copy()
+    for step in range(1, width):
+        hashes *= GOLDEN
+        hashes += padded[step : step - width]
+    counts = np.maximum(sizes - width + 1, sizes > 0)
+    return scramble(hashes[spans(starts[:-1], counts)]), counts
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts end to end, as `codes` into their `vocabulary`."""
@@ -94,24 +112,9 @@ class Words:
         owners = owners_of(self.sizes)
         return np.bincount(owners[group(owners, self.codes)[0]], minlength=len(self.sizes))
 
-    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The 64-bit hashes of all runs of `width` words, and how many each text has.
-
-        A text with fewer words, but at least one, has its whole sequence as its only window.
-        """
-        starts = offsets_of(self.sizes + width)
-        padded = np.zeros(starts[-1] + width, np.uint64)
-        padded[spans(starts[:-1], self.sizes)] = self.vocabulary_hashes()[self.codes]
-        hashes = padded[:-width].copy()
-        for step in range(1, width):
-            hashes *= GOLDEN
-            hashes += padded[step : step - width]
-        counts = np.maximum(self.sizes - width + 1, self.sizes > 0)
-        return scramble(hashes[spans(starts[:-1], counts)]), counts
-
     def repeated_counts(self, width: int) -> np.ndarray:
         """For each text, its words that lie in a run of `width` words that it has more than once."""
-        hashes, counts = self.windows(width)
+        hashes, counts = window_hashes(self.vocabulary_hashes()[self.codes], self.sizes, width)
         _, numbers = group(hashes + owners_of(counts).view(np.uint64))
         repeated = np.bincount(numbers)[numbers] > 1
         firsts = spans(offsets_of(self.sizes)[:-1], counts)[repeated]

@@ -1,18 +1,26 @@
 """The operators with their production settings, each over whole tables in a `folder`."""
 
 import os
+from collections.abc import Sequence
 from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelshift.llm.capture_index import index_captures
 from reelshift.llm.compression import judge_documents
+from reelshift.llm.jaccard import JaccardJoin
+from reelshift.llm.katz import fit_and_score
 from reelshift.llm.mixing import plan_mix
 from reelshift.llm.neighbours import VectorIndex
 from reelshift.llm.pieces import PieceTokenizer, encode_and_decode
 from reelshift.llm.ranker import rank_documents
 from reelshift.llm.staging import read_table
+from reelshift.llm.templates import extract_main_text
+from reelshift.llm.url_filter import judge_urls, rule_table
+from reelshift.llm.warc import read_archives, write_archives
+from reelshift.scratch import ScratchFolder
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
 
@@ -42,6 +50,24 @@ def judge_compression(spark: SparkSession, folder: str) -> DataFrame:
     return judge_documents(read_table(spark, folder, "documents"))
 
 
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of every document, where links need a Jaccard similarity of 0.75 on five words."""
+    return JaccardJoin().components(read_table(spark, folder, "documents"))
+
+
+def archive_pages(spark: SparkSession, folder: str, *, archives: str | None = None) -> DataFrame:
+    """Write all pages as WARC to the folder `archives`, read them back and index the captures.
+
+    Without that folder, the archives are scratch files.
+    """
+    archives = archives or ScratchFolder(spark, "archives").path
+    manifest = write_archives(read_table(spark, folder, "pages"), archives)
+    return index_captures(read_archives(manifest)).select(
+        *("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"),
+        *("url_key", "captured_at", "position", "capture_number", "captures"),
+    )
+
+
 def find_neighbours(
     spark: SparkSession, folder: str, *, k: int = 5, query_every: int = 50, relaxation: float = 1.25
 ) -> DataFrame:
@@ -51,6 +77,17 @@ def find_neighbours(
     return VectorIndex.build(vectors).search(queries, k, relaxation=relaxation)
 
 
+def score_language(spark: SparkSession, folder: str, *, order: int = 2) -> DataFrame:
+    """The log probability of every document under a Katz model that holds a fifth of them out."""
+    _, scores = fit_and_score(read_table(spark, folder, "documents"), ~in_fold(1, 5), order=order)
+    return scores
+
+
+def extract_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(read_table(spark, folder, "pages"))
+
+
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the standard mix takes from every document."""
     return standard_mix(read_table(spark, folder, "documents")).drop("text_hash")
@@ -83,3 +120,15 @@ def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     _, scores = rank_documents(docs, training_labels(spark, folder))
     return scores.select("doc_id", in_fold(2, 4).alias("held_out"), "score", "predicted")
+
+
+def filter_urls(
+    spark: SparkSession,
+    folder: str,
+    *,
+    block: Sequence[str] = ("net/", "example.com/de/"),
+    allow: Sequence[str] = ("example.net/en/", "org/fr/"),
+) -> DataFrame:
+    """The verdict on the URL of every page, from the rules and from the page's aliases."""
+    rules = rule_table(spark, block=block, allow=allow)
+    return judge_urls(read_table(spark, folder, "pages"), rules)

@@ -117,9 +117,10 @@ class Page:
             size = self._size(element) - gone[index]
             if size and element.tag == "a" and "href" in element.attributes:
                 links[index], link_sizes[index] = 1, size
+            if element.tag != "li" and element.tag in _PROSE_TAGS and element in self._in_content:
+                links[index], link_sizes[index] = 0, 0
             is_dense = links[index] >= _MENU_LINKS and link_sizes[index] > _MENU_LINK_SHARE * size
-            is_prose = element.tag in _PROSE_TAGS and element in self._in_content
-            if is_dense and not is_prose and element not in spared:
+            if is_dense and element.tag in BLOCK_TAGS and element not in spared:
                 links[index], link_sizes[index], gone[index] = 0, 0, self._size(element)
                 yield element
             for totals in links, link_sizes, gone:

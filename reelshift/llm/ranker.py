@@ -5,7 +5,6 @@ and beats another with the logistic function of the difference in strength. Diff
 level open, so the line between good and bad is drawn afterwards, at a quantile of all strengths.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,14 +14,16 @@ from pyspark.sql import functions as F
 
 from reelshift.llm.text_features import describe_texts
 from reelshift.llm.words import map_texts
+from reelshift.operators.ranking import number_rows
 from reelshift.operators.skew import lookup
 from reelshift.scratch import materialize, materialized
 
 PASS_SCORE = 0.7
 
-# Quantiles come from counts of all strengths in steps of this size. Strengths beyond the limit
-# count as the limit, so at most 20,001 steps reach the session.
-_STEP = 0.01
+# The share to reject is chosen from counts of all strengths in this many even steps.
+_STEPS = 20_000
+
+# Beyond this strength, scores no longer differ in double precision.
 _STRENGTH_LIMIT = 100.0
 
 
@@ -143,24 +144,36 @@ def _pair_differences(good: np.ndarray, bad: np.ndarray, pairs_per_example: int)
 
 
 def _find_cut(strengths: DataFrame, marks: DataFrame, share: float | None) -> tuple[float, float]:
-    """The strength at the quantile `share`, and the share that lies below it once ties stay."""
+    """A strength just below the exact quantile `share`, and the share that lies below it."""
+    strength = F.col("strength")
+    count, least, most = strengths.agg(F.count("*"), F.min(strength), F.max(strength)).first()
+    if not count:
+        return 0.0, 0.0
+    if share is None:
+        share = _best_share(strengths, marks, (most - least) / _STEPS or 1.0)
+    rejected = max(round(share * count), 0)
+    if rejected >= count:
+        return most + 1, 1.0
+    ranked = number_rows(strengths, ["strength", "doc_id"])
+    ((quantile,),) = ranked.where(F.col("position") == rejected + 1).select(strength).collect()
+    below, nearest = strengths.where(strength < quantile).agg(F.count("*"), F.max(strength)).first()
+    return (quantile + nearest) / 2 if below else quantile - 1, below / count
+
+
+def _best_share(strengths: DataFrame, marks: DataFrame, step: float) -> float:
+    """The share of all documents below the middle of the cuts that contradict the fewest labels."""
     counts = (
         lookup(strengths, marks, "doc_id", "left")
-        .groupBy(F.round(F.col("strength") / _STEP).alias("step"))
+        .groupBy(F.round(F.col("strength") / step).alias("step"))
         .agg(F.count("*"), F.count_if(F.col("quality") == 1), F.count_if(F.col("quality") == 0))
         .collect()
     )
-    if not counts:
-        return 0.0, 0.0
     steps, *sizes = np.array(sorted(counts)).T
     below, good_below, bad_below = (np.concatenate([[0], np.cumsum(size)]) for size in sizes)
-    levels = steps * _STEP
-    cuts = np.concatenate([[levels[0] - 1], (levels[:-1] + levels[1:]) / 2, [levels[-1] + 1]])
-    shares = below / below[-1]
-    if share is None:
-        mistakes = good_below - bad_below
-        best = np.flatnonzero(mistakes == mistakes.min())
-        middle = (cuts[best[0]] + cuts[best[-1]]) / 2 if bad_below[-1] else -math.inf
-        share = shares[best[np.argmin(np.abs(cuts[best] - middle))]]
-    quantile = np.searchsorted(shares, share, side="right") - 1
-    return float(cuts[quantile]), float(shares[quantile])
+    if not bad_below[-1] or not good_below[-1]:
+        return float(bad_below[-1] > 0)
+    cuts = np.concatenate([steps[:1], (steps[:-1] + steps[1:]) / 2, steps[-1:]])
+    mistakes = good_below - bad_below
+    best = np.flatnonzero(mistakes == mistakes.min())
+    middle = (cuts[best[0]] + cuts[best[-1]]) / 2
+    return below[best[np.argmin(np.abs(cuts[best] - middle))]] / below[-1]

@@ -57,7 +57,9 @@ class Page:
         An element that wraps the article is spared, and so are the headings of its own header.
         """
         wrappers = self._around(
-            e for e in self._elements if _is_main(e) or (_is_article(e) and e in self._with_headline)
+            element
+            for element in self._elements
+            if _is_main(element) or (_is_article(element) and element in self._with_headline)
         )
         spared = wrappers | self._inside(lambda element: element.tag in ("pre", "code"))
         suspects = [e for e in self._elements[1:] if e not in spared]
@@ -98,7 +100,7 @@ class Page:
         if articles := self._outermost(_is_article):
             least = max(*map(self._size, articles), self._offsets[-1] / len(articles)) / 4
             titled = [article for article in articles if article in self._with_headline]
-            if chosen := titled or [article for article in articles if self._size(article) >= least]:
+            if chosen := titled or [a for a in articles if self._size(a) >= least]:
                 return chosen
         headed = [e for e in self._elements if e.tag != "h1" and self._is_bulk(e)]
         return self._outermost(_is_main) or headed[-1:] or self._elements[:1]
@@ -110,7 +112,7 @@ class Page:
                 yield block
 
     def _menus(self, spared: Collection[Element]) -> Iterator[Element]:
-        """From the inside out, so that the links of a menu do not count against what is around it."""
+        """From the inside out, so that a menu's links do not count against what is around it."""
         links, link_sizes, gone = ([0] * len(self._elements) for _ in range(3))
         for index in range(len(self._elements) - 1, 0, -1):
             element = self._elements[index]

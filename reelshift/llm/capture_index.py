@@ -39,7 +39,8 @@ def merge_runs(runs: Sequence[Iterable[T]]) -> Iterator[T]:
     k = len(heads)
     winners, losers = [0] * k + list(range(k)), [0] * k
     for node in range(k - 1, 0, -1):
-        winners[node], losers[node] = sorted(winners[2 * node : 2 * node + 2], key=heads.__getitem__)
+        rivals = winners[2 * node : 2 * node + 2]
+        winners[node], losers[node] = sorted(rivals, key=heads.__getitem__)
     while k and heads[winner := winners[1]] is not _EXHAUSTED:
         yield heads[winner][1]
         heads[winner] = next(sources[winner], _EXHAUSTED)
@@ -86,7 +87,8 @@ def index_captures(records: DataFrame, *, range_rows: int = 100_000) -> DataFram
 
 def _in_place(rows: DataFrame) -> DataFrame:
     """Record each partition as a `run`, and the order of its rows by a consecutive `serial`."""
-    return rows.withColumns({"run": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
+    place = {"run": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    return rows.withColumns(place)
 
 
 def _merge_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelshift.operators.frames import stack
 from reelshift.operators.skew import lookup
 from reelshift.scratch import discard, materialize
 
@@ -44,8 +43,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _is_settled(stars: DataFrame) -> bool:
     """Whether every node has either one edge down and none up, or no edge down."""
-    ends = [stars.selectExpr("node", "1 AS down"), stars.selectExpr("component AS node", "0 AS down")]
-    degrees = stack(ends).groupBy("node").agg(F.sum("down").alias("down"), F.count("*").alias("n"))
+    ends = stars.selectExpr("stack(2, node, 1, component, 0) AS (node, down)")
+    degrees = ends.groupBy("node").agg(F.sum("down").alias("down"), F.count("*").alias("n"))
     return degrees.where("down > 0 AND n > 1").count() == 0
 
 
@@ -64,4 +63,5 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pairs = roots[pairs]
             pairs = pairs[:, pairs[0] != pairs[1]]
         members = np.flatnonzero(roots != np.arange(len(nodes)))
-        yield pa.record_batch({"node": nodes.take(members), "component": nodes.take(roots[members])})
+        stars = {"node": nodes.take(members), "component": nodes.take(roots[members])}
+        yield pa.record_batch(stars)

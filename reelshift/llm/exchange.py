@@ -92,7 +92,7 @@ def per_part(
     *,
     schema: str = BUNDLES,
 ) -> DataFrame:
-    """Call `task` for each `part` with its number, its `rows`, and its `others` if those are given."""
+    """Call `task` for each `part` with its number, its `rows`, and its `others` if given."""
 
     def by_part(frame: DataFrame) -> GroupedData:
         return frame.toDF(*frame.columns).groupBy("part")
@@ -156,7 +156,7 @@ class Exchange:
         return self.send(sender, self.shard_of(keys), [*keys, *details])
 
     def answers(self, keys: Fields, replies: pa.Table, width: int) -> np.ndarray:
-        """In a task: the `width` fields replied to the same `keys` that were asked, in their order."""
+        """In a task: the `width` fields replied to the `keys` that were asked, in their order."""
         replied = receive(replies, width)[1]
         ordered = np.empty_like(replied)
         ordered[:, sort_order(self.shard_of(keys))] = replied

@@ -37,7 +37,7 @@ _SCORES = """doc_id long, held_out boolean, n_tokens long, n_known long, train_t
 
 @dataclass(frozen=True)
 class Discounts:
-    """For one order: the number of distinct and of all n-grams, and of those seen 1, 2, ... times."""
+    """For one order: the number of distinct and all n-grams, and of those seen 1, 2, ... times."""
 
     types: int
     tokens: int
@@ -64,7 +64,7 @@ class Discounts:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A fitted model. Its `vocabulary` maps word hashes to ids, and it has `tables` from order 1 up.
+    """A fitted model: a `vocabulary` from word hashes to ids, and `tables` from order 1 up.
 
     A record of a table holds the word ids and the count of an n-gram. Below the highest order it
     also holds, for the n-gram as a context, the 0 or 1 added to that count and log10 of its weight.
@@ -208,7 +208,7 @@ def _weigh_contexts(
         freed = counts - discounts[-1].discounted(counts)
         held_below = discounts[-2].discounted(suffixes.read(words[1:], replies)[0])
         contexts = group(*words[:-1])
-        sums = (reduce_groups(np.add, mass, contexts).view(np.int64) for mass in (freed, held_below))
+        sums = (reduce_groups(np.add, m, contexts).view(np.int64) for m in (freed, held_below))
         return shards.ask(part, [word[contexts[0]] for word in words[:-1]], *sums)
 
     def weigh(part: int, row: pa.Table, bundles: pa.Table) -> pa.Table:

@@ -16,7 +16,9 @@ BLOCK_TAGS = frozenset(
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements without content, and elements whose content is not markup and is never shown as text.
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 _RAW_ENDS = {
     tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE)
     for tag in "script style title textarea iframe noembed noframes".split()
@@ -51,7 +53,7 @@ def unescape(text: str) -> str:
 
 
 def attributes(source: str) -> dict[str, str]:
-    """The attributes of a start tag by their lower-case names, undecoded. The first of two counts."""
+    """The undecoded attributes of a start tag by lower-case name. The first of two counts."""
     found = reversed(_ATTRIBUTE.findall(source))
     return {name.lower(): "".join(value) for name, *value in found}
 
@@ -135,7 +137,8 @@ class Tree:
             self.pieces.append(" ")
         if tag in _VOID_TAGS or (source.endswith("/") and tag not in BLOCK_TAGS and tag != "a"):
             return
-        element = Element(tag, attributes(source) if source else {}, self._path[-1], len(self.pieces))
+        given = attributes(source) if source else {}
+        element = Element(tag, given, self._path[-1], len(self.pieces))
         self._depths.setdefault(tag, []).append(len(self._path))
         self._path.append(len(self.elements))
         self.elements.append(element)

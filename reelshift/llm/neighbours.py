@@ -44,7 +44,12 @@ class VectorIndex:
         return cls(trees, shards)
 
     def search(
-        self, queries: DataFrame, k: int, *, relaxation: float = 1.0, block_components: int = 1 << 19
+        self,
+        queries: DataFrame,
+        k: int,
+        *,
+        relaxation: float = 1.0,
+        block_components: int = 1 << 19,
     ) -> DataFrame:
         """The `k` nearest found for each row of `queries`, or all candidates if there are fewer.
 

@@ -137,8 +137,10 @@ class _Search:
                 own = shingles.values.to_numpy().view(np.uint64)
                 candidates = verifier.candidates(probes.values.to_numpy(), rank.as_py(), len(own))
                 found, similarities = find(own, candidates)
-                links.append((np.full(len(found), doc_id.as_py()), verifier.ids[found], similarities))
-        return pa.table(list(map(np.concatenate, zip(*links))), ["doc_id", "other_id", "similarity"])
+                own_ids = np.full(len(found), doc_id.as_py())
+                links.append((own_ids, verifier.ids[found], similarities))
+        fields = [np.concatenate(field) for field in zip(*links)]
+        return pa.table(fields, ["doc_id", "other_id", "similarity"])
 
 
 def _tally(fields: Fields, signatures: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
@@ -184,7 +186,8 @@ class _Verifier:
         places = places[self._universe[places] == own]
         sizes = self._sizes[candidates]
         self._is_shared[places] = True
-        shared = sums_of(self._is_shared[self._codes[spans(self._starts[candidates], sizes)]], sizes)
+        codes = self._codes[spans(self._starts[candidates], sizes)]
+        shared = sums_of(self._is_shared[codes], sizes)
         self._is_shared[places] = False
         united = sizes + len(own) - shared
         is_linked = self._q * shared >= self._p * united

@@ -1,6 +1,6 @@
 """Tables of integer records, partitioned by a hash of the whole key and read by batched look-ups.
 
-A table is a DataFrame with one row for each shard. Tasks send each of their distinct keys only once,
+A table is a DataFrame with one row for each shard. A task sends each of its distinct keys once,
 so even the most frequent key costs its shard no more than one record per task.
 """
 
@@ -49,7 +49,7 @@ class Layout:
         keys_of: KeysOf,
         to_value: Callable[[int, np.ndarray], np.ndarray] = lambda _, counts: counts,
     ) -> DataFrame:
-        """Store how often each key occurs among the `keys_of` all `rows`, or a shard's `to_value`."""
+        """Store each key's count among the `keys_of` all `rows`, or what `to_value` makes of it."""
 
         def send(part: int, row: pa.Table) -> pa.Table:
             keys = keys_of(row)
@@ -68,7 +68,7 @@ class Layout:
     def look_up(
         self, table: DataFrame, rows: DataFrame, keys_of: KeysOf, back: Exchange
     ) -> DataFrame:
-        """Store, for the `part` of each of the `rows`, the replies that `read` turns into values."""
+        """Store, for the `part` of each of the `rows`, replies that `read` turns into values."""
 
         def ask(part: int, row: pa.Table) -> pa.Table:
             keys = keys_of(row)
@@ -78,7 +78,8 @@ class Layout:
         def answer(part: int, shard: pa.Table, bundles: pa.Table) -> pa.Table:
             senders, wanted = receive(bundles, self.key_width)
             nothing = np.zeros((self.key_width + self.value_width, 0), np.int64)
-            keys, values = np.split(shard_records(shard) if len(shard) else nothing, [self.key_width])
+            records = shard_records(shard) if len(shard) else nothing
+            keys, values = np.split(records, [self.key_width])
             return back.send(part, senders, values_at(keys, values[: self.value_width], wanted))
 
         asked = self.shards.relay(per_row(ask, rows))

@@ -21,7 +21,7 @@ _LARGE_ROWS = {
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table `<name>.parquet` of a folder. Also makes Arrow batches small, unless that is set."""
+    """The table `<name>.parquet` of a folder. Also asks for small Arrow batches, if none is set."""
     fill_in_settings(spark, _SMALL_BATCHES)
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 

@@ -23,7 +23,7 @@ from reelshift.scratch import discard
 
 @dataclass(frozen=True)
 class TemplateRules:
-    """A subtree is a template if at least `min_pages` of its host have it, and a large enough share.
+    """A subtree is a template if at least `min_pages` of its host have it, and enough of them all.
 
     `frequent_share` is enough for containers around the article. Paragraphs, and anything inside
     the article, need `constant_share`. Pages with the same main text count once.
@@ -51,14 +51,12 @@ def find_templates(pages: DataFrame, rules: TemplateRules = TemplateRules()) ->
     )
     totals = counts.where("digest IS NULL").select("host", F.col("pages").alias("host_pages"))
     share = F.col("pages") / F.col("host_pages")
+    constant = F.when(share >= rules.constant_share, F.col("digest"))
     templates = stage(
         lookup(counts, totals, "host")
         .where(share >= rules.frequent_share)
         .groupBy("host")
-        .agg(
-            F.collect_list("digest").alias("frequent"),
-            F.collect_list(F.when(share >= rules.constant_share, F.col("digest"))).alias("constant"),
-        )
+        .agg(F.collect_list("digest").alias("frequent"), F.collect_list(constant).alias("constant"))
         .where(F.size("frequent") > 0)
     )
     discard(counts)
@@ -96,7 +94,7 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
 
 
 def _summarise(htmls: pa.Array) -> pa.Array:
-    """A hash of each page's main text, and its subtree digests after a null that counts the page."""
+    """A hash of each page's main text, and its subtree digests after a null for the page itself."""
     contents, digests = [], []
     for html in htmls:
         page = Page(html.as_py())

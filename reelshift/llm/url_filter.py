@@ -55,11 +55,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     """Judge the `url` of each row of `pages` by `rules` (`host`, `path`, `verdict`).
 
     A rule fits its host and all subdomains if the path starts with its own. The longest rule wins,
-    and of equally long ones an `allow`. A URL that a rule fits always has that rule's verdict, so an
-    explicit allow outranks any spreading block. Any other URL is blocked if one of its aliases is
-    blocked by a rule, even one that was never crawled, and allowed otherwise. Aliases are spellings
-    with one normal form, the links in the pages' `html`, and the `source` and `target` of any
-    `redirects` that the crawler saw.
+    and of equally long ones an `allow`. A URL that a rule fits always has that rule's verdict, so
+    an explicit allow outranks any spreading block. Any other URL is blocked if one of its aliases
+    is blocked by a rule, even one that was never crawled, and allowed otherwise. Aliases are
+    spellings with one normal form, the links in the pages' `html`, and the `source` and `target` of
+    any `redirects` that the crawler saw.
 
     Returns `page_id`, `host`, `path`, the fitting `rule` or null, the `verdict`, the rule that a
     block spread from as `inherited_rule`, and the smallest alias as `alias_class`. A URL that is
@@ -121,9 +121,8 @@ def _match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     )
     rule = F.concat("domain", "prefix")
     claim = F.struct(F.length(rule), F.col("ruled") == "allow", rule.alias("rule"), "ruled")
-    winners = (
-        lookup(prefixes, distinct, ["domain", "prefix"]).groupBy("url").agg(F.max(claim).alias("won"))
-    )
+    fitting = lookup(prefixes, distinct, ["domain", "prefix"])
+    winners = fitting.groupBy("url").agg(F.max(claim).alias("won"))
     return urls.join(winners, "url", "left").select("url", "won.rule", "won.ruled")
 
 

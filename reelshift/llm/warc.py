@@ -49,10 +49,10 @@ def write_archives(
 ) -> DataFrame:
     """Write a record for each row of `pages`, with its `html` in UTF-8 as the payload.
 
-    Of the records with one payload of at least `min_revisit_bytes`, that with the smallest `page_id`
-    is a response and the others revisit it. `captured_at` is a time, or a column of times. Returns
-    the manifest, which is also kept in `folder`: each `archive` with its number of `records`. A
-    folder that has a manifest already is refused.
+    Of the records with one payload of at least `min_revisit_bytes`, that with the smallest
+    `page_id` is a response and the others revisit it. `captured_at` is a time, or a column of them.
+    Returns the manifest, which is also kept in `folder`: each `archive` with its number of
+    `records`. A folder that has a manifest already is refused.
 
     Null html is the empty payload, a null time is the start of 1970, and a null or empty url reads
     back as null. A row without an id is never revisited, and every row with the smallest id is a
@@ -60,21 +60,21 @@ def write_archives(
     """
     folder = str(folder).rstrip("/")
     instant = F.coalesce(F.lit(captured_at).cast("timestamp"), F.timestamp_seconds(F.lit(0)))
-    in_utc = F.timestamp_add("SECOND", F.unix_seconds(instant), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    in_utc = F.timestamp_add("SECOND", F.unix_seconds(instant), epoch)
     capture = F.struct(
         F.col("page_id").cast("long").alias("page_id"),
         F.make_valid_utf8("url").alias("url"),
         F.date_format(in_utc, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("captured_at"),
     )
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    rows = pages.select(
-        capture.alias("capture"), payload.alias("payload"), F.unhex(F.sha2(payload, 256)).alias("key")
-    )
-    has_id = F.col("capture.page_id").isNotNull()
+    key = F.unhex(F.sha2(payload, 256))
+    rows = pages.select(capture.alias("capture"), payload.alias("payload"), key.alias("key"))
+    first = F.min(F.when(F.col("capture.page_id").isNotNull(), F.col("capture")))
     originals = stage(
         rows.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("key")
-        .agg(F.min(F.when(has_id, F.col("capture"))).alias("original"), F.count("*").alias("copies"))
+        .agg(first.alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
         .drop("copies")
     )

@@ -113,7 +113,7 @@ class Words:
         return np.bincount(owners[group(owners, self.codes)[0]], minlength=len(self.sizes))
 
     def repeated_counts(self, width: int) -> np.ndarray:
-        """For each text, its words that lie in a run of `width` words that it has more than once."""
+        """For each text, its words inside a run of `width` words that it has more than once."""
         hashes, counts = window_hashes(self.vocabulary_hashes()[self.codes], self.sizes, width)
         _, numbers = group(hashes + owners_of(counts).view(np.uint64))
         repeated = np.bincount(numbers)[numbers] > 1

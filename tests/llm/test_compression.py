@@ -66,7 +66,8 @@ def test_each_rule_rejects_its_kind_of_text_and_prose_of_any_length_stays(spark)
 
 
 def test_good_sample_documents_pass_the_bands(spark):
-    judged = {row.doc_id: row for row in judge_compression(spark, sample_folder("sf0.01")).collect()}
+    verdicts = judge_compression(spark, sample_folder("sf0.01")).collect()
+    judged = {row.doc_id: row for row in verdicts}
     for row in sample_rows("documents"):
         assert judged[row["doc_id"]][1:7] == plain_figures(row["text"])
     good = [judged[row["doc_id"]] for row in sample_rows("labels") if row["quality"]]

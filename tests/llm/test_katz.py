@@ -33,7 +33,7 @@ class PlainKatz:
 
     def events(self, text):
         tokens = (START, *words_of(text, lower=True), END)
-        return [(tokens[max(at - self.order + 1, 0) : at], tokens[at]) for at in range(1, len(tokens))]
+        return [(tokens[max(n - self.order + 1, 0) : n], tokens[n]) for n in range(1, len(tokens))]
 
     def discounted(self, count, seen):
         if count > 5 or not seen[1] or 6 * seen[6] == seen[1]:
@@ -93,7 +93,8 @@ def test_a_fitted_model_scores_other_texts_with_distributions_that_add_up(spark)
     for row in model.score(documents(spark, enumerate(others)), block_bytes=6000).collect():
         assert row.held_out and row[2:] == pytest.approx(plain.row(others[row.doc_id]), rel=1e-9)
     for context in {context for text in others for context, _ in plain.events(text)}:
-        assert sum(plain.probability(context, word) for word in [*outcomes, END]) == pytest.approx(1)
+        total = sum(plain.probability(context, word) for word in [*outcomes, END])
+        assert total == pytest.approx(1)
 
 
 def test_sample_documents_are_scored_exactly_and_better_than_by_single_words(spark):

@@ -41,7 +41,7 @@ def test_sharded_search_is_exact_with_ties_and_unusable_rows(spark):
     vectors[::3] = vectors[0]
     ids = np.arange(600)[::-1] - 300
     unusable = [None, [], [0.0] * 4, *([1.0, bad, 1.0, 1.0] for bad in (None, math.nan, -math.inf))]
-    rows = [*zip(ids.tolist(), vectors.tolist()), *((1000 + 10 * n, v) for n, v in enumerate(unusable))]
+    rows = [*zip(ids.tolist(), vectors.tolist()), *zip(range(1000, 1100, 10), unusable)]
     table = embeddings(spark, [*rows, rows[9], (None, [1.0] * 4)])
     index = VectorIndex.build(table, shard_components=900, leaf_size=4)
     found = sorted(index.search(table.where("vec_id % 10 = 0"), 5, block_components=100).collect())

@@ -19,7 +19,7 @@ BODY = "A body that is long enough to outweigh what stands around it."
 CASES = {
     "plain text": "plain text",
     "<p> a \n\t b&nbsp;&amp;lt;&#x41;&#66;&copy </p><p>&nbsp;</p>c<br>d": "a b &lt;AB©\n\nc d",
-    "<p>un<b>bro</b>ken 1 < 2<P>next<div>inner</div>tail": "unbroken 1 < 2\n\nnext\n\ninner\n\ntail",
+    "<p>un<b>bro</b>ken 1 < 2<P>next<div>in</div>tail": "unbroken 1 < 2\n\nnext\n\nin\n\ntail",
     '<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>c -->x<!-- open': "x",
     '<p title="a>b">kept</p><script>never closed': "kept",
     "<table><tr><td>a<td>b<tr><td>c</table><ol><li>d<li>e</ol>": "a\n\nb\n\nc\n\nd\n\ne",
@@ -28,7 +28,7 @@ CASES = {
     '<p hidden>a</p><p style="display: none">b</p><form><p>c</form><div role=search>d</div>e': "e",
     "<article><header><h1>T</h1>by me</header><p>a<footer>tags</footer></article>b": "T\n\na",
     f'<article><p>a</article><div id="comments"><article>{BODY}</article></div>': "a",
-    f"<main><article><h1>T</h1>a</article><article><h3>Teaser</h3>{BODY}</article></main>": "T\n\na",
+    f"<main><article><h1>T</h1>a</article><article><h3>More</h3>{BODY}</article></main>": "T\n\na",
     f'<form><div class="has-sidebar"><h1>T</h1><p>{BODY}<div class=sidebar>b': f"T\n\n{BODY}",
     f"<div>Brand</div><div><h1>T</h1><p>{BODY}</p></div><div>Legal</div>": f"T\n\n{BODY}",
     "<article><p><a href=a>a</a> <a href=b>b</a> <a href=c>c</a></article>": "a b c",

@@ -57,7 +57,8 @@ def test_blocks_spread_to_all_aliases_but_never_override_an_allow(spark, no_broa
         spark, block=["bad.example/", "both.example"], allow=["bad.example/fine/", "both.example"]
     )
     rows = [(n, *page) for n, page in enumerate((blocked | allowed).items())]
-    judged = judge_urls(pages(spark, rows), rules, frame(spark, "source string, target string", hops))
+    redirects = frame(spark, "source string, target string", hops)
+    judged = judge_urls(pages(spark, rows), rules, redirects)
     verdicts = [("block", "bad.example/")] * len(blocked) + [("allow", None)] * len(allowed)
     expected = [(n, *verdict) for n, verdict in enumerate(verdicts)]
     assert_rows(judged.select("page_id", "verdict", "inherited_rule"), expected)

@@ -27,7 +27,8 @@ def expected_records(rows, least_bytes=0):
         first = min((n for n, same in payloads if same == payload and n is not None), default=None)
         is_revisit = first != page_id and len(payload) >= least_bytes
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        yield page_id, len(payload), digest, *(("revisit", first) if is_revisit else ("response", None))
+        kind = ("revisit", first) if is_revisit else ("response", None)
+        yield page_id, len(payload), digest, *kind
 
 
 @settings(deadline=None, database=None)
@@ -68,7 +69,8 @@ def test_the_index_orders_histories_across_runs_and_leads_to_the_payloads(spark,
         so_far[row.url_key] += 1
         assert row[-3:] == (position, so_far[row.url_key], totals[row.url_key])
         assert (row.record_type, row.refers_to) == records[row.page_id][3:]
-        fetched, (_, url, html) = read_record(row.archive, row.offset, row.length), rows[row.page_id]
+        fetched = read_record(row.archive, row.offset, row.length)
+        _, url, html = rows[row.page_id]
         assert fetched["url"] == url
         assert fetched["payload"] == (html.encode() if row.refers_to is None else None)
 
@@ -80,7 +82,8 @@ def test_the_index_orders_histories_across_runs_and_leads_to_the_payloads(spark,
 
 def test_damage_is_noticed():
     # The record is deliberately cut short and corrupted for the test.
-    member = format_record(Capture(1, "https://example.org/", "2025-01-01T00:00:00Z"), b"body", None)
+    capture = Capture(1, "https://example.org/", "2025-01-01T00:00:00Z")
+    member = format_record(capture, b"body", None)
     with pytest.raises(ValueError, match="ends inside"):
         list(gzip_members(io.BytesIO(member + member[:-5])))
     with pytest.raises(ValueError, match="damaged"):

@@ -21,12 +21,7 @@ def nearest_centre(axes: Sequence[str], centres: Sequence[Point]) -> Column:
 
 
 def refine_centres(
-    points: DataFrame,
-    axes: Sequence[str],
-    start: Column,
-    *,
-    max_passes: int = 20,
-    tolerance: float = 0.005,
+    points: DataFrame, axes: Sequence[str], start: Column, *, tolerance: float = 0.005
 ) -> list[Point]:
     """Improve the groups given by `start` with Lloyd's algorithm, and return their centres.
 
@@ -41,12 +36,11 @@ def refine_centres(
         for axis in axes
     )
     measures = F.expr(f"array({means}) AS centre"), F.expr(f"greatest({scatter}, 0) AS scatter")
-    group, cost, centres = start, float("inf"), []
-    for _ in range(max_passes):
+    group, cost = start, float("inf")
+    while True:
         groups = points.groupBy(group.alias("group")).agg(*measures).collect()
         centres = sorted(row.centre for row in groups)
         last_cost, cost = cost, sum(row.scatter for row in groups)
-        if cost >= last_cost * (1 - tolerance):
-            break
+        if not cost < last_cost * (1 - tolerance):
+            return centres
         group = nearest_centre(axes, centres)
-    return centres

@@ -12,11 +12,12 @@ from reelshift.sources import SourceLike, open_source
 
 
 def approx_films_per_store(
-    spark: SparkSession, source: SourceLike, *, precision: int = 12
+    spark: SparkSession, source: SourceLike, *, precision: int = 15
 ) -> DataFrame:
     """Each store's exact `copies`, and an estimate of the different films among them.
 
-    The sketch has `2**precision` registers; the default gives a standard error of 1.6%.
+    The sketch has `2**precision` registers; the default gives a standard error of 0.6%, which keeps
+    the total error small even when one store has all the stock.
     """
     return (
         open_source(spark, source)["inventory"]

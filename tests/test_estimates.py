@@ -23,6 +23,12 @@ def test_films_per_store(spark, source):
     assert sum(abs(found[key] - exact[key]) for key in exact) <= 0.03 * sum(exact.values()) + 5
 
 
+def test_films_of_a_single_huge_store(spark):
+    inventory = spark.range(70_000).selectExpr("3 AS store_id", "id AS film_id")
+    estimate = estimates.approx_films_per_store(spark, {"inventory": inventory}).first()
+    assert estimate.film_estimate == pytest.approx(70_000, rel=0.02)
+
+
 def test_frequent_renters(spark, source):
     sql = "SELECT customer_id, count(*) FROM rental WHERE customer_id IS NOT NULL GROUP BY ALL"
     exact = dict(sql_rows(source, sql))

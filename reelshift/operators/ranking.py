@@ -39,19 +39,9 @@ def number_rows(rows: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFr
 
     The rows are sorted into ranges, and every range counts its own. A table with one row for each
     run of a group within a range then says how far those counts must be shifted. It has at most as
-    many rows as there are ranges and groups together, which is why it can be broadcast. The ranges
-    are written out first, since sorting again could cut them elsewhere.
+    many rows as there are ranges and groups together, which is why it can be broadcast.
     """
-    ranges = materialize(
-        rows.repartitionByRange(*by, *order)
-        .sortWithinPartitions(*by, *order)
-        .select(
-            "*",
-            (F.struct(*by) if by else F.lit(0)).alias("_group"),
-            F.spark_partition_id().alias("_range"),
-            F.monotonically_increasing_id().alias("_serial"),
-        )
-    )
+    ranges = _sorted_ranges(rows, by, order)
     runs = ranges.groupBy("_group", "_range").agg(
         F.count("*").alias("size"), F.max("_serial").alias("last_serial")
     )
@@ -95,3 +85,51 @@ def with_previous(
     place = ["position", "_group"]
     hot_part = numbered.join(earlier.toDF(*place, *lagged), place, "left").drop(*place)
     return rows.where(~is_hot).withColumns(lagged).unionByName(hot_part)
+
+
+def with_earlier_max(
+    rows: DataFrame, by: Sequence[str], order: Order, columns: Sequence[str]
+) -> DataFrame:
+    """Add `earlier_<column>`, the maximum over all rows before each one in its group, or null.
+
+    Ordinary groups take a window. Hot ones take it range by range, and each range also gets the
+    maximum of the ranges before it, from a table that is bounded as in `number_rows`.
+    """
+
+    def maxima_before(keys: Sequence[str], *within: Column | str) -> dict[str, Column]:
+        window = Window.partitionBy(*keys).orderBy(*within)
+        before = window.rowsBetween(Window.unboundedPreceding, -1)
+        return {f"earlier_{column}": F.max(column).over(before) for column in columns}
+
+    is_hot = hot_key_test(rows, by)
+    if is_hot is None:
+        return rows.withColumns(maxima_before(by, *order))
+    ranges, run = _sorted_ranges(rows.where(is_hot), by, order), ["_group", "_range"]
+    carried = F.struct(*(top.alias(name) for name, top in maxima_before(run[:1], "_range").items()))
+    carries = (
+        ranges.groupBy(run)
+        .agg(*(F.max(column).alias(column) for column in columns))
+        .select(*run, carried.alias("_carried"))
+    )
+    maxima = maxima_before(run, "_serial").items()
+    hot_part = ranges.join(F.broadcast(carries), run).select(
+        *rows.columns, *(F.greatest(top, f"_carried.{name}").alias(name) for name, top in maxima)
+    )
+    return rows.where(~is_hot).withColumns(maxima_before(by, *order)).unionByName(hot_part)
+
+
+def _sorted_ranges(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
+    """The rows with their `_group`, their `_range`, and a `_serial` that counts up within it.
+
+    They are written out, since sorting again could cut the ranges elsewhere.
+    """
+    return materialize(
+        rows.repartitionByRange(*by, *order)
+        .sortWithinPartitions(*by, *order)
+        .select(
+            "*",
+            (F.struct(*by) if by else F.lit(0)).alias("_group"),
+            F.spark_partition_id().alias("_range"),
+            F.monotonically_increasing_id().alias("_serial"),
+        )
+    )

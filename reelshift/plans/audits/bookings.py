@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelshift.model import SOURCE_TABLES
 from reelshift.operators.frames import table_totals, without_nulls
 from reelshift.operators.keys import audit_key, repeats
-from reelshift.operators.ranking import with_previous
+from reelshift.operators.ranking import with_earlier_max
 from reelshift.sources import SourceLike, open_source
 
 
@@ -40,19 +40,28 @@ def find_double_charges(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def find_overlapping_loans(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Rentals of a copy that had not come back from its previous rental when they began.
+    """Rentals of a copy that was still out on an earlier rental when they began.
 
-    Each is compared with its predecessor alone, so a busy copy makes no pairs beyond its rentals.
+    That one is given as `previous_rental_id` with its return date: the rental just before if it
+    came back later or never, and otherwise the earlier one that came back last. A return that was
+    never recorded thus counts against the next rental only, and a busy copy makes no pairs.
     """
-    rental = without_nulls(open_source(spark, source)["rental"], "inventory_id", "rental_date")
-    loans = with_previous(
-        rental.select("rental_id", "inventory_id", "rental_date", "return_date"),
-        by=["inventory_id"],
-        order=["rental_date", "rental_id"],
-        columns=["rental_id", "return_date"],
+    columns = ["rental_id", "inventory_id", "rental_date"]
+    rental = open_source(spark, source).require("rental", [*columns, "return_date"])
+    loans = without_nulls(rental, "inventory_id", "rental_date").selectExpr(
+        *columns,
+        "struct(rental_date, rental_id, struct(return_date, rental_id) AS loan) AS start",
+        "struct(return_date, rental_id) AS loan",
     )
+    is_last_out = "coalesce(earlier_start.loan.return_date > rental_date, true)"
     return (
-        loans.where("previous_rental_id IS NOT NULL")
-        .where("previous_return_date IS NULL OR previous_return_date > rental_date")
-        .drop("return_date")
+        with_earlier_max(loans, ["inventory_id"], ["rental_date", "rental_id"], ["start", "loan"])
+        .where("earlier_loan IS NOT NULL")
+        .where(f"{is_last_out} OR earlier_loan.return_date > rental_date")
+        .selectExpr(*columns, f"if({is_last_out}, earlier_start.loan, earlier_loan) AS out")
+        .selectExpr(
+            *columns,
+            "out.rental_id AS previous_rental_id",
+            "out.return_date AS previous_return_date",
+        )
     )

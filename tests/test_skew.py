@@ -9,6 +9,7 @@ from reelshift.operators.ranking import (
     number_within_groups,
     top_k,
     top_k_per_group,
+    with_earlier_max,
     with_previous,
 )
 from reelshift.operators.skew import hot_hashes, hot_key_test, key_hash, lookup, lookup_many
@@ -116,6 +117,16 @@ def test_neighbours_are_found_across_the_ranges_of_hot_groups(facts, many_partit
     assert_rows(with_previous(facts, ["key"], ["id"], ["id"]), expected)
 
 
+def test_earlier_maxima_carry_across_the_ranges_of_hot_groups(facts, many_partitions):
+    rows = facts.selectExpr("*", "if(id % 7 = 0, NULL, id * 7919 % 10007) AS value")
+    greatest, expected = {}, []
+    for number, key, value in sorted(rows.collect()):
+        expected.append((number, key, value, greatest.get(key)))
+        if value is not None:
+            greatest[key] = max(value, greatest.get(key, value))
+    assert_rows(with_earlier_max(rows, ["key"], ["id"], ["value"]), expected)
+
+
 def test_top_k_breaks_ties_and_never_sorts_the_table(spark):
     counts = spark.createDataFrame([("c", 4), (None, 4), ("a", 5), ("b", 4)], "name string, n int")
     leaders = top_k(counts, 3, largest_first("n", "name"))

@@ -2,7 +2,11 @@
 
 
 class MissingColumns(LookupError):
-    """A source table lacks columns that the job would have copied."""
+    """A source table lacks columns that the job needs."""
+
+
+class TooManyIds(OverflowError):
+    """There are more different ids than the target's keys can hold."""
 
 
 class UnknownCountry(LookupError):

@@ -15,13 +15,9 @@ class Source(ABC):
     def __getitem__(self, table: str) -> DataFrame:
         """The table with its declared column types. A missing table is an error."""
 
-    def stored_columns(self, table: str) -> list[str]:
-        return self[table].columns
-
     def require(self, table: str, columns: Iterable[str]) -> DataFrame:
         """Those columns of the table, after making sure that it really has them."""
-        columns = list(columns)
-        stored = self.stored_columns(table)
+        columns, stored = list(columns), self[table].columns
         if missing := [column for column in columns if column not in stored]:
             raise MissingColumns(f"source table {table} lacks {', '.join(missing)}")
         return self[table].select(columns)

@@ -1,6 +1,8 @@
 """A source that was extracted to a folder, with a file or folder `<table>.parquet` per table."""
 
-from pyspark.errors import AnalysisException
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelshift.files import Folder
@@ -11,15 +13,14 @@ from reelshift.sources.base import Source
 class ParquetSource(Source):
     """Reads with the declared schemas, so opening a table starts no Spark job.
 
-    A column that the files lack then reads as null. Whatever copies values into the target goes
-    through `require`, which looks at the files.
+    A declared column that the files lack is left out of the table and never read as null, so
+    exactly the jobs that need it fail.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._frames: dict[str, DataFrame] = {}
-        self._stored_columns: dict[str, list[str]] = {}
 
     def path(self, table: str) -> str:
         return self._folder / f"{table}.parquet"
@@ -27,24 +28,28 @@ class ParquetSource(Source):
     def __getitem__(self, table: str) -> DataFrame:
         # Listing the files only once also gives all steps of a job the same view of the table.
         if table not in self._frames:
-            reader = self._spark.read.schema(SOURCE_TABLES[table].ddl)
-            self._frames[table] = reader.parquet(self.path(table))
+            rows = self._spark.read.schema(SOURCE_TABLES[table].ddl).parquet(self.path(table))
+            absent = _absent_columns(rows, SOURCE_TABLES[table].columns)
+            self._frames[table] = rows.drop(*absent) if absent else rows
         return self._frames[table]
 
-    def stored_columns(self, table: str) -> list[str]:
-        if table not in self._stored_columns:
-            self._stored_columns[table] = self._spark.read.parquet(self.path(table)).columns
-        return self._stored_columns[table]
-
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
         name = f"{table}.parquet"
-        try:
-            self.require(table, SOURCE_TABLES[table].columns)
-        except AnalysisException as error:
-            # A stream may start before its first file has arrived.
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
+        self.require(table, SOURCE_TABLES[table].columns)
         # A file stream accepts a single file only if it is written as a pattern.
         path = self._folder / (f"{{{name}}}" if self._folder.is_file(name) else name)
         reader = self._spark.readStream.schema(SOURCE_TABLES[table].ddl)
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+
+def _absent_columns(rows: DataFrame, declared: Iterable[str]) -> list[str]:
+    """Those that neither the footer nor the folders of one file name; none if there is no file."""
+    files, spark = rows._jdf.inputFiles(), rows.sparkSession
+    if not len(files):
+        return []
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(spark._jvm.java.net.URI(files[0]))
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    schema = reader.readFooter(spark._jsc.hadoopConfiguration(), path).getFileMetaData().getSchema()
+    names = [schema.getFieldName(index) for index in range(schema.getFieldCount())]
+    stored = {name.lower() for name in names + re.findall(r"/(\w+)=", files[0])}
+    return [column for column in declared if column not in stored]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelshift.operators.skew import lookup
-from reelshift.scratch import materialize_and_test
+from reelshift.scratch import discard, materialize_and_test
 
 
 def least_distances(nodes: DataFrame, step: int = 1) -> DataFrame:
@@ -33,7 +33,9 @@ def least_distances(nodes: DataFrame, step: int = 1) -> DataFrame:
             best.alias("distance"),
             (~best.eqNullSafe(distance)).alias("improved"),
         )
+        earlier = state
         state, improved = materialize_and_test(jumped, F.col("improved"))
+        discard(earlier)
         step *= 2
     return state.where(distance.isNotNull()).select("node", "distance")
 
@@ -58,5 +60,7 @@ def with_ancestors(nodes: DataFrame) -> DataFrame:
                 is_new.alias("is_new"),
             )
         )
+        earlier = state
         state, grew = materialize_and_test(jumped, F.col("is_new"))
+        discard(earlier)
     return state.where("chosen").select("node")

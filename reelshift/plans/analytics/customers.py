@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from reelshift.functions.money import total_or_zero
 from reelshift.operators.frames import labelled, single_row, stack
 from reelshift.operators.ranking import number_within_groups
-from reelshift.operators.skew import lookup
+from reelshift.operators.skew import lookup, lookup_many
 from reelshift.plans import views
+from reelshift.scratch import materialize
 from reelshift.sources import SourceLike, TargetLike, open_source, open_target
 
 
@@ -19,7 +20,8 @@ def rentals_by_customer(
     """Store each customer's whole rental history, newest first and with store and title.
 
     The table is keyed by customer and `position`, and its files are sorted that way, so reading one
-    history skips nearly all others. A history of any length is numbered by many tasks together.
+    history skips nearly all others. A history of any length is numbered by many tasks together. The
+    source's rentals are read at most twice: once to look for hot copies, and once to join them.
     """
     tables = open_source(spark, source)
     rentals = (
@@ -28,9 +30,11 @@ def rentals_by_customer(
         .select("customer_id", "rental_id", "rental_date", "inventory_id")
     )
     copies = views.with_film(tables["inventory"], tables["film"].select("film_id", "title"), "left")
-    titled = lookup(rentals, copies, "inventory_id", "left").drop("inventory_id")
+    details = copies.select("inventory_id", F.struct("store_id", "film_id", "title").alias("copy"))
+    joined = lookup_many(rentals, "rental_id", [materialize(details)])
+    titled = materialize(joined.select("customer_id", "rental_id", "rental_date", "copy.*"))
     newest_first = [F.desc_nulls_last("rental_date"), F.desc("rental_id")]
-    history = number_within_groups(titled, ["customer_id"], newest_first, skew_of=rentals).select(
+    history = number_within_groups(titled, ["customer_id"], newest_first).select(
         "customer_id", "position", "rental_id", "rental_date", "store_id", "film_id", "title"
     )
     key = ["customer_id", "position"]

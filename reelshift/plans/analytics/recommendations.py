@@ -24,7 +24,7 @@ from reelshift.operators.ranking import (
     number_within_groups,
     top_k_per_group,
 )
-from reelshift.operators.skew import lookup
+from reelshift.operators.skew import lookup, lookup_many
 from reelshift.plans import views
 from reelshift.scratch import materialize
 from reelshift.session import side_by_side
@@ -54,9 +54,9 @@ def recommend_films(
     many customers went on to rent a film that they were offered.
     """
     output = open_target(spark, target)
-    history = materialize(_history(open_source(spark, source), train_before))
-    pairs = materialize(history.groupBy(_PAIR).agg(F.max("in_training").alias("in_training")))
-    training, seen = history.where("in_training"), pairs.where("in_training")
+    pairs = materialize(_pairs(open_source(spark, source), train_before))
+    seen = pairs.where("in_training")
+    training = seen.select(*_PAIR, F.explode("stores").alias("store_id"))
 
     chain_chart, customers, store_shares = side_by_side(
         spark,
@@ -76,20 +76,21 @@ def recommend_films(
     taken = offers.join(pairs.where("NOT in_training"), _PAIR, "left_semi")
     hits = {
         "model": taken.select("customer_id").distinct(),
-        "baseline": _baseline_hits(pairs, chain_chart, k),
+        "baseline": _baseline_hits(pairs, chain_chart, customers, k),
     }
     quality = stack(labelled(count_as(rows, "hits"), method=name) for name, rows in hits.items())
     log.info("recommendation hits: %s", dict(output.save("recommendation_hits", quality).collect()))
     return offers
 
 
-def _history(tables: Source, train_before: date) -> DataFrame:
-    """Who rented which film from which store, before the cut or after it."""
+def _pairs(tables: Source, train_before: date) -> DataFrame:
+    """Who rented which film, whether they did so before the cut, and from which `stores` then."""
     copies = views.with_film(tables["inventory"], tables["film"].select("film_id"))
     rentals = tables["rental"].where("customer_id IS NOT NULL AND rental_date IS NOT NULL")
     in_training = f"rental_date < TIMESTAMP_NTZ '{train_before.isoformat()}' AS in_training"
-    rented = lookup(rentals, copies, "inventory_id")
-    return rented.selectExpr(*_PAIR, "store_id", in_training).distinct()
+    stores = F.expr("collect_set(if(in_training, store_id, NULL)) AS stores")
+    rented = lookup(rentals, copies, "inventory_id").selectExpr(*_PAIR, "store_id", in_training)
+    return rented.groupBy(_PAIR).agg(F.max("in_training").alias("in_training"), stores)
 
 
 def _chain_chart(seen: DataFrame) -> DataFrame:
@@ -101,10 +102,9 @@ def _chain_chart(seen: DataFrame) -> DataFrame:
 
 def _store_shares(training: DataFrame) -> DataFrame:
     """The same share within each store, as `store_share`."""
-    local = training.where("store_id IS NOT NULL")
-    per_film = local.groupBy("store_id", "film_id").count()
-    per_store = local.groupBy("store_id").agg(F.count("*").alias("total"))
-    both = lookup(per_film, materialize(per_store), "store_id", skew_of=local)
+    per_film = training.groupBy("store_id", "film_id").count()
+    per_store = training.groupBy("store_id").agg(F.count("*").alias("total"))
+    both = lookup(per_film, materialize(per_store), "store_id", skew_of=training)
     return materialize(both.selectExpr("store_id", "film_id", "count / total AS store_share"))
 
 
@@ -115,7 +115,7 @@ def _customers(training: DataFrame, seen: DataFrame, k: int) -> DataFrame:
     anybody would look loyal.
     """
     films = seen.groupBy("customer_id").agg(F.count("*").alias("films"))
-    visits = training.where("store_id IS NOT NULL").groupBy("customer_id", "store_id").count()
+    visits = training.groupBy("customer_id", "store_id").count()
     usual = top_k_per_group(visits, 1, ["customer_id"], largest_first("count", "store_id"))
     return materialize(
         films.join(usual, "customer_id", "left").selectExpr(
@@ -162,22 +162,21 @@ def _read(readers: DataFrame, charts: DataFrame, *chart_key: str) -> DataFrame:
     )
 
 
-def _baseline_hits(pairs: DataFrame, chain_chart: DataFrame, k: int) -> DataFrame:
+def _baseline_hits(
+    pairs: DataFrame, chain_chart: DataFrame, customers: DataFrame, k: int
+) -> DataFrame:
     """The customers who went on to rent one of their `k` most popular unseen films.
 
     That is so if fewer than `k` unseen films stand above the best of their new ones in the chart.
+    Only the few pairs within the customer's `depth` can matter, and one pass picks those out.
     """
-    placed = lookup(pairs, chain_chart, "film_id")
-    best_new = (
-        placed.groupBy("customer_id")
-        .agg(
-            F.expr("min(if(in_training, NULL, position)) AS best"),
-            F.count_if("in_training").alias("films"),
-        )
-        .where(f"films > 0 AND best <= films + {k}")
-    )
+    rows = pairs.select(*_PAIR, "in_training", F.xxhash64(*_PAIR).alias("pair"))
+    places = chain_chart.select("film_id", "position"), customers.select("customer_id", "depth")
+    placed = materialize(lookup_many(rows, "pair", places).where("position <= depth"))
+    new = placed.where("NOT in_training")
+    best_new = new.groupBy("customer_id").agg(F.min("position").alias("best"))
     return (
-        lookup(placed.where("in_training"), materialize(best_new), "customer_id", skew_of=pairs)
+        lookup(placed, best_new, "customer_id")
         .groupBy("customer_id", "best")
         .agg(F.expr("count_if(position < best) AS seen_above"))
         .where(f"best - seen_above <= {k}")

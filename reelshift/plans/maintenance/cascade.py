@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelshift.errors import VerificationFailed
 from reelshift.model import Layout, foreign_key
 from reelshift.operators.frames import count_as, table_totals
-from reelshift.operators.keys import orphans, parent_keys
+from reelshift.operators.keys import children, orphans, parent_keys
 from reelshift.operators.skew import lookup
 from reelshift.plans.migration.loader import Migration
 from reelshift.sources import Table
@@ -111,8 +111,7 @@ class Cascade:
         if parent is None:
             return self._condemn(rows).where(_IS_DOOMED)
         link = foreign_key(layout.name, parent.name)
-        gone = parent_keys(self.deleted(parent), link)
-        return rows.select(link.column).distinct().join(gone, link.column, "left_semi")
+        return children(rows.select(link.column), self.deleted(parent), link)
 
     def _verify(self) -> None:
         counts = ((t.name, count_as(self._survivors(t), "survivors")) for t in self.chain)

@@ -3,9 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelshift.jobs import JOBS
-from reelshift.model import COPIED_TABLES, COUNTRY, FILM_ACTOR, RENTAL
+from reelshift.model import COPIED_TABLES, COUNTRY, FILM_ACTOR, RENTAL, SOURCE_TABLES
 from reelshift.plans.migration.extracts import extract
 from reelshift.sources import open_source
 from reelshift.sources.change_log import net_rows_of
@@ -65,3 +66,20 @@ def test_changes_are_filtered_in_the_files_and_netted_before_the_shuffle(source)
     assert "EqualTo(table_name,rental)" in plan
     assert "password" not in columns_read(plan, "change_log")
     assert any(step.endswith("Aggregate") for step in steps_above_scan(plan, "change_log"))
+
+
+@pytest.mark.parametrize("job", ["rentals_by_customer", "prune_orphans", "cascade_store_closures"])
+def test_all_actions_of_a_job_together_read_the_rentals_at_most_twice(spark, source, job):
+    rentals = source["rental"].withColumns(
+        {key: F.expr(f"if(rental_id % 3 = 0, 1, {key})") for key in RENTAL.values}
+    )
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    tables = {name: source[name] for name in SOURCE_TABLES}
+    JOBS[job](spark, tables | {"rental": rentals.mapInArrow(count, rentals.schema)}).collect()
+    assert 1 <= read.value / rentals.count() <= 2

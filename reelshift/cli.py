@@ -128,12 +128,16 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
+    flag = f"--{name.replace('_', '-')}"
+    if default is False:
+        command.add_argument(flag, action="store_true")
+        return
     is_list = isinstance(default, tuple)
     values = default if is_list else (default,)
     readers = {date: date.fromisoformat, Layout: target_table, type(None): str}
     shown = " ".join(value.name if isinstance(value, Layout) else str(value) for value in values)
     command.add_argument(
-        f"--{name.replace('_', '-')}",
+        flag,
         type=readers.get(type(values[0]), type(values[0])),
         nargs="+" if is_list else None,
         default=default,

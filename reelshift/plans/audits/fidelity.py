@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from reelshift.functions.money import through_float
 from reelshift.functions.text import code_label, flag_label
 from reelshift.model import RENTAL, TOTAL
-from reelshift.operators.changes import DELETED
 from reelshift.operators.compare import compare_by_key
 from reelshift.operators.profile import profile_columns
-from reelshift.scratch import materialize
-from reelshift.sources import SourceLike, TargetLike, open_source, open_target
-from reelshift.sources.change_log import net_rows_of
+from reelshift.plans.maintenance.keyed_writes import apply_changes
+from reelshift.plans.migration.loader import Migration
+from reelshift.sources import SourceLike, TargetLike, open_source
 
 LARGE_TABLES = ("rental", "payment", "inventory", "rental_customer", "address")
 
@@ -60,16 +59,13 @@ def reconcile_rentals(
 ) -> DataFrame:
     """List the rentals on which source and target disagree, with the columns that differ.
 
-    Where the target holds no rentals yet, the comparison is with those that it will hold once it
-    has taken the writes in the change log. Only the keys in the log can differ then.
+    Both sides are always compared whole. Where the target holds no rentals yet, a trial target in
+    scratch space is loaded, takes the writes in the change log, and stands in for it.
     """
-    tables = open_source(spark, source)
-    original = tables["rental"].select(*RENTAL.columns)
-    stored = open_target(spark, target).table(RENTAL)
-    if stored.is_loaded:
-        changed = stored.read()
-    else:
-        changes = materialize(net_rows_of(tables["change_log"], RENTAL, "put", "delete"))
-        original = original.join(changes, "rental_id", "left_semi")
-        changed = changes.where(~F.col(DELETED))
-    return compare_by_key(original, changed, RENTAL.key).where("status <> 'equal'")
+    migration = Migration(spark, source, target)
+    if not migration.target.table(RENTAL).is_loaded:
+        migration = Migration(spark, migration.source)
+        apply_changes(migration, RENTAL)
+    original = migration.source.require("rental", RENTAL.columns)
+    compared = compare_by_key(original, migration.current(RENTAL), RENTAL.key)
+    return compared.where("status <> 'equal'")

@@ -1,12 +1,14 @@
 """Finding broken references, since the target enforces none."""
 
+from collections.abc import Iterable
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelshift.model import FILM, FOREIGN_KEYS, Layout, foreign_key
-from reelshift.operators.frames import count_as, labelled, stack, table_totals
+from reelshift.operators.frames import count_as, labelled, stack, table_totals, without_nulls
 from reelshift.operators.keys import audit_foreign_keys, children
 from reelshift.operators.skew import lookup
 from reelshift.plans.maintenance.purge import (
@@ -17,6 +19,7 @@ from reelshift.plans.maintenance.purge import (
 )
 from reelshift.plans.migration.loader import Migration
 from reelshift.plans.views import with_film
+from reelshift.session import side_by_side
 from reelshift.sources import SourceLike, TargetLike, open_source
 
 
@@ -31,9 +34,9 @@ def check_references(spark: SparkSession, source: SourceLike) -> DataFrame:
 def check_orphan_rentals(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The rentals whose copy is gone (`missing_copy`) or whose copy's film is (`missing_film`)."""
     tables = open_source(spark, source)
-    films = tables["film"].selectExpr("film_id", "true AS has_film")
-    copies = with_film(tables["inventory"].select("inventory_id", "film_id"), films, "left")
-    rentals = tables["rental"].select("rental_id", "inventory_id").where("inventory_id IS NOT NULL")
+    films = labelled(tables.require("film", ["film_id"]), has_film=True)
+    copies = with_film(tables.require("inventory", ["inventory_id", "film_id"]), films, "left")
+    rentals = without_nulls(tables.require("rental", ["rental_id", "inventory_id"]), "inventory_id")
     reason = F.when(F.col("has_copy").isNull(), "missing_copy").when(
         F.col("film_id").isNotNull() & F.col("has_film").isNull(), "missing_film"
     )
@@ -76,28 +79,31 @@ def check_none_remaining(
 
     The doomed keys are fixed at the start, apart from the purge's own record, so a rental is still
     found when its copy and film have gone. The keys that remain are listed in the tables
-    `remaining_<table>_<stage>`, for the start and for the stage that writes that table.
+    `remaining_<table>_<stage>`, for all three tables at every stage.
     """
     migration = Migration(spark, source, target)
 
     def list_keys(layout: Layout, stage: int, rows: DataFrame) -> DataFrame:
         return migration.target.save(f"remaining_{layout.name}_{stage}", rows.select(*layout.key))
 
-    remaining = {FILM: list_keys(FILM, 0, migration.current(FILM).where(is_short(minutes)))}
+    doomed = {FILM: list_keys(FILM, 0, migration.current(FILM).where(is_short(minutes)))}
     for parent, layout in pairwise(FILM_CHAIN):
         rows, link = migration.current(layout), foreign_key(layout.name, parent.name)
-        remaining[layout] = list_keys(layout, 0, children(rows, remaining[parent], link))
+        doomed[layout] = list_keys(layout, 0, children(rows, doomed[parent], link))
 
-    def findings(stage: int) -> DataFrame:
+    def check(layout: Layout, stage: int) -> DataFrame:
+        rows = migration.current(layout).join(doomed[layout], [*layout.key], "left_semi")
+        return list_keys(layout, stage, rows)
+
+    def findings(stage: int, remaining: Iterable[DataFrame]) -> DataFrame:
         counts = table_totals(
             *((t.name, count_as(migration.current(t), "table_rows")) for t in FILM_CHAIN),
-            *((t.name, count_as(remaining[t], "remaining")) for t in FILM_CHAIN),
+            *((t.name, count_as(keys, "remaining")) for t, keys in zip(FILM_CHAIN, remaining)),
         )
         return labelled(counts, stage=stage)
 
-    stages = [findings(0)]
-    for stage, layout in enumerate(short_film_purge(migration, minutes).stages(), start=1):
-        rows = migration.current(layout).join(remaining[layout], [*layout.key], "left_semi")
-        remaining[layout] = list_keys(layout, stage, rows)
-        stages.append(findings(stage))
+    stages = [findings(0, doomed.values())]
+    for stage, _ in enumerate(short_film_purge(migration, minutes).stages(), start=1):
+        checks = [partial(check, layout, stage) for layout in FILM_CHAIN]
+        stages.append(findings(stage, side_by_side(spark, checks)))
     return stack(stages).withColumn("any_remaining", F.col("remaining") > 0)

@@ -14,9 +14,20 @@ from reelshift.sources import SourceLike, Table, TargetLike, open_source, open_t
 
 
 class Migration:
-    """A source together with the target that is its copy."""
-
-    def __init__(self, spark: SparkSession, source: SourceLike, target: TargetLike = None):
+    """A source together with the target that is its copy.
+
+    With `overwrite`, a load replaces whole tables instead of writing into them by key.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: SourceLike,
+        target: TargetLike = None,
+        *,
+        overwrite: bool = False,
+    ):
+        self._overwrite = overwrite
         self.spark = spark
         self.source = open_source(spark, source)
         self.target = open_target(spark, target)
@@ -53,8 +64,8 @@ class Migration:
 
         If the last run stopped midway, this finishes it and leaves its complete tables alone.
         """
-        run = self.target.run("migration")
-        layouts = self._with_ledger(layouts)
+        run = self.target.run("overwrite" if self._overwrite else "migration")
+        layouts = _with_ledger(layouts)
         unfinished = [layout for layout in layouts if not run.wrote(self.target.table(layout))]
         self.load_together(unfinished, run.note, workers)
         run.finish()
@@ -66,7 +77,7 @@ class Migration:
 
         All are planned first, so a missing source table or column fails before any is written.
         """
-        layouts = self._with_ledger(layouts)
+        layouts = _with_ledger(layouts)
         plans = [partial(extracts.extract, self.source, layout) for layout in layouts]
         planned = dict(zip(layouts, side_by_side(self.spark, plans, workers)))
         written = {}
@@ -87,17 +98,19 @@ class Migration:
         side_by_side(self.spark, writes, workers)
         return written
 
-    def _with_ledger(self, layouts: Sequence[Layout]) -> list[Layout]:
-        """Once the target has the exact ledger, it is loaded whenever the payments are."""
-        if PAYMENT in layouts and self.target.table(PAYMENT_LEDGER).is_loaded:
-            return list(dict.fromkeys([*layouts, PAYMENT_LEDGER]))
-        return list(layouts)
-
     def _write(self, layout: Layout, rows: DataFrame, note: dict | None) -> DataFrame:
         table = self.target.table(layout)
         table.create()
         if layout in UUID_KEYED_TABLES:
             self.target.save(f"rejected_{layout.name}", extracts.rejected(self.source, layout))
+        if self._overwrite:
+            table.replace(rows, note)
+            return table.read()
         if table.is_loaded:
             rows = new_or_changed(rows, table.read(), layout.key)
         return table.upsert(rows, note)
+
+
+def _with_ledger(layouts: Sequence[Layout]) -> list[Layout]:
+    """The exact ledger is loaded whenever the payments are."""
+    return list(dict.fromkeys([*layouts, PAYMENT_LEDGER] if PAYMENT in layouts else layouts))

@@ -7,19 +7,25 @@ from pyspark.sql import functions as F
 
 from reelshift.model import COPIED_TABLES, TARGET_TABLES, UUID_KEYED_TABLES, Layout
 from reelshift.operators.compare import checksum
-from reelshift.operators.frames import count_as, table_totals
+from reelshift.operators.frames import count_as, labelled, table_totals
 from reelshift.plans.migration.extracts import extract
 from reelshift.plans.migration.loader import Migration
 from reelshift.sources import SourceLike, TargetLike
 
 
-def migrate_all(spark: SparkSession, source: SourceLike, target: TargetLike = None) -> DataFrame:
+def migrate_all(
+    spark: SparkSession, source: SourceLike, target: TargetLike = None, *, overwrite: bool = False
+) -> DataFrame:
     """Load all 15 target tables: twelve copies, the customer list and the two rental summaries.
 
+    The exact amounts of the payments are kept beside them, so that every report can then run on
+    the target alone. Rows are written by key; `overwrite` also drops those that the source no
+    longer yields, such as the count of a title that was changed.
+
     Returns each table's `row_count` as read back, and how many source rows it had to reject.
     Started again after a failure, it goes on where it stopped.
     """
-    migration = Migration(spark, source, target)
+    migration = Migration(spark, source, target, overwrite=overwrite)
     migration.run(TARGET_TABLES)
     stored = migration.target
     return table_totals(
@@ -94,22 +100,20 @@ def verify_migration(
 ) -> DataFrame:
     """Say for each target table whether it `matches` the source, by row count and checksum.
 
-    This finds the tables worth comparing row by row without joining the two sides. Tables that the
-    target lacks are loaded first.
+    This finds the tables worth comparing row by row without joining the two sides, and it writes
+    nothing. A table that was never loaded has null `target_rows` and does not match.
     """
     migration = Migration(spark, source, target)
-    migration.load_missing(tables)
-    figures = [
-        (layout.name, checksum(rows).toDF(f"{side}_rows", f"{side}_sum"))
-        for layout in tables
-        for side, rows in {
-            "source": extract(migration.source, layout),
-            "target": migration.current(layout),
-        }.items()
-    ]
+    figures = []
+    for layout in tables:
+        stored = migration.target.table(layout)
+        found = labelled(checksum(stored.read()), is_loaded=int(stored.is_loaded))
+        expected = checksum(extract(migration.source, layout))
+        figures.append((layout.name, expected.toDF("source_rows", "source_sum")))
+        figures.append((layout.name, found.toDF("is_loaded", "target_rows", "target_sum")))
     return table_totals(*figures).selectExpr(
         "table_name",
         "source_rows",
-        "target_rows",
-        "source_rows = target_rows AND source_sum = target_sum AS matches",
+        "if(is_loaded = 1, target_rows, NULL) AS target_rows",
+        "is_loaded = 1 AND source_rows = target_rows AND source_sum = target_sum AS matches",
     )

@@ -51,7 +51,7 @@ def migrate_payment(
 def migrate_payment_ledger(
     spark: SparkSession, source: SourceLike, target: TargetLike = None
 ) -> DataFrame:
-    """Copy the payments with exact amounts, which reports and audits on the target need."""
+    """Copy just the exact twin of the payments, which reports and audits on the target read."""
     return Migration(spark, source, target).load(model.PAYMENT_LEDGER).read()
 
 

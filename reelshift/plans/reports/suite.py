@@ -12,7 +12,7 @@ from reelshift.operators.ranking import number_rows
 from reelshift.plans.migration.loader import Migration
 from reelshift.plans.reports import business
 from reelshift.session import side_by_side
-from reelshift.sources import SourceLike, TargetLike
+from reelshift.sources import SourceLike, Target, TargetLike
 
 _TABLES_READ = (
     model.RENTAL,
@@ -50,24 +50,28 @@ _SECTIONS = {
 }
 
 
-def write_reports(migration: Migration) -> list[DataFrame]:
-    """Store each report as the table `report_<name>`, loading first what the target lacks."""
-    spark, target = migration.spark, migration.target
-    migration.load_missing(_TABLES_READ)
+def write_report(target: Target, report: Callable[..., DataFrame]) -> DataFrame:
+    """Compute a business report from the target, and store it there as `report_<name>`."""
+    derived = {"target": target} if report in _FROM_DERIVED_TABLES else {}
+    return target.save(f"report_{report.__name__}", report(target.spark, target, **derived))
 
-    def write(report: Callable[..., DataFrame]) -> DataFrame:
-        derived = {"target": target} if report in _FROM_DERIVED_TABLES else {}
-        return target.save(f"report_{report.__name__}", report(spark, source=target, **derived))
 
-    return side_by_side(spark, [partial(write, report) for report in _SECTIONS])
+def write_reports(migration: Migration) -> list[DataFrame]:
+    """Write all nine reports, loading first what the target lacks."""
+    migration.load_missing(_TABLES_READ)
+    writes = [partial(write_report, migration.target, report) for report in _SECTIONS]
+    return side_by_side(migration.spark, writes)
 
 
 def report_suite(spark: SparkSession, source: SourceLike, target: TargetLike = None) -> DataFrame:
     """Run the nine business reports on the migrated tables, and store each as a table of its own.
 
     Returns all their lines as one overview: the `report`, the line's `position` in it, the `item`
-    that it is about and its `value`. Money comes from the payment ledger, so sums are exact.
+    that it is about and its `value`. Money comes from the payment ledger, so sums are exact. A
+    target that `migrate_all` has loaded is enough, and can be given in place of the source.
     """
+    if target is None and isinstance(source, Target):
+        target = source
     reports = write_reports(Migration(spark, source, target))
     lines = stack(
         report.selectExpr(

@@ -28,7 +28,7 @@ def insert_cities_by_country_name(
 
     Returns every request with its `outcome`. `no_key` and `unknown_country` are rejected, and a
     request is `superseded` if a later valid one has the same city id. The others have `replaced`
-    a city or `inserted` a new one.
+    a city of the source or `inserted` a new one, so a repeated run reports the same.
     """
     migration = Migration(spark, source, target)
     requests = _requests(migration.source, "city", "put", ["city_id", "city", "country"])
@@ -36,7 +36,7 @@ def insert_cities_by_country_name(
     accepted, rejected = _screen(migration.target, "city_requests", requests, reason)
 
     city = migration.loaded(CITY)
-    existing = city.read().selectExpr("city_id", "true AS existed")
+    existing = migration.source.require("city", CITY.key).selectExpr("city_id", "true AS existed")
     winners = _latest(accepted.withColumn("winner", F.col("change_id")), CITY, "winner")
     city.upsert(winners)
 

@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelshift.errors import UnknownCountry, VerificationFailed
-from reelshift.model import ADDRESS, CITY, INVENTORY, STORE
+from reelshift.model import ADDRESS, CITY, INVENTORY, STORE, Layout
 from reelshift.operators.frames import labelled, single_row, stack
 from reelshift.plans.maintenance.openings import with_country_id, write_openings
 from reelshift.plans.migration.loader import Migration
 from reelshift.sources import SourceLike, TargetLike
 from reelshift.sources.change_log import CHANGE_ORDER
 
+_STORE_AUDIT = Layout(
+    "inventory_store_audit", (), {"phase": "string", "store_id": "bigint", "copies": "bigint"}
+)
+
 
 @dataclass(frozen=True)
 class NewStore:
@@ -43,23 +47,28 @@ def relocate_inventory(migration: Migration, store_id: int) -> DataFrame:
     """Give every copy the store `store_id`, and make sure that all of them arrived.
 
     Returns the `copies` per `store_id` in the `phase` before and after, which are also kept in
-    the table `inventory_store_audit`.
+    the table `inventory_store_audit`. Repeating a move leaves that record of where the stock was.
     """
     before = migration.current(INVENTORY)
-    inventory = migration.target.table(INVENTORY)
-    inventory.replace(before.withColumn("store_id", F.lit(store_id)))
+    inventory, audit = map(migration.target.table, (INVENTORY, _STORE_AUDIT))
+    note, has_arrived = {"store_id": store_id}, F.col("store_id").eqNullSafe(store_id)
+
+    def per_store(rows: DataFrame, phase: str) -> DataFrame:
+        return labelled(rows.groupBy("store_id").agg(F.count("*").alias("copies")), phase=phase)
+
+    is_repeat = audit.note == note and inventory.is_loaded and before.where(~has_arrived).isEmpty()
+    if not is_repeat:
+        audit.replace(per_store(before, "before"), note)
+        inventory.replace(before.withColumn("store_id", F.lit(store_id)))
 
-    phases = stack([labelled(before, phase="before"), labelled(inventory.read(), phase="after")])
-    counts = phases.groupBy("phase", "store_id").agg(F.count("*").alias("copies"))
-    audit = migration.target.save("inventory_store_audit", counts)
     is_before, copies = F.col("phase") == "before", F.col("copies")
-    owned, arrived = audit.agg(
-        F.sum(F.when(is_before, copies)),
-        F.sum(F.when(~is_before & (F.col("store_id") == store_id), copies)),
-    ).first()
-    if owned != arrived:
+    phases = audit.read().where(is_before), per_store(inventory.read(), "after")
+    audit.replace(stack(phases), note)
+    totals = F.sum(F.when(is_before, copies)), F.sum(F.when(~is_before & has_arrived, copies))
+    owned, arrived = audit.read().agg(*totals).first()
+    if owned != arrived and not is_repeat:
         raise VerificationFailed(f"{arrived} of {owned} copies are in store {store_id}")
-    return audit
+    return audit.read()
 
 
 def audit_inventory_stores(
@@ -82,11 +91,14 @@ def move_stock_to_new_store(
 ) -> DataFrame:
     """Open a store with its city and address, then move every copy there.
 
-    Staff and customers keep their stores. Returns each copy with its old and new store, and with
-    the address, city and country that the target now gives for the new one.
+    Staff and customers keep their stores. Returns each copy with its store in the source and its
+    new one, and with the address, city and country that the target now gives for the latter.
     """
     migration = Migration(spark, source, target)
-    before = migration.current(INVENTORY)
+    copies = migration.source.require("inventory", ["inventory_id", "film_id", "store_id"])
+    if migration.target.table(INVENTORY).is_loaded:
+        stocked = migration.current(INVENTORY).drop("store_id")
+        copies = stocked.join(copies.drop("film_id"), "inventory_id", "left")
     open_store(migration, store)
     relocate_inventory(migration, store.store_id)
 
@@ -95,5 +107,5 @@ def move_stock_to_new_store(
         (key,) = layout.key
         (row,) = migration.current(layout).where(F.col(key) == place[key]).collect()
         place[onward] = row[onward]
-    copies = before.selectExpr("inventory_id", "film_id", "store_id AS old_store_id")
+    copies = copies.withColumnRenamed("store_id", "old_store_id")
     return copies.withColumns({name: F.lit(value).cast("bigint") for name, value in place.items()})

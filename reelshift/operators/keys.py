@@ -10,6 +10,9 @@ from reelshift.operators.frames import stack, sums_by_number, without_nulls
 from reelshift.operators.skew import lookup, lookup_many
 from reelshift.scratch import materialize
 
+_MAX_PUSHED_KEYS = 1000
+_SMALL_PAGES = {"parquet.page.row.count.limit": 1000}
+
 
 def resolve_ids(
     rows: DataFrame, parent: DataFrame, natural_key: Sequence[str], id_column: str
@@ -19,6 +22,20 @@ def resolve_ids(
     return lookup(rows, ids, natural_key, "left")
 
 
+def sorted_copy(rows: DataFrame, *order: str) -> DataFrame:
+    """A scratch copy in a total `order`, so that a filter on its first column skips most pages."""
+    return materialize(rows.orderBy(*order), _SMALL_PAGES)
+
+
+def narrowed(keys: DataFrame, column: str) -> Column:
+    """A filter that lets a scan skip what a join with `keys` on `column` would drop anyway.
+
+    It names the keys if they are few, and passes every row if they would touch most pages.
+    """
+    values = [row[0] for row in keys.select(column).take(_MAX_PUSHED_KEYS + 1)]
+    return F.col(column).isin(values) if len(values) <= _MAX_PUSHED_KEYS else F.lit(True)
+
+
 def parent_keys(parent: DataFrame, link: ForeignKey, *columns: Column | str) -> DataFrame:
     """The parent's keys under the name that the child has for them, and any further `columns`."""
     return parent.select(F.col(link.parent_key).alias(link.column), *columns)

@@ -1,10 +1,9 @@
 """The whole workflow from one entry point."""
 
-import logging
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame, SparkSession
-
-from reelshift.model import ADDRESS, CITY, PAYMENT_LEDGER, STAFF, STORE, TARGET_TABLES
+from reelshift.model import ADDRESS, CITY, STAFF, STORE, TARGET_TABLES
 from reelshift.operators.frames import count_as, table_totals
 from reelshift.plans.maintenance.passwords import rotate_staff_passwords
 from reelshift.plans.maintenance.purge import FILM_CHAIN, SHORT_FILM_MINUTES, short_film_purge
@@ -13,8 +12,6 @@ from reelshift.plans.migration.loader import Migration
 from reelshift.plans.reports.suite import write_reports
 from reelshift.sources import SourceLike, TargetLike
 
-log = logging.getLogger(__name__)
-
 _MAINTAINED = (STAFF, CITY, ADDRESS, STORE, *FILM_CHAIN)
 
 
@@ -30,39 +27,57 @@ def migrate_report_maintain(
     """Migrate, report, set passwords, move the stock to a new store, and purge the short films.
 
     The reports are written before anything changes. The move and the purge are verified in the
-    target, and the first stage that fails stops the run with its error.
+    target, and the first stage that fails stops the run with its error. Started again, the run
+    goes on at that stage, or at an earlier one whose arguments have changed.
 
     Returns, for each table that the maintenance touches, the rows that it had after the load, the
     keys that it gained and lost since, and the rows that it has at the end.
     """
     migration = Migration(spark, source, target)
-
-    def census(name: str) -> list[tuple[str, DataFrame]]:
-        return [(table.name, count_as(migration.current(table), name)) for table in _MAINTAINED]
-
-    log.info("migrating into %s", migration.target.path)
-    migration.run([*TARGET_TABLES, PAYMENT_LEDGER])
-    loaded = census("rows_loaded")
-
-    log.info("writing the reports")
-    write_reports(migration)
-
-    log.info("setting passwords")
-    rotate_staff_passwords(spark, migration.source, migration.target, password_file=password_file)
-
-    log.info("moving the stock to store %d", store.store_id)
-    open_store(migration, store)
-    relocate_inventory(migration, store.store_id)
-    # So far keys were only added, and from here on they are only deleted.
-    peak = census("rows_at_peak")
-
-    log.info("purging films shorter than %d minutes", minutes)
-    short_film_purge(migration, minutes).run()
-
-    return table_totals(*loaded, *peak, *census("rows_final")).selectExpr(
-        "table_name",
-        "rows_loaded",
-        "rows_at_peak - rows_loaded AS rows_added",
-        "rows_at_peak - rows_final AS rows_deleted",
-        "rows_final",
-    )
+    run = migration.target.run("workflow")
+
+    def census() -> dict[str, int]:
+        counts = ((table.name, count_as(migration.current(table), "rows")) for table in _MAINTAINED)
+        return dict(table_totals(*counts).collect())
+
+    def migrate() -> dict[str, int]:
+        migration.run(TARGET_TABLES)
+        return census()
+
+    def report() -> None:
+        write_reports(migration)
+
+    def set_passwords() -> None:
+        rotate_staff_passwords(
+            spark, migration.source, migration.target, password_file=password_file
+        )
+
+    def move_stock() -> dict[str, int]:
+        open_store(migration, store)
+        relocate_inventory(migration, store.store_id)
+        return census()
+
+    def purge() -> dict[str, int]:
+        short_film_purge(migration, minutes).run()
+        return census()
+
+    loaded = run.stage("migrating", migrate)
+    run.stage("writing the reports", report)
+    run.stage(f"setting passwords from {password_file or 'the change log'}", set_passwords)
+    # Up to this census keys are only added, and from there on they are only deleted.
+    peak = run.stage(f"moving the stock to {store}", move_stock)
+    final = run.stage(f"purging films shorter than {minutes} minutes", purge)
+    run.finish()
+
+    def line(name: str) -> Column:
+        figures = {
+            "rows_loaded": loaded[name],
+            "rows_added": peak[name] - loaded[name],
+            "rows_deleted": peak[name] - final[name],
+            "rows_final": final[name],
+        }
+        counts = (F.lit(figure).cast("bigint").alias(column) for column, figure in figures.items())
+        return F.struct(F.lit(name).alias("table_name"), *counts)
+
+    lines = F.array(*(line(table.name) for table in _MAINTAINED))
+    return spark.range(1, numPartitions=1).select(F.inline(lines))

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from reelshift.model import ADDRESS, INVENTORY, PAYMENT, PAYMENT_LEDGER, RENTAL, STAFF, Layout
 from reelshift.operators.changes import DELETED, patched_rows
 from reelshift.operators.frames import count_as, table_totals
+from reelshift.operators.keys import narrowed
 from reelshift.plans.migration.loader import Migration
+from reelshift.scratch import materialize
 from reelshift.session import side_by_side
 from reelshift.sources import SourceLike, TargetLike
 from reelshift.sources.change_log import changed_keys, net_patches_of, net_rows_of, read_log
@@ -106,8 +108,9 @@ def lookup_rentals_by_key(
 ) -> DataFrame:
     """Fetch the rentals that the log is about to touch, and say for each key if it was `found`."""
     migration = Migration(spark, source, target)
-    keys = changed_keys(migration.source["change_log"], RENTAL)
-    hits = migration.current(RENTAL).join(keys, "rental_id", "left_semi")
+    keys = materialize(changed_keys(read_log(migration.source, RENTAL.key), RENTAL))
+    rentals = migration.current(RENTAL).where(narrowed(keys, "rental_id"))
+    hits = rentals.join(keys, "rental_id", "left_semi")
     return keys.join(hits.withColumn("hit", F.lit(True)), "rental_id", "left").select(
         "rental_id", F.col("hit").isNotNull().alias("found"), *RENTAL.values
     )

@@ -12,8 +12,9 @@ time. No file is ever deleted here.
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import lru_cache
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ from reelshift.sources.journal import Journal
 
 log = logging.getLogger(__name__)
 
+T = TypeVar("T")
+
 # Changes are folded into the rows once they outgrow both this size and this share of the rows.
 FOLD_ABOVE_BYTES = 8 * 2**20
 FOLD_ABOVE_SHARE = 0.25
@@ -160,7 +163,10 @@ class Table:
             return f"{value} AS `{column}`"
 
         name = f"{layout.name}-{uuid.uuid4().hex}"
-        writer = rows.selectExpr(*map(conformed, layout.columns)).write
+        rows = rows.selectExpr(*map(conformed, layout.columns))
+        # In files sorted by key, Parquet's statistics let a filter on a few keys skip most pages.
+        order = [*partition_by, *self.layout.key]
+        writer = (rows.sortWithinPartitions(order) if order else rows).write
         writer.parquet(self._data / name, partitionBy=list(partition_by))
         return name
 
@@ -178,16 +184,32 @@ class Run:
     def __init__(self, journal: Journal, job: str):
         self._journal = journal
         if journal.latest.get("finished", True):
-            journal.append(run=f"{job}-{uuid.uuid4().hex}", attempt=1, finished=False)
+            journal.append(run=f"{job}-{uuid.uuid4().hex}", attempt=1, finished=False, stages=[])
         else:
             journal.append(attempt=journal.latest["attempt"] + 1)
             log.info("resuming %s, attempt %d", job, journal.latest["attempt"])
         self.note = {"run": journal.latest["run"], "attempt": journal.latest["attempt"]}
+        self._stages: list[list] = []
 
     def wrote(self, table: Table) -> bool:
         """Whether this run completed the table, and nothing has written to it since."""
         return table.note.get("run") == self.note["run"]
 
+    def stage(self, name: str, action: Callable[[], T]) -> T:
+        """Do the next stage, unless an earlier attempt got past it by the same stages.
+
+        What `action` returns is kept as JSON, so a later attempt gets it back.
+        """
+        done = self._journal.latest.get("stages", [])[len(self._stages) :]
+        if done and done[0][0] == name:
+            log.info("%s: done already", name)
+            self._stages.append(done[0])
+        else:
+            log.info("%s", name)
+            self._stages.append([name, action()])
+            self._journal.append(stages=self._stages)
+        return self._stages[-1][1]
+
     def finish(self) -> None:
         self._journal.append(finished=True)
 

@@ -9,12 +9,14 @@ from reelshift.plans.analytics import (
     catalogue,
     customers,
     estimates,
+    history,
     recommendations,
     segments,
     stores,
 )
 from reelshift.plans.audits import bookings, closures, fidelity, integrity, pruning, waves
 from reelshift.plans.maintenance import (
+    closings,
     keyed_writes,
     openings,
     passwords,
@@ -22,8 +24,8 @@ from reelshift.plans.maintenance import (
     relocation,
     summaries,
 )
-from reelshift.plans.migration import dumps, publish, pushdown, runs, tables
-from reelshift.plans.reports import ad_hoc, business, cross_checks, export, suite
+from reelshift.plans.migration import dumps, publish, pushdown, renumbering, runs, tables
+from reelshift.plans.reports import accounts, ad_hoc, business, cross_checks, export, suite
 from reelshift.streaming import replication, totals
 
 Job = Callable[..., DataFrame]
@@ -51,6 +53,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         tables.materialize_customer_list,
         tables.materialize_title_counts,
         tables.materialize_category_counts,
+        renumbering.renumber_keys,
         pushdown.extract_columns,
         pushdown.count_rentals_in_database,
         dumps.export_dump,
@@ -59,6 +62,8 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
     ),
     "Reports": (
         suite.report_suite,
+        accounts.migrate_then_report_money,
+        accounts.account_for_money,
         business.inventory_total,
         business.films_per_store,
         business.top_actors,
@@ -93,6 +98,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         passwords.update_existing_passwords,
         openings.insert_cities_by_country_name,
         openings.open_stores,
+        closings.close_stores,
         relocation.move_stock_to_new_store,
         relocation.audit_inventory_stores,
         purge.purge_manifest,
@@ -126,6 +132,8 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         stores.top_titles_per_store,
         catalogue.rank_all_titles,
         catalogue.films_by_actor,
+        catalogue.materialize_film_catalogue,
+        history.inventory_history,
         customers.rentals_by_customer,
         customers.overdue_rentals,
         customers.revenue_by_place,
@@ -138,6 +146,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
     ),
     "Streams": (
         replication.stream_replicate_rentals,
+        replication.stream_replicate_inventory,
         replication.stream_customer_list,
         totals.stream_revenue_per_staff,
         totals.stream_category_counts,

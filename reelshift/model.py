@@ -147,6 +147,18 @@ TITLE_COUNTS = _table("film_rental_count_by_title", "title", title="string", ren
 CATEGORY_COUNTS = _table(
     "category_rental_count", "category_name", category_name="string", rental_count="bigint"
 )
+FILM_CATALOGUE = _table(
+    "film_catalogue",
+    "film_id",
+    film_id="bigint",
+    title="string",
+    category_names="array<string>",
+    actors="array<struct<actor_id:bigint,first_name:string,last_name:string>>",
+    copies="bigint",
+    stores="bigint",
+    rental_count="bigint",
+)
+LIVE_CATEGORY_COUNTS = CATEGORY_COUNTS.renamed("live_category_rental_count")
 
 # A 32-bit float loses cents on large amounts, so whatever sums or corrects money uses this twin.
 PAYMENT_LEDGER = PAYMENT.renamed("payment_ledger").with_columns(amount=AMOUNT)

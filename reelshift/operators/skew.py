@@ -59,7 +59,7 @@ def hot_key_tests(rows: DataFrame, hashes: Mapping[str, str]) -> dict[str, Colum
 def hot_key_test(
     rows: DataFrame, key: Sequence[str], other: DataFrame | None = None
 ) -> Column | None:
-    """A condition for the hot values of one key, which also fits `other`; None if there are none."""
+    """A condition for the hot values of a key, which also fits `other`; None if there are none."""
     return hot_key_tests(rows, {"key": key_hash(key, rows, other)}).get("key")
 
 

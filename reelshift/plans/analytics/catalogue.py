@@ -1,14 +1,16 @@
 """Views of the film catalogue."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelshift.functions.ids import uuid_to_id
-from reelshift.model import ACTOR, FILM, FILM_ACTOR
+from reelshift.model import ACTOR, FILM, FILM_ACTOR, FILM_CATALOGUE
+from reelshift.operators.compare import new_or_changed
 from reelshift.operators.ranking import largest_first, number_rows
 from reelshift.operators.skew import lookup
 from reelshift.plans import views
 from reelshift.plans.migration.loader import Migration
-from reelshift.sources import SourceLike, TargetLike, open_source
+from reelshift.sources import Source, SourceLike, TargetLike, open_source, open_target
 
 
 def rank_all_titles(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -37,3 +39,50 @@ def films_by_actor(spark: SparkSession, source: SourceLike, target: TargetLike =
     return lookup(roles, actors, "actor_uuid", "left", skew_of=links).select(
         *links.columns, "title", "first_name", "last_name"
     )
+
+
+def materialize_film_catalogue(
+    spark: SparkSession, source: SourceLike, target: TargetLike = None
+) -> DataFrame:
+    """Store each film with its categories, cast, stock and rentals in one row of `film_catalogue`.
+
+    Both lists are sorted, free of repeats and never null; an actor who is missing has no name.
+    `stores` counts the different stores of the film's `copies`. Loading again writes only the films
+    that have changed.
+    """
+    tables = open_source(spark, source)
+    names = "coalesce(sort_array(array_distinct(array_compact(categories.name))), array())"
+    rows = (
+        tables.require("film", ["film_id", "title", "categories"])
+        .selectExpr("film_id", "title", f"{names} AS category_names")
+        .join(_casts(tables), "film_id", "left")
+        .join(_stock(tables), "film_id", "left")
+        .withColumn("actors", F.expr("coalesce(actors, array())"))
+        .fillna(0, ["copies", "stores", "rental_count"])
+    )
+    table = open_target(spark, target).table(FILM_CATALOGUE)
+    table.create()
+    table.upsert(new_or_changed(rows, table.read(), FILM.key) if table.is_loaded else rows)
+    return table.read()
+
+
+def _casts(tables: Source) -> DataFrame:
+    links = tables.require("film_actor", FILM_ACTOR.columns)
+    actors = tables.require("actor", ["actor_id", "first_name", "last_name"])
+    roles = lookup(links.distinct(), actors, "actor_id", "left", skew_of=links)
+    cast = F.sort_array(F.collect_list(F.struct(*actors.columns)))
+    return roles.groupBy("film_id").agg(cast.alias("actors"))
+
+
+def _stock(tables: Source) -> DataFrame:
+    per_copy = views.rentals_per(tables.require("rental", ["inventory_id"]), "inventory_id")
+    return (
+        tables.require("inventory", ["inventory_id", "store_id", "film_id"])
+        .join(per_copy, "inventory_id", "left")
+        .groupBy("film_id")
+        .agg(
+            F.count("*").alias("copies"),
+            F.count_distinct("store_id").alias("stores"),
+            F.sum("rental_count").alias("rental_count"),
+        )
+    )

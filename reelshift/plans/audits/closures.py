@@ -17,8 +17,8 @@ from reelshift.plans.audits.store_chains import (
 )
 from reelshift.scratch import materialize
 from reelshift.session import side_by_side
-from reelshift.sources import SourceLike, open_source
-from reelshift.sources.change_log import changed_keys
+from reelshift.sources import Source, SourceLike, open_source
+from reelshift.sources.change_log import changed_keys, read_log
 
 
 def cascade_store_closures(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -28,8 +28,17 @@ def cascade_store_closures(spark: SparkSession, source: SourceLike) -> DataFrame
     table, its key as `row_id`, and its `depth`: the fewest references to a closed store.
     """
     tables = open_source(spark, source)
-    closed = labelled(changed_keys(tables["change_log"], STORE, "delete"), distance=0)
-    stores = tables["store"].join(closed, "store_id", "left")
+    return doomed_rows(tables, closed_stores(tables))
+
+
+def closed_stores(source: Source) -> DataFrame:
+    """The distinct `store_id` of the stores that the log closes."""
+    return changed_keys(read_log(source, STORE.key), STORE, "delete")
+
+
+def doomed_rows(tables: Source, store_ids: DataFrame) -> DataFrame:
+    """The `table_name`, `row_id` and `depth` of these stores and of all that depends on them."""
+    stores = tables["store"].join(labelled(store_ids, distance=0), "store_id", "left")
     doomed = {"store": distances_down_the_chains(stores, tables["staff"])}
 
     def dependants(name: str) -> DataFrame:
@@ -38,6 +47,6 @@ def cascade_store_closures(spark: SparkSession, source: SourceLike) -> DataFrame
 
     # Once written out, these have a known size, and small ones spare the transactions a shuffle.
     writes = [partial(materialize, dependants(name)) for name in STORE_MEMBERS]
-    doomed |= dict(zip(STORE_MEMBERS, side_by_side(spark, writes)))
+    doomed |= dict(zip(STORE_MEMBERS, side_by_side(stores.sparkSession, writes)))
     doomed |= {name: dependants(name) for name in TRANSACTIONS}
     return stack(listed(name, rows, "int(distance) AS depth") for name, rows in doomed.items())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelshift.functions.money import money_text, total_or_zero
 from reelshift.functions.text import lenient_name
-from reelshift.model import CATEGORY_COUNTS, CUSTOMER_LIST, TITLE_COUNTS
+from reelshift.model import CATEGORY_COUNTS, CUSTOMER_LIST, LIVE_CATEGORY_COUNTS, TITLE_COUNTS
 from reelshift.operators.frames import count_as
 from reelshift.operators.ranking import largest_first, top_k
 from reelshift.plans.migration.loader import Migration
@@ -24,7 +24,7 @@ def inventory_total(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 def films_per_store(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The number of different films that each store has copies of."""
-    inventory = open_source(spark, source)["inventory"]
+    inventory = open_source(spark, source).require("inventory", ["store_id", "film_id"])
     return inventory.groupBy("store_id").agg(F.count_distinct("film_id").alias("film_count"))
 
 
@@ -32,10 +32,11 @@ def top_actors(spark: SparkSession, source: SourceLike, *, k: int = 10) -> DataF
     """The actors with the most films. One who is missing from `actor` appears without a name."""
     tables = open_source(spark, source)
     films = F.count_distinct("film_id").alias("film_count")
-    counts = tables["film_actor"].groupBy("actor_id").agg(films)
+    counts = tables.require("film_actor", ["actor_id", "film_id"]).groupBy("actor_id").agg(films)
     leaders = top_k(counts, k, largest_first("film_count", "actor_id"))
     # Both broadcast sides have at most k rows, so the actor table is scanned and never shuffled.
-    names = tables["actor"].join(F.broadcast(leaders), "actor_id", "left_semi")
+    actors = tables.require("actor", ["actor_id", "first_name", "last_name"])
+    names = actors.join(F.broadcast(leaders), "actor_id", "left_semi")
     return (
         leaders.join(F.broadcast(names), "actor_id", "left")
         .select("position", "actor_id", "first_name", "last_name", "film_count")
@@ -46,8 +47,9 @@ def top_actors(spark: SparkSession, source: SourceLike, *, k: int = 10) -> DataF
 def revenue_per_staff(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The money that each staff member took, refunds deducted, as a number and as text."""
     tables = open_source(spark, source)
+    payments = tables.require("payment", ["staff_id", "amount"])
     return (
-        with_revenue(tables["staff"], tables["payment"], "staff_id")
+        with_revenue(tables.require("staff", ["staff_id"]), payments, "staff_id")
         .select("staff_id", total_or_zero("revenue").alias("revenue"))
         .withColumn("revenue_text", money_text("revenue"))
     )
@@ -55,14 +57,18 @@ def revenue_per_staff(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 def top_renters(spark: SparkSession, source: SourceLike, *, k: int = 10) -> DataFrame:
     """The customer ids with the most rentals. Rentals without a customer compete as one group."""
-    counts = rentals_per(open_source(spark, source)["rental"], "customer_id")
+    rentals = open_source(spark, source).require("rental", ["customer_id"])
+    counts = rentals_per(rentals, "customer_id")
     return top_k(counts, k, largest_first("rental_count", "customer_id"))
 
 
 def top_spenders(spark: SparkSession, source: SourceLike, *, k: int = 10) -> DataFrame:
     """The customers who spent the most, with their name and home store."""
     tables = open_source(spark, source)
-    customers = with_revenue(tables["rental_customer"], tables["payment"], "customer_id").select(
+    named = ["customer_id", "first_name", "last_name", "store_id"]
+    people = tables.require("rental_customer", named)
+    payments = tables.require("payment", ["customer_id", "amount"])
+    customers = with_revenue(people, payments, "customer_id").select(
         "customer_id",
         lenient_name().alias("name"),
         "store_id",
@@ -82,8 +88,13 @@ def top_films(
 def top_categories(
     spark: SparkSession, source: SourceLike, target: TargetLike = None, *, k: int = 3
 ) -> DataFrame:
-    """The most rented categories, from the stored category summary, made first if need be."""
-    summary = Migration(spark, source, target).loaded(CATEGORY_COUNTS).read()
+    """The most rented categories, from the stored category summary, made first if need be.
+
+    Where `stream_category_counts` keeps live counts in the target, those are read instead.
+    """
+    migration = Migration(spark, source, target)
+    live = migration.target.table(LIVE_CATEGORY_COUNTS)
+    summary = (live if live.is_loaded else migration.loaded(CATEGORY_COUNTS)).read()
     return top_k(summary, k, largest_first("rental_count", "category_name"))
 
 

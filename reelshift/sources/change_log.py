@@ -44,10 +44,15 @@ def net_rows_of(log: DataFrame, layout: Layout, *ops: str) -> DataFrame:
     return latest_per_key(changes, layout.key, CHANGE_ORDER)
 
 
-def net_patches_of(log: DataFrame, layout: Layout, columns: Sequence[str], *ops: str) -> DataFrame:
-    """What the puts, patches and deletes of each key do to `columns`, as one patch."""
+def net_patches_of(
+    log: DataFrame, layout: Layout, columns: Sequence[str], *ops: str, per: Sequence[str] = ()
+) -> DataFrame:
+    """What the puts, patches and deletes of each key do to `columns`, as one patch.
+
+    With `per`, a key gets one patch for each value of those columns of the log.
+    """
     writes = {column: (F.col("op") == "put") | sets_column(column) for column in columns}
-    return net_patches(_keyed(log, layout, ops), layout.key, CHANGE_ORDER, writes)
+    return net_patches(_keyed(log, layout, ops), [*layout.key, *per], CHANGE_ORDER, writes)
 
 
 def _keyed(log: DataFrame, layout: Layout, ops: Sequence[str]) -> DataFrame:

@@ -8,12 +8,13 @@ writes the net result for the keys it touched, which is safe to repeat.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelshift.model import ADDRESS, CUSTOMER, CUSTOMER_LIST, RENTAL
+from reelshift.model import ADDRESS, CUSTOMER, CUSTOMER_LIST, INVENTORY, RENTAL
 from reelshift.operators.changes import DELETED, patched_rows
+from reelshift.operators.keys import narrowed, sorted_copy
 from reelshift.operators.skew import lookup
 from reelshift.plans import views
 from reelshift.plans.migration.loader import Migration
-from reelshift.scratch import materialized
+from reelshift.scratch import discard, materialized
 from reelshift.sources import SourceLike, TargetLike
 from reelshift.sources.change_log import net_patches_of, net_rows_of
 from reelshift.streaming.runner import Pace, run_stream
@@ -31,29 +32,57 @@ def stream_replicate_rentals(
     return rental.read()
 
 
+def stream_replicate_inventory(
+    spark: SparkSession, source: SourceLike, target: TargetLike = None, *, pace: Pace = Pace()
+) -> DataFrame:
+    """Keep the migrated inventory current from the puts, patches and deletes in the change log.
+
+    The state knows for each column when it was last set, so a late patch still lands on those that
+    no newer change has touched. A patch of an absent copy creates it with the rest null.
+    """
+    migration = Migration(spark, source, target)
+    log = migration.source.stream("change_log", pace.files_per_batch)
+    inventory = migration.loaded(INVENTORY)
+
+    def merge(batch: DataFrame, _batch_number: int) -> None:
+        with materialized(batch) as patches:
+            copies = inventory.read().where(narrowed(patches, "inventory_id"))
+            inventory.upsert(patched_rows(copies, patches, INVENTORY.key))
+
+    patches = net_patches_of(log, INVENTORY, INVENTORY.values, "put", "patch", "delete")
+    run_stream(patches, merge, migration.target, INVENTORY.name, pace)
+    return inventory.read()
+
+
 def stream_customer_list(
     spark: SparkSession, source: SourceLike, target: TargetLike = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the stored customer list current from the address patches in the change log.
 
     Each batch rewrites only the customers who live at a patched address. They enter or leave the
-    list as that address comes to reach a country or ceases to. Returns the names and places.
+    list as that address comes to reach a country or ceases to. Addresses and customers are sorted
+    by address once at the start, so that a small batch reads only a few pages of either. Returns
+    the names and places.
     """
     migration = Migration(spark, source, target)
     tables = migration.source
     log = tables.stream("change_log", pace.files_per_batch)
     customer_list = migration.loaded(CUSTOMER_LIST)
-    customers = tables["rental_customer"].select(*CUSTOMER.columns)
+    people = tables.require("rental_customer", CUSTOMER.columns)
+    customers = sorted_copy(people, "address_id", "customer_id")
+    known = sorted_copy(tables.require("address", [*ADDRESS.columns, "phone"]), "address_id")
 
     def relist(batch: DataFrame, _batch_number: int) -> None:
         # The patches are used twice, but the state that they come from must be updated only once.
         with materialized(batch) as patches:
-            addresses = patched_rows(tables["address"], patches, ADDRESS.key)
+            is_patched = narrowed(patches, "address_id")
+            addresses = patched_rows(known.where(is_patched), patches, ADDRESS.key)
             located = views.located_addresses(addresses, tables["city"], "left")
-            residents = lookup(customers, located, "address_id")
+            residents = lookup(customers.where(is_patched), located, "address_id")
             flagged = residents.withColumn(DELETED, F.col("country").isNull())
             customer_list.upsert(views.customer_list_rows(flagged, DELETED))
 
     patches = net_patches_of(log, ADDRESS, ["address", "postal_code", "city_id"], "patch")
     run_stream(patches, relist, migration.target, CUSTOMER_LIST.name, pace)
+    discard(customers, known)
     return customer_list.read().drop("notes", "sid")

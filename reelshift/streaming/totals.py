@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelshift.functions.money import total_or_zero
 from reelshift.functions.times import to_hour
-from reelshift.model import CATEGORY_COUNTS, RENTAL, TOTAL, Layout
+from reelshift.model import LIVE_CATEGORY_COUNTS, RENTAL, TOTAL, Layout
 from reelshift.operators.frames import labelled, without_nulls
 from reelshift.operators.skew import lookup
 from reelshift.plans import views
@@ -28,7 +28,6 @@ CHANGE_VOLUME = Layout(
     ("hour_start", "table_name", "op"),
     {"hour_start": "timestamp_ntz", "table_name": "string", "op": "string", "changes": "bigint"},
 )
-LIVE_CATEGORY_COUNTS = CATEGORY_COUNTS.renamed("live_category_rental_count")
 RENTALS_WITHOUT_FILM = RENTAL.renamed("rentals_without_film")
 
 

@@ -3,6 +3,7 @@ import pytest
 from reelshift.scratch import release_scratch
 from reelshift.session import build_session
 from tests.awkward import awkward_tables
+from tests.shop import shop_tables
 from tests.support import NO_BROADCASTS, settings, write_source
 
 
@@ -31,6 +32,11 @@ def awkward_source(tmp_path_factory):
     return write_source(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def shop_source(tmp_path_factory):
+    return write_source(tmp_path_factory.mktemp("shop"), **shop_tables())
+
+
 @pytest.fixture(scope="session")
 def bare_source(tmp_path_factory):
     """Empty tables, but for the one city without which no store can be opened."""

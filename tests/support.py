@@ -36,10 +36,16 @@ _SPARK_TYPES = {
     "TIMESTAMP": "timestamp_ntz",
     "VARCHAR[]": "array<string>",
     "BIGINT[]": "array<bigint>",
+    "INTEGER[]": "array<int>",
+    "STRUCT(actor_id BIGINT, first_name VARCHAR, last_name VARCHAR)[]": (
+        "array<struct<actor_id:bigint,first_name:string,last_name:string>>"
+    ),
 }
 
 
 def sample_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -90,9 +96,13 @@ def sql_rows(source: str, sql: str) -> list[tuple]:
 def bag(rows: DataFrame | Sequence[Sequence]) -> Counter:
     """Rows as a multiset, for comparing them in any order."""
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
-    return Counter(
-        tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in rows
-    )
+    return Counter(map(_frozen, rows))
+
+
+def _frozen(value: object) -> object:
+    if isinstance(value, dict):
+        value = list(value.values())
+    return tuple(map(_frozen, value)) if isinstance(value, list | tuple) else value
 
 
 def assert_rows(actual: DataFrame | Sequence, expected: DataFrame | Sequence) -> None:
@@ -112,6 +122,15 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the file scans of the plan yield, once filters have skipped what they can."""
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = [leaves.apply(index) for index in range(leaves.size())]
+    for scan in scans:
+        scan.executeColumnar().count()
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def largest_share(rows: DataFrame) -> float:
     """The share of the rows that the fullest partition holds."""
     sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())

@@ -3,27 +3,46 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from reelshift.jobs import JOBS
 from reelshift.sql import equivalent_sql, sql_path
-from tests.support import NO_BROADCASTS, assert_matches_sql, executed_plan, sample_folder
+from tests.support import NO_BROADCASTS, assert_matches_sql, sample_folder
 
 STATED = [name for name, job in JOBS.items() if sql_path(job).exists()]
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+def assert_scalable(rows):
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not [step for step in UNSCALABLE if step in plan]
+
+
 def check(spark, name, source, settings):
     session = spark.newSession()
     for setting, value in settings.items():
         session.conf.set(setting, value)
     result = JOBS[name](session, source)
-    plan = executed_plan(result)
-    assert not [step for step in UNSCALABLE if step in plan]
+    assert_scalable(result)
     assert_matches_sql(result, source, equivalent_sql(JOBS[name]))
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, awkward_source, bare_source):
+def checked_writes():
+    """Hold the plan of everything that a job writes to the same rules as that of its result."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, *arguments, **options):
+        assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, awkward_source, bare_source, checked_writes):
     """The selected comparisons, run side by side because each alone leaves most cores idle."""
     cases = {
         "sample": (sample_folder("sf0.01"), {}),

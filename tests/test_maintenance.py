@@ -5,15 +5,17 @@ from decimal import Decimal
 import pytest
 
 from reelshift.errors import UnknownCountry, VerificationFailed
-from reelshift.model import INVENTORY, RENTAL, TITLE_COUNTS
+from reelshift.model import FILM, INVENTORY, RENTAL, STORE, TITLE_COUNTS
 from reelshift.plans.audits.fidelity import reconcile_rentals
 from reelshift.plans.audits.integrity import check_none_remaining, check_orphan_rentals
 from reelshift.plans.maintenance import keyed_writes, openings, purge, relocation, summaries
+from reelshift.plans.maintenance.cascade import Cascade
+from reelshift.plans.maintenance.closings import close_stores
 from reelshift.plans.maintenance.passwords import update_existing_passwords
 from reelshift.plans.migration import tables
 from reelshift.plans.migration.loader import Migration
 from reelshift.sources import Table, Target
-from tests.support import assert_rows, change, table
+from tests.support import assert_rows, bag, change, table
 
 SHOP = {
     "film": table("film_id title length", (1, "Short", 59), (2, "Long", 60), (3, "Odd", None)),
@@ -65,6 +67,12 @@ def test_reconciliation_looks_at_the_target_as_it_stands(spark, make_source, tar
     assert_rows(reconcile_rentals(spark, source, target), missing)
 
 
+def test_reconciliation_notices_a_merge_that_loses_untouched_rows(spark, make_source, monkeypatch):
+    source = make_source(**SHOP, change_log=[change(1, "rental", "delete", rental_id=3)])
+    monkeypatch.setattr("reelshift.sources.target.merge_rows", lambda rows, *_: rows.limit(0))
+    assert reconcile_rentals(spark, source).count() == len(SHOP["rental"])
+
+
 def test_only_valid_city_requests_reach_the_target(spark, make_source, target):
     log = [
         change(1, "city", "put", city_id=6, city="Early", country="Orvanthia"),
@@ -94,6 +102,49 @@ def test_an_opening_keeps_the_rest_of_its_address_and_a_bad_one_writes_nothing(
     assert_rows(stored(spark, target, "rejected_store_openings", "reason"), [("no_address_id",)])
 
 
+@pytest.mark.parametrize(
+    "job, expected",
+    [
+        (relocation.move_stock_to_new_store, [(10, 1, 8, 3, 999, 999, 2)]),
+        (
+            openings.insert_cities_by_country_name,
+            [(5, 5, "New", 2, "replaced"), (6, 6, "New", 2, "inserted")],
+        ),
+    ],
+)
+def test_a_repeat_returns_and_leaves_the_same(spark, make_source, target, job, expected):
+    log = [change(n, "city", "put", city_id=n, city="New", country="Orvanthia") for n in (5, 6)]
+    inventory = table("inventory_id film_id store_id", (10, 1, 8))
+    source, states = make_source(city=CITIES, inventory=inventory, change_log=log), []
+    for _ in range(2):
+        assert_rows(job(spark, source, target), expected)
+        states.append({n: bag(stored(spark, target, n)) for n in Target(spark, target).names()})
+    assert states[0] == states[1]
+
+
+def test_a_stopped_closure_is_finished_and_then_changes_nothing(spark, shop_source, target):
+    crashing = Target(spark, target)
+    Migration(spark, shop_source, crashing).load(STORE).replace = lambda *_: 1 / 0
+    with pytest.raises(ZeroDivisionError):
+        close_stores(spark, shop_source, crashing)
+    # The manager through whom store 2 is doomed has gone, so only the record still knows of it.
+    assert_rows(stored(spark, target, "staff", "staff_id"), [(3,)])
+
+    finished = close_stores(spark, shop_source, target).collect()
+    assert Target(spark, target)["rental"].version == crashing["rental"].version
+    assert_rows(stored(spark, target, "store"), [(4, 404, 3)])
+    assert_rows(stored(spark, target, "payment", "payment_id"), [(4,), (5,)])
+    assert_rows(close_stores(spark, shop_source, target), finished)
+    assert stored(spark, target, "closure_deleted_keys").count() == 18
+
+
+def test_a_closure_that_misses_a_table_is_noticed(spark, shop_source):
+    faulty = Migration(spark, shop_source)
+    faulty.load(RENTAL).replace = lambda *_: None
+    with pytest.raises(VerificationFailed, match="left rows behind in rental$"):
+        close_stores(spark, shop_source, faulty.target)
+
+
 def test_an_unknown_country_stops_the_move_before_any_write(spark, make_source, target):
     store = relocation.NewStore(country="orvanthia")
     with pytest.raises(UnknownCountry):
@@ -159,9 +210,27 @@ def test_deleting_from_the_catalogue_alone_records_the_films(spark, make_source,
 def test_the_keys_that_remain_are_listed(spark, make_source, target):
     check_none_remaining(spark, make_source(**SHOP), target)
     assert_rows(stored(spark, target, "remaining_rental_0"), [(1,), (2,)])
+    assert_rows(stored(spark, target, "remaining_rental_2"), [(1,), (2,)])
     assert stored(spark, target, "remaining_rental_3").isEmpty()
 
 
+def test_a_film_that_comes_back_during_a_later_stage_is_found(spark, make_source, monkeypatch):
+    stages = Cascade.stages
+
+    def with_a_relapse(cascade):
+        film = cascade._migration.loaded(FILM)
+        whole = film.read()
+        for layout in stages(cascade):
+            purged = film.read()
+            film.replace(whole if layout is INVENTORY else purged)
+            yield layout
+            film.replace(purged)
+
+    monkeypatch.setattr(Cascade, "stages", with_a_relapse)
+    films = check_none_remaining(spark, make_source(**SHOP)).where("table_name = 'film'")
+    assert_rows(films.select("stage", "remaining"), [(0, 1), (1, 0), (2, 1), (3, 0)])
+
+
 def test_a_refresh_drops_the_titles_that_a_purge_took(spark, make_source, target):
     source = make_source(**SHOP)
     tables.materialize_title_counts(spark, source, target)

@@ -5,14 +5,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
-from reelshift.errors import MissingColumns
-from reelshift.model import COPIED_TABLES, FILM_ACTOR, INVENTORY, STORE, TARGET_TABLES
+from reelshift.errors import MissingColumns, TooManyIds
+from reelshift.model import CITY, COPIED_TABLES, FILM_ACTOR, INVENTORY, RENTAL, STORE, TARGET_TABLES
+from reelshift.plans.audits.integrity import check_orphan_rentals, check_references
 from reelshift.plans.maintenance.keyed_writes import upsert_payments
 from reelshift.plans.migration import runs, tables
+from reelshift.plans.migration.loader import Migration
 from reelshift.plans.migration.publish import load_wide_column_store
+from reelshift.plans.migration.renumbering import renumber_keys
+from reelshift.plans.reports import business
+from reelshift.plans.reports.suite import report_suite
 from reelshift.sources import Target
 from reelshift.sources.wide_column import Keyspace
 from tests.awkward import TIMES
+from tests.shop import HUGE
 from tests.support import assert_rows, table
 
 STORES = "store_id manager_staff_id address_id"
@@ -44,14 +50,72 @@ def test_the_exact_ledger_follows_a_reload_of_the_payments(spark, make_source, t
     assert_rows(Target(spark, target)["payment_ledger"].read(), [(1, None, None, amount)])
 
 
-def test_verification_notices_a_single_changed_value(spark, make_source, target):
-    copies = table("inventory_id", (1,))
-    tables.migrate_store(spark, make_source(store=table(STORES, (1, 5, None))), target)
-    source = make_source(store=table(STORES, (1, None, 5)), inventory=copies)
+def test_verification_notices_all_damage_and_writes_nothing(spark, make_source, target):
+    loaded = make_source(store=table(STORES, (1, 5, None)), rental=table("rental_id", (1,)))
+    Migration(spark, loaded, target).run([STORE, RENTAL, CITY])
+    source = make_source(store=table(STORES, (1, None, 5)), rental=table("rental_id", (1,), (2,)))
+    files = sorted(Path(target).rglob("*"))
+    verdicts = runs.verify_migration(spark, source, target, tables=[STORE, RENTAL, CITY, INVENTORY])
+    mismatches = [("store", 1, 1, False), ("rental", 2, 1, False), ("inventory", 0, None, False)]
+    assert_rows(verdicts, [*mismatches, ("city", 0, 0, True)])
+    assert sorted(Path(target).rglob("*")) == files
+
+
+def test_reports_and_audits_need_only_the_migrated_target(spark, shop_source, target):
+    assert runs.migrate_all(spark, shop_source, target).count() == 15
+    lines = report_suite(spark, Target(spark, target)).where("report = 'staff_revenue'")
+    assert_rows(lines.select("item", "value"), [("1", HUGE), ("2", 5), ("3", 0)])
+    audit = check_references(spark, Target(spark, target)).where("child_table = 'payment'")
+    assert_rows(audit.select("child_column", "orphan_rows"), [("customer_id", 1), ("staff_id", 1)])
+
+
+def test_only_an_overwrite_drops_a_vanished_title(spark, make_source, target):
+    def source(title):
+        return make_source(
+            film=table("film_id title", (1, title)),
+            inventory=table("inventory_id film_id", (1, 1)),
+            rental=table("rental_id inventory_id", (1, 1), (2, 1)),
+        )
+
+    tables.materialize_title_counts(spark, source("Old"), target)
+    reloaded = tables.materialize_title_counts(spark, source("New"), target)
+    assert_rows(reloaded, [("Old", 2), ("New", 2)])
+    runs.migrate_all(spark, source("New"), target, overwrite=True)
+    assert_rows(Target(spark, target)["film_rental_count_by_title"].read(), [("New", 2)])
+
+
+def test_a_missing_column_fails_just_the_jobs_that_use_it(spark, make_source):
+    source = make_source()
+    for name, column in {"payment": "amount", "rental": "inventory_id"}.items():
+        file = Path(source) / f"{name}.parquet" / "first.parquet"
+        pq.write_table(pq.read_table(file).drop_columns(column), file)
+    with pytest.raises(MissingColumns, match="payment lacks amount"):
+        business.revenue_per_staff(spark, source)
+    with pytest.raises(MissingColumns, match="rental lacks inventory_id"):
+        check_orphan_rentals(spark, source)
+    with pytest.raises(AnalysisException, match="inventory_id"):
+        check_references(spark, source)
+    assert business.top_renters(spark, source).isEmpty()
+
+
+def test_renumbering_keeps_matches_broken_references_and_repeats(spark, shop_source, target):
+    with pytest.raises(TooManyIds, match="more than 6 different values of rental_id"):
+        renumber_keys(spark, shop_source, target, largest_id=6)
+    assert Target(spark, target).names() == []
+    rows = renumber_keys(spark, shop_source, target, largest_id=7)
     assert_rows(
-        runs.verify_migration(spark, source, target, tables=[STORE, INVENTORY]),
-        [("store", 1, 1, False), ("inventory", 1, 1, True)],
+        rows.where("table_name = 'store' OR old_id >= 30 OR (table_name, old_id) = ('actor', 3L)"),
+        [
+            ("store", 1, 1, [1, 1]),
+            ("store", 2, 2, [2, 2]),
+            ("store", 4, 3, [4, 3]),
+            ("inventory", 30, 4, [3, None]),
+            ("rental", 2**40, 7, [5, None, 3]),
+            ("actor", 3, 3, []),
+        ],
     )
+    links = Target(spark, target)["renumbered_film_actor"].read()
+    assert_rows(links, [(1, 1), (1, 1), (2, 1), (2, 2), (2, 4), (4, 3)])
 
 
 def test_negative_ids_are_kept_apart(spark, make_source, target):

@@ -8,15 +8,18 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reelshift.plans.reports.business import top_categories
 from reelshift.sources import Table, Target
 from reelshift.sql import equivalent_sql
 from reelshift.streaming import replication, totals
 from reelshift.streaming.runner import Pace
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, assert_rows, change, table, write_table
+from tests.shop import shop_tables
+from tests.support import assert_matches_sql, assert_rows, change, rows_scanned, table, write_table
 
 STREAMED = {
     replication.stream_replicate_rentals: "change_log",
+    replication.stream_replicate_inventory: "change_log",
     replication.stream_customer_list: "change_log",
     totals.stream_change_volume: "change_log",
     totals.stream_revenue_per_staff: "payment",
@@ -61,6 +64,47 @@ def test_a_late_put_does_not_bring_back_a_deleted_rental(spark, make_source, tar
     assert_rows(rentals, [(2, None, None, None)])
 
 
+def test_late_inventory_changes_land_only_where_nothing_newer_did(spark, make_source, target):
+    def patch(number, copy, **values):
+        values |= {"inventory_id": copy, "set_columns": [*values]}
+        return change(number, "inventory", "patch", **values)
+
+    inventory = table("inventory_id store_id film_id", (1, 1, 1), (2, 2, 2))
+    log = [patch(8, 1, store_id=8), patch(9, 2, store_id=9)]
+    source = make_source(inventory=inventory, change_log=log)
+    first = replication.stream_replicate_inventory(spark, source, target)
+    assert_rows(first, [(1, 8, 1), (2, 9, 2)])
+    late = [patch(1, 1, store_id=5, film_id=5), change(2, "inventory", "delete", inventory_id=2)]
+    deliver(source, "change_log", "late", late)
+    restarted = replication.stream_replicate_inventory(spark, source, target)
+    assert_rows(restarted, [(1, 8, 5), (2, 9, None)])
+
+
+def test_the_category_report_follows_the_stream(spark, make_source, target):
+    source = make_source(**shop_tables())
+    assert top_categories(spark, source, target).first() == (1, "Drama", 6)
+    deliver(source, "rental", "more", table("rental_id inventory_id", (8, 20), (9, 20)))
+    totals.stream_category_counts(spark, source, target)
+    assert top_categories(spark, source, target).first() == (1, "Action", 7)
+
+
+def test_a_small_batch_reads_few_addresses_and_customers(spark, make_source, monkeypatch):
+    source = make_source(
+        address=[{"address_id": n * 7919 % 20_000} for n in range(20_000)],
+        rental_customer=[{"customer_id": n, "address_id": n * 31 % 20_000} for n in range(20_000)],
+        change_log=[change(n, "address", "patch", address_id=n) for n in (5, 17_000)],
+    )
+    upsert, scanned = Table.upsert, []
+
+    def measure_and_upsert(self, rows, note=None):
+        scanned.append(rows_scanned(rows))
+        return upsert(self, rows, note)
+
+    monkeypatch.setattr(Table, "upsert", measure_and_upsert)
+    replication.stream_customer_list(spark, source)
+    assert 0 < scanned[-1] < 5000
+
+
 def test_rentals_that_reach_no_film_are_kept_apart(spark, make_source, target):
     source = make_source(
         film=[{"film_id": 1}],

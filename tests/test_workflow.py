@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 
 from reelshift import cli
 from reelshift.jobs import JOBS
-from reelshift.model import SOURCE_TABLES, TARGET_TABLES
+from reelshift.model import RENTAL, SOURCE_TABLES, TARGET_TABLES
 from reelshift.plans.audits.integrity import check_references
 from reelshift.plans.audits.pruning import prune_orphans
 from reelshift.plans.end_to_end import migrate_report_maintain
@@ -83,6 +83,26 @@ def test_the_target_shows_every_change(finished):
     assert_rows(finished["store"].read().where("store_id = 3"), [(3, 1, 999)])
 
 
+def test_a_crash_in_the_purge_restarts_at_the_purge(spark, shop_source, target):
+    crashing = Target(spark, target)
+    crashing.table(RENTAL).replace_except = lambda *_: 1 / 0
+    with pytest.raises(ZeroDivisionError):
+        migrate_report_maintain(spark, shop_source, crashing)
+    versions = {name: crashing[name].version for name in crashing.names()}
+
+    grown = [(name, 3, 1, 0, 4) for name in ("city", "address", "store")]
+    purged = [("film", 3, 0, 1, 2), ("inventory", 4, 0, 1, 3), ("rental", 7, 0, 2, 5)]
+    balance = migrate_report_maintain(spark, shop_source, target)
+    assert_rows(balance, [("staff", 3, 0, 0, 3), *grown, *purged])
+    resumed = Target(spark, target)
+    assert [name for name in versions if resumed[name].version != versions[name]] == ["rental"]
+
+
+def test_a_switch_is_off_unless_it_is_named():
+    assert not cli.parse_arguments(["migrate_all", "--source", "x"]).overwrite
+    assert cli.parse_arguments(["migrate_all", "--source", "x", "--overwrite"]).overwrite
+
+
 def test_a_pruned_extract_is_sound_and_loses_no_row(spark, awkward_source, target):
     prune_orphans(spark, awkward_source, target)
     source, output = open_source(spark, awkward_source), Target(spark, target)

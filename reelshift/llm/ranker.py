@@ -16,7 +16,7 @@ from reelshift.llm.text_features import describe_texts
 from reelshift.llm.words import map_texts
 from reelshift.operators.ranking import number_rows
 from reelshift.operators.skew import lookup
-from reelshift.scratch import materialize, materialized
+from reelshift.scratch import discard, materialize, materialized
 
 PASS_SCORE = 0.7
 
@@ -116,8 +116,11 @@ def fit_preferences(differences: np.ndarray, penalty: float = 1e-4) -> np.ndarra
 
 def _draw_examples(docs: DataFrame, marks: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
     """The features of at most `most` labelled documents, and whether each is good."""
-    draw = F.xxhash64("doc_id")
-    drawn = marks.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(draw).limit(most)
+    labelled = materialize(marks.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    # Thinning the rows first spares the final cut from receiving that many from every task.
+    likely = labelled.where(draw * labelled.count() <= 2 * most + 100)
+    drawn = likely.orderBy(draw).limit(most)
     features = map_texts(
         lambda texts: pa.array(list(describe_texts(texts)), pa.list_(pa.float64())),
         "text",
@@ -130,6 +133,7 @@ def _draw_examples(docs: DataFrame, marks: DataFrame, most: int) -> tuple[np.nda
     )
     with materialized(described.distinct()) as stored:
         examples = stored.orderBy(draw, "features").limit(most).toArrow()
+    discard(labelled)
     width = describe_texts(pa.array([""])).shape[1]
     matrix = examples["features"].combine_chunks().flatten().to_numpy().reshape(-1, width)
     return matrix, examples["quality"].to_numpy() == 1

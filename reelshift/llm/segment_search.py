@@ -107,13 +107,14 @@ class _Search:
         ranks = block.ranks[block.owners]
 
         sources, steps = block.segments.probes()
-        lists, cells = (steps, numbers[sources]), block.cells[sources]
+        sought, cells = block.keys[sources] ^ steps, block.cells[sources]
+        lists = sought & 1, numbers[sources]
         costs = lengths[lists] * (highest[lists] > ranks[sources])
         step_costs = np.bincount(2 * cells + steps, costs).astype(np.int64).reshape(-1, 2)
         probed = (costs > 0) & (steps < block.segments.allocate(*step_costs.T)[cells])
         sources = sources[probed]
         probes = {
-            "key": block.keys[sources] ^ steps[probed],
+            "key": sought[probed],
             "rank": ranks[sources],
             "doc_id": block.ids[block.owners[sources]],
         }

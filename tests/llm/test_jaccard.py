@@ -48,6 +48,12 @@ def hard_rows():
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "école école"]
     # Exactly at the threshold across two size bands, and one shingle short of it.
     texts += [run_of("a", 0, 34), run_of("a", 0, 44), run_of("b", 0, 33), run_of("b", 0, 44)]
+    # Lone pairs on both sides of the threshold, many of which only a neighbourhood can find.
+    for n in range(250):
+        length = rng.randint(7, 40)
+        spare = (length - 4) // 3 + rng.choice([0, 0, 0, 1])
+        before = rng.choice([0, rng.randint(0, spare)])
+        texts += [run_of(f"e{n}x", -before, length), run_of(f"e{n}x", 0, length + spare - before)]
     # A chain in which only neighbours are similar.
     texts += [run_of("c", 9 * step, 9 * step + 80) for step in range(25)]
     # One passage in many texts, which it makes similar, nearly similar or not at all.

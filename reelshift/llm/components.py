@@ -25,8 +25,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.toDF("node", "component").where("node <> component")
     stars = links
     while True:
+        # Sorted, a task that is run again forms the same batches and so emits the same edges.
         gathered = (
-            links.select("node", F.array("component").alias("others"))
+            links.sortWithinPartitions("component", "node")
+            .select("node", F.array("component").alias("others"))
             .mapInArrow(_contract, links.schema)
             .groupBy("node")
             .agg(F.collect_set("component").alias("others"))

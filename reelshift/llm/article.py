@@ -70,9 +70,12 @@ class Page:
         self._delete(
             element
             for element in suspects
-            if _is_furniture(element) or (_seems_furniture(element) and not self._is_bulk(element))
+            if _is_furniture(element)
+            or (element not in self._with_headline and _seems_furniture(element))
         )
         self._delete(reversed(list(self._menus(wrappers | self._with_headline))))
+        headed = (e for e in suspects if e in self._with_headline and not self._is_bulk(e))
+        self._delete(filter(_seems_furniture, headed))
 
     def delete_templates(self, frequent: Collection[int], constant: Collection[int]) -> None:
         """Delete subtrees by their digests, unless nothing at all would be left.

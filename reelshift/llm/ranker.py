@@ -13,13 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelshift.llm.text_features import describe_texts
-from reelshift.llm.words import map_texts
+from reelshift.llm.words import WORD_PATTERN, map_texts, whole_text
 from reelshift.operators.ranking import number_rows
 from reelshift.operators.skew import lookup
-from reelshift.scratch import discard, materialize, materialized
+from reelshift.scratch import materialize, materialized
 
 PASS_SCORE = 0.7
 
+# Among a million words that say nothing about quality, hardly one reaches this by chance.
+_LEAST_CHI_SQUARE = 24
+
 # The share to reject is chosen from counts of all strengths in this many even steps.
 _STEPS = 20_000
 
@@ -31,6 +34,7 @@ _STRENGTH_LIMIT = 100.0
 class QualityRanker:
     """Feature `weights`, and the strength `cut` that has `reject_share` of the corpus below it."""
 
+    keywords: tuple[str, ...]
     weights: tuple[float, ...]
     cut: float = 0.0
     reject_share: float = 0.0
@@ -39,7 +43,7 @@ class QualityRanker:
         weights = np.array(self.weights)
 
         def weigh(texts: pa.Array) -> pa.Array:
-            strengths = (describe_texts(texts) * weights).sum(axis=1)
+            strengths = (describe_texts(texts, self.keywords) * weights).sum(axis=1)
             return pa.array(strengths.clip(-_STRENGTH_LIMIT, _STRENGTH_LIMIT))
 
         return map_texts(weigh, text, "double")
@@ -60,13 +64,15 @@ def rank_documents(
     reject_share: float | None = None,
     max_examples: int = 20_000,
     pairs_per_example: int = 4,
+    max_keywords: int = 64,
 ) -> tuple[QualityRanker, DataFrame]:
     """Learn a ranker from `labels` (`doc_id`, `quality` 0 or 1) and score every row of `docs`.
 
     The weights are fitted on at most `max_examples` labelled documents, drawn by a hash of their
     id, from which `pairs_per_example` times as many pairs of a good and a bad one are formed. The
-    cut is the quantile `reject_share` of the strengths of all documents. By default that share is
-    the one which disagrees with the fewest labels, so a clean corpus loses nothing.
+    features are a text's shape and its use of the `max_keywords` words that tell those examples
+    apart best. The cut is the quantile `reject_share` of the strengths of all documents. By default
+    that share is the one which disagrees with the fewest labels, so a clean corpus loses nothing.
 
     Returns the ranker, and for each row its `doc_id`, `score`, `predicted` (1 if it passes) and
     `strength`. Only the text enters a score; null is empty, and equal texts pass or fail together.
@@ -79,12 +85,14 @@ def rank_documents(
         .groupBy("doc_id")
         .agg(F.min("quality").alias("quality"))
     )
-    features, is_good = _draw_examples(docs, marks, max_examples)
+    with materialized(_draw_examples(docs, marks, max_examples)) as examples:
+        keywords = _choose_keywords(examples, max_keywords)
+        features, is_good = _describe_examples(examples, keywords, max_examples)
     differences = _pair_differences(features[is_good], features[~is_good], pairs_per_example)
     weights = tuple(fit_preferences(differences).tolist())
-    strength = QualityRanker(weights).strength("text").alias("strength")
+    strength = QualityRanker(keywords, weights).strength("text").alias("strength")
     strengths = materialize(docs.select("doc_id", strength))
-    ranker = QualityRanker(weights, *_find_cut(strengths, marks, reject_share))
+    ranker = QualityRanker(keywords, weights, *_find_cut(strengths, marks, reject_share))
     score = ranker.score(F.col("strength"))
     predicted = (score >= PASS_SCORE).cast("int").alias("predicted")
     return ranker, strengths.select("doc_id", score.alias("score"), predicted, "strength")
@@ -104,7 +112,8 @@ def fit_preferences(differences: np.ndarray, penalty: float = 1e-4) -> np.ndarra
     while pairs:
         upset = np.exp(-np.logaddexp(0, differences @ weights))
         gradient = penalty * weights - upset @ differences / pairs
-        curvature = (differences.T * (upset * (1 - upset))) @ differences / pairs
+        parts = zip(np.array_split(differences, 16), np.array_split(upset * (1 - upset), 16))
+        curvature = sum((rows.T * bends) @ rows for rows, bends in parts) / pairs
         step = np.linalg.solve(curvature + penalty * np.eye(width), gradient)
         if gradient @ step < 1e-12:
             break
@@ -114,29 +123,47 @@ def fit_preferences(differences: np.ndarray, penalty: float = 1e-4) -> np.ndarra
     return weights
 
 
-def _draw_examples(docs: DataFrame, marks: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features of at most `most` labelled documents, and whether each is good."""
+def _draw_examples(docs: DataFrame, marks: DataFrame, most: int) -> DataFrame:
+    """The `text` and `quality` of at most `most` labelled ids."""
     labelled = materialize(marks.join(docs.select("doc_id"), "doc_id", "left_semi"))
     draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
     # Thinning the rows first spares the final cut from receiving that many from every task.
     likely = labelled.where(draw * labelled.count() <= 2 * most + 100)
-    drawn = likely.orderBy(draw).limit(most)
-    features = map_texts(
-        lambda texts: pa.array(list(describe_texts(texts)), pa.list_(pa.float64())),
-        "text",
-        "array<double>",
-    )
-    described = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(drawn), "doc_id")
-        .select("doc_id", "quality", features.alias("features"))
+    texts = docs.select("doc_id", whole_text("text").alias("text"))
+    return texts.join(F.broadcast(likely.orderBy(draw).limit(most)), "doc_id")
+
+
+def _choose_keywords(examples: DataFrame, most: int) -> tuple[str, ...]:
+    """The words whose presence depends most on the label by a chi-square test, if significantly."""
+    total, rate = examples.agg(F.count("*"), F.avg("quality")).first()
+    if rate in (None, 0, 1):
+        return ()
+    words = F.array_distinct(F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0))
+    texts, good = F.count("*"), F.sum("quality")
+    variance = texts * (1 - texts / total) * rate * (1 - rate)
+    tested = (
+        examples.select("quality", F.explode(words).alias("word"))
+        .groupBy("word")
+        .agg(((good - texts * rate) ** 2 / (variance + 1)).alias("chi_square"))
+        .where(F.col("chi_square") >= _LEAST_CHI_SQUARE)
     )
-    with materialized(described.distinct()) as stored:
-        examples = stored.orderBy(draw, "features").limit(most).toArrow()
-    discard(labelled)
-    width = describe_texts(pa.array([""])).shape[1]
-    matrix = examples["features"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-    return matrix, examples["quality"].to_numpy() == 1
+    return tuple(row.word for row in tested.orderBy(F.desc("chi_square"), "word").take(most))
+
+
+def _describe_examples(
+    examples: DataFrame, keywords: tuple[str, ...], most: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features of at most `most` examples, in a fixed order, and whether each is good."""
+
+    def describe(texts: pa.Array) -> pa.Array:
+        return pa.array(list(describe_texts(texts, keywords)), pa.list_(pa.float64()))
+
+    features = map_texts(describe, "text", "array<double>").alias("features")
+    described = examples.select("doc_id", "quality", features).distinct()
+    rows = described.orderBy(F.xxhash64("doc_id"), "features").limit(most).toArrow()
+    width = describe_texts(pa.array([""]), keywords).shape[1]
+    matrix = rows["features"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+    return matrix, rows["quality"].to_numpy() == 1
 
 
 def _pair_differences(good: np.ndarray, bad: np.ndarray, pairs_per_example: int) -> np.ndarray:
@@ -144,7 +171,9 @@ def _pair_differences(good: np.ndarray, bad: np.ndarray, pairs_per_example: int)
     if not len(good) or not len(bad):
         return good[:0]
     turns = np.arange(pairs_per_example * (len(good) + len(bad)))
-    return good[turns % len(good)] - bad[np.random.default_rng(0).permutation(turns) % len(bad)]
+    differences = good[turns % len(good)]
+    differences -= bad[np.random.default_rng(0).permutation(turns) % len(bad)]
+    return differences
 
 
 def _find_cut(strengths: DataFrame, marks: DataFrame, share: float | None) -> tuple[float, float]:

@@ -1,6 +1,7 @@
-"""Figures that describe the shape of a whole text in any language, mostly between 0 and 1."""
+"""Figures that describe a whole text in any language, mostly between 0 and 1."""
 
 import string
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ _IN_CLASS = np.array([np.isin(np.arange(256), list(kind)) for kind in _BYTE_CLAS
 _WORD_SHAPES = (r"^\PL+$", r"^\P{Ll}*\p{Lu}{2}\P{Ll}*$", r"[^\pL\pN]{2}", r"^.{1,3}$", r"^.{25}")
 
 
-def describe_texts(texts: pa.Array) -> np.ndarray:
-    """A row of features for each text.
+def describe_texts(texts: pa.Array, keywords: Sequence[str]) -> np.ndarray:
+    """A row of features for each text: its shape, and how much it uses each of the `keywords`.
 
     Shares enter by their square root, which lets a linear score tell a trace of something from
     none of it. They are shrunk towards 0 for very short texts, which are weak evidence.
@@ -42,7 +43,16 @@ def describe_texts(texts: pa.Array) -> np.ndarray:
     ]
     mean_length = sums_of(words.lengths(), words.sizes) / np.maximum(words.sizes, 1)
     scales = [np.log1p(words.sizes) / 10, (words.sizes + 1) ** -0.5, np.log1p(mean_length) / 3]
-    return np.column_stack([*map(np.sqrt, shares), *scales])
+    return np.column_stack([*map(np.sqrt, shares), *scales, _keyword_rates(words, keywords)])
+
+
+def _keyword_rates(words: Words, keywords: Sequence[str]) -> np.ndarray:
+    """Occurrences per hundred words, on a logarithmic scale."""
+    width = len(keywords) + 1
+    slots = pc.index_in(words.vocabulary, pa.array(keywords, words.vocabulary.type))
+    cells = owners_of(words.sizes) * width + slots.fill_null(width - 1).to_numpy()[words.codes]
+    counts = np.bincount(cells, minlength=len(words.sizes) * width).reshape(-1, width)[:, :-1]
+    return np.log1p(100 * counts / (words.sizes[:, None] + 50)) / 3
 
 
 def _word_counts(words: Words) -> list[np.ndarray]:

@@ -48,6 +48,16 @@ def test_odd_rows_and_labels_are_scored_from_the_text_alone(spark):
     assert_rows(ranker.keep(docs).select("doc_id"), [row[:1] for row in rows if row.predicted])
 
 
+def test_texts_of_the_same_shape_are_told_apart_by_their_words(spark):
+    def text(number):
+        return prose(number, 200).replace(" and ", " win " if number % 4 else " bet ")
+
+    docs = documents(spark, [(n, text(n)) for n in range(300)])
+    ranker, scores = rank_documents(docs, labels(spark, [(n, int(n % 4 > 0)) for n in range(200)]))
+    assert set(ranker.keywords) == {"win", "bet"}
+    assert all(row.predicted == (row.doc_id % 4 > 0) for row in scores.collect())
+
+
 def test_a_given_quantile_rejects_that_share_of_all_documents(spark):
     docs, marks = documents(spark, [*GOOD, *JUNK]), labels(spark, [(0, 1), (70, 0)])
     ranker, scores = rank_documents(docs, marks, reject_share=0.4)

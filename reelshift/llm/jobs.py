@@ -132,3 +132,20 @@ def filter_urls(
     """The verdict on the URL of every page, from the rules and from the page's aliases."""
     rules = rule_table(spark, block=block, allow=allow)
     return judge_urls(read_table(spark, folder, "pages"), rules)
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        archive_pages,
+        filter_urls,
+        extract_articles,
+        judge_compression,
+        classify_quality,
+        score_language,
+        group_near_duplicates,
+        find_neighbours,
+        mix_sources,
+        digest_pieces,
+    )
+}

@@ -64,9 +64,6 @@ def add_batch(table: Table, counts: DataFrame, batch_number: int) -> None:
     elif table.note != note:
         sums = [F.sum(column).alias(column) for column in layout.values]
         table.replace(table.read().unionByName(counts).groupBy(*layout.key).agg(*sums), note)
-    else:
-        # The batch must still be computed, or the stream would not store its state for it.
-        counts.write.format("noop").mode("append").save()
 
 
 @contextmanager

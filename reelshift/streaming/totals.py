@@ -28,6 +28,12 @@ CHANGE_VOLUME = Layout(
     ("hour_start", "table_name", "op"),
     {"hour_start": "timestamp_ntz", "table_name": "string", "op": "string", "changes": "bigint"},
 )
+CHANGES_SEEN = Layout(
+    "live_changes_seen",
+    ("change_id",),
+    {"change_id": "bigint", "batch": "bigint"}
+    | {column: CHANGE_VOLUME.columns[column] for column in CHANGE_VOLUME.key},
+)
 RENTALS_WITHOUT_FILM = RENTAL.renamed("rentals_without_film")
 
 
@@ -83,23 +89,26 @@ def stream_change_volume(
 ) -> DataFrame:
     """Watch the write load: the `changes` per hour, table and kind, however often delivered.
 
-    The state remembers the first and the last batch that brought each change, and a change counts
-    in the batch where they are the same. Unlike `dropDuplicates`, this aggregate merges copies
-    before the shuffle, so a flood of one change does not land on a single task.
+    The table `live_changes_seen` records the batch that first brought each change, and a change
+    counts only in that batch. Copies are merged before the shuffle, so a flood of one change does
+    not land on a single task, and a batch looks only at the recorded ids within its own range.
     """
     output = open_target(spark, target)
-    volume, key = output.table(CHANGE_VOLUME), CHANGE_VOLUME.key
+    volume, seen, key = output.table(CHANGE_VOLUME), output.table(CHANGES_SEEN), CHANGE_VOLUME.key
     deliveries = (
         open_source(spark, source)
         .stream("change_log", pace.files_per_batch)
-        .withColumns({"hour_start": to_hour("changed_at"), "batch_time": F.current_timestamp()})
-        .groupBy("change_id", *key)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .withColumn("hour_start", to_hour("changed_at"))
+        .select("change_id", *key)
     )
 
     def add(batch: DataFrame, batch_number: int) -> None:
-        counts = batch.where("is_new").groupBy(*key).agg(F.count("*").alias("changes"))
-        add_batch(volume, counts, batch_number)
+        with materialized(batch.distinct()) as changes:
+            bounds = changes.agg(F.min("change_id"), F.max("change_id")).first()
+            is_earlier = F.col("change_id").between(*bounds) & (F.col("batch") < batch_number)
+            new = changes.join(seen.read().where(is_earlier), "change_id", "left_anti")
+            recorded = seen.upsert(labelled(new, batch=batch_number))
+        add_batch(volume, recorded.groupBy(*key).agg(F.count("*").alias("changes")), batch_number)
 
     run_stream(deliveries, add, output, CHANGE_VOLUME.name, pace)
     return volume.read()

@@ -46,7 +46,7 @@ def test_a_crash_right_after_a_write_neither_loses_nor_doubles(
 
     def publish_and_crash(self, **state):
         publish(self, **state)
-        if self.layout is not totals.RENTALS_WITHOUT_FILM:
+        if self.layout not in (totals.RENTALS_WITHOUT_FILM, totals.CHANGES_SEEN):
             raise RuntimeError("power cut")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):

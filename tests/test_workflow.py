@@ -166,7 +166,8 @@ def test_commands_describe_a_store_and_tidy_up(spark, command, make_source, targ
     where = ["--store-id", 77, "--country", "Elsewhere", "--address", "Stra\u00dfe 1"]
     command("move_stock_to_new_store", "--source", source, "--target", target, *where)
     unused = command("compact", "--target", target).split()
-    assert len(unused) == 6 and all(Path(folder).is_dir() for folder in unused)
+    names = [Path(folder).name.split("-")[0] for folder in unused if Path(folder).is_dir()]
+    assert names == sorted(["address", "city", "store"] * 2 + ["inventory_store_audit"])
     assert "Stra\u00dfe 1" in command("show", "address", "--target", target)
     assert_rows(Target(spark, target)["store"].read(), [(77, 1, 999)])
 

@@ -17,11 +17,12 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelshift.llm.arrays import group, offsets_of, reduce_groups, sort_order, spans, sums_of
-from reelshift.llm.exchange import Exchange, Fields, per_part, receive
+from reelshift.llm.exchange import BUNDLES, Exchange, Fields, per_part, receive
 from reelshift.llm.segments import Segments, ShingleSets
 from reelshift.llm.staging import stage
 from reelshift.operators.skew import lookup
@@ -31,7 +32,9 @@ from reelshift.scratch import discard
 # rank in each, and the lowest rank in both.
 _TALLIES = (np.add, np.add, np.maximum, np.maximum, np.minimum)
 
-_KEYS = "key long, rank long, doc_id long, part long"
+# A row is either one probe or a bundle of a block's holdings.
+_KEYS = f"key long, rank long, doc_id long, {BUNDLES}"
+_HOLDERS = "key long, part long, rank long"
 _LINKS = "doc_id long, other_id long, similarity double"
 
 
@@ -54,14 +57,18 @@ def search_links(
     asked = search.exchange.relay(per_part(search.ask_costs, blocks))
     replied = search.exchange.relay(per_part(search.add_costs, asked))
     keys = stage(per_part(search.allocate, blocks, replied, schema=_KEYS))
+    probes = keys.where("part IS NULL").select("key", "rank", "doc_id")
+    shard = F.shiftright("key", 1) % search.exchange.parts
+    probed = probes.select("key").distinct().withColumn("part", shard)
+    holdings = search.exchange.relay(keys.where("part IS NOT NULL").drop(*probes.columns))
     holders = (
-        keys.where("part IS NOT NULL")
+        per_part(search.find_holders, probed, holdings, schema=_HOLDERS)
         .groupBy("key")
         .agg(F.collect_list(F.struct("part", "rank")).alias("holders"))
     )
     higher = F.expr("filter(holders, holder -> holder.rank > rank).part")
     routes = (
-        lookup(keys.where("part IS NULL"), holders, "key")
+        lookup(probes, holders, "key")
         .groupBy("doc_id")
         .agg(
             F.collect_set("key").alias("probes"),
@@ -121,12 +128,15 @@ class _Search:
 
         wanted = np.flatnonzero(ranks > lowest[numbers])
         held = group(block.keys[wanted])
-        holdings = {
-            "key": block.keys[wanted[held[0]]],
-            "rank": reduce_groups(np.maximum, ranks[wanted], held),
-            "part": np.full(len(held[0]), part),
-        }
-        return pa.concat_tables([pa.table(probes), pa.table(holdings)], promote_options="default")
+        keys, tops = block.keys[wanted[held[0]]], reduce_groups(np.maximum, ranks[wanted], held)
+        holdings = self.exchange.send(part, (keys >> 1) % self.exchange.parts, [keys, tops])
+        return pa.concat_tables([pa.table(probes), holdings], promote_options="default")
+
+    def find_holders(self, _part: int, probed: pa.Table, holdings: pa.Table) -> pa.Table:
+        """For each probed key, the blocks that hold it and their highest rank under it."""
+        blocks, (keys, ranks) = receive(holdings, 2)
+        holders = pa.table({"key": keys, "part": blocks, "rank": ranks})
+        return holders.filter(pc.is_in(holders["key"], probed["key"].combine_chunks()))
 
     def verify(self, _part: int, rows: pa.Table, visitors: pa.Table) -> pa.Table:
         links = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]

@@ -23,7 +23,15 @@ from pyspark.sql import functions as F
 from reelshift.llm.arrays import group, offsets_of, reduce_groups, spans, sums_of
 from reelshift.llm.blocks import BLOCK_BYTES, BLOCKS, Block, Corpus
 from reelshift.llm.exchange import Exchange, Fields, per_part, per_row, receive
-from reelshift.llm.sharded import SHARDS, Layout, shard_records, shard_row, values_at
+from reelshift.llm.sharded import (
+    SHARDS,
+    Layout,
+    count_keys,
+    look_up,
+    shard_records,
+    shard_row,
+    values_at,
+)
 from reelshift.llm.staging import stage
 from reelshift.operators.frames import labelled, stack
 from reelshift.scratch import discard
@@ -85,7 +93,7 @@ class KatzModel:
         layouts = [Layout(self.shards, n, 3 if n < order else 1) for n in range(1, order + 1)]
         replies = []
         for n, (layout, table) in enumerate(zip(layouts, self.tables), 1):
-            found = layout.look_up(table, corpus.blocks, partial(_all_grams, n), corpus.exchange)
+            found = look_up(layout, table, corpus.blocks, partial(_all_grams, n), corpus.exchange)
             replies.append(labelled(found, n=n))
         task = partial(_score_block, layouts, self.discounts)
         return per_part(task, corpus.blocks, stack(replies), schema=_SCORES)
@@ -114,11 +122,12 @@ def fit_and_score(
         raise ValueError("order must be at least 1")
     hashed = Corpus.of(docs, learn_from, block_bytes=block_bytes)
     shards = hashed.exchange
-    vocabulary = Layout(shards, 1).count(hashed.blocks, _training_words, partial(_word_ids, shards))
+    to_ids = partial(_word_ids, shards)
+    vocabulary = count_keys(Layout(shards, 1), hashed.blocks, _training_words, to_ids)
     corpus = _encode(hashed, vocabulary, shards)
     tables, discounts = [], []
     for n in range(1, order + 1):
-        tables.append(Layout(shards, n).count(corpus.blocks, partial(_training_grams, n)))
+        tables.append(count_keys(Layout(shards, n), corpus.blocks, partial(_training_grams, n)))
         discounts.append(_find_discounts(tables[-1], max_discounted))
         if n > 1:
             unweighed, tables[-2] = tables[-2], _weigh_contexts(tables, tuple(discounts), shards)
@@ -145,9 +154,10 @@ def _encode(corpus: Corpus, vocabulary: DataFrame, shards: Exchange) -> Corpus:
         block = Block.from_row(row)
         return replace(block, vocabulary=layout.read(block.vocabulary, replies)).to_row()
 
-    ids = layout.look_up(
-        vocabulary, corpus.blocks, lambda row: Block.from_row(row).vocabulary, corpus.exchange
-    )
+    def hashes(row: pa.Table) -> Fields:
+        return Block.from_row(row).vocabulary
+
+    ids = look_up(layout, vocabulary, corpus.blocks, hashes, corpus.exchange)
     encoded = stage(per_part(with_ids, corpus.blocks, ids, schema=BLOCKS), large_rows=True)
     discard(corpus.blocks, ids)
     return replace(corpus, blocks=encoded)
@@ -224,12 +234,13 @@ def _weigh_contexts(
         weights = (freed + added) / (counts + added) / (1 - held_below / total_below)
         return shard_row(part, [*words, counts, added, np.log10(weights).view(np.int64)])
 
-    counted = suffixes.look_up(tables[-2], tables[-1], _without_oldest_word, shards)
+    counted = look_up(suffixes, tables[-2], tables[-1], _without_oldest_word, shards)
     arriving = [labelled(shards.relay(per_part(send_masses, tables[-1], counted)), n=n)]
     spent = [counted]
     if n > 2:
-        spent.append(shorter_contexts.look_up(tables[-3], tables[-2], _without_oldest_word, shards))
-        arriving.append(labelled(spent[-1], n=n - 2))
+        totals = look_up(shorter_contexts, tables[-3], tables[-2], _without_oldest_word, shards)
+        arriving.append(labelled(totals, n=n - 2))
+        spent.append(totals)
     weighed = stage(per_part(weigh, tables[-2], stack(arriving), schema=SHARDS), large_rows=True)
     discard(*spent)
     return weighed

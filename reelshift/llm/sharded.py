@@ -43,50 +43,51 @@ class Layout:
     key_width: int
     value_width: int = 1
 
-    def count(
-        self,
-        rows: DataFrame,
-        keys_of: KeysOf,
-        to_value: Callable[[int, np.ndarray], np.ndarray] = lambda _, counts: counts,
-    ) -> DataFrame:
-        """Store each key's count among the `keys_of` all `rows`, or what `to_value` makes of it."""
-
-        def send(part: int, row: pa.Table) -> pa.Table:
-            keys = keys_of(row)
-            firsts, numbers = group(*keys)
-            return self.shards.ask(part, [key[firsts] for key in keys], np.bincount(numbers))
-
-        def add_up(part: int, bundles: pa.Table) -> pa.Table:
-            _, (*keys, counts) = receive(bundles, self.key_width + 1)
-            distinct = group(*keys)
-            value = to_value(part, reduce_groups(np.add, counts, distinct))
-            return shard_row(part, [*(key[distinct[0]] for key in keys), value])
-
-        sent = self.shards.relay(per_row(send, rows))
-        return stage(per_part(add_up, sent, schema=SHARDS), large_rows=True)
-
-    def look_up(
-        self, table: DataFrame, rows: DataFrame, keys_of: KeysOf, back: Exchange
-    ) -> DataFrame:
-        """Store, for the `part` of each of the `rows`, replies that `read` turns into values."""
-
-        def ask(part: int, row: pa.Table) -> pa.Table:
-            keys = keys_of(row)
-            firsts, _ = group(*keys)
-            return self.shards.ask(part, [key[firsts] for key in keys])
-
-        def answer(part: int, shard: pa.Table, bundles: pa.Table) -> pa.Table:
-            senders, wanted = receive(bundles, self.key_width)
-            nothing = np.zeros((self.key_width + self.value_width, 0), np.int64)
-            records = shard_records(shard) if len(shard) else nothing
-            keys, values = np.split(records, [self.key_width])
-            return back.send(part, senders, values_at(keys, values[: self.value_width], wanted))
-
-        asked = self.shards.relay(per_row(ask, rows))
-        return stage(back.relay(per_part(answer, table, asked)), large_rows=True)
-
     def read(self, keys: Fields, replies: pa.Table) -> np.ndarray:
         """In a task: the values of the same `keys` that were looked up; 0 for an absent one."""
         firsts, numbers = group(*keys)
         distinct = [key[firsts] for key in keys]
         return self.shards.answers(distinct, replies, self.value_width)[:, numbers]
+
+
+def count_keys(
+    layout: Layout,
+    rows: DataFrame,
+    keys_of: KeysOf,
+    to_value: Callable[[int, np.ndarray], np.ndarray] = lambda _, counts: counts,
+) -> DataFrame:
+    """Store each key's count among the `keys_of` all `rows`, or what `to_value` makes of it."""
+
+    def send(part: int, row: pa.Table) -> pa.Table:
+        keys = keys_of(row)
+        firsts, numbers = group(*keys)
+        return layout.shards.ask(part, [key[firsts] for key in keys], np.bincount(numbers))
+
+    def add_up(part: int, bundles: pa.Table) -> pa.Table:
+        _, (*keys, counts) = receive(bundles, layout.key_width + 1)
+        distinct = group(*keys)
+        value = to_value(part, reduce_groups(np.add, counts, distinct))
+        return shard_row(part, [*(key[distinct[0]] for key in keys), value])
+
+    sent = layout.shards.relay(per_row(send, rows))
+    return stage(per_part(add_up, sent, schema=SHARDS), large_rows=True)
+
+
+def look_up(
+    layout: Layout, table: DataFrame, rows: DataFrame, keys_of: KeysOf, back: Exchange
+) -> DataFrame:
+    """Store, for the `part` of each of the `rows`, replies that `layout.read` turns into values."""
+
+    def ask(part: int, row: pa.Table) -> pa.Table:
+        keys = keys_of(row)
+        firsts, _ = group(*keys)
+        return layout.shards.ask(part, [key[firsts] for key in keys])
+
+    def answer(part: int, shard: pa.Table, bundles: pa.Table) -> pa.Table:
+        senders, wanted = receive(bundles, layout.key_width)
+        nothing = np.zeros((layout.key_width + layout.value_width, 0), np.int64)
+        keys, values = np.split(shard_records(shard) if len(shard) else nothing, [layout.key_width])
+        return back.send(part, senders, values_at(keys, values[: layout.value_width], wanted))
+
+    asked = layout.shards.relay(per_row(ask, rows))
+    return stage(back.relay(per_part(answer, table, asked)), large_rows=True)

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from reelshift.llm.arrays import group, sort_order
 from reelshift.llm.components import connected_components
 from reelshift.llm.exchange import Exchange, pack, per_part, unpack
-from reelshift.llm.sharded import Layout
+from reelshift.llm.sharded import Layout, count_keys, look_up
 from tests import support
 from tests.llm.support import frame, smallest_reachable
 
@@ -41,8 +41,8 @@ def test_counts_and_look_ups_survive_being_relayed_over_several_hops(spark):
     def read(part, row, replies):
         return pa.table({"part": [part], "counts": [layout.read(wanted(row), replies)[0]]})
 
-    table = layout.count(blocks, lambda row: [row["keys"][0].values.to_numpy()])
-    replies = layout.look_up(table, blocks, wanted, back)
+    table = count_keys(layout, blocks, lambda row: [row["keys"][0].values.to_numpy()])
+    replies = look_up(layout, table, blocks, wanted, back)
     found = per_part(read, blocks, replies, schema="part long, counts array<long>")
     expected = [[np.count_nonzero(keys == key - 1) for key in row] for row in keys]
     support.assert_rows(found, list(enumerate(expected)))

@@ -77,9 +77,11 @@ def find_neighbours(
     return VectorIndex.build(vectors).search(queries, k, relaxation=relaxation)
 
 
-def score_language(spark: SparkSession, folder: str, *, order: int = 2) -> DataFrame:
+def score_language(spark: SparkSession, folder: str, *, order: int = 3) -> DataFrame:
     """The log probability of every document under a Katz model that holds a fifth of them out."""
-    _, scores = fit_and_score(read_table(spark, folder, "documents"), ~in_fold(1, 5), order=order)
+    docs = read_table(spark, folder, "documents")
+    model, scores = fit_and_score(docs, ~in_fold(1, 5), order=order)
+    model.release()
     return scores
 
 

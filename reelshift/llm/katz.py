@@ -25,7 +25,9 @@ from reelshift.llm.blocks import BLOCK_BYTES, BLOCKS, Block, Corpus
 from reelshift.llm.exchange import Exchange, Fields, per_part, per_row, receive
 from reelshift.llm.sharded import (
     SHARDS,
+    Keys,
     Layout,
+    count_and_reply,
     count_keys,
     look_up,
     shard_records,
@@ -85,15 +87,25 @@ class KatzModel:
 
     def score(self, docs: DataFrame, *, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """Score other documents, all as held out, with the columns of `fit_and_score`."""
-        corpus = Corpus.of(docs, F.lit(False), block_bytes=block_bytes)
-        return self._score(_encode(corpus, self.vocabulary, self.shards))
-
-    def _score(self, corpus: Corpus) -> DataFrame:
+        hashed = Corpus.of(docs, F.lit(False), block_bytes=block_bytes)
+        order, back = len(self.tables), hashed.exchange
+        ids = look_up(Layout(self.shards, 1), self.vocabulary, hashed.blocks, _wanted_words, back)
+        corpus = _encode(hashed, ids, self.shards)
+        longest = Layout(self.shards, order), self.tables[-1]
+        counts = look_up(*longest, corpus.blocks, partial(_wanted_grams, order), back)
+        return self._score(corpus, counts)
+
+    def release(self) -> None:
+        """Remove the model's scratch tables. Scores that it has returned stay readable."""
+        discard(self.vocabulary, *self.tables)
+
+    def _score(self, corpus: Corpus, longest_counts: DataFrame) -> DataFrame:
         order = len(self.tables)
         layouts = [Layout(self.shards, n, 3 if n < order else 1) for n in range(1, order + 1)]
-        replies = []
-        for n, (layout, table) in enumerate(zip(layouts, self.tables), 1):
-            found = look_up(layout, table, corpus.blocks, partial(_all_grams, n), corpus.exchange)
+        replies = [labelled(longest_counts, n=order)]
+        for n, (layout, table) in enumerate(zip(layouts, self.tables[:-1]), 1):
+            wanted = partial(_wanted_grams, n)
+            found = look_up(layout, table, corpus.blocks, wanted, corpus.exchange)
             replies.append(labelled(found, n=n))
         task = partial(_score_block, layouts, self.discounts)
         return per_part(task, corpus.blocks, stack(replies), schema=_SCORES)
@@ -122,23 +134,35 @@ def fit_and_score(
         raise ValueError("order must be at least 1")
     hashed = Corpus.of(docs, learn_from, block_bytes=block_bytes)
     shards = hashed.exchange
-    to_ids = partial(_word_ids, shards)
-    vocabulary = count_keys(Layout(shards, 1), hashed.blocks, _training_words, to_ids)
-    corpus = _encode(hashed, vocabulary, shards)
-    tables, discounts = [], []
-    for n in range(1, order + 1):
-        tables.append(count_keys(Layout(shards, n), corpus.blocks, partial(_training_grams, n)))
-        discounts.append(_find_discounts(tables[-1], max_discounted))
-        if n > 1:
-            unweighed, tables[-2] = tables[-2], _weigh_contexts(tables, tuple(discounts), shards)
-            discard(unweighed)
-    model = KatzModel(vocabulary, tuple(tables), tuple(discounts), shards)
-    return model, model._score(corpus)
-
-
-def _training_words(row: pa.Table) -> Fields:
+    vocabulary, ids = count_and_reply(
+        Layout(shards, 1), hashed.blocks, _training_words, shards, partial(_word_ids, shards)
+    )
+    corpus = _encode(hashed, ids, shards)
+    tables = [
+        count_keys(Layout(shards, n), corpus.blocks, partial(_training_grams, n))
+        for n in range(1, order)
+    ]
+    longest, longest_counts = count_and_reply(
+        Layout(shards, order), corpus.blocks, partial(_training_grams, order), shards
+    )
+    tables.append(longest)
+    discounts = tuple(_find_discounts(table, max_discounted) for table in tables)
+    for n, unweighed in enumerate(tables[:-1]):
+        tables[n] = _weigh_contexts(tables[: n + 2], discounts[: n + 2], shards)
+        discard(unweighed)
+    model = KatzModel(vocabulary, tuple(tables), discounts, shards)
+    return model, model._score(corpus, longest_counts)
+
+
+def _training_words(row: pa.Table) -> tuple[Fields, np.ndarray]:
     block = Block.from_row(row)
-    return [block.vocabulary[0][block.codes[np.repeat(block.marks, block.sizes)]]]
+    words = Keys(block.vocabulary, block.codes)
+    return words.fields, words.counts(np.repeat(block.marks, block.sizes))
+
+
+def _wanted_words(row: pa.Table) -> tuple[Fields, np.ndarray]:
+    hashes = Block.from_row(row).vocabulary
+    return hashes, np.ones_like(hashes[0])
 
 
 def _word_ids(shards: Exchange, part: int, counts: np.ndarray) -> np.ndarray:
@@ -146,50 +170,48 @@ def _word_ids(shards: Exchange, part: int, counts: np.ndarray) -> np.ndarray:
     return np.argsort(np.argsort(-counts, kind="stable")) * shards.parts + part + _FIRST_WORD
 
 
-def _encode(corpus: Corpus, vocabulary: DataFrame, shards: Exchange) -> Corpus:
-    """Replace a corpus by one that has word ids in place of word hashes."""
-    layout = Layout(shards, 1)
+def _encode(corpus: Corpus, ids: DataFrame, shards: Exchange) -> Corpus:
+    """Replace a corpus by one that has the replied `ids` in place of word hashes."""
 
     def with_ids(_part: int, row: pa.Table, replies: pa.Table) -> pa.Table:
         block = Block.from_row(row)
-        return replace(block, vocabulary=layout.read(block.vocabulary, replies)).to_row()
-
-    def hashes(row: pa.Table) -> Fields:
-        return Block.from_row(row).vocabulary
+        return replace(block, vocabulary=shards.answers(block.vocabulary, replies, 1)).to_row()
 
-    ids = look_up(layout, vocabulary, corpus.blocks, hashes, corpus.exchange)
     encoded = stage(per_part(with_ids, corpus.blocks, ids, schema=BLOCKS), large_rows=True)
     discard(corpus.blocks, ids)
     return replace(corpus, blocks=encoded)
 
 
 class _Tokens:
-    """The word ids of a block, with a boundary before and after each document."""
+    """The words of a block, with a boundary before and after each document."""
 
     def __init__(self, row: pa.Table):
         self.block = block = Block.from_row(row)
         self.sizes = block.sizes + 2
         self.places = spans(0, self.sizes)
-        self._ids = np.full(len(self.places), _BOUNDARY)
-        words = spans(offsets_of(self.sizes)[:-1] + 1, block.sizes)
-        self._ids[words] = block.vocabulary[0][block.codes]
-
-    def ends(self, n: int) -> np.ndarray:
-        """Whether an n-gram ends at each token."""
-        return self.places >= n - 1
+        self.in_training = np.repeat(block.marks, self.sizes)
+        self._ids = np.append(_BOUNDARY, block.vocabulary[0])
+        self._codes = np.zeros(len(self.places), np.int64)
+        self._codes[spans(offsets_of(self.sizes)[:-1] + 1, block.sizes)] = block.codes + 1
 
-    def grams(self, n: int, wanted: np.ndarray | bool = True) -> Fields:
-        ends = np.flatnonzero(self.ends(n) & wanted)
-        return [self._ids[ends - back] for back in reversed(range(n))]
+    def grams(self, n: int) -> tuple[Keys, np.ndarray]:
+        """The word ids of all n-grams, and the token at which each ends."""
+        ends = np.flatnonzero(self.places >= n - 1)
+        codes, numbers = Keys.of([self._codes[ends - back] for back in reversed(range(n))])
+        return Keys([self._ids[field] for field in codes], numbers), ends
 
 
-def _all_grams(n: int, row: pa.Table) -> Fields:
-    return _Tokens(row).grams(n)
+def _training_grams(n: int, row: pa.Table) -> tuple[Fields, np.ndarray]:
+    tokens = _Tokens(row)
+    grams, ends = tokens.grams(n)
+    return grams.fields, grams.counts((tokens.in_training & (tokens.places > 0))[ends])
 
 
-def _training_grams(n: int, row: pa.Table) -> Fields:
+def _wanted_grams(n: int, row: pa.Table) -> tuple[Fields, np.ndarray]:
+    """Every n-gram of a training text was seen, so only other texts need the backoff weights."""
     tokens = _Tokens(row)
-    return tokens.grams(n, np.repeat(tokens.block.marks, tokens.sizes) & (tokens.places > 0))
+    grams, ends = tokens.grams(n)
+    return grams.fields, 2 + (grams.counts(~tokens.in_training[ends]) > 0)
 
 
 def _find_discounts(table: DataFrame, max_discounted: int) -> Discounts:
@@ -211,34 +233,42 @@ def _weigh_contexts(
     """The last table but one, with the backoff weights that the last table's n-grams imply."""
     n = len(tables)
     suffixes, shorter_contexts = Layout(shards, n - 1), Layout(shards, n - 2, 2)
+    large = len(discounts[-1].rare)
+
+    def send_followers(part: int, row: pa.Table, replies: pa.Table) -> pa.Table:
+        """Tally each context's n-grams by how they and their suffixes are discounted.
 
-    def send_masses(part: int, row: pa.Table, replies: pa.Table) -> pa.Table:
-        """For each context: what its n-grams free, and what their words hold one order lower."""
+        All large counts are alike in that, so those of the suffixes are added up on the side.
+        """
         *words, counts = shard_records(row)
-        freed = counts - discounts[-1].discounted(counts)
-        held_below = discounts[-2].discounted(suffixes.read(words[1:], replies)[0])
-        contexts = group(*words[:-1])
-        sums = (reduce_groups(np.add, m, contexts).view(np.int64) for m in (freed, held_below))
-        return shards.ask(part, [word[contexts[0]] for word in words[:-1]], *sums)
+        below = suffixes.read(Keys.of(words[1:]), replies)[0]
+        kinds = [*words[:-1], np.minimum(counts, large), np.minimum(below, large)]
+        alike = group(*kinds)
+        *contexts, own, lower = (field[alike[0]] for field in kinds)
+        surplus = reduce_groups(np.add, below - kinds[-1], alike)
+        return shards.ask(part, contexts, own, lower, np.bincount(alike[1]), surplus)
 
     def weigh(part: int, row: pa.Table, bundles: pa.Table) -> pa.Table:
+        """A context passes what its n-grams free to the words that they leave one order lower."""
         *words, counts = shard_records(row)
-        _, (*keys, freed, held_below) = receive(_of_order(bundles, n), n + 1)
-        contexts = group(*keys)
-        sums = [reduce_groups(np.add, mass.view(float), contexts) for mass in (freed, held_below)]
-        freed, held_below = values_at([key[contexts[0]] for key in keys], np.array(sums), words)
+        _, (*keys, own, lower, times, surplus) = receive(_of_order(bundles, n), n + 3)
+        contexts = values_at(words, np.arange(len(counts))[None], keys)[0]
+        freed = np.bincount(contexts, times * (own - discounts[-1].discounted(own)), len(counts))
+        held = np.bincount(contexts, times * discounts[-2].discounted(lower) + surplus, len(counts))
         total_below = discounts[0].total()
         if n > 2:
-            total_below = shorter_contexts.read(words[1:], _of_order(bundles, n - 2)).sum(axis=0)
+            shorter = shorter_contexts.read(Keys.of(words[1:]), _of_order(bundles, n - 2))
+            total_below = shorter.sum(axis=0)
         added = freed == 0
-        weights = (freed + added) / (counts + added) / (1 - held_below / total_below)
+        weights = (freed + added) / (counts + added) / (1 - held / total_below)
         return shard_row(part, [*words, counts, added, np.log10(weights).view(np.int64)])
 
-    counted = look_up(suffixes, tables[-2], tables[-1], _without_oldest_word, shards)
-    arriving = [labelled(shards.relay(per_part(send_masses, tables[-1], counted)), n=n)]
-    spent = [counted]
+    counted = look_up(suffixes, tables[-2], tables[-1], _wanted_suffixes, shards)
+    followers = stage(shards.relay(per_part(send_followers, tables[-1], counted)), large_rows=True)
+    discard(counted)
+    arriving, spent = [labelled(followers, n=n)], [followers]
     if n > 2:
-        totals = look_up(shorter_contexts, tables[-3], tables[-2], _without_oldest_word, shards)
+        totals = look_up(shorter_contexts, tables[-3], tables[-2], _wanted_suffixes, shards)
         arriving.append(labelled(totals, n=n - 2))
         spent.append(totals)
     weighed = stage(per_part(weigh, tables[-2], stack(arriving), schema=SHARDS), large_rows=True)
@@ -246,8 +276,10 @@ def _weigh_contexts(
     return weighed
 
 
-def _without_oldest_word(row: pa.Table) -> Fields:
-    return shard_records(row)[1:-1]
+def _wanted_suffixes(row: pa.Table) -> tuple[Fields, np.ndarray]:
+    """A shard's n-grams without their oldest word, of which no weight is needed."""
+    suffixes = Keys.of(shard_records(row)[1:-1]).fields
+    return suffixes, np.full_like(suffixes[0], 2)
 
 
 def _of_order(bundles: pa.Table, n: int) -> pa.Table:
@@ -265,7 +297,8 @@ def _score_block(
     records = {}
     for n, layout in enumerate(layouts, 1):
         records[n] = np.zeros((layout.value_width, len(tokens.places)), np.int64)
-        records[n][:, tokens.ends(n)] = layout.read(tokens.grams(n), _of_order(replies, n))
+        grams, ends = tokens.grams(n)
+        records[n][:, ends] = layout.read(grams, _of_order(replies, n))
     predicted = np.flatnonzero(tokens.places > 0)
 
     def log_probabilities(n: int) -> np.ndarray:

@@ -6,18 +6,47 @@ so even the most frequent key costs its shard no more than one record per task.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reelshift.llm.arrays import group, reduce_groups
-from reelshift.llm.exchange import Exchange, Fields, pack, per_part, per_row, receive, unpack
+from reelshift.llm.exchange import (
+    BUNDLES,
+    Exchange,
+    Fields,
+    pack,
+    per_part,
+    per_row,
+    receive,
+    unpack,
+)
 from reelshift.llm.staging import stage
+from reelshift.scratch import discard
 
 SHARDS = "part long, records binary"
 
-KeysOf = Callable[[pa.Table], Fields]
+
+class Keys(NamedTuple):
+    """A sequence of keys with repeats, as `numbers` into the `fields` of the distinct ones."""
+
+    fields: Fields
+    numbers: np.ndarray
+
+    @classmethod
+    def of(cls, fields: Fields) -> "Keys":
+        firsts, numbers = group(*fields)
+        return cls([field[firsts] for field in fields], numbers)
+
+    def counts(self, wanted: np.ndarray) -> np.ndarray:
+        """How often each key occurs at the `wanted` places of the sequence."""
+        return np.bincount(self.numbers[wanted], minlength=len(self.fields[0]))
+
+
+# For a row, a task names some keys and one number for each.
+Counted = Callable[[pa.Table], tuple[Fields, np.ndarray]]
 
 
 def shard_row(part: int, fields: Fields) -> pa.Table:
@@ -32,7 +61,7 @@ def values_at(keys: Fields, values: np.ndarray, wanted: Fields) -> np.ndarray:
     """The `values` of the distinct `keys` for each of the `wanted` keys; 0 for an absent one."""
     firsts, numbers = group(*map(np.concatenate, zip(keys, wanted)))
     places = np.minimum(firsts[numbers[len(keys[0]) :]], len(keys[0]))
-    return np.pad(values, [(0, 0), (0, 1)])[:, places]
+    return np.pad(values, [(0, 0), (0, 1)]).take(places, axis=1)
 
 
 @dataclass(frozen=True)
@@ -43,51 +72,83 @@ class Layout:
     key_width: int
     value_width: int = 1
 
-    def read(self, keys: Fields, replies: pa.Table) -> np.ndarray:
-        """In a task: the values of the same `keys` that were looked up; 0 for an absent one."""
-        firsts, numbers = group(*keys)
-        distinct = [key[firsts] for key in keys]
-        return self.shards.answers(distinct, replies, self.value_width)[:, numbers]
+    def read(self, keys: Keys, replies: pa.Table) -> np.ndarray:
+        """In a task: the values along the same `keys` that were looked up; 0 for an absent one."""
+        values = self.shards.answers(keys.fields, replies, self.value_width)
+        return values.take(keys.numbers, axis=1)
 
 
-def count_keys(
-    layout: Layout,
-    rows: DataFrame,
-    keys_of: KeysOf,
-    to_value: Callable[[int, np.ndarray], np.ndarray] = lambda _, counts: counts,
-) -> DataFrame:
-    """Store each key's count among the `keys_of` all `rows`, or what `to_value` makes of it."""
+def count_keys(layout: Layout, rows: DataFrame, counted: Counted) -> DataFrame:
+    """Store the total count of each key that any of the `rows` has `counted` at least once."""
 
     def send(part: int, row: pa.Table) -> pa.Table:
-        keys = keys_of(row)
-        firsts, numbers = group(*keys)
-        return layout.shards.ask(part, [key[firsts] for key in keys], np.bincount(numbers))
+        keys, counts = counted(row)
+        seen = np.flatnonzero(counts)
+        return layout.shards.ask(part, [key[seen] for key in keys], counts[seen])
 
     def add_up(part: int, bundles: pa.Table) -> pa.Table:
-        _, (*keys, counts) = receive(bundles, layout.key_width + 1)
-        distinct = group(*keys)
-        value = to_value(part, reduce_groups(np.add, counts, distinct))
-        return shard_row(part, [*(key[distinct[0]] for key in keys), value])
+        _, keys, totals = _add_up(layout, bundles)
+        return shard_row(part, [*keys.fields, totals])
 
     sent = layout.shards.relay(per_row(send, rows))
     return stage(per_part(add_up, sent, schema=SHARDS), large_rows=True)
 
 
+def count_and_reply(
+    layout: Layout,
+    rows: DataFrame,
+    counted: Counted,
+    back: Exchange,
+    to_value: Callable[[int, np.ndarray], np.ndarray] = lambda _, totals: totals,
+) -> tuple[DataFrame, DataFrame]:
+    """The results of `count_keys` and then `look_up` for the same keys, from a single shuffle.
+
+    Each shard can turn its totals into other values with `to_value`.
+    """
+
+    def add_up(part: int, bundles: pa.Table) -> pa.Table:
+        senders, keys, values = _add_up(layout, bundles)
+        seen = np.flatnonzero(values)
+        values[seen] = to_value(part, values[seen])
+        shard = shard_row(part, [field[seen] for field in (*keys.fields, values)])
+        replies = back.send(part, senders, [values[keys.numbers]])
+        return pa.concat_tables([shard, replies], promote_options="default")
+
+    schema = SHARDS + BUNDLES.removeprefix("part long")
+    both = stage(per_part(add_up, _ask(layout, rows, counted), schema=schema), large_rows=True)
+    table = stage(both.where("origin IS NULL").select("part", "records"), large_rows=True)
+    replies = stage(back.relay(both.where("origin IS NOT NULL").drop("records")), large_rows=True)
+    discard(both)
+    return table, replies
+
+
 def look_up(
-    layout: Layout, table: DataFrame, rows: DataFrame, keys_of: KeysOf, back: Exchange
+    layout: Layout, table: DataFrame, rows: DataFrame, wanted: Counted, back: Exchange
 ) -> DataFrame:
-    """Store, for the `part` of each of the `rows`, replies that `layout.read` turns into values."""
+    """Store, for the `part` of each of the `rows`, replies that `layout.read` turns into values.
 
-    def ask(part: int, row: pa.Table) -> pa.Table:
-        keys = keys_of(row)
-        firsts, _ = group(*keys)
-        return layout.shards.ask(part, [key[firsts] for key in keys])
+    `wanted` says for each key how many leading fields of its value are needed. The rest read as 0.
+    """
 
     def answer(part: int, shard: pa.Table, bundles: pa.Table) -> pa.Table:
-        senders, wanted = receive(bundles, layout.key_width)
+        senders, (*asked, widths) = receive(bundles, layout.key_width + 1)
         nothing = np.zeros((layout.key_width + layout.value_width, 0), np.int64)
         keys, values = np.split(shard_records(shard) if len(shard) else nothing, [layout.key_width])
-        return back.send(part, senders, values_at(keys, values[: layout.value_width], wanted))
+        found = values_at(keys, values[: layout.value_width], asked)
+        found *= np.arange(layout.value_width)[:, None] < widths
+        return back.send(part, senders, found)
+
+    return stage(back.relay(per_part(answer, table, _ask(layout, rows, wanted))), large_rows=True)
+
+
+def _ask(layout: Layout, rows: DataFrame, counted: Counted) -> DataFrame:
+    asked = per_row(lambda part, row: layout.shards.ask(part, *counted(row)), rows)
+    return layout.shards.relay(asked)
+
 
-    asked = layout.shards.relay(per_row(ask, rows))
-    return stage(back.relay(per_part(answer, table, asked)), large_rows=True)
+def _add_up(layout: Layout, bundles: pa.Table) -> tuple[np.ndarray, Keys, np.ndarray]:
+    """The sender and the key of each record that reached a shard, and the total of each key."""
+    senders, (*fields, counts) = receive(bundles, layout.key_width + 1)
+    distinct = group(*fields)
+    keys = Keys([field[distinct[0]] for field in fields], distinct[1])
+    return senders, keys, reduce_groups(np.add, counts, distinct)

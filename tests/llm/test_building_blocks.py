@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from reelshift.llm.arrays import group, sort_order
 from reelshift.llm.components import connected_components
 from reelshift.llm.exchange import Exchange, pack, per_part, unpack
-from reelshift.llm.sharded import Layout, count_keys, look_up
+from reelshift.llm.sharded import Keys, Layout, count_keys, look_up
 from tests import support
 from tests.llm.support import frame, smallest_reachable
 
@@ -35,14 +35,18 @@ def test_counts_and_look_ups_survive_being_relayed_over_several_hops(spark):
     layout, back = Layout(Exchange(7, fan_out=2), 1), Exchange(5, fan_out=3)
     assert len(layout.shards.ask(0, [keys[0]])) == 2
 
-    def wanted(row):
-        return [row["keys"][0].values.to_numpy() - 1]
+    def keys_of(row, shift):
+        return Keys.of([row["keys"][0].values.to_numpy() + shift])
+
+    def counted(row, shift):
+        distinct = keys_of(row, shift)
+        return distinct.fields, np.bincount(distinct.numbers)
 
     def read(part, row, replies):
-        return pa.table({"part": [part], "counts": [layout.read(wanted(row), replies)[0]]})
+        return pa.table({"part": [part], "counts": [layout.read(keys_of(row, -1), replies)[0]]})
 
-    table = count_keys(layout, blocks, lambda row: [row["keys"][0].values.to_numpy()])
-    replies = look_up(layout, table, blocks, wanted, back)
+    table = count_keys(layout, blocks, lambda row: counted(row, 0))
+    replies = look_up(layout, table, blocks, lambda row: counted(row, -1), back)
     found = per_part(read, blocks, replies, schema="part long, counts array<long>")
     expected = [[np.count_nonzero(keys == key - 1) for key in row] for row in keys]
     support.assert_rows(found, list(enumerate(expected)))

@@ -69,8 +69,8 @@ class PlainKatz:
 def assert_scores(scores, rows, is_held_out, order):
     model = PlainKatz([text for doc_id, text in rows if not is_held_out(doc_id)], order)
     expected = [(doc_id, is_held_out(doc_id), *model.row(text)) for doc_id, text in rows]
-    by_id = lambda row: str(row[0])
-    for actual, wanted in zip(sorted(scores, key=by_id), sorted(expected, key=by_id), strict=True):
+    by_id = (sorted(side, key=lambda row: str(row[0])) for side in (scores, expected))
+    for actual, wanted in zip(*by_id, strict=True):
         assert actual[:5] == wanted[:5] and actual[5:] == pytest.approx(wanted[5:], rel=1e-9)
 
 
@@ -100,7 +100,7 @@ def test_a_fitted_model_scores_other_texts_with_distributions_that_add_up(spark)
 def test_sample_documents_are_scored_exactly_and_better_than_by_single_words(spark):
     rows = [(row["doc_id"], row["text"]) for row in sample_rows("documents")]
     scores = score_language(spark, sample_folder("sf0.01")).collect()
-    assert_scores(scores, rows, lambda n: zlib.crc32(str(n).encode()) % 5 == 1, 2)
+    assert_scores(scores, rows, lambda n: zlib.crc32(str(n).encode()) % 5 == 1, 3)
     held_out = [row for row in scores if row.held_out]
     assert sum(row.score > row.base_score for row in held_out) > 0.9 * len(held_out)
 

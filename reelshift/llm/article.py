@@ -64,7 +64,7 @@ class Page:
         spared = wrappers | self._inside(lambda element: element.tag in ("pre", "code"))
         suspects = [e for e in self._elements[1:] if e not in spared]
         headers = set(filter(_is_header, suspects))
-        headlines = self._inside(headers.__contains__) & self._in_content if headers else ()
+        headlines = self._inside(headers.__contains__) & self._inside(_is_story) if headers else ()
         self._mark((e for e in suspects if e in headers), False)
         self._mark((e for e in suspects if e in headlines and e.tag in HEADINGS), True)
         self._delete(
@@ -193,6 +193,12 @@ def _name_words(element: Element) -> set[str]:
     return {word.lower() for word in _NAME_WORDS.findall(_DESCRIPTIVE_NAME.sub("", names))}
 
 
+def _is_story(element: Element) -> bool:
+    """Whether a header in it, or it as a header, belongs to the article and not to the site."""
+    is_named = not _name_words(element).isdisjoint(("article", "entry", "post", "story"))
+    return is_named or _is_article(element) or _is_main(element)
+
+
 def _is_header(element: Element) -> bool:
     return element.tag == "header" or (element.tag == "div" and "header" in _name_words(element))
 

@@ -66,8 +66,8 @@ class Corpus:
         """Split the whole `text` of each row into words, with A to Z lower-cased.
 
         A word is identified by its 64-bit hash. `mark` is a condition that is stored with each
-        document: true by default, and false where it is null. Documents are dealt by their
-        `doc_id`, so the copies of a text spread over all blocks.
+        document: true by default, and false where it is null. Documents are dealt by id and text
+        together, so the copies of a text spread over all blocks.
         """
         rows = docs.select(
             F.col("doc_id").cast("long"),
@@ -76,9 +76,8 @@ class Corpus:
         )
         total = rows.select(F.sum(F.octet_length("text") + 16)).first()[0]
         parts = math.ceil((total or 1) / block_bytes)
-        draw = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
-        blocks = per_part(_split, rows.withColumn("part", F.pmod(draw, parts)), schema=BLOCKS)
-        return cls(stage(blocks, large_rows=True), Exchange(parts))
+        dealt = rows.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), parts))
+        return cls(stage(per_part(_split, dealt, schema=BLOCKS), large_rows=True), Exchange(parts))
 
 
 def _split(part: int, rows: pa.Table) -> pa.Table:

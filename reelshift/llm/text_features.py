@@ -35,9 +35,9 @@ def describe_texts(texts: pa.Array, keywords: Sequence[str]) -> np.ndarray:
     """
     data, sizes = text_bytes(texts)
     words, lines = Words.of(texts), Words.lines_of(texts)
-    byte_counts = np.bincount(owners_of(sizes) * 256 + data, minlength=256 * len(sizes))
+    byte_counts = [np.bincount(text, minlength=256) for text in np.split(data, sizes.cumsum())[:-1]]
     shares = [
-        byte_counts.reshape(-1, 256) @ _IN_CLASS / (sizes[:, None] + 20),
+        np.reshape(byte_counts, (-1, 256)) @ _IN_CLASS / (sizes[:, None] + 20),
         np.column_stack(_word_counts(words)) / (words.sizes[:, None] + 4),
         (lines.sizes - lines.distinct_counts()) / (lines.sizes + 1),
     ]

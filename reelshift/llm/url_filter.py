@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelshift.llm.components import connected_components
 from reelshift.llm.markup import attributes, tokens, unescape
-from reelshift.llm.urls import host_of, normal_form, path_of
+from reelshift.llm.urls import ascii_lower, host_of, normal_form, path_of
 from reelshift.llm.words import whole_text
 from reelshift.operators.frames import stack
 from reelshift.operators.skew import lookup
@@ -104,7 +104,7 @@ def _match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """
     distinct = (
         rules.where("host <> '' AND verdict IN ('allow', 'block')")
-        .groupBy(F.lower("host").alias("domain"), F.coalesce("path", F.lit("")).alias("prefix"))
+        .groupBy(ascii_lower("host").alias("domain"), F.coalesce("path", F.lit("")).alias("prefix"))
         .agg(F.min("verdict").alias("ruled"))
     )
     lengths = distinct.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))

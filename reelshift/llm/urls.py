@@ -16,13 +16,14 @@ def _part(url: str | Column, number: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _PARTS, number)
 
 
-def _ascii_lower(text: Column) -> Column:
+def ascii_lower(text: str | Column) -> Column:
+    """Lower-case A to Z, and nothing else."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
 def host_of(url: str | Column) -> Column:
     """What follows the first `://` up to `/`, `?` or `#`, with A to Z lower-cased; else empty."""
-    return _ascii_lower(_part(url, 1))
+    return ascii_lower(_part(url, 1))
 
 
 def path_of(url: str | Column) -> Column:
@@ -60,5 +61,5 @@ def sort_key(url: str | Column) -> Column:
     server = F.regexp_replace(_server(url), r"^www\d*\.", "")
     name, port = F.regexp_replace(server, r":\d+\z", ""), F.regexp_extract(server, r":\d+\z", 0)
     labels = F.array_join(F.reverse(F.split(name, r"\.")), ",")
-    key = F.concat(labels, port, F.lit(")"), _ascii_lower(_resource(url)))
+    key = F.concat(labels, port, F.lit(")"), ascii_lower(_resource(url)))
     return F.coalesce(F.when(host_of(url) != "", key), url, F.lit(""))

@@ -19,8 +19,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "One",
     "one  two\nthree",
-    "no break here ÉCOLE école",
-    "\x00 nul \x00",
+    "no\u00a0break\u2003here ÉCOLE école",
+    "\x00 nul\x1cand\x1fother\x85controls \x00",
     "😀 梦 \U0010ffff ▁mark",
 ]
 

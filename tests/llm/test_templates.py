@@ -32,6 +32,7 @@ CASES = {
     f'<form><div class="has-sidebar"><h1>T</h1><p>{BODY}<div class=sidebar>b': f"T\n\n{BODY}",
     f'<div id="main-and-sidebar"><h1>T</h1>a<div class="comments">{BODY}</div></div>': "T\n\na",
     f'<div class="masthead"><h1>Site</h1></div><p>{BODY}': BODY,
+    '<div class="post-header"><h2>T</h2>by me</div><p>a': "T\n\na",
     f"<div>Brand</div><div><h1>T</h1><p>{BODY}</p></div><div>Legal</div>": f"T\n\n{BODY}",
     "<article><p><a href=a>a</a> <a href=b>b</a> <a href=c>c</a></article>": "a b c",
     '<pre>x <span class="comment"># why</span></pre><h2 id="share">Share</h2>': "x # why\n\nShare",

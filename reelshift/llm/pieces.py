@@ -18,7 +18,7 @@ from reelshift.llm.words import map_texts, slices, text_bytes
 _SPACE_MARK = "▁"
 
 # Text on which any normalisation, and any other kind of model, would show.
-_PROBE = " The \ufb01rst  unencodable\u00a0\uff21\tline,\r\ne\u0301 1234 \U0010ffff preprocessings. "
+_PROBE = " The \ufb01rst  unencodable\u00a0\uff21\tline,\r\ne\u0301 1234 \U0010ffff reprocessed. "
 
 _MAX_REMEMBERED_STRETCHES = 400_000
 

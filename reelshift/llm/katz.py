@@ -11,15 +11,17 @@ A text's tokens are its words with A to Z lower-cased, and then one end. The voc
 order are sharded tables: none is broadcast, and only a few totals per order reach the session.
 """
 
-from dataclasses import dataclass, replace
+import json
+from dataclasses import astuple, dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelshift.files import Folder
 from reelshift.llm.arrays import group, offsets_of, reduce_groups, spans, sums_of
 from reelshift.llm.blocks import BLOCK_BYTES, BLOCKS, Block, Corpus
 from reelshift.llm.exchange import Exchange, Fields, per_part, per_row, receive
@@ -34,7 +36,7 @@ from reelshift.llm.sharded import (
     shard_row,
     values_at,
 )
-from reelshift.llm.staging import stage
+from reelshift.llm.staging import LARGE_ROWS, stage
 from reelshift.operators.frames import labelled, stack
 from reelshift.scratch import discard
 
@@ -85,6 +87,23 @@ class KatzModel:
     discounts: tuple[Discounts, ...]
     shards: Exchange
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "KatzModel":
+        """Open a model that `save` wrote."""
+        folder = Folder(spark, path)
+        totals = json.loads(folder.read_text("totals.json"))
+        discounts = tuple(Discounts(*sizes, tuple(rare)) for *sizes, rare in totals["discounts"])
+        vocabulary, *tables = (spark.read.parquet(folder / n) for n in _table_names(len(discounts)))
+        return cls(vocabulary, tuple(tables), discounts, Exchange(*totals["shards"]))
+
+    def save(self, path: str) -> None:
+        """Copy the model from scratch space into a new folder."""
+        folder = Folder(self.vocabulary.sparkSession, path)
+        for name, table in zip(_table_names(len(self.tables)), [self.vocabulary, *self.tables]):
+            table.write.options(**LARGE_ROWS).parquet(folder / name)
+        totals = {"shards": astuple(self.shards), "discounts": list(map(astuple, self.discounts))}
+        folder.create_text("totals.json", json.dumps(totals))
+
     def score(self, docs: DataFrame, *, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """Score other documents, all as held out, with the columns of `fit_and_score`."""
         hashed = Corpus.of(docs, F.lit(False), block_bytes=block_bytes)
@@ -154,6 +173,10 @@ def fit_and_score(
     return model, model._score(corpus, longest_counts)
 
 
+def _table_names(order: int) -> list[str]:
+    return ["vocabulary", *(f"order_{n}" for n in range(1, order + 1))]
+
+
 def _training_words(row: pa.Table) -> tuple[Fields, np.ndarray]:
     block = Block.from_row(row)
     words = Keys(block.vocabulary, block.codes)

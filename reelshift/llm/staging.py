@@ -11,7 +11,7 @@ _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 
 # For rows of several megabytes, of which neither writer nor reader should buffer many.
-_LARGE_ROWS = {
+LARGE_ROWS = {
     "parquet.block.size": 16 << 20,
     "parquet.page.size.row.check.min": 1,
     "parquet.page.size.row.check.max": 1,
@@ -30,7 +30,7 @@ def stage(rows: DataFrame, *, large_rows: bool = False) -> DataFrame:
     """Write `rows` to the shared scratch folder, and free the shuffle files that made them."""
     changed = fill_in_settings(rows.sparkSession, _DROP_SHUFFLE_FILES)
     try:
-        return materialize(rows, _LARGE_ROWS if large_rows else None)
+        return materialize(rows, LARGE_ROWS if large_rows else None)
     finally:
         for name in changed:
             rows.sparkSession.conf.unset(name)

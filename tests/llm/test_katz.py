@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelshift.llm.jobs import score_language
-from reelshift.llm.katz import fit_and_score
+from reelshift.llm.katz import KatzModel, fit_and_score
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_rows, words_of
 from tests.support import sample_folder
 
@@ -84,10 +84,13 @@ def test_scores_equal_a_plain_model_over_many_shards(spark, order):
     assert_scores(scores.collect(), rows, lambda n: n is None or n % 3 == 0, order)
 
 
-def test_a_fitted_model_scores_other_texts_with_distributions_that_add_up(spark):
+def test_a_saved_model_scores_other_texts_with_distributions_that_add_up(spark, tmp_path):
     rng = random.Random(1)
     texts = [" ".join(rng.choices("abcdefg", range(1, 8), k=rng.randint(0, 9))) for _ in range(70)]
-    model, _ = fit_and_score(documents(spark, enumerate(texts)), order=3)
+    fitted, _ = fit_and_score(documents(spark, enumerate(texts)), order=3)
+    fitted.save(tmp_path)
+    fitted.release()
+    model = KatzModel.load(spark, tmp_path)
     plain, outcomes = PlainKatz(texts, 3), [*"abcdefg", "unknown"]
     others = [f"{a} {b} {c}" for a in outcomes for b in outcomes for c in [*outcomes, ""]]
     for row in model.score(documents(spark, enumerate(others)), block_bytes=6000).collect():

@@ -10,6 +10,7 @@ from reelshift.model import ADDRESS, CITY, INVENTORY, STORE, Layout
 from reelshift.operators.frames import labelled, single_row, stack
 from reelshift.plans.maintenance.openings import with_country_id, write_openings
 from reelshift.plans.migration.loader import Migration
+from reelshift.scratch import materialized
 from reelshift.sources import SourceLike, TargetLike
 from reelshift.sources.change_log import CHANGE_ORDER
 
@@ -40,7 +41,9 @@ def open_store(migration: Migration, store: NewStore) -> None:
     order = dict.fromkeys(CHANGE_ORDER, 0)
     request = single_row(spark, **order, **asdict(store), country_id=found.country_id)
     ids = {name: F.col(name).cast("bigint") for name in request.columns if name.endswith("_id")}
-    write_openings(migration, request.withColumns(ids))
+    # Left as constants, the ids would be folded into the plan and turn its joins into nested loops.
+    with materialized(request.withColumns(ids)) as stored:
+        write_openings(migration, stored)
 
 
 def relocate_inventory(migration: Migration, store_id: int) -> DataFrame:

@@ -6,6 +6,9 @@ from tests.awkward import awkward_tables
 from tests.shop import shop_tables
 from tests.support import NO_BROADCASTS, settings, write_source
 
+# The tests run thousands of tiny jobs, none of which repays the JVM's optimising compiler.
+_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,7 +22,7 @@ def spark(tmp_path_factory):
             # A zone with daylight saving, which no result may depend on.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} {_QUICK_COMPILER}",
         },
     )
     session.sparkContext.setLogLevel("FATAL")

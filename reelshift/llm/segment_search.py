@@ -7,8 +7,8 @@ for partners of a higher one, so sets that share a rank cost each other nothing.
 2. Each set allocates its probes to the shortest lists.
 3. A set travels once to each block that holds part of a list that it probes, and is compared there.
 
-Blocks exchange one record per distinct signature, so no common signature is gathered in one task,
-and candidate pairs never become rows.
+Blocks exchange one record per distinct signature, so no common signature is gathered in one task.
+Candidate pairs never become rows, and a block with very many visitors is copied to several tasks.
 """
 
 import math
@@ -37,6 +37,9 @@ _KEYS = f"key long, rank long, doc_id long, {BUNDLES}"
 _HOLDERS = "key long, part long, rank long"
 _LINKS = "doc_id long, other_id long, similarity double"
 
+# One task compares a block with visitors that hold about this many times as many shingles.
+_VISITING_BLOCKS = 4
+
 
 def signature_bits(exchange: Exchange) -> int:
     """Enough bits that few of a shard's million or so signatures collide by chance."""
@@ -57,6 +60,30 @@ def search_links(
     asked = search.exchange.relay(per_part(search.ask_costs, blocks))
     replied = search.exchange.relay(per_part(search.add_costs, asked))
     keys = stage(per_part(search.allocate, blocks, replied, schema=_KEYS))
+    sizes = sets.groupBy("doc_id").agg(F.sum(F.size("shingles")).alias("size"))
+    routes = stage(_route(search, keys).join(sizes, "doc_id"))
+    discard(keys)
+
+    # Each wave of a block's visitors becomes a part of its own, with a copy of that block.
+    visits = routes.select(F.explode("parts").alias("part"), "size")
+    wave_count = F.ceil(F.sum("size") / (_VISITING_BLOCKS * block_shingles))
+    waves = stage(visits.groupBy("part").agg(wave_count.alias("waves")))
+    visitors = (
+        routes.join(sets, "doc_id")
+        .select(*sets.columns, "probes", F.explode("parts").alias("part"))
+        .join(waves, "part")
+        .withColumn("wave", F.pmod(F.xxhash64("doc_id", "part"), "waves"))
+    )
+    hosts = blocks.join(waves, "part").withColumn("wave", F.expr("explode(sequence(0, waves - 1))"))
+    part = F.col("part") + F.col("wave") * search.exchange.parts
+    tiles = (rows.withColumn("part", part) for rows in (hosts, visitors))
+    links = stage(per_part(search.verify, *tiles, schema=_LINKS))
+    discard(routes, waves)
+    return links
+
+
+def _route(search: "_Search", keys: DataFrame) -> DataFrame:
+    """For each probing `doc_id`, its `probes` and the blocks that can answer them as `parts`."""
     probes = keys.where("part IS NULL").select("key", "rank", "doc_id")
     shard = F.shiftright("key", 1) % search.exchange.parts
     probed = probes.select("key").distinct().withColumn("part", shard)
@@ -67,7 +94,7 @@ def search_links(
         .agg(F.collect_list(F.struct("part", "rank")).alias("holders"))
     )
     higher = F.expr("filter(holders, holder -> holder.rank > rank).part")
-    routes = (
+    return (
         lookup(probes, holders, "key")
         .groupBy("doc_id")
         .agg(
@@ -75,10 +102,6 @@ def search_links(
             F.array_distinct(F.flatten(F.collect_set(higher))).alias("parts"),
         )
     )
-    visitors = routes.join(sets, "doc_id").withColumn("part", F.explode("parts")).drop("parts")
-    links = stage(per_part(search.verify, blocks, visitors, schema=_LINKS))
-    discard(keys)
-    return links
 
 
 @dataclass(frozen=True)

@@ -86,6 +86,13 @@ def test_pairs_lose_no_link_at_another_threshold(spark, hard_rows):
     assert_rows(pairs, list(between))
 
 
+def test_a_crowd_of_almost_similar_texts_visits_each_block_in_several_waves(spark):
+    rows = [(n, f"{run_of('p', 0, 40)} {run_of(f'q{n}x', 0, 7)}") for n in range(200)]
+    rows += [(1000 + n, f"{text} more") for n, text in rows[::7]] + [(9999, run_of("p", 0, 40))]
+    _, pairs = JaccardJoin(block_bytes=20_000).pairs(documents(spark, rows))
+    assert_rows(pairs, all_links(rows))
+
+
 def test_sample_documents_are_grouped_exactly(spark):
     rows = [(row["doc_id"], row["text"]) for row in sample_rows("documents")]
     found = group_near_duplicates(spark, sample_folder("sf0.01"))

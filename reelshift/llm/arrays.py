@@ -68,29 +68,34 @@ def sort_order(*fields: np.ndarray) -> np.ndarray:
     NumPy sorts values several times faster than positions. So the fields are cut into digits, and
     each digit is sorted as one 64-bit value with the position in its lowest bits.
     """
-    places = np.arange(len(fields[0]), dtype=np.uint64)
-    place_bits = len(places).bit_length()
-    order = None
-    for digit in _digits(fields, 64 - place_bits) if len(places) else ():
-        keys = (digit if order is None else digit[order]) << place_bits
-        keys |= places
+    count = len(fields[0])
+    place_bits, order = count.bit_length(), None
+    for keys in _digits(fields, 64 - place_bits) if count else ():
+        keys = keys if order is None else keys[order]
+        keys <<= place_bits
+        keys |= np.arange(count, dtype=np.uint32)
         keys.sort()
         keys &= (1 << place_bits) - 1
         order = keys.view(np.int64) if order is None else order[keys.view(np.int64)]
-    return places.view(np.int64) if order is None else order
+    return np.arange(count) if order is None else order
 
 
 def _digits(fields: Sequence[np.ndarray], width: int) -> Iterator[np.ndarray]:
     """The bits that `fields` use, joined and cut into digits of `width` bits, the lowest first."""
-    digit, used = 0, 0
+    digit, used = np.zeros(len(fields[0]), np.uint64), 0
     for field in reversed(fields):
-        rest = field.astype(np.uint64) - field.min().astype(np.uint64)
+        rest = field.astype(np.uint64)
+        rest -= field.min().astype(np.uint64)
         bits = int(rest.max()).bit_length()
         while used + bits > width:
             room = width - used
-            yield digit | (rest & (1 << room) - 1) << used
-            rest, bits, digit, used = rest >> room, bits - room, 0, 0
-        digit, used = digit | rest << used, used + bits
+            digit |= (rest & (1 << room) - 1) << used
+            yield digit
+            rest >>= room
+            digit, used, bits = np.zeros_like(digit), 0, bits - room
+        rest <<= used
+        digit |= rest
+        used += bits
     if used:
         yield digit
 
@@ -101,7 +106,7 @@ def group(*fields: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     Returns the first position of each distinct tuple, and the number of the tuple at each position.
     """
     order = sort_order(*fields)
-    starts = run_starts(*(field[order] for field in fields))
+    starts = np.logical_or.reduce([run_starts(field[order]) for field in fields])
     numbers = np.empty(len(order), np.int64)
     numbers[order] = np.cumsum(starts) - 1
     return order[starts], numbers

@@ -9,7 +9,7 @@ Records are passed around as fields: a list of integer arrays of one length.
 """
 
 import struct
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,9 +57,9 @@ def unpack(data: bytes) -> np.ndarray:
     return fields
 
 
-def _pack_runs(fields: Fields, bounds: Sequence[int]) -> list[bytes]:
+def _pack_runs(fields: Iterable[np.ndarray], bounds: Sequence[int]) -> list[bytes]:
     """Pack the records between each two `bounds` on their own."""
-    header, segments = b"", []
+    headers, segments = [], []
     for field in fields:
         field = field.astype(np.int64, copy=False)
         base = int(field.min()) if len(field) else 0
@@ -70,14 +70,14 @@ def _pack_runs(fields: Fields, bounds: Sequence[int]) -> list[bytes]:
             segments.append(rest)
         else:
             segments += [rest.view(np.uint8)[place::8].copy() for place in range(planes)]
-        header += struct.pack(_FIELD_HEADER, base, planes)
+        headers.append(struct.pack(_FIELD_HEADER, base, planes))
 
     compressor = zstandard.ZstdCompressor(level=1)
     record_bytes = sum(segment.itemsize for segment in segments)
     packed = []
     for start, end in zip(bounds, bounds[1:]):
         stream = compressor.compressobj(size=(end - start) * record_bytes)
-        pieces = [struct.pack(_HEADER, end - start, len(fields)), header]
+        pieces = [struct.pack(_HEADER, end - start, len(headers)), *headers]
         for segment in segments:
             pieces.append(stream.compress(segment[start:end]))
             pieces.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
@@ -97,10 +97,15 @@ def per_part(
     def by_part(frame: DataFrame) -> GroupedData:
         return frame.toDF(*frame.columns).groupBy("part")
 
+    def apply(key: tuple, *tables: pa.Table) -> pa.Table:
+        # Arrow would keep what earlier tasks freed, which the NumPy arrays of this one cannot use.
+        pa.default_memory_pool().release_unused()
+        return task(key[0].as_py(), *tables)
+
     if others is None:
-        return by_part(rows).applyInArrow(lambda key, own: task(key[0].as_py(), own), schema)
+        return by_part(rows).applyInArrow(lambda key, own: apply(key, own), schema)
     both = by_part(rows).cogroup(by_part(others))
-    return both.applyInArrow(lambda key, own, other: task(key[0].as_py(), own, other), schema)
+    return both.applyInArrow(lambda key, own, other: apply(key, own, other), schema)
 
 
 def per_row(
@@ -148,7 +153,7 @@ class Exchange:
 
     def send(self, sender: int, receivers: np.ndarray, fields: Fields) -> pa.Table:
         """In a task: rows of `BUNDLES` that take each record to its receiver."""
-        records = [receivers, np.full(len(receivers), sender), *fields]
+        records = [receivers, np.broadcast_to(sender, len(receivers)), *fields]
         return _bundle(records, sender, self._spans()[0])
 
     def ask(self, sender: int, keys: Fields, *details: np.ndarray) -> pa.Table:
@@ -157,10 +162,11 @@ class Exchange:
 
     def answers(self, keys: Fields, replies: pa.Table, width: int) -> np.ndarray:
         """In a task: the `width` fields replied to the `keys` that were asked, in their order."""
+        order = sort_order(self.shard_of(keys))
         replied = receive(replies, width)[1]
-        ordered = np.empty_like(replied)
-        ordered[:, sort_order(self.shard_of(keys))] = replied
-        return ordered
+        for field in replied:
+            field[order] = field.copy()
+        return replied
 
     def relay(self, bundles: DataFrame) -> DataFrame:
         """Bundle what tasks sent again, until each row is for the one receiver in `part`."""
@@ -185,7 +191,7 @@ def _bundle(records: Fields, origin: int, span: int) -> pa.Table:
     targets = records[0] // span
     order = sort_order(targets)
     starts = np.flatnonzero(run_starts(targets[order]))
-    data = _pack_runs([field[order] for field in records], [*starts.tolist(), len(order)])
+    data = _pack_runs((field[order] for field in records), [*starts.tolist(), len(order)])
     return pa.table(
         {
             "part": targets[order[starts]],

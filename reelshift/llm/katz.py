@@ -211,16 +211,18 @@ class _Tokens:
     def __init__(self, row: pa.Table):
         self.block = block = Block.from_row(row)
         self.sizes = block.sizes + 2
-        self.places = spans(0, self.sizes)
+        self.places = spans(0, self.sizes).astype(np.int32)
         self.in_training = np.repeat(block.marks, self.sizes)
         self._ids = np.append(_BOUNDARY, block.vocabulary[0])
-        self._codes = np.zeros(len(self.places), np.int64)
+        self._codes = np.zeros(len(self.places), np.int32)
         self._codes[spans(offsets_of(self.sizes)[:-1] + 1, block.sizes)] = block.codes + 1
 
     def grams(self, n: int) -> tuple[Keys, np.ndarray]:
-        """The word ids of all n-grams, and the token at which each ends."""
-        ends = np.flatnonzero(self.places >= n - 1)
-        codes, numbers = Keys.of([self._codes[ends - back] for back in reversed(range(n))])
+        """The word ids of all n-grams, and whether one ends at each token."""
+        ends = self.places >= n - 1
+        if n == 1:
+            return Keys([self._ids], self._codes), ends
+        codes, numbers = Keys.of([np.roll(self._codes, back)[ends] for back in reversed(range(n))])
         return Keys([self._ids[field] for field in codes], numbers), ends
 
 
@@ -264,7 +266,7 @@ def _weigh_contexts(
         All large counts are alike in that, so those of the suffixes are added up on the side.
         """
         *words, counts = shard_records(row)
-        below = suffixes.read(Keys.of(words[1:]), replies)[0]
+        (below,) = suffixes.read(Keys.of(words[1:]), replies)
         kinds = [*words[:-1], np.minimum(counts, large), np.minimum(below, large)]
         alike = group(*kinds)
         *contexts, own, lower = (field[alike[0]] for field in kinds)
@@ -280,8 +282,7 @@ def _weigh_contexts(
         held = np.bincount(contexts, times * discounts[-2].discounted(lower) + surplus, len(counts))
         total_below = discounts[0].total()
         if n > 2:
-            shorter = shorter_contexts.read(Keys.of(words[1:]), _of_order(bundles, n - 2))
-            total_below = shorter.sum(axis=0)
+            total_below = sum(shorter_contexts.read(Keys.of(words[1:]), _of_order(bundles, n - 2)))
         added = freed == 0
         weights = (freed + added) / (counts + added) / (1 - held / total_below)
         return shard_row(part, [*words, counts, added, np.log10(weights).view(np.int64)])
@@ -317,35 +318,47 @@ def _score_block(
     replies: pa.Table,
 ) -> pa.Table:
     tokens, words = _Tokens(row), discounts[0]
-    records = {}
-    for n, layout in enumerate(layouts, 1):
-        records[n] = np.zeros((layout.value_width, len(tokens.places)), np.int64)
+    is_predicted = tokens.places > 0
+
+    def records_of(n: int) -> list[np.ndarray]:
+        """The fields of the n-gram that ends at each token; 0 if it is unseen or there is none."""
         grams, ends = tokens.grams(n)
-        records[n][:, ends] = layout.read(grams, _of_order(replies, n))
-    predicted = np.flatnonzero(tokens.places > 0)
+        fields = [np.zeros(len(ends), np.int64) for _ in range(layouts[n - 1].value_width)]
+        for field, found in zip(fields, layouts[n - 1].read(grams, _of_order(replies, n))):
+            field[ends] = found
+        return fields
 
-    def log_probabilities(n: int) -> np.ndarray:
-        """Of each token after the n - 1 before it, or after fewer at the start of a text."""
-        counts = records[n][0, predicted]
-        kept = discounts[n - 1].discounted(counts)
+    def evaluate(n: int) -> tuple[np.ndarray, list[np.ndarray]]:
+        """log10 of each token's probability after up to n - 1 others, and `records_of` order n."""
         if n == 1:
-            return np.log10(np.where(counts > 0, kept, words.freed() or 1) / words.total())
-        context_counts, added, weights = (field[predicted - 1] for field in records[n - 1])
-        result = weights.view(float) + log_probabilities(n - 1)
-        seen = counts > 0
-        result[seen] = np.log10(kept[seen] / (context_counts + added)[seen])
-        return result
-
-    counts, sizes = records[1][0, predicted], tokens.sizes - 1
+            records = records_of(1)
+            kept = np.where(records[0] > 0, words.discounted(records[0]), words.freed() or 1)
+            return np.log10(kept / words.total()), records
+        logs, context_totals = _back_off(*evaluate(n - 1))
+        records = records_of(n)
+        seen = np.flatnonzero(records[0])
+        kept = discounts[n - 1].discounted(records[0][seen])
+        logs[seen] = np.log10(kept / context_totals[seen - 1])
+        return logs, records
+
+    scores = sums_of(evaluate(len(layouts))[0] * is_predicted, tokens.sizes, float)
+    counts = records_of(1)[0]
     base = np.log10((counts + 0.5) / (words.tokens + 0.5 * (words.types + 1)))
     return pa.table(
         {
             "doc_id": tokens.block.doc_ids,
             "held_out": ~tokens.block.marks,
-            "n_tokens": sizes,
-            "n_known": sums_of(counts > 0, sizes),
-            "train_tokens": np.full(len(sizes), words.tokens),
-            "base_score": sums_of(base, sizes, float),
-            "score": sums_of(log_probabilities(len(layouts)), sizes, float),
+            "n_tokens": tokens.sizes - 1,
+            "n_known": sums_of((counts > 0) & is_predicted, tokens.sizes),
+            "train_tokens": np.full(len(scores), words.tokens),
+            "base_score": sums_of(base * is_predicted, tokens.sizes, float),
+            "score": scores,
         }
     )
+
+
+def _back_off(logs: np.ndarray, contexts: Fields) -> tuple[np.ndarray, np.ndarray]:
+    """Weigh each token's probability by the context before it, and return the contexts' totals."""
+    counts, added, weights = contexts
+    logs[1:] += weights[:-1].view(float)
+    return logs, counts + added

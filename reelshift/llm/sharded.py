@@ -4,7 +4,7 @@ A table is a DataFrame with one row for each shard. A task sends each of its dis
 so even the most frequent key costs its shard no more than one record per task.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -72,10 +72,10 @@ class Layout:
     key_width: int
     value_width: int = 1
 
-    def read(self, keys: Keys, replies: pa.Table) -> np.ndarray:
-        """In a task: the values along the same `keys` that were looked up; 0 for an absent one."""
+    def read(self, keys: Keys, replies: pa.Table) -> Iterator[np.ndarray]:
+        """In a task: each field of the values along the `keys` that were looked up; 0 if absent."""
         values = self.shards.answers(keys.fields, replies, self.value_width)
-        return values.take(keys.numbers, axis=1)
+        return (field[keys.numbers] for field in values)
 
 
 def count_keys(layout: Layout, rows: DataFrame, counted: Counted) -> DataFrame:

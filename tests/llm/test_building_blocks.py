@@ -43,7 +43,7 @@ def test_counts_and_look_ups_survive_being_relayed_over_several_hops(spark):
         return distinct.fields, np.bincount(distinct.numbers)
 
     def read(part, row, replies):
-        return pa.table({"part": [part], "counts": [layout.read(keys_of(row, -1), replies)[0]]})
+        return pa.table({"part": [part], "counts": [*layout.read(keys_of(row, -1), replies)]})
 
     table = count_keys(layout, blocks, lambda row: counted(row, 0))
     replies = look_up(layout, table, blocks, lambda row: counted(row, -1), back)

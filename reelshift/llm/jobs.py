@@ -79,10 +79,7 @@ def find_neighbours(
 
 def score_language(spark: SparkSession, folder: str, *, order: int = 3) -> DataFrame:
     """The log probability of every document under a Katz model that holds a fifth of them out."""
-    docs = read_table(spark, folder, "documents")
-    model, scores = fit_and_score(docs, ~in_fold(1, 5), order=order)
-    model.release()
-    return scores
+    return fit_and_score(read_table(spark, folder, "documents"), ~in_fold(1, 5), order=order)
 
 
 def extract_articles(spark: SparkSession, folder: str) -> DataFrame:

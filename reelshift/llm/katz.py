@@ -130,6 +130,15 @@ class KatzModel:
         return per_part(task, corpus.blocks, stack(replies), schema=_SCORES)
 
 
+def fit(
+    docs: DataFrame, *, order: int = 3, max_discounted: int = 5, block_bytes: int = BLOCK_BYTES
+) -> KatzModel:
+    """Count the `text` of all rows of `docs`. Counts up to `max_discounted` are discounted."""
+    counted, corpus, longest_counts = _count(docs, None, order, max_discounted, block_bytes)
+    discard(corpus.blocks, longest_counts)
+    return _weigh(counted, keep_longest=True)
+
+
 def fit_and_score(
     docs: DataFrame,
     learn_from: Column | None = None,
@@ -137,18 +146,29 @@ def fit_and_score(
     order: int = 3,
     max_discounted: int = 5,
     block_bytes: int = BLOCK_BYTES,
-) -> tuple[KatzModel, DataFrame]:
-    """Count the rows of `docs` that meet `learn_from`, all by default, and score every row.
+) -> DataFrame:
+    """Score every row of `docs` by a model of those that meet `learn_from`, which is not kept.
 
-    Counts up to `max_discounted` are discounted. Returns the model, and for each row its `doc_id`,
-    whether it was `held_out`, its `n_tokens`, those seen in training as `n_known`, all
-    `train_tokens`, and two log10 probabilities of its whole text: `base_score` from single-word
-    counts with 0.5 added to each, and the model's `score`.
+    Returns for each row its `doc_id`, whether it was `held_out`, its `n_tokens`, those seen in
+    training as `n_known`, all `train_tokens`, and two log10 probabilities of its whole text:
+    `base_score` from single-word counts with 0.5 added to each, and the model's `score`.
 
     A null text is empty, and has the end as its one token. Each row is counted and scored for
     itself, so null and repeated ids pass through. Without training rows every token is unknown and
     the scores are 0. Other columns matter only to `learn_from`.
     """
+    counted, corpus, longest_counts = _count(docs, learn_from, order, max_discounted, block_bytes)
+    discard(counted.vocabulary)
+    model = _weigh(counted, keep_longest=False)
+    scores = model._score(corpus, longest_counts)
+    model.release()
+    return scores
+
+
+def _count(
+    docs: DataFrame, learn_from: Column | None, order: int, max_discounted: int, block_bytes: int
+) -> tuple[KatzModel, Corpus, DataFrame]:
+    """A model still without weights, the corpus as word ids, and its longest n-grams' counts."""
     if order < 1:
         raise ValueError("order must be at least 1")
     hashed = Corpus.of(docs, learn_from, block_bytes=block_bytes)
@@ -157,20 +177,31 @@ def fit_and_score(
         Layout(shards, 1), hashed.blocks, _training_words, shards, partial(_word_ids, shards)
     )
     corpus = _encode(hashed, ids, shards)
-    tables = [
-        count_keys(Layout(shards, n), corpus.blocks, partial(_training_grams, n))
-        for n in range(1, order)
-    ]
     longest, longest_counts = count_and_reply(
         Layout(shards, order), corpus.blocks, partial(_training_grams, order), shards
     )
-    tables.append(longest)
+    tables = [
+        count_keys(Layout(shards, n), corpus.blocks, partial(_training_grams, n))
+        for n in range(1, order)
+    ] + [longest]
     discounts = tuple(_find_discounts(table, max_discounted) for table in tables)
-    for n, unweighed in enumerate(tables[:-1]):
-        tables[n] = _weigh_contexts(tables[: n + 2], discounts[: n + 2], shards)
-        discard(unweighed)
-    model = KatzModel(vocabulary, tuple(tables), discounts, shards)
-    return model, model._score(corpus, longest_counts)
+    return KatzModel(vocabulary, tuple(tables), discounts, shards), corpus, longest_counts
+
+
+def _weigh(model: KatzModel, *, keep_longest: bool) -> KatzModel:
+    """Add the backoff weights, from the lowest order up.
+
+    The largest table can go as soon as it is tallied if no other text will be looked up in it.
+    """
+    tables = list(model.tables)
+    for n in range(2, len(tables) + 1):
+        followers = _tally_followers(tables[:n], len(model.discounts[0].rare), model.shards)
+        if n == len(tables) and not keep_longest:
+            discard(tables[-1])
+        weighed = _weigh_contexts(tables[: n - 1], followers, model.discounts[:n], model.shards)
+        discard(tables[n - 2])
+        tables[n - 2] = weighed
+    return replace(model, tables=tuple(tables))
 
 
 def _table_names(order: int) -> list[str]:
@@ -252,19 +283,14 @@ def _find_discounts(table: DataFrame, max_discounted: int) -> Discounts:
     return Discounts(types, tokens, tuple(rare))
 
 
-def _weigh_contexts(
-    tables: list[DataFrame], discounts: tuple[Discounts, ...], shards: Exchange
-) -> DataFrame:
-    """The last table but one, with the backoff weights that the last table's n-grams imply."""
-    n = len(tables)
-    suffixes, shorter_contexts = Layout(shards, n - 1), Layout(shards, n - 2, 2)
-    large = len(discounts[-1].rare)
+def _tally_followers(tables: list[DataFrame], large: int, shards: Exchange) -> DataFrame:
+    """Tell each context how many n-grams of the last table it has, by count and count of suffix.
 
-    def send_followers(part: int, row: pa.Table, replies: pa.Table) -> pa.Table:
-        """Tally each context's n-grams by how they and their suffixes are discounted.
+    Counts from `large` up are discounted alike, so what suffixes have beyond it is just added up.
+    """
+    suffixes = Layout(shards, len(tables) - 1)
 
-        All large counts are alike in that, so those of the suffixes are added up on the side.
-        """
+    def send(part: int, row: pa.Table, replies: pa.Table) -> pa.Table:
         *words, counts = shard_records(row)
         (below,) = suffixes.read(Keys.of(words[1:]), replies)
         kinds = [*words[:-1], np.minimum(counts, large), np.minimum(below, large)]
@@ -273,6 +299,22 @@ def _weigh_contexts(
         surplus = reduce_groups(np.add, below - kinds[-1], alike)
         return shards.ask(part, contexts, own, lower, np.bincount(alike[1]), surplus)
 
+    counted = look_up(suffixes, tables[-2], tables[-1], _wanted_suffixes, shards)
+    followers = stage(shards.relay(per_part(send, tables[-1], counted)), large_rows=True)
+    discard(counted)
+    return followers
+
+
+def _weigh_contexts(
+    tables: list[DataFrame],
+    followers: DataFrame,
+    discounts: tuple[Discounts, ...],
+    shards: Exchange,
+) -> DataFrame:
+    """The last table with the backoff weights that the `followers` of its n-grams imply."""
+    n = len(tables) + 1
+    shorter_contexts = Layout(shards, n - 2, 2)
+
     def weigh(part: int, row: pa.Table, bundles: pa.Table) -> pa.Table:
         """A context passes what its n-grams free to the words that they leave one order lower."""
         *words, counts = shard_records(row)
@@ -287,16 +329,12 @@ def _weigh_contexts(
         weights = (freed + added) / (counts + added) / (1 - held / total_below)
         return shard_row(part, [*words, counts, added, np.log10(weights).view(np.int64)])
 
-    counted = look_up(suffixes, tables[-2], tables[-1], _wanted_suffixes, shards)
-    followers = stage(shards.relay(per_part(send_followers, tables[-1], counted)), large_rows=True)
-    discard(counted)
-    arriving, spent = [labelled(followers, n=n)], [followers]
+    arriving = {n: followers}
     if n > 2:
-        totals = look_up(shorter_contexts, tables[-3], tables[-2], _wanted_suffixes, shards)
-        arriving.append(labelled(totals, n=n - 2))
-        spent.append(totals)
-    weighed = stage(per_part(weigh, tables[-2], stack(arriving), schema=SHARDS), large_rows=True)
-    discard(*spent)
+        arriving[n - 2] = look_up(shorter_contexts, *tables[-2:], _wanted_suffixes, shards)
+    bundles = stack(labelled(rows, n=order) for order, rows in arriving.items())
+    weighed = stage(per_part(weigh, tables[-1], bundles, schema=SHARDS), large_rows=True)
+    discard(*arriving.values())
     return weighed
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelshift.llm.jobs import score_language
-from reelshift.llm.katz import KatzModel, fit_and_score
+from reelshift.llm.katz import KatzModel, fit, fit_and_score
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_rows, words_of
 from tests.support import sample_folder
 
@@ -78,7 +78,7 @@ def assert_scores(scores, rows, is_held_out, order):
 def test_scores_equal_a_plain_model_over_many_shards(spark, order):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(0, 20_000), *(prose(n, n) for n in range(60))]
     rows = [*enumerate(texts), *[(-1, "always the same words")] * 9, (None, "the of")]
-    _, scores = fit_and_score(
+    scores = fit_and_score(
         documents(spark, rows), F.col("doc_id") % 3 != 0, order=order, block_bytes=50_000
     )
     assert_scores(scores.collect(), rows, lambda n: n is None or n % 3 == 0, order)
@@ -87,7 +87,7 @@ def test_scores_equal_a_plain_model_over_many_shards(spark, order):
 def test_a_saved_model_scores_other_texts_with_distributions_that_add_up(spark, tmp_path):
     rng = random.Random(1)
     texts = [" ".join(rng.choices("abcdefg", range(1, 8), k=rng.randint(0, 9))) for _ in range(70)]
-    fitted, _ = fit_and_score(documents(spark, enumerate(texts)), order=3)
+    fitted = fit(documents(spark, enumerate(texts)), order=3)
     fitted.save(tmp_path)
     fitted.release()
     model = KatzModel.load(spark, tmp_path)
@@ -110,5 +110,5 @@ def test_sample_documents_are_scored_exactly_and_better_than_by_single_words(spa
 
 @pytest.mark.parametrize("rows", [[], [(1, "never seen")]])
 def test_without_training_rows_everything_is_unknown(spark, rows):
-    _, scores = fit_and_score(documents(spark, rows), F.lit(False), order=2)
+    scores = fit_and_score(documents(spark, rows), F.lit(False), order=2)
     assert scores.collect() == [(1, True, 3, 0, 0, 0.0, 0.0)][: len(rows)]

@@ -23,6 +23,9 @@ PASS_SCORE = 0.7
 # Among a million words that say nothing about quality, hardly one reaches this by chance.
 _LEAST_CHI_SQUARE = 24
 
+# The fit forms the differences of this many pairs at a time.
+_PAIRS_AT_ONCE = 2000
+
 # The share to reject is chosen from counts of all strengths in this many even steps.
 _STEPS = 20_000
 
@@ -88,8 +91,7 @@ def rank_documents(
     with materialized(_draw_examples(docs, marks, max_examples)) as examples:
         keywords = _choose_keywords(examples, max_keywords)
         features, is_good = _describe_examples(examples, keywords, max_examples)
-    differences = _pair_differences(features[is_good], features[~is_good], pairs_per_example)
-    weights = tuple(fit_preferences(differences).tolist())
+    weights = tuple(fit_preferences(features, *_pair_up(is_good, pairs_per_example)).tolist())
     strength = QualityRanker(keywords, weights).strength("text").alias("strength")
     strengths = materialize(docs.select("doc_id", strength))
     ranker = QualityRanker(keywords, weights, *_find_cut(strengths, marks, reject_share))
@@ -98,22 +100,30 @@ def rank_documents(
     return ranker, strengths.select("doc_id", score.alias("score"), predicted, "strength")
 
 
-def fit_preferences(differences: np.ndarray, penalty: float = 1e-4) -> np.ndarray:
-    """The weights with the least mean logistic loss on rows of winner's minus loser's features.
+def fit_preferences(
+    features: np.ndarray, winners: np.ndarray, losers: np.ndarray, penalty: float = 1e-4
+) -> np.ndarray:
+    """The weights with the least mean logistic loss on each winner's minus its loser's `features`.
 
     The ridge `penalty` makes the loss strictly convex, so damped Newton steps reach its minimum.
     """
-    pairs, width = differences.shape
+    pairs, width = len(winners), features.shape[1]
+
+    def margins(weights: np.ndarray) -> np.ndarray:
+        strengths = features @ weights
+        return strengths[winners] - strengths[losers]
 
     def loss(weights: np.ndarray) -> float:
-        return np.logaddexp(0, -(differences @ weights)).mean() + penalty * weights @ weights / 2
+        return np.logaddexp(0, -margins(weights)).mean() + penalty * weights @ weights / 2
 
     weights = np.zeros(width)
     while pairs:
-        upset = np.exp(-np.logaddexp(0, differences @ weights))
-        gradient = penalty * weights - upset @ differences / pairs
-        parts = zip(np.array_split(differences, 16), np.array_split(upset * (1 - upset), 16))
-        curvature = sum((rows.T * bends) @ rows for rows, bends in parts) / pairs
+        upsets = np.exp(-np.logaddexp(0, margins(weights)))
+        gradient, curvature = penalty * weights, np.zeros((width, width))
+        for some in np.array_split(np.arange(pairs), 1 + pairs // _PAIRS_AT_ONCE):
+            differences, upset = features[winners[some]] - features[losers[some]], upsets[some]
+            gradient -= upset @ differences / pairs
+            curvature += (differences.T * (upset * (1 - upset))) @ differences / pairs
         step = np.linalg.solve(curvature + penalty * np.eye(width), gradient)
         if gradient @ step < 1e-12:
             break
@@ -166,14 +176,11 @@ def _describe_examples(
     return matrix, rows["quality"].to_numpy() == 1
 
 
-def _pair_differences(good: np.ndarray, bad: np.ndarray, pairs_per_example: int) -> np.ndarray:
+def _pair_up(is_good: np.ndarray, pairs_per_example: int) -> tuple[np.ndarray, np.ndarray]:
     """Pair good with bad examples at random, using all those of one kind equally often."""
-    if not len(good) or not len(bad):
-        return good[:0]
-    turns = np.arange(pairs_per_example * (len(good) + len(bad)))
-    differences = good[turns % len(good)]
-    differences -= bad[np.random.default_rng(0).permutation(turns) % len(bad)]
-    return differences
+    good, bad = np.flatnonzero(is_good), np.flatnonzero(~is_good)
+    turns = np.arange(pairs_per_example * len(is_good) if len(good) and len(bad) else 0)
+    return good[turns % len(good)], bad[np.random.default_rng(0).permutation(turns) % len(bad)]
 
 
 def _find_cut(strengths: DataFrame, marks: DataFrame, share: float | None) -> tuple[float, float]:

@@ -18,9 +18,10 @@ def labels(spark, rows):
 
 def test_the_fit_recovers_the_strengths_behind_noisy_preferences():
     rng, truth = np.random.default_rng(0), np.array([2.0, -1.0, 0.0])
-    differences = rng.normal(size=(40_000, 3))
-    first_wins = rng.random(len(differences)) < 1 / (1 + np.exp(-differences @ truth))
-    fitted = fit_preferences(np.where(first_wins[:, None], differences, -differences))
+    features, pairs = rng.normal(size=(2000, 3)), rng.integers(2000, size=(2, 40_000))
+    first, second = (features @ truth)[pairs]
+    first_wins = rng.random(len(first)) < 1 / (1 + np.exp(second - first))
+    fitted = fit_preferences(features, *np.where(first_wins, pairs, pairs[::-1]))
     assert fitted == pytest.approx(truth, abs=0.06)
 
 

@@ -104,6 +104,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         purge.purge_manifest,
         purge.purge_short_films,
         purge.finish_purge,
+        purge.restore_purged_films,
         purge.delete_short_films,
         purge.cascade_film_deletes,
         summaries.refresh_summaries_after_purge,
@@ -146,6 +147,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
     ),
     "Streams": (
         replication.stream_replicate_rentals,
+        replication.stream_replicate_payments,
         replication.stream_replicate_inventory,
         replication.stream_customer_list,
         totals.stream_revenue_per_staff,

@@ -69,6 +69,21 @@ class Cascade:
         """The whole rows that the latest run took from a table, with their `cause`."""
         return self._record(layout).read()
 
+    def undo(self) -> list[Layout]:
+        """Put back what the latest run deleted, but for keys that have been written since.
+
+        Parents come back first, so a crash leaves no new orphans and a repeat finishes the work.
+        Returns the tables which that run had reached; the records of the others are older.
+        """
+        latest = self._record(self.chain[0]).note.get("run")
+        if latest is None:
+            raise KeyError(f"the target has no record of a {self._name}")
+        reached = [t for t in self.chain if self._record(t).note.get("run") == latest]
+        for layout in reached:
+            table = self._migration.loaded(layout)
+            table.upsert(self.deleted(layout).join(table.read(), list(layout.key), "left_anti"))
+        return reached
+
     def balance(self) -> DataFrame:
         """Per table, its rows before, deleted and after, and the orphans among those after."""
         figures = []

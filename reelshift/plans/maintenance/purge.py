@@ -70,6 +70,26 @@ def finish_purge(
     return short_film_purge(Migration(spark, source, target), minutes).run().balance()
 
 
+def restore_purged_films(spark: SparkSession, source: SourceLike, target: TargetLike) -> DataFrame:
+    """Undo the latest purge from its record of deleted rows, even one that stopped midway.
+
+    Returns the rows of `purge_short_films`, and whether each is `restored`. One whose key has been
+    written with other values since keeps those, and is not. Repeating the job changes nothing.
+    """
+    migration = Migration(spark, source, target)
+    purge = short_film_purge(migration)
+
+    def outcomes(layout: Layout) -> DataFrame:
+        values = F.struct(*layout.values)
+        recorded = purge.deleted(layout).select(*layout.key, "cause", values.alias("then"))
+        stored = migration.current(layout).select(*layout.key, values.alias("now"))
+        rows = recorded.join(stored, list(layout.key), "left")
+        compared = rows.select(*layout.key, "cause", F.col("then").eqNullSafe(F.col("now")))
+        return labelled(compared.toDF("row_id", "film_id", "restored"), table_name=layout.name)
+
+    return stack(map(outcomes, purge.undo()))
+
+
 def delete_short_films(
     spark: SparkSession,
     source: SourceLike,

@@ -8,7 +8,15 @@ writes the net result for the keys it touched, which is safe to repeat.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelshift.model import ADDRESS, CUSTOMER, CUSTOMER_LIST, INVENTORY, RENTAL
+from reelshift.model import (
+    ADDRESS,
+    CUSTOMER,
+    CUSTOMER_LIST,
+    INVENTORY,
+    PAYMENT,
+    PAYMENT_LEDGER,
+    RENTAL,
+)
 from reelshift.operators.changes import DELETED, patched_rows
 from reelshift.operators.keys import narrowed, sorted_copy
 from reelshift.operators.skew import lookup
@@ -32,6 +40,25 @@ def stream_replicate_rentals(
     return rental.read()
 
 
+def stream_replicate_payments(
+    spark: SparkSession, source: SourceLike, target: TargetLike = None, *, pace: Pace = Pace()
+) -> DataFrame:
+    """Keep the payments and their exact ledger current from the new and corrected ones in the log.
+
+    The ledger, which reports read, is written first. A batch that fails between the two tables
+    comes again and brings them level. Returns the ledger.
+    """
+    migration = Migration(spark, source, target)
+    log = migration.source.stream("change_log", pace.files_per_batch)
+    payment, ledger = map(migration.loaded, (PAYMENT, PAYMENT_LEDGER))
+
+    def merge(batch: DataFrame, _batch_number: int) -> None:
+        payment.upsert(ledger.upsert(batch))
+
+    run_stream(net_rows_of(log, PAYMENT, "put"), merge, migration.target, PAYMENT.name, pace)
+    return ledger.read()
+
+
 def stream_replicate_inventory(
     spark: SparkSession, source: SourceLike, target: TargetLike = None, *, pace: Pace = Pace()
 ) -> DataFrame:

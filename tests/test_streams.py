@@ -3,6 +3,7 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -19,6 +20,7 @@ from tests.support import assert_matches_sql, assert_rows, change, rows_scanned,
 
 STREAMED = {
     replication.stream_replicate_rentals: "change_log",
+    replication.stream_replicate_payments: "change_log",
     replication.stream_replicate_inventory: "change_log",
     replication.stream_customer_list: "change_log",
     totals.stream_change_volume: "change_log",
@@ -64,6 +66,28 @@ def test_a_late_put_does_not_bring_back_a_deleted_rental(spark, make_source, tar
     assert_rows(rentals, [(2, None, None, None)])
 
 
+def test_payments_catch_up_with_their_ledger_after_a_crash_between_the_two(
+    spark, make_source, target, monkeypatch
+):
+    large = Decimal("16777217.01")
+    log = [change(n, "payment", "put", payment_id=n % 2, amount=large + n) for n in (3, 0, 1)]
+    source = make_source(payment=table("payment_id amount", (1, 5), (2, 6)), change_log=log)
+    upsert = Table.upsert
+
+    def crash_before_the_floats(self, rows, note=None):
+        if self.layout.name == "payment" and self.is_loaded:
+            raise RuntimeError("power cut")
+        return upsert(self, rows, note)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(Table, "upsert", crash_before_the_floats)
+        replication.stream_replicate_payments(spark, source, target)
+    ledger = replication.stream_replicate_payments(spark, source, target)
+    floats = Target(spark, target)["payment"].read()
+    assert_rows(ledger.select("payment_id", "amount"), [(0, large), (1, large + 3), (2, 6)])
+    assert_rows(floats.select("payment_id", "amount"), [(0, 16777218), (1, 16777220), (2, 6)])
+
+
 def test_late_inventory_changes_land_only_where_nothing_newer_did(spark, make_source, target):
     def patch(number, copy, **values):
         values |= {"inventory_id": copy, "set_columns": [*values]}

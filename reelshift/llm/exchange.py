@@ -3,7 +3,8 @@
 A record per token costs several times the text when each is a Spark row. Here a task sorts its
 records by the part that they are for, and emits one binary row per part. Spark shuffles and groups
 those rows as usual. With more parts than a task can fill bundles for, records travel to a range of
-parts first and are bundled again there, so bundles stay large at any scale.
+parts first and are bundled again there, so bundles stay large at any scale. No task on the way
+holds much more than one sender sent.
 
 Records are passed around as fields: a list of integer arrays of one length.
 """
@@ -11,6 +12,7 @@ Records are passed around as fields: a list of integer arrays of one length.
 import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -169,18 +171,22 @@ class Exchange:
         return replied
 
     def relay(self, bundles: DataFrame) -> DataFrame:
-        """Bundle what tasks sent again, until each row is for the one receiver in `part`."""
-        for span in self._spans()[1:]:
-            relayed = bundles.withColumn("relay", F.expr(f"origin DIV {self.fan_out}"))
+        """Bundle what tasks sent again, until each row is for the one receiver in `part`.
+
+        A task joins as many origins as each of them made bundles, so it gets one origin's worth.
+        """
+        for wider, span in pairwise(self._spans()):
+            relayed = bundles.withColumn("relay", F.expr(f"origin DIV {wider // span}"))
             bundles = relayed.groupBy("part", "relay").applyInArrow(_rebundler(span), BUNDLES)
         return bundles
 
     def _spans(self) -> list[int]:
-        """How many parts one bundle is meant for, at each hop."""
-        spans = [1]
-        while spans[0] * self.fan_out < self.parts:
-            spans.insert(0, spans[0] * self.fan_out)
-        return spans
+        """How many parts one bundle is meant for, at each hop. All hops branch equally."""
+        hops = 1
+        while self.fan_out**hops < self.parts:
+            hops += 1
+        branches = next(n for n in range(1, self.fan_out + 1) if n**hops >= self.parts)
+        return [branches**hop for hop in reversed(range(hops))]
 
 
 def _rebundler(span: int) -> Callable[[tuple, pa.Table], pa.Table]:

@@ -1,15 +1,17 @@
 """The array helpers, the bundled shuffle and connected components."""
 
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelshift.llm.arrays import group, sort_order
 from reelshift.llm.components import connected_components
-from reelshift.llm.exchange import Exchange, pack, per_part, unpack
+from reelshift.llm.exchange import Exchange, pack, per_part, per_row, unpack
 from reelshift.llm.sharded import Keys, Layout, count_keys, look_up
 from tests import support
 from tests.llm.support import frame, smallest_reachable
@@ -52,6 +54,25 @@ def test_counts_and_look_ups_survive_being_relayed_over_several_hops(spark):
     support.assert_rows(found, list(enumerate(expected)))
 
 
+@pytest.mark.parametrize("parts", [257, 1200])
+def test_a_relaying_task_holds_about_as_much_as_one_sender_sent(spark, parts):
+    exchange, everyone = Exchange(parts), np.arange(parts)
+    senders = spark.range(parts).toDF("part")
+    sent = per_row(lambda part, _: exchange.send(part, everyone, [everyone]), senders)
+    ranges = {
+        receiver: bundle["part"]
+        for bundle in exchange.send(0, everyone, [everyone]).to_pylist()
+        for receiver in unpack(bundle["data"])[-1]
+    }
+    held, arrived = Counter(), defaultdict(list)
+    for bundle in exchange.relay(sent).collect():
+        records = unpack(bundle.data)[-1].tolist()
+        held[ranges[bundle.part], bundle.origin] += len(records)
+        arrived[bundle.part] += records
+    assert arrived == {part: [part] * parts for part in range(parts)}
+    assert max(held.values()) <= 1.2 * parts
+
+
 def test_components_of_paths_stars_and_rings_that_no_batch_holds(spark, no_broadcasts):
     rng = random.Random(0)
     path = rng.sample(range(120), 120)

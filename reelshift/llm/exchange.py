@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelshift.llm.arrays import hash_fields, run_starts, sort_order
+from reelshift.llm.staging import stage
+from reelshift.scratch import discard
 
 Fields = Sequence[np.ndarray]
 
@@ -33,6 +35,9 @@ _WIDEST_SPLIT = 6
 # A pack starts with its number of records and of fields, and each field's least value and bytes.
 _HEADER, _FIELD_HEADER = "<IB", "<qB"
 
+# Relayed bundles take their last shuffle in this many turns.
+_TURNS = 3
+
 
 def pack(fields: Fields) -> bytes:
     """Compress records into one value."""
@@ -189,6 +194,25 @@ class Exchange:
         return [branches**hop for hop in reversed(range(hops))]
 
 
+def deliver(
+    exchange: Exchange, bundles: DataFrame, step: Callable[..., DataFrame], *tables: DataFrame
+) -> DataFrame:
+    """Store `step(*tables, relayed bundles)`, for a `step` that takes each `part` on its own.
+
+    Every hop puts a copy of the bundles on disk. So the relay's shuffle files are freed before the
+    step begins, and the step shuffles only a share of the parts at a time.
+    """
+    if exchange.parts <= exchange.fan_out:
+        return stage(step(*tables, bundles), large_rows=True)
+    arrived = stage(exchange.relay(bundles), large_rows=True)
+    # Parts whose replies are relayed together take the same turn.
+    turns = (F.expr(f"part DIV {exchange._spans()[0]} % {_TURNS} = {n}") for n in range(_TURNS))
+    pieces = (step(*(rows.where(turn) for rows in (*tables, arrived))) for turn in turns)
+    stored = stage(*pieces, large_rows=True)
+    discard(arrived)
+    return stored
+
+
 def _rebundler(span: int) -> Callable[[tuple, pa.Table], pa.Table]:
     return lambda key, bundles: _bundle(_unpack_all(bundles), key[1].as_py(), span)
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from reelshift.llm.arrays import group, reduce_groups, run_starts, sort_order, sums_of
 from reelshift.llm.blocks import BLOCK_BYTES, Block, Corpus
 from reelshift.llm.components import connected_components
-from reelshift.llm.exchange import Exchange, per_part, per_row, receive
+from reelshift.llm.exchange import Exchange, deliver, per_part, per_row, receive
 from reelshift.llm.segment_search import search_links, signature_bits
 from reelshift.llm.segments import Segments, ShingleSets
 from reelshift.llm.staging import stage
@@ -105,9 +105,10 @@ class JaccardJoin:
     def _classify(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Every row with its `class_id`, and the set of each class that may have a partner."""
         corpus = Corpus.of(docs, block_bytes=self.block_bytes)
-        screen = _Screen(self._ratio, self.width, corpus.exchange)
-        asked = corpus.exchange.relay(per_row(screen.ask, corpus.blocks))
-        replied = stage(corpus.exchange.relay(per_part(screen.answer, asked)), large_rows=True)
+        shards = corpus.exchange
+        screen = _Screen(self._ratio, self.width, shards)
+        asked = per_row(screen.ask, corpus.blocks)
+        replied = deliver(shards, asked, lambda rows: shards.relay(per_part(screen.answer, rows)))
         screened = stage(per_part(screen.conclude, corpus.blocks, replied, schema=_SCREENED))
         discard(corpus.blocks, replied)
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelshift.scratch import materialize
+from reelshift.scratch import ScratchFolder
 from reelshift.session import fill_in_settings
 
 # Long texts make Spark's usual batches needlessly large for a Python worker.
@@ -26,11 +26,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
-def stage(rows: DataFrame, *, large_rows: bool = False) -> DataFrame:
-    """Write `rows` to the shared scratch folder, and free the shuffle files that made them."""
+def stage(rows: DataFrame, *more: DataFrame, large_rows: bool = False) -> DataFrame:
+    """Write `rows` to the shared scratch folder, and free the shuffle files that made them.
+
+    Any `more` rows are added to the same table, one DataFrame after the other.
+    """
+    folder = ScratchFolder(rows.sparkSession, "stage")
     changed = fill_in_settings(rows.sparkSession, _DROP_SHUFFLE_FILES)
     try:
-        return materialize(rows, LARGE_ROWS if large_rows else None)
+        for piece in rows, *more:
+            folder.store(piece, LARGE_ROWS if large_rows else None)
+        return folder.stored
     finally:
         for name in changed:
             rows.sparkSession.conf.unset(name)

@@ -35,8 +35,8 @@ class ScratchFolder(Folder):
         _own_folders.append(self)
 
     def store(self, rows: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
-        """Write `rows` here, with any `options` of the Parquet writer, and read them back."""
-        rows.write.options(**(options or {})).parquet(self.path)
+        """Add `rows` here, with any `options` of the Parquet writer, and read back all so far."""
+        rows.write.options(**(options or {})).parquet(self.path, mode="append")
         self.stored = self.spark.read.schema(rows.schema).parquet(self.path)
         return self.stored
 

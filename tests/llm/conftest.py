@@ -1,6 +1,10 @@
+from functools import partial
+
 import pytest
 from pyspark import cloudpickle
 
+from reelshift.llm import blocks, exchange, segment_search
+
 
 @pytest.fixture(autouse=True)
 def self_contained_tasks(monkeypatch):
@@ -13,3 +17,28 @@ def self_contained_tasks(monkeypatch):
         return reduce(pickler, value)
 
     monkeypatch.setattr(cloudpickle.Pickler, "reducer_override", check_and_reduce)
+
+
+@pytest.fixture
+def tight_relays(monkeypatch):
+    """Relay above 8 blocks, and fail a task that joins more origins than 36 blocks call for.
+
+    Returns a list that gets an entry for each hop.
+    """
+    rebundler, hops = exchange._rebundler, []
+
+    def checked_rebundler(span):
+        rebundle = rebundler(span)
+        hops.append(span)
+
+        def checked(key, bundles):
+            if len(bundles) > 6:
+                raise MemoryError(f"one task holds the bundles of {len(bundles)} origins")
+            return rebundle(key, bundles)
+
+        return checked
+
+    monkeypatch.setattr(exchange, "_rebundler", checked_rebundler)
+    for module in blocks, segment_search:
+        monkeypatch.setattr(module, "Exchange", partial(exchange.Exchange, fan_out=8))
+    return hops

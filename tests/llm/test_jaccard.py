@@ -75,6 +75,13 @@ def test_components_are_exact_over_many_blocks(spark, hard_rows, no_broadcasts):
     assert_rows(found, expected_components(rows))
 
 
+def test_components_are_exact_when_no_task_can_relay_many_blocks(spark, tight_relays):
+    rows = [(n, run_of(f"w{n % 40}x", n // 40, 20 + 4 * (n % 3))) for n in range(120)]
+    found = JaccardJoin(block_bytes=2000).components(documents(spark, rows))
+    assert_rows(found, expected_components(rows))
+    assert tight_relays
+
+
 def test_pairs_lose_no_link_at_another_threshold(spark, hard_rows):
     members, pairs = JaccardJoin(0.6, 3, 300_000).pairs(documents(spark, hard_rows))
     links = all_links(hard_rows, 60, 3)

@@ -6,6 +6,7 @@ so even the most frequent key costs its shard no more than one record per task.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,7 @@ from reelshift.llm.exchange import (
     BUNDLES,
     Exchange,
     Fields,
+    deliver,
     pack,
     per_part,
     per_row,
@@ -115,7 +117,8 @@ def count_and_reply(
         return pa.concat_tables([shard, replies], promote_options="default")
 
     schema = SHARDS + BUNDLES.removeprefix("part long")
-    both = stage(per_part(add_up, _ask(layout, rows, counted), schema=schema), large_rows=True)
+    asked = _ask(layout, rows, counted)
+    both = deliver(layout.shards, asked, partial(per_part, add_up, schema=schema))
     table = stage(both.where("origin IS NULL").select("part", "records"), large_rows=True)
     replies = stage(back.relay(both.where("origin IS NOT NULL").drop("records")), large_rows=True)
     discard(both)
@@ -138,12 +141,14 @@ def look_up(
         found *= np.arange(layout.value_width)[:, None] < widths
         return back.send(part, senders, found)
 
-    return stage(back.relay(per_part(answer, table, _ask(layout, rows, wanted))), large_rows=True)
+    def reply(shards: DataFrame, asked: DataFrame) -> DataFrame:
+        return back.relay(per_part(answer, shards, asked))
+
+    return deliver(layout.shards, _ask(layout, rows, wanted), reply, table)
 
 
 def _ask(layout: Layout, rows: DataFrame, counted: Counted) -> DataFrame:
-    asked = per_row(lambda part, row: layout.shards.ask(part, *counted(row)), rows)
-    return layout.shards.relay(asked)
+    return per_row(lambda part, row: layout.shards.ask(part, *counted(row)), rows)
 
 
 def _add_up(layout: Layout, bundles: pa.Table) -> tuple[np.ndarray, Keys, np.ndarray]:

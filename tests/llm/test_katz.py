@@ -84,6 +84,13 @@ def test_scores_equal_a_plain_model_over_many_shards(spark, order):
     assert_scores(scores.collect(), rows, lambda n: n is None or n % 3 == 0, order)
 
 
+def test_scores_are_exact_when_no_task_can_relay_many_blocks(spark, tight_relays):
+    rows = list(enumerate([*ODD_TEXTS, *(prose(n % 45, n) for n in range(60))]))
+    scores = fit_and_score(documents(spark, rows), F.col("doc_id") % 4 != 0, block_bytes=1100)
+    assert_scores(scores.collect(), rows, lambda n: n % 4 == 0, 3)
+    assert tight_relays
+
+
 def test_a_saved_model_scores_other_texts_with_distributions_that_add_up(spark, tmp_path):
     rng = random.Random(1)
     texts = [" ".join(rng.choices("abcdefg", range(1, 8), k=rng.randint(0, 9))) for _ in range(70)]

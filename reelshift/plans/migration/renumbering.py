@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelshift.errors import TooManyIds
@@ -21,6 +21,10 @@ _ID_MAP = Layout(
     {"numbering": "string", "old_id": "bigint", "new_id": "int"},
 )
 
+# The 64 ids that differ only in their last six bits form a page, which a numbering describes in 20
+# bytes. References to one of at most this many pages are rewritten without a shuffle.
+MAX_BROADCAST_PAGES = 1_000_000
+
 
 def renumber_keys(
     spark: SparkSession,
@@ -42,27 +46,30 @@ def renumber_keys(
     rows = {layout: tables.require(layout.name, layout.columns) for layout in _TABLES}
     used = stack(_ids_used(*pair) for pair in rows.items()).where("old_id IS NOT NULL").distinct()
     numbered = number_rows(used, ["old_id"], by=["numbering"])
-    if overflow := numbered.where(F.col("position") == largest_id + 1).collect():
-        names = ", ".join(sorted(row.numbering for row in overflow))
-        raise TooManyIds(f"more than {largest_id} different values of {names}")
+    sizes = _measure(numbered).collect()
+    if overflow := sorted(size.numbering for size in sizes if size.ids > largest_id):
+        raise TooManyIds(f"more than {largest_id} different values of {', '.join(overflow)}")
+    compact = {size.numbering for size in sizes if size.pages <= MAX_BROADCAST_PAGES}
     id_map = output.table(_ID_MAP)
     id_map.replace(numbered.withColumnRenamed("position", "new_id"))
 
     def rewrite(layout: Layout) -> DataFrame:
-        new_ids = [
-            id_map.read()
-            .where(F.col("numbering") == _numbering(column))
-            .selectExpr(f"old_id AS {column}", f"new_id AS new_{column}")
-            for column in _id_columns(layout)
-        ]
-        routed = rows[layout].withColumn("row", F.xxhash64(*layout.key))
-        columns = [f"new_{c} AS {c}" if c in _id_columns(layout) else c for c in layout.columns]
         has_one_key = len(layout.key) == 1
-        renumbered = lookup_many(routed, "row", new_ids).selectExpr(
-            *columns, *([f"{layout.key[0]} AS old_id"] if has_one_key else [])
-        )
         key = layout.key if has_one_key else ()
-        return output.save(f"renumbered_{layout.name}", renumbered, key)
+        rewritten, joined = rows[layout], {}
+        # The key comes last, so that its old and its new value share no shuffle. Its numbering is
+        # as long as the table, and is never broadcast.
+        for column in reversed(_id_columns(layout)):
+            ids = id_map.read().where(F.col("numbering") == _numbering(column))
+            if _numbering(column) in compact and column not in key:
+                rewritten = _rewrite_in_place(rewritten, column, ids)
+            else:
+                joined[column] = ids.selectExpr(f"old_id AS {column}", f"new_id AS new_{column}")
+        routed = rewritten if has_one_key else rewritten.withColumn("row", F.xxhash64(*layout.key))
+        renumbered = lookup_many(routed, key[0] if has_one_key else "row", list(joined.values()))
+        columns = [f"new_{c} AS {c}" if c in joined else c for c in layout.columns]
+        columns += [f"{column} AS old_id" for column in key]
+        return output.save(f"renumbered_{layout.name}", renumbered.selectExpr(*columns), key)
 
     written = side_by_side(spark, [partial(rewrite, layout) for layout in _TABLES])
     return stack(
@@ -77,6 +84,31 @@ def renumber_keys(
     )
 
 
+def _measure(numbered: DataFrame) -> DataFrame:
+    """For each numbering, how many `ids` it has, and on about how many `pages`."""
+    return numbered.groupBy("numbering").agg(
+        F.max("position").alias("ids"), F.approx_count_distinct(_page("old_id")).alias("pages")
+    )
+
+
+def _rewrite_in_place(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """Replace a column by its new `ids`, through a broadcast of their pages.
+
+    A page has a bit for each id in use, and the number of its first. Numbers ascend without gaps,
+    so that of any other id follows from the bits below its own.
+    """
+    pages = ids.groupBy(_page("old_id").alias("_page")).agg(
+        F.expr("bit_or(shiftleft(1L, int(old_id & 63))) AS _used"), F.min("new_id").alias("_first")
+    )
+    new_id = F.expr(f"_first + bit_count(_used & ~shiftleft(-1L, int({column} & 63)))")
+    found = rows.withColumn("_page", _page(column)).join(F.broadcast(pages), "_page", "left")
+    return found.withColumn(column, new_id).select(rows.columns)
+
+
+def _page(column: str) -> Column:
+    return F.shiftright(F.col(column).cast("bigint"), 6)
+
+
 def _id_columns(layout: Layout) -> list[str]:
     """The key and then the references."""
     return [column for column in layout.columns if column.endswith("_id")]

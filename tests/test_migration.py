@@ -1,3 +1,4 @@
+import re
 from decimal import Decimal
 from pathlib import Path
 
@@ -9,7 +10,7 @@ from reelshift.errors import MissingColumns, TooManyIds
 from reelshift.model import CITY, COPIED_TABLES, FILM_ACTOR, INVENTORY, RENTAL, STORE, TARGET_TABLES
 from reelshift.plans.audits.integrity import check_orphan_rentals, check_references
 from reelshift.plans.maintenance.keyed_writes import upsert_payments
-from reelshift.plans.migration import runs, tables
+from reelshift.plans.migration import renumbering, runs, tables
 from reelshift.plans.migration.loader import Migration
 from reelshift.plans.migration.publish import load_wide_column_store
 from reelshift.plans.migration.renumbering import renumber_keys
@@ -19,7 +20,7 @@ from reelshift.sources import Target
 from reelshift.sources.wide_column import Keyspace
 from tests.awkward import TIMES
 from tests.shop import HUGE
-from tests.support import assert_rows, table
+from tests.support import assert_rows, executed_plan, table
 
 STORES = "store_id manager_staff_id address_id"
 
@@ -118,6 +119,31 @@ def test_renumbering_keeps_matches_broken_references_and_repeats(spark, shop_sou
     assert_rows(links, [(1, 1), (1, 1), (2, 1), (2, 2), (2, 4), (4, 3)])
 
 
+@pytest.mark.parametrize(
+    "pages, shuffled_by",
+    [(100, {"rental_id"}), (5, {"rental_id", "inventory_id"})],
+)
+def test_renumbering_shuffles_rentals_only_by_large_numberings(
+    spark, make_source, target, no_broadcasts, monkeypatch, pages, shuffled_by
+):
+    copies = [-(2**63), -65, -64, -2, -1, 0, 31, 32, 62, 63, 64, 2**40, 2**63 - 2, 2**63 - 1]
+    rentals = [(10 * n, copy, 7 * n, -n) for n, copy in enumerate(copies)] + [(999, None, None, 5)]
+    source = make_source(rental=table("rental_id inventory_id customer_id staff_id", *rentals))
+    save, plans = Target.save, {}
+
+    def recording_save(output, name, rows, key):
+        plans[name] = executed_plan(rows)
+        return save(output, name, rows, key)
+
+    monkeypatch.setattr(Target, "save", recording_save)
+    monkeypatch.setattr(renumbering, "MAX_BROADCAST_PAGES", pages)
+    expected = [("rental", 10 * n, n + 1, [n + 1, n + 1, 14 - n]) for n in range(14)]
+    expected.append(("rental", 999, 15, [None, None, 15]))
+    assert_rows(renumber_keys(spark, source, target), expected)
+    shuffles = re.findall(r"Exchange hashpartitioning\((\w+_id)#", plans["renumbered_rental"])
+    assert set(shuffles) == shuffled_by and "xxhash64" not in plans["renumbered_rental"]
+
+
 def test_negative_ids_are_kept_apart(spark, make_source, target):
     links = table("actor_id film_id", (255, 1), (255, 1), (-1, 1), (-1, 1), (1, -2))
     assert_rows(

@@ -8,6 +8,18 @@ import numpy as np
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+_CHUNK = 1 << 15
+
+
+def chunks(count: int) -> Iterator[slice]:
+    """Cut `count` positions into slices whose intermediate arrays stay in the processor's cache."""
+    return (slice(start, start + _CHUNK) for start in range(0, count, _CHUNK))
+
+
+def integer_type(least: int, most: int) -> type:
+    """32-bit integers if they hold a range of values with room to spare, else 64-bit ones."""
+    return np.int32 if -(2**30) <= least and most < 2**30 else np.int64
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Map integers one to one onto unsigned 64-bit values that look random."""
@@ -42,7 +54,10 @@ def owners_of(sizes: np.ndarray) -> np.ndarray:
 def spans(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     """The ranges that begin at `starts` and have `sizes`, end to end."""
     offsets = offsets_of(sizes)
-    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
+    places = np.repeat(starts - offsets[:-1], sizes)
+    for chunk in chunks(len(places)):
+        places[chunk] += np.arange(*chunk.indices(len(places)))
+    return places
 
 
 def sums_of(values: np.ndarray, sizes: np.ndarray, dtype: type = np.int64) -> np.ndarray:
@@ -63,41 +78,42 @@ def run_starts(*fields: np.ndarray) -> np.ndarray:
 
 
 def sort_order(*fields: np.ndarray) -> np.ndarray:
-    """The positions that sort tuples of integers stably, by the first field first.
+    """The positions that sort tuples of integers stably, by the first field first."""
+    return _sort(fields)[0]
+
+
+def _sort(fields: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The `sort_order`, and along it whether each tuple differs from the one before.
 
-    NumPy sorts values several times faster than positions. So the fields are cut into digits, and
-    each digit is sorted as one 64-bit value with the position in its lowest bits.
+    NumPy sorts values several times faster than positions. So the leading bits of the fields are
+    sorted as one 64-bit value with the position in its lowest bits. Only ties need the other bits.
     """
     count = len(fields[0])
-    place_bits, order = count.bit_length(), None
-    for keys in _digits(fields, 64 - place_bits) if count else ():
-        keys = keys if order is None else keys[order]
-        keys <<= place_bits
-        keys |= np.arange(count, dtype=np.uint32)
-        keys.sort()
-        keys &= (1 << place_bits) - 1
-        order = keys.view(np.int64) if order is None else order[keys.view(np.int64)]
-    return np.arange(count) if order is None else order
-
-
-def _digits(fields: Sequence[np.ndarray], width: int) -> Iterator[np.ndarray]:
-    """The bits that `fields` use, joined and cut into digits of `width` bits, the lowest first."""
-    digit, used = np.zeros(len(fields[0]), np.uint64), 0
-    for field in reversed(fields):
-        rest = field.astype(np.uint64)
-        rest -= field.min().astype(np.uint64)
-        bits = int(rest.max()).bit_length()
-        while used + bits > width:
-            room = width - used
-            digit |= (rest & (1 << room) - 1) << used
-            yield digit
-            rest >>= room
-            digit, used, bits = np.zeros_like(digit), 0, bits - room
-        rest <<= used
-        digit |= rest
-        used += bits
-    if used:
-        yield digit
+    place_bits, starts = count.bit_length(), np.ones(count, bool)
+    keys, shift, unsorted = np.arange(count, dtype=np.uint64), 64, []
+    for field in fields if count else ():
+        least = field.min()
+        bits = (int(field.max()) - int(least)).bit_length()
+        base, taken = least.astype(np.uint64), min(bits, shift - place_bits)
+        shift -= taken
+        for chunk in chunks(count) if taken else ():
+            keys[chunk] |= (field[chunk].astype(np.uint64) - base) >> (bits - taken) << shift
+        if taken < bits:
+            unsorted.append((field, base, (1 << (bits - taken)) - 1))
+    keys.sort()
+
+    place_mask = (1 << place_bits) - 1
+    for chunk in chunks(count - 1):
+        starts[1:][chunk] = (keys[1:][chunk] ^ keys[:-1][chunk]) > place_mask
+    keys &= place_mask
+    order = keys.view(np.int64)
+    if unsorted:
+        tied = np.flatnonzero(~(starts & np.roll(starts, -1)))
+        places = order[tied]
+        rests = [(field[places].astype(np.uint64) - base) & mask for field, base, mask in unsorted]
+        within, starts[tied] = _sort([np.cumsum(starts[tied]), *rests])
+        order[tied] = places[within]
+    return order, starts
 
 
 def group(*fields: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -105,10 +121,11 @@ def group(*fields: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     Returns the first position of each distinct tuple, and the number of the tuple at each position.
     """
-    order = sort_order(*fields)
-    starts = np.logical_or.reduce([run_starts(field[order]) for field in fields])
-    numbers = np.empty(len(order), np.int64)
-    numbers[order] = np.cumsum(starts) - 1
+    order, starts = _sort(fields)
+    numbers, last = np.empty(len(order), np.int64), -1
+    for chunk in chunks(len(order)):
+        numbers[order[chunk]] = counted = np.cumsum(starts[chunk]) + last
+        last = counted[-1]
     return order[starts], numbers
 
 
@@ -117,6 +134,7 @@ def reduce_groups(
 ) -> np.ndarray:
     """Apply `np.add`, `np.minimum` or `np.maximum` within the groups that `group` returned."""
     examples, numbers = groups
+    values = values.astype(np.int64) if values.dtype == np.int32 else values
     result = np.zeros(len(examples), values.dtype) if operation is np.add else values[examples]
     operation.at(result, numbers, values)
     return result

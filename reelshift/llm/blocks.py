@@ -36,7 +36,7 @@ class Block:
         documents, codes, vocabulary = (
             unpack(rows[name][0].as_py()) for name in ("documents", "codes", "vocabulary")
         )
-        marks, sizes = documents
+        (marks, sizes), vocabulary = np.array(documents, np.int64), np.array(vocabulary, np.int64)
         part, doc_ids = rows["part"][0].as_py(), rows["doc_ids"][0].values
         return cls(part, doc_ids, marks.astype(bool), sizes, codes[0], vocabulary)
 

@@ -12,7 +12,7 @@ Records are passed around as fields: a list of integer arrays of one length.
 import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +20,15 @@ import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from reelshift.llm.arrays import hash_fields, run_starts, sort_order
+from reelshift.llm.arrays import chunks, hash_fields, integer_type, offsets_of, run_starts, spans
 from reelshift.llm.staging import stage
 from reelshift.scratch import discard
 
 Fields = Sequence[np.ndarray]
 
-BUNDLES = "part long, origin long, data binary"
+# The records in `data` form `runs`, each listed as its receiver, its sender and its size.
+BUNDLES = "part long, origin long, runs binary, data binary"
+_RECEIVER, _SENDER, _SIZE = range(3)
 
 # Fields up to this many bytes wide are stored as one plane per byte, which compresses best. Wider
 # ones are hashes or floats, and are stored whole.
@@ -44,39 +46,62 @@ def pack(fields: Fields) -> bytes:
     return _pack_runs(fields, [0, len(fields[0])])[0]
 
 
-def unpack(data: bytes) -> np.ndarray:
-    """The fields that `pack` was given, as the rows of a matrix of signed 64-bit integers."""
+def unpack(*packs: bytes) -> list[np.ndarray]:
+    """The fields that `pack` was given, with the records of several packs end to end.
+
+    They are signed integers, of 32 bits where that is plenty and else of 64.
+    """
+    sizes, layouts, bodies = zip(*map(_split_pack, packs))
+    fields = []
+    for layout in zip(*layouts):
+        least = min(base for base, _ in layout)
+        most = max(base + 256**planes for base, planes in layout)
+        fields.append(np.empty(sum(sizes), integer_type(least, most)))
+    decompressor = zstandard.ZstdDecompressor()
+    for size, end, layout, body in zip(sizes, accumulate(sizes), layouts, bodies):
+        stored, at = np.frombuffer(decompressor.decompress(body), np.uint8), 0
+        for field, (base, planes) in zip(fields, layout):
+            values, own = field[end - size : end], stored[at : at + planes * size]
+            if planes > _WIDEST_SPLIT:
+                values.view(np.uint8)[:] = own
+            else:
+                top, *lower = own.reshape(planes, size)[::-1] if planes else [0]
+                values[:] = top
+                for plane in lower:
+                    values <<= 8
+                    values |= plane
+            values += base
+            at += planes * size
+    return fields
+
+
+def _split_pack(data: bytes) -> tuple[int, list[tuple[int, int]], memoryview]:
+    """The number of records, each field's least value and bytes, and the compressed rest."""
     size, width = struct.unpack_from(_HEADER, data)
     fields_at = struct.calcsize(_HEADER)
     body_at = fields_at + width * struct.calcsize(_FIELD_HEADER)
-    headers = struct.iter_unpack(_FIELD_HEADER, data[fields_at:body_at])
-    body = zstandard.decompress(memoryview(data)[body_at:])
-    fields, at = np.zeros((width, size), np.int64), 0
-    for field, (base, planes) in zip(fields, headers):
-        stored = np.frombuffer(body, np.uint8, planes * size, at)
-        if planes > _WIDEST_SPLIT:
-            field.view(np.uint8)[:] = stored
-        else:
-            for place, plane in enumerate(stored.reshape(planes, size)):
-                field.view(np.uint8)[place::8] = plane
-        field += base
-        at += planes * size
-    return fields
+    layout = list(struct.iter_unpack(_FIELD_HEADER, data[fields_at:body_at]))
+    return size, layout, memoryview(data)[body_at:]
 
 
 def _pack_runs(fields: Iterable[np.ndarray], bounds: Sequence[int]) -> list[bytes]:
     """Pack the records between each two `bounds` on their own."""
     headers, segments = [], []
     for field in fields:
-        field = field.astype(np.int64, copy=False)
-        base = int(field.min()) if len(field) else 0
-        rest = (field - base).view(np.uint64)
-        planes = -(-int(rest.max(initial=0)).bit_length() // 8)
+        field = field.astype(np.int32 if np.can_cast(field, np.int32) else np.int64, copy=False)
+        base, most = (int(field.min()), int(field.max())) if len(field) else (0, 0)
+        planes = -(-(most - base).bit_length() // 8)
         if planes > _WIDEST_SPLIT:
             planes = 8
-            segments.append(rest)
+            segments.append(field - base)
         else:
-            segments += [rest.view(np.uint8)[place::8].copy() for place in range(planes)]
+            split = np.empty((planes, len(field)), np.uint8)
+            for chunk in chunks(len(field)):
+                rest = field[chunk] - base
+                for plane in split:
+                    plane[chunk] = rest
+                    rest >>= 8
+            segments.extend(split)
         headers.append(struct.pack(_FIELD_HEADER, base, planes))
 
     compressor = zstandard.ZstdCompressor(level=1)
@@ -128,20 +153,27 @@ def per_row(
     return rows.mapInArrow(apply, schema)
 
 
-def receive(bundles: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+def receive(bundles: pa.Table, width: int) -> tuple[np.ndarray, Fields]:
     """The sender of each record that reached a part, and its `width` fields.
 
     Records are in order of sender and then as they were sent, however the bundles arrived.
     """
-    records = _unpack_all(bundles) if len(bundles) else np.zeros((width + 2, 0), np.int64)
-    if np.any(records[1, 1:] < records[1, :-1]):
-        records = records[:, sort_order(records[1])]
-    return records[1], records[2:]
+    if not len(bundles):
+        return np.zeros(0, np.int32), list(np.zeros((width, 0), np.int64))
+    runs, fields = _open(bundles, _SENDER)
+    return np.repeat(runs[:, _SENDER], runs[:, _SIZE]), list(fields)
 
 
-def _unpack_all(bundles: pa.Table) -> np.ndarray:
-    order = np.argsort(bundles["origin"].to_numpy())
-    return np.hstack([unpack(bundles["data"][int(index)].as_py()) for index in order])
+def _open(bundles: pa.Table, by: int) -> tuple[np.ndarray, Iterable[np.ndarray]]:
+    """The runs and the records of some bundles, in order of their `_RECEIVER` or `_SENDER`."""
+    by_origin = np.argsort(bundles["origin"].to_numpy())
+    listed, packs = (bundles[name].to_numpy()[by_origin] for name in ("runs", "data"))
+    runs, fields = np.frombuffer(b"".join(listed), np.int32).reshape(-1, 3), unpack(*packs)
+    if np.all(runs[1:, by] >= runs[:-1, by]):
+        return runs, fields
+    ranked = np.argsort(runs[:, by], kind="stable")
+    order = spans(offsets_of(runs[:, _SIZE])[ranked], runs[ranked, _SIZE])
+    return runs[ranked], (field[order] for field in fields)
 
 
 @dataclass(frozen=True)
@@ -156,12 +188,22 @@ class Exchange:
     fan_out: int = 256
 
     def shard_of(self, keys: Fields) -> np.ndarray:
-        return (hash_fields(keys) % self.parts).view(np.int64)
+        shards = np.empty(len(keys[0]), np.min_scalar_type(self.parts))
+        for chunk in chunks(len(shards)):
+            shards[chunk] = hash_fields(key[chunk] for key in keys) % self.parts
+        return shards
 
     def send(self, sender: int, receivers: np.ndarray, fields: Fields) -> pa.Table:
         """In a task: rows of `BUNDLES` that take each record to its receiver."""
-        records = [receivers, np.broadcast_to(sender, len(receivers)), *fields]
-        return _bundle(records, sender, self._spans()[0])
+        # NumPy sorts narrow integers by counting, and replies are in order already.
+        receivers = receivers.astype(np.min_scalar_type(self.parts), copy=False)
+        in_order = np.all(receivers[1:] >= receivers[:-1])
+        order = slice(None) if in_order else np.argsort(receivers, kind="stable")
+        receivers = receivers[order]
+        starts = np.flatnonzero(run_starts(receivers))
+        sizes = np.diff(starts, append=len(receivers))
+        runs = np.column_stack([receivers[starts], np.full(len(starts), sender), sizes])
+        return _bundle(runs, (field[order] for field in fields), sender, self._spans()[0])
 
     def ask(self, sender: int, keys: Fields, *details: np.ndarray) -> pa.Table:
         """In a task: send records to the shards of their `keys`."""
@@ -169,10 +211,10 @@ class Exchange:
 
     def answers(self, keys: Fields, replies: pa.Table, width: int) -> np.ndarray:
         """In a task: the `width` fields replied to the `keys` that were asked, in their order."""
-        order = sort_order(self.shard_of(keys))
-        replied = receive(replies, width)[1]
-        for field in replied:
-            field[order] = field.copy()
+        order = np.argsort(self.shard_of(keys), kind="stable")
+        replied = np.empty((width, len(order)), np.int64)
+        for field, arrived in zip(replied, receive(replies, width)[1], strict=True):
+            field[order] = arrived
         return replied
 
     def relay(self, bundles: DataFrame) -> DataFrame:
@@ -214,18 +256,21 @@ def deliver(
 
 
 def _rebundler(span: int) -> Callable[[tuple, pa.Table], pa.Table]:
-    return lambda key, bundles: _bundle(_unpack_all(bundles), key[1].as_py(), span)
+    return lambda key, bundles: _bundle(*_open(bundles, _RECEIVER), key[1].as_py(), span)
 
 
-def _bundle(records: Fields, origin: int, span: int) -> pa.Table:
-    targets = records[0] // span
-    order = sort_order(targets)
-    starts = np.flatnonzero(run_starts(targets[order]))
-    data = _pack_runs((field[order] for field in records), [*starts.tolist(), len(order)])
+def _bundle(runs: np.ndarray, fields: Iterable[np.ndarray], origin: int, span: int) -> pa.Table:
+    """One bundle for each `span` of receivers, from records that are in order of receiver."""
+    receivers, _, sizes = runs.T.astype(np.int64)
+    targets = receivers // span
+    starts = np.flatnonzero(run_starts(targets))
+    bounds = [*starts.tolist(), len(runs)]
+    listed = [runs[start:end].astype(np.int32).tobytes() for start, end in pairwise(bounds)]
     return pa.table(
         {
-            "part": targets[order[starts]],
+            "part": targets[starts],
             "origin": np.full(len(starts), origin),
-            "data": pa.array(data, pa.binary()),
+            "runs": pa.array(listed, pa.binary()),
+            "data": pa.array(_pack_runs(fields, offsets_of(sizes)[bounds].tolist()), pa.binary()),
         }
     )

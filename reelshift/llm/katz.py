@@ -22,7 +22,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelshift.files import Folder
-from reelshift.llm.arrays import group, offsets_of, reduce_groups, spans, sums_of
+from reelshift.llm.arrays import (
+    chunks,
+    group,
+    integer_type,
+    offsets_of,
+    reduce_groups,
+    spans,
+    sums_of,
+)
 from reelshift.llm.blocks import BLOCK_BYTES, BLOCKS, Block, Corpus
 from reelshift.llm.exchange import Exchange, Fields, per_part, per_row, receive
 from reelshift.llm.sharded import (
@@ -32,9 +40,9 @@ from reelshift.llm.sharded import (
     count_and_reply,
     count_keys,
     look_up,
+    places_of,
     shard_records,
     shard_row,
-    values_at,
 )
 from reelshift.llm.staging import LARGE_ROWS, stage
 from reelshift.operators.frames import labelled, stack
@@ -242,25 +250,34 @@ class _Tokens:
     def __init__(self, row: pa.Table):
         self.block = block = Block.from_row(row)
         self.sizes = block.sizes + 2
-        self.places = spans(0, self.sizes).astype(np.int32)
         self.in_training = np.repeat(block.marks, self.sizes)
-        self._ids = np.append(_BOUNDARY, block.vocabulary[0])
-        self._codes = np.zeros(len(self.places), np.int32)
-        self._codes[spans(offsets_of(self.sizes)[:-1] + 1, block.sizes)] = block.codes + 1
+        self._offsets = offsets_of(self.sizes)
+        ids = np.append(_BOUNDARY, block.vocabulary[0])
+        self._ids = ids.astype(integer_type(0, ids.max()))
+        is_word = self.follow(1)
+        is_word[self._offsets[1:] - 1] = False
+        self._codes = np.zeros(len(is_word), np.int32)
+        self._codes[is_word] = block.codes + 1
+
+    def follow(self, count: int) -> np.ndarray:
+        """Whether each token has at least `count` others before it in its document."""
+        follows = np.ones(self._offsets[-1], bool)
+        follows[spans(self._offsets[:-1], np.minimum(self.sizes, count))] = False
+        return follows
 
     def grams(self, n: int) -> tuple[Keys, np.ndarray]:
         """The word ids of all n-grams, and whether one ends at each token."""
-        ends = self.places >= n - 1
+        ends = self.follow(n - 1)
         if n == 1:
             return Keys([self._ids], self._codes), ends
-        codes, numbers = Keys.of([np.roll(self._codes, back)[ends] for back in reversed(range(n))])
+        codes, numbers = Keys.of([self._codes[np.roll(ends, -back)] for back in reversed(range(n))])
         return Keys([self._ids[field] for field in codes], numbers), ends
 
 
 def _training_grams(n: int, row: pa.Table) -> tuple[Fields, np.ndarray]:
     tokens = _Tokens(row)
     grams, ends = tokens.grams(n)
-    return grams.fields, grams.counts((tokens.in_training & (tokens.places > 0))[ends])
+    return grams.fields, grams.counts((tokens.in_training & tokens.follow(1))[ends])
 
 
 def _wanted_grams(n: int, row: pa.Table) -> tuple[Fields, np.ndarray]:
@@ -319,7 +336,7 @@ def _weigh_contexts(
         """A context passes what its n-grams free to the words that they leave one order lower."""
         *words, counts = shard_records(row)
         _, (*keys, own, lower, times, surplus) = receive(_of_order(bundles, n), n + 3)
-        contexts = values_at(words, np.arange(len(counts))[None], keys)[0]
+        contexts = places_of(words, keys)
         freed = np.bincount(contexts, times * (own - discounts[-1].discounted(own)), len(counts))
         held = np.bincount(contexts, times * discounts[-2].discounted(lower) + surplus, len(counts))
         total_below = discounts[0].total()
@@ -356,47 +373,40 @@ def _score_block(
     replies: pa.Table,
 ) -> pa.Table:
     tokens, words = _Tokens(row), discounts[0]
-    is_predicted = tokens.places > 0
-
-    def records_of(n: int) -> list[np.ndarray]:
-        """The fields of the n-gram that ends at each token; 0 if it is unseen or there is none."""
+    is_predicted = tokens.follow(1)
+
+    def per_document(values: np.ndarray, kind: type) -> np.ndarray:
+        return sums_of(np.multiply(values, is_predicted, out=values), tokens.sizes, kind)
+
+    grams, ends = tokens.grams(1)
+    records = layouts[0].values(grams, _of_order(replies, 1))
+    is_known = records[0] > 0
+    base = np.log10((records[0] + 0.5) / (words.tokens + 0.5 * (words.types + 1)))
+    columns = {
+        "doc_id": tokens.block.doc_ids,
+        "held_out": ~tokens.block.marks,
+        "n_tokens": tokens.sizes - 1,
+        "n_known": per_document(is_known[grams.numbers], np.int64),
+        "train_tokens": np.full(len(tokens.sizes), words.tokens),
+        "base_score": per_document(base[grams.numbers], float),
+    }
+
+    kept = np.where(is_known, words.discounted(records[0]), words.freed() or 1)
+    logs = np.log10(kept / words.total())[grams.numbers]
+    for n, layout in enumerate(layouts[1:], 2):
+        contexts = Keys(records, grams.numbers[np.roll(tokens.follow(n - 1), -1)[ends]])
         grams, ends = tokens.grams(n)
-        fields = [np.zeros(len(ends), np.int64) for _ in range(layouts[n - 1].value_width)]
-        for field, found in zip(fields, layouts[n - 1].read(grams, _of_order(replies, n))):
-            field[ends] = found
-        return fields
-
-    def evaluate(n: int) -> tuple[np.ndarray, list[np.ndarray]]:
-        """log10 of each token's probability after up to n - 1 others, and `records_of` order n."""
-        if n == 1:
-            records = records_of(1)
-            kept = np.where(records[0] > 0, words.discounted(records[0]), words.freed() or 1)
-            return np.log10(kept / words.total()), records
-        logs, context_totals = _back_off(*evaluate(n - 1))
-        records = records_of(n)
-        seen = np.flatnonzero(records[0])
-        kept = discounts[n - 1].discounted(records[0][seen])
-        logs[seen] = np.log10(kept / context_totals[seen - 1])
-        return logs, records
-
-    scores = sums_of(evaluate(len(layouts))[0] * is_predicted, tokens.sizes, float)
-    counts = records_of(1)[0]
-    base = np.log10((counts + 0.5) / (words.tokens + 0.5 * (words.types + 1)))
-    return pa.table(
-        {
-            "doc_id": tokens.block.doc_ids,
-            "held_out": ~tokens.block.marks,
-            "n_tokens": tokens.sizes - 1,
-            "n_known": sums_of((counts > 0) & is_predicted, tokens.sizes),
-            "train_tokens": np.full(len(scores), words.tokens),
-            "base_score": sums_of(base * is_predicted, tokens.sizes, float),
-            "score": scores,
-        }
-    )
-
-
-def _back_off(logs: np.ndarray, contexts: Fields) -> tuple[np.ndarray, np.ndarray]:
-    """Weigh each token's probability by the context before it, and return the contexts' totals."""
-    counts, added, weights = contexts
-    logs[1:] += weights[:-1].view(float)
-    return logs, counts + added
+        records = layout.values(grams, _of_order(replies, n))
+        logs[ends] = _back_off(logs[ends], contexts, Keys(records, grams.numbers), discounts[n - 1])
+    return pa.table({**columns, "score": per_document(logs, float)})
+
+
+def _back_off(logs: np.ndarray, contexts: Keys, grams: Keys, discounts: Discounts) -> np.ndarray:
+    """Raise the `logs` of some tokens by one order, from their contexts' and n-grams' records."""
+    totals, weights = contexts.fields[0] + contexts.fields[1], contexts.fields[2].view(float)
+    for chunk in chunks(len(logs)):
+        before, counts = contexts.numbers[chunk], grams.fields[0][grams.numbers[chunk]]
+        seen = counts > 0
+        logs[chunk][~seen] += weights[before[~seen]]
+        logs[chunk][seen] = np.log10(discounts.discounted(counts[seen]) / totals[before[seen]])
+    return logs

@@ -158,7 +158,7 @@ class _Search:
     def find_holders(self, _part: int, probed: pa.Table, holdings: pa.Table) -> pa.Table:
         """For each probed key, the blocks that hold it and their highest rank under it."""
         blocks, (keys, ranks) = receive(holdings, 2)
-        holders = pa.table({"key": keys, "part": blocks, "rank": ranks})
+        holders = pa.table([*np.array([keys, blocks, ranks], np.int64)], ["key", "part", "rank"])
         return holders.filter(pc.is_in(holders["key"], probed["key"].combine_chunks()))
 
     def verify(self, _part: int, rows: pa.Table, visitors: pa.Table) -> pa.Table:

@@ -55,15 +55,14 @@ def shard_row(part: int, fields: Fields) -> pa.Table:
     return pa.table({"part": [part], "records": [pack(fields)]})
 
 
-def shard_records(row: pa.Table) -> np.ndarray:
+def shard_records(row: pa.Table) -> Fields:
     return unpack(row["records"][0].as_py())
 
 
-def values_at(keys: Fields, values: np.ndarray, wanted: Fields) -> np.ndarray:
-    """The `values` of the distinct `keys` for each of the `wanted` keys; 0 for an absent one."""
+def places_of(keys: Fields, wanted: Fields) -> np.ndarray:
+    """Where each of the `wanted` keys is among the distinct `keys`; one past them if absent."""
     firsts, numbers = group(*map(np.concatenate, zip(keys, wanted)))
-    places = np.minimum(firsts[numbers[len(keys[0]) :]], len(keys[0]))
-    return np.pad(values, [(0, 0), (0, 1)]).take(places, axis=1)
+    return np.minimum(firsts, len(keys[0]), out=firsts)[numbers[len(keys[0]) :]]
 
 
 @dataclass(frozen=True)
@@ -74,10 +73,13 @@ class Layout:
     key_width: int
     value_width: int = 1
 
+    def values(self, keys: Keys, replies: pa.Table) -> np.ndarray:
+        """In a task: the fields of the values of the distinct `keys` that were looked up."""
+        return self.shards.answers(keys.fields, replies, self.value_width)
+
     def read(self, keys: Keys, replies: pa.Table) -> Iterator[np.ndarray]:
         """In a task: each field of the values along the `keys` that were looked up; 0 if absent."""
-        values = self.shards.answers(keys.fields, replies, self.value_width)
-        return (field[keys.numbers] for field in values)
+        return (field[keys.numbers] for field in self.values(keys, replies))
 
 
 def count_keys(layout: Layout, rows: DataFrame, counted: Counted) -> DataFrame:
@@ -136,9 +138,10 @@ def look_up(
     def answer(part: int, shard: pa.Table, bundles: pa.Table) -> pa.Table:
         senders, (*asked, widths) = receive(bundles, layout.key_width + 1)
         nothing = np.zeros((layout.key_width + layout.value_width, 0), np.int64)
-        keys, values = np.split(shard_records(shard) if len(shard) else nothing, [layout.key_width])
-        found = values_at(keys, values[: layout.value_width], asked)
-        found *= np.arange(layout.value_width)[:, None] < widths
+        records = shard_records(shard) if len(shard) else nothing
+        places = places_of(records[: layout.key_width], asked)
+        values = records[layout.key_width :][: layout.value_width]
+        found = [np.pad(field, (0, 1))[places] * (widths > n) for n, field in enumerate(values)]
         return back.send(part, senders, found)
 
     def reply(shards: DataFrame, asked: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The array helpers, the bundled shuffle and connected components."""
 
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -9,9 +10,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelshift.llm.arrays import group, sort_order
+from reelshift.llm.arrays import group, reduce_groups, sort_order
 from reelshift.llm.components import connected_components
-from reelshift.llm.exchange import Exchange, pack, per_part, per_row, unpack
+from reelshift.llm.exchange import Exchange, pack, per_part, per_row, receive, unpack
 from reelshift.llm.sharded import Keys, Layout, count_keys, look_up
 from tests import support
 from tests.llm.support import frame, smallest_reachable
@@ -31,6 +32,35 @@ def test_records_sort_group_and_pack_exactly(records):
     assert np.array_equal(unpack(pack(fields)), fields)
 
 
+def test_long_arrays_of_wide_records_with_many_ties_group_exactly():
+    rng = np.random.default_rng(0)
+    fields = rng.integers(-(2**63), 2**63, 20)[rng.integers(0, 20, (3, 100_000))]
+    fields ^= rng.integers(0, 2, fields.shape)
+    assert np.array_equal(sort_order(*fields), np.lexsort(fields[::-1]))
+    _, *expected = np.unique(fields, return_index=True, return_inverse=True, axis=1)
+    assert all(map(np.array_equal, group(*fields), expected))
+
+
+def test_small_records_are_received_without_wide_copies_and_add_up_without_overflow():
+    counts = np.arange(100_000) + 2**29
+    sent = [Exchange(1).ask(sender, [counts % 2], counts) for sender in range(10)]
+    bundles = pa.concat_tables(sent[::-1])
+    tracemalloc.start()
+    senders, (keys, received) = receive(bundles, 2)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 16 * len(senders)
+    assert np.array_equal(senders, np.repeat(range(10), len(counts)))
+    totals = reduce_groups(np.add, received, group(keys))
+    assert totals.tolist() == [10 * counts[0::2].sum(), 10 * counts[1::2].sum()]
+
+
+def test_records_are_in_order_of_sender_when_bundles_share_an_origin():
+    bundles = pa.concat_tables(Exchange(1).ask(n, [np.array([10 * n, n])]) for n in (3, 1, 2))
+    senders, (values,) = receive(bundles.set_column(1, "origin", [[0, 0, 0]]), 1)
+    assert senders.tolist() == [1, 1, 2, 2, 3, 3] and values.tolist() == [10, 1, 20, 2, 30, 3]
+
+
 def test_counts_and_look_ups_survive_being_relayed_over_several_hops(spark):
     keys = np.random.default_rng(0).zipf(1.5, (5, 300))
     blocks = frame(spark, "part long, keys array<long>", enumerate(keys.tolist()))
